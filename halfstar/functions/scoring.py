@@ -36,8 +36,3 @@ def rmse(prediction: Column, actual: str = "rating") -> Column:
 def comparable(score: Column, decimals: int = RANKING_DECIMALS) -> Column:
     """A sort key under which scores that agree to ``decimals`` places tie."""
     return F.rint(score * 10.0**decimals)
-
-
-def sql_double(value: float | None) -> str:
-    """The exact SQL spelling of a double. Wide expressions are much quicker to build as SQL text."""
-    return "CAST(NULL AS DOUBLE)" if value is None else f"({float(value)!r}D)"

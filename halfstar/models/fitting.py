@@ -12,13 +12,13 @@ partial aggregation, so a hot movie or user shrinks to one row per task before t
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.functions.scoring import sql_double
+from halfstar.functions.literals import sql_double
 from halfstar.models.effects import (
     STANDARD_PENALTIES,
     TERMS,
@@ -54,23 +54,32 @@ class TrainingSet:
 
 @dataclass(frozen=True)
 class _Totals:
-    """Two arrays per key: rows per training set, and per stem the sum of the ratings less the stem's effects."""
+    """Per key: its rows in each training set, and its residual sum under each stem, which is null without rows.
+
+    Counts and sums are one column each, packed by :func:`_pack`.
+    """
 
     name: str
     lookup: Lookup
     stems: tuple[Variant, ...]
 
+    @property
+    def depth(self) -> int:
+        """How many terms were fitted before these totals."""
+        return len(self.stems[0].penalties)
+
     def slots(self, variant: Variant) -> tuple[int, int]:
-        """Where in the two arrays the count and the sum of ``variant`` are."""
-        stem = variant.stem(len(self.stems[0].penalties))
+        """Which count and which sum belong to ``variant``."""
+        stem = variant.stem(self.depth)
         return _conditions(self.stems).index(stem.trains_on), self.stems.index(stem)
 
     def entries(self, count_slot: int | str, sum_slot: int | str) -> tuple[str, str]:
-        return f"{self.name}_counts[{count_slot}]", f"{self.name}_sums[{sum_slot}]"
+        count = _unpack(f"{self.name}_counts", count_slot, len(_conditions(self.stems)))
+        return count, _unpack(f"{self.name}_sums", sum_slot, len(self.stems))
 
-    def effect(self, count_slot: int | str, sum_slot: int | str, mean: str, penalty: str) -> str:
+    def effect(self, count_slot: int | str, sum_slot: int | str, penalty: str) -> str:
         count, total = self.entries(count_slot, sum_slot)
-        return f"IF({count} > 0, ({total} - {count} * {mean}) / ({count} + {penalty}), NULL)"
+        return f"{total} / ({count} + {penalty})"
 
 
 @dataclass(frozen=True)
@@ -88,7 +97,7 @@ class ModelGrid:
         fitted = []
         for term, penalty, totals in zip(self.terms, variant.penalties, self.totals):
             slots = totals.slots(variant)
-            effect = totals.effect(*slots, sql_double(training.mean), sql_double(penalty))
+            effect = totals.effect(*slots, sql_double(penalty))
             columns = F.expr(f"{totals.entries(*slots)[0]} AS n_ratings"), F.expr(f"{effect} AS effect")
             fitted.append(FittedTerm(term, float(penalty), totals.lookup.select(*columns)))
         return EffectsModel(self.spark, training.mean, training.n_ratings, tuple(fitted))
@@ -104,12 +113,11 @@ class ModelGrid:
         if variants is None:
             variants = F.sequence(F.lit(0), F.lit(len(self.variants) - 1))
         joined = attach_by_model_keys(rows, [totals.lookup for totals in self.totals], catalogue)
-        mean = _by_variant(sql_double(training.mean) for training in self.training_sets)
-        columns = {"global_mean": mean}
+        columns = {"global_mean": _by_variant(sql_double(training.mean) for training in self.training_sets)}
         for depth, (term, totals) in enumerate(zip(self.terms, self.totals)):
             slots = [_by_variant(map(str, slot)) for slot in zip(*map(totals.slots, self.variants))]
             penalty = _by_variant(sql_double(variant.penalties[depth]) for variant in self.variants)
-            columns[term.effect] = totals.effect(*slots, mean, penalty)
+            columns[term.effect] = totals.effect(*slots, penalty)
             columns[term.support] = totals.entries(*slots)[0]
         return joined.withColumn("variant", F.explode(variants)).select(
             *rows.columns, "variant", *(F.expr(f"{sql} AS {name}") for name, sql in columns.items())
@@ -143,80 +151,53 @@ class EffectsFitter:
         for depth, term in enumerate(self.terms):
             stems = tuple(dict.fromkeys(variant.stem(depth) for variant in variants))
             if depth == n_fine and len(self.terms) - depth > 1:
-                cells = self._total_rows("cell", [coarse.key for coarse in self.terms[depth:]], stems, fitted)
+                keys = [coarse.key for coarse in self.terms[depth:]]
+                cells = self._once(self._total_rows, "cell", stems, keys, fitted)
             if cells is None:
-                fitted.append(self._total_rows(term.name, [term.key], stems, fitted))
+                fitted.append(self._once(self._total_rows, term.name, stems, [term.key], fitted))
             else:
-                fitted.append(self._total_cells(cells, term, stems, dict(list(enumerate(fitted))[n_fine:])))
+                fitted.append(self._once(_total_cells, term.name, stems, [term.key], fitted[n_fine:], cells))
         training_sets = tuple(self._training_set(variant.trains_on) for variant in variants)
         return ModelGrid(self._rows.sparkSession, self.terms, variants, training_sets, tuple(fitted))
 
+    def _once(self, compute: Callable[..., _Totals], name: str, stems: tuple[Variant, ...], *inputs: object) -> _Totals:
+        if (name, stems) not in self._known:
+            self._known[name, stems] = compute(name, stems, *inputs)
+        return self._known[name, stems]
+
     def _total_rows(
-        self, name: str, keys: Sequence[str], stems: tuple[Variant, ...], earlier: Sequence[_Totals]
+        self, name: str, stems: tuple[Variant, ...], keys: Sequence[str], earlier: Sequence[_Totals]
     ) -> _Totals:
         """One pass over the ratings."""
-        if (name, stems) in self._known:
-            return self._known[name, stems]
         used_keys = {*keys, *(term.key for term in self.terms[: len(earlier)])}
         catalogue = None if used_keys <= set(self._rows.columns) else self._catalogue
         joined = attach_by_model_keys(self._rows, [totals.lookup for totals in earlier], catalogue)
-        counts = [f"count_if({condition})" for condition in _conditions(stems)]
-        sums = [
-            f"sum(IF({stem.trains_on}, rating - {self._effects(stem, dict(enumerate(earlier)))}, 0D))"
-            for stem in stems
-        ]
-        return self._store(name, stems, joined, keys, counts, sums)
-
-    def _total_cells(
-        self, cells: _Totals, term: Term, stems: tuple[Variant, ...], since_cells: Mapping[int, _Totals]
-    ) -> _Totals:
-        """The same totals from the table of coarse cells, without going back to the ratings."""
-        if (term.name, stems) in self._known:
-            return self._known[term.name, stems]
-        joined = attach(cells.lookup.rows, *(totals.lookup for totals in since_cells.values()))
-        entries = {stem: cells.entries(*cells.slots(stem)) for stem in stems}
-        counts = list(dict.fromkeys(f"sum({count})" for count, _ in entries.values()))
-        sums = [
-            f"sum(IF({count} > 0, {total} - {count} * {self._effects(stem, since_cells)}, 0D))"
-            for stem, (count, total) in entries.items()
-        ]
-        return self._store(term.name, stems, joined, [term.key], counts, sums)
-
-    def _effects(self, stem: Variant, totals_by_depth: Mapping[int, _Totals]) -> str:
-        effects = [
-            totals.effect(
-                *totals.slots(stem),
-                sql_double(self._training_set(stem.trains_on).mean),
-                sql_double(stem.penalties[depth]),
-            )
-            for depth, totals in totals_by_depth.items()
-        ]
-        return f"({' + '.join(effects) or '0D'})"
-
-    def _store(
-        self,
-        name: str,
-        stems: tuple[Variant, ...],
-        source: DataFrame,
-        keys: Sequence[str],
-        counts: Sequence[str],
-        sums: Sequence[str],
-    ) -> _Totals:
-        grouped = source.groupBy(*keys).agg(
-            F.expr(f"array({', '.join(counts)}) AS {name}_counts"),
-            F.expr(f"array({', '.join(sums)}) AS {name}_sums"),
-        )
-        # The first table sums plain ratings, so the means come with it at no extra cost.
-        conditions = [] if stems[0].penalties else _conditions(stems)
-        overall = {
-            f"set_{slot}": F.expr(f"struct(sum({name}_counts[{slot}]), sum({name}_sums[{slot}]))")
-            for slot in range(len(conditions))
+        if not earlier:
+            return self._total_first_term(name, stems, keys, joined)
+        centred = {
+            condition: f"IF({condition}, rating - {sql_double(self._training_set(condition).mean)}, NULL)"
+            for condition in _conditions(stems)
         }
-        lookup, measured = Lookup.with_totals(grouped, keys, **overall)
-        for condition, (n_ratings, total) in zip(conditions, measured.values()):
-            self._training_sets[condition] = TrainingSet(n_ratings or 0, total / n_ratings if n_ratings else None)
-        self._known[name, stems] = _Totals(name, lookup, stems)
-        return self._known[name, stems]
+        counts = [f"count_if({condition})" for condition in centred]
+        sums = [f"sum({centred[stem.trains_on]} - {_sum_of_effects(stem, earlier)})" for stem in stems]
+        return _Totals(name, Lookup.of(_grouped(joined, name, keys, counts, sums), *keys), stems)
+
+    def _total_first_term(self, name: str, stems: tuple[Variant, ...], keys: Sequence[str], rows: DataFrame) -> _Totals:
+        """The first pass sums plain ratings. That also yields the means, which are subtracted afterwards."""
+        conditions = _conditions(stems)
+        counts = [f"count_if({condition})" for condition in conditions]
+        sums = [f"sum(IF({condition}, rating, NULL))" for condition in conditions]
+        entries = [
+            [_unpack(f"{name}_{kind}", slot, len(conditions)) for kind in ("counts", "sums")]
+            for slot in range(len(conditions))
+        ]
+        overall = ", ".join(f"struct(coalesce(sum({n}), 0), sum({total}) / sum({n}))" for n, total in entries)
+        grouped = _grouped(rows, name, keys, counts, sums)
+        lookup, measured = Lookup.with_totals(grouped, keys, sets=F.expr(f"array({overall})"))
+        sets = [TrainingSet(*summary) for summary in measured["sets"]]
+        self._training_sets.update(zip(conditions, sets))
+        residuals = _pack(f"{total} - {n} * {sql_double(own.mean)}" for (n, total), own in zip(entries, sets))
+        return _Totals(name, lookup.select(f"{name}_counts", F.expr(f"{residuals} AS {name}_sums")), stems)
 
     def _training_set(self, condition: str) -> TrainingSet:
         if condition not in self._training_sets:
@@ -232,6 +213,36 @@ def fit_effects(
     return EffectsFitter(ratings, penalties, catalogue).fit_one(penalties)
 
 
+def _total_cells(
+    name: str, stems: tuple[Variant, ...], keys: Sequence[str], since_cells: Sequence[_Totals], cells: _Totals
+) -> _Totals:
+    """A coarse term's totals from the table of coarse cells, without going back to the ratings."""
+    joined = attach(cells.lookup.rows, *(totals.lookup for totals in since_cells))
+    entries = {stem: cells.entries(*cells.slots(stem)) for stem in stems}
+    counts = dict.fromkeys(f"sum({n})" for n, _ in entries.values())
+    sums = [f"sum({total} - {n} * {_sum_of_effects(stem, since_cells)})" for stem, (n, total) in entries.items()]
+    return _Totals(name, Lookup.of(_grouped(joined, name, keys, counts, sums), *keys), stems)
+
+
+def _sum_of_effects(stem: Variant, fitted: Sequence[_Totals]) -> str:
+    effects = (totals.effect(*totals.slots(stem), sql_double(stem.penalties[totals.depth])) for totals in fitted)
+    return f"({' + '.join(effects) or '0D'})"
+
+
+def _grouped(rows: DataFrame, name: str, keys: Sequence[str], counts: Iterable[str], sums: Iterable[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.expr(f"{_pack(counts)} AS {name}_counts"), F.expr(f"{_pack(sums)} AS {name}_sums"))
+
+
+def _pack(items: Iterable[str]) -> str:
+    """Several values travel as one array, which keeps joins within Spark's column limit for generated code."""
+    items = list(items)
+    return items[0] if len(items) == 1 else f"array({', '.join(items)})"
+
+
+def _unpack(column: str, slot: int | str, n_items: int) -> str:
+    return column if n_items == 1 else f"{column}[{slot}]"
+
+
 def _conditions(stems: Iterable[Variant]) -> list[str]:
     return list(dict.fromkeys(stem.trains_on for stem in stems))
 

@@ -8,7 +8,7 @@ from itertools import combinations, permutations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.scoring import sql_double
+from halfstar.functions.literals import sql_double
 from halfstar.models.effects import STANDARD_PENALTIES, Term
 from halfstar.operators.grouping import aggregate_by_each, lookups_by_each
 from halfstar.operators.joins import Lookup, attach

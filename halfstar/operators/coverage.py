@@ -17,11 +17,19 @@ def repair_coverage(rows: DataFrame, keys: Sequence[str], held_out: str = "held_
     No row is lost or added. It is one pass: a row that returns to the training side covers no other row.
     Rows with a null flag belong to neither side, and keep it.
     """
-    uncovered = _uncovered_values(rows.where(F.isnotnull(held_out)), keys, held_out)
+    flag = F.col(held_out)
+    uncovered = _uncovered_values(rows.where(flag.isNotNull()), keys, held_out)
     marks = {f"_uncovered_{lookup.keys[0]}": lookup for lookup in uncovered}
-    marked = attach(rows, *(lookup.select(F.lit(True).alias(mark)) for mark, lookup in marks.items()))
-    returns = F.col(held_out) & F.coalesce(*marks, F.lit(False))
-    return marked.withColumn(held_out, F.when(returns, False).otherwise(F.col(held_out))).select(*rows.columns)
+
+    def relabel(part: DataFrame) -> DataFrame:
+        marked = attach(part, *(lookup.select(F.lit(True).alias(mark)) for mark, lookup in marks.items()))
+        stays = F.expr(" AND ".join([f"`{held_out}`", *(f"`{mark}` IS NULL" for mark in marks)]))
+        return marked.withColumn(held_out, F.when(flag.isNotNull(), stays)).select(*rows.columns)
+
+    if all(lookup.fits_broadcast for lookup in uncovered):
+        return relabel(rows)
+    # Where the joins have to shuffle, only the held-out rows go through them, and only once.
+    return rows.where(flag.isNull() | ~flag).union(materialize_columnar(relabel(rows.where(flag))))
 
 
 def keep_covered(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -32,6 +40,8 @@ def keep_covered(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> Data
 
 def _uncovered_values(rows: DataFrame, keys: Sequence[str], held_out: str) -> list[Lookup]:
     """Per key that has any, the values found only in held-out rows: usually few, unlike the covered ones."""
+    if not keys:
+        return []
     values = aggregate_by_each(rows, {key: [key] for key in keys}, F.bool_and(held_out).alias("_uncovered"))
     lookups = lookups_by_each(values.where("_uncovered").drop("_uncovered"), keys)
     return [lookup for lookup in lookups if lookup.n_rows]

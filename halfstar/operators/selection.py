@@ -13,11 +13,14 @@ from dataclasses import dataclass
 from os.path import commonprefix
 from typing import Any, TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.literals import sql_double, sql_literal
+
 _HEX_DIGITS_PER_PASS = 3
 SUB_RANGES = 16**_HEX_DIGITS_PER_PASS
+MAX_LISTED_VALUES = 4 * SUB_RANGES
 
 Item = TypeVar("Item")
 
@@ -47,10 +50,10 @@ def quantile_ranks(n_values: int, probability: float) -> tuple[int, int, float]:
     return math.floor(position) + 1, math.ceil(position) + 1, position - math.floor(position)
 
 
-def values_at_ranks(values: DataFrame, wanted: Sequence[tuple[Span, int]]) -> list[Any]:
-    """For each span and 1-based rank in it, find the value of that rank.
+def narrow_to_ranks(values: DataFrame, wanted: Sequence[tuple[Span, int]]) -> list[tuple[Span, int]]:
+    """Narrow each span to the one value that holds the 1-based rank, and give the rank among that value's rows.
 
-    ``values`` has the columns ``group`` and ``value``, which holds doubles or hexadecimal text of one length.
+    ``values`` has the columns ``group`` and ``value``, which holds numbers or hexadecimal text of one length.
     Spans of one group must be equal or disjoint.
     """
     searches = list(wanted)
@@ -60,7 +63,7 @@ def values_at_ranks(values: DataFrame, wanted: Sequence[tuple[Span, int]]) -> li
             locate_rank(((part, part.size) for part in parts[span]), rank) if span in open_spans else (span, rank)
             for span, rank in searches
         ]
-    return [span.low for span, _ in searches]
+    return searches
 
 
 def exact_quantiles(
@@ -69,7 +72,7 @@ def exact_quantiles(
     """The linearly interpolated quantiles of each group, given the span of all its values."""
     ranks = [(span, *quantile_ranks(span.size, p)) for span in spans for p in probabilities]
     wanted = [(span, rank) for span, lower, upper, _ in ranks for rank in (lower, upper)]
-    found = dict(zip(wanted, values_at_ranks(values, wanted)))
+    found = {search: span.low for search, (span, _) in zip(wanted, narrow_to_ranks(values, wanted))}
     quantiles = defaultdict(list)
     for span, lower, upper, weight in ranks:
         quantiles[span.group].append((1 - weight) * found[span, lower] + weight * found[span, upper])
@@ -78,14 +81,16 @@ def exact_quantiles(
 
 def _subdivide(values: DataFrame, spans: Sequence[Span]) -> Mapping[Span, list[Span]]:
     """Cut each span into its non-empty sub-ranges, in order, with one pass over the data."""
-    value = F.col("value")
-    inside = [(F.col("group") == span.group) & value.between(span.low, span.high) for span in spans]
-    span_index = F.coalesce(*(F.when(test, index) for index, test in enumerate(inside)))
-    sub_range = F.coalesce(*(F.when(test, _sub_range(value, span)) for span, test in zip(spans, inside)))
+    inside = [
+        f"group = {sql_literal(span.group)} AND value >= {sql_literal(span.low)} AND value <= {sql_literal(span.high)}"
+        for span in spans
+    ]
+    span_index = " ".join(f"WHEN {test} THEN {index}" for index, test in enumerate(inside))
+    sub_range = " ".join(f"WHEN {test} THEN {_sub_range(span)}" for span, test in zip(spans, inside))
     counts = (
-        values.where(span_index.isNotNull())
-        .groupBy(span_index.alias("span"), sub_range.alias("sub_range"))
-        .agg(F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("size"))
+        values.where(" OR ".join(inside))
+        .groupBy(F.expr(f"CASE {span_index} END AS span"), F.expr(f"CASE {sub_range} END AS sub_range"))
+        .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size"))
     )
     parts = defaultdict(list)
     for row in sorted(counts.toArrow().to_pylist(), key=lambda row: row["low"]):
@@ -94,13 +99,13 @@ def _subdivide(values: DataFrame, spans: Sequence[Span]) -> Mapping[Span, list[S
     return parts
 
 
-def _sub_range(value: Column, span: Span) -> Column:
-    """A label that never falls as ``value`` rises, and that differs between the two ends of the span."""
-    if span.size <= SUB_RANGES:
-        return value
+def _sub_range(span: Span) -> str:
+    """SQL for a label that never falls as the value rises, and that differs between the two ends of the span."""
+    if span.size <= MAX_LISTED_VALUES:
+        return "value"
     if isinstance(span.low, str):
-        return F.substring(value, 1, len(commonprefix([span.low, span.high])) + _HEX_DIGITS_PER_PASS)
+        return f"left(value, {len(commonprefix([span.low, span.high])) + _HEX_DIGITS_PER_PASS})"
     # Dividing first keeps the differences finite for values of any magnitude.
     unit = 2.0 ** (math.frexp(max(abs(span.low), abs(span.high)))[1] - 1)
     low, high = span.low / unit, span.high / unit
-    return F.rint((value / unit - low) / (high - low) * SUB_RANGES)
+    return f"rint((value / {sql_double(unit)} - {sql_double(low)}) * {sql_double(SUB_RANGES / (high - low))})"

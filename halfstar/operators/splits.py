@@ -1,29 +1,41 @@
 """Exact, repeatable, stratified splits of valid ratings.
 
 Ratings are cut into strata at their quartiles. In each stratum the rows with the lowest seeded hashes are held
-out, so input order and partitioning don't matter. The rows are never sorted or shuffled: a few counting passes
-find the last hash that each stratum holds out, and being held out is then a plain comparison with it.
+out, so input order and partitioning don't matter. The rows are never sorted or shuffled: counting passes find the
+last hash that each stratum holds out, and being held out is then a plain comparison with it.
 """
 
 from __future__ import annotations
 
 import math
-from bisect import bisect_left
-from collections import Counter, defaultdict
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.hashing import leading_number, rating_hash
+from halfstar.functions.literals import sql_lookup
 from halfstar.operators.coverage import repair_coverage
-from halfstar.operators.selection import SUB_RANGES, Span, locate_rank, quantile_ranks, values_at_ranks
-from halfstar.runtime import materialize
+from halfstar.operators.selection import (
+    MAX_LISTED_VALUES,
+    SUB_RANGES,
+    Span,
+    locate_rank,
+    narrow_to_ranks,
+    quantile_ranks,
+)
+from halfstar.runtime import materialize, materialize_columnar, measuring
+
+# A row's lot is the start of its hash as a number. It orders all rows but the few that share it.
+_LOT_DIGITS = 7
+_N_LOTS = 16**_LOT_DIGITS
 
-_BUCKET_DIGITS = 2
 _STRATUM_QUANTILES = (0, 0.25, 0.5, 0.75, 1)
+_BAND_STANDARD_ERRORS = 10
 
 
 @dataclass(frozen=True)
@@ -31,7 +43,7 @@ class Holdout:
     """Which share of each stratum to hold out, and the keys whose values must stay known to the other side."""
 
     seed: int
-    share: Fraction
+    share: float
     covered_keys: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
@@ -44,100 +56,107 @@ class Holdout:
 
 
 # The study's two hold-outs: a tenth for final validation, then a fifth of the rest for tuning.
-VALIDATION = Holdout(seed=1, share=Fraction(1, 10), covered_keys=("movie_id", "user_id"))
-TEST = Holdout(seed=755, share=Fraction(1, 5), covered_keys=("movie_id", "user_id", "genres", "years_after_release"))
+VALIDATION = Holdout(seed=1, share=0.1, covered_keys=("movie_id", "user_id"))
+TEST = Holdout(seed=755, share=0.2, covered_keys=("movie_id", "user_id", "genres", "years_after_release"))
 
 
 def stratified_split(ratings: DataFrame, holdout: Holdout) -> DataFrame:
     """Add ``stratum`` and ``held_out``, which is true for exactly the quota of each stratum."""
-    return _draw(_prepare(ratings, holdout), holdout).select(*ratings.columns, "stratum", "held_out")
+    lottery = _Lottery(ratings, [holdout])
+    return lottery.draw(lottery.rows, holdout).select(*ratings.columns, "stratum", "held_out")
 
 
 def split_two_ways(ratings: DataFrame, validation: Holdout = VALIDATION) -> DataFrame:
     """Add ``split``: 'validation' for held-out rows whose keys are covered, and 'dev' for all others."""
-    drawn = _draw_covered(_prepare(ratings, validation), validation)
-    split = F.when(F.col("held_out"), "validation").otherwise("dev")
-    return drawn.select(*ratings.columns, split.alias("split"))
+    lottery = _Lottery(ratings, [validation])
+    drawn = repair_coverage(lottery.draw(lottery.rows, validation), validation.covered_keys)
+    return drawn.select(*ratings.columns, F.expr("IF(held_out, 'validation', 'dev') AS split"))
 
 
 def split_three_ways(ratings: DataFrame, validation: Holdout = VALIDATION, test: Holdout = TEST) -> DataFrame:
     """Add ``split``: 'validation' as in :func:`split_two_ways`, with the rest divided into 'test' and 'train'."""
-    first = _draw_covered(_prepare(ratings, validation, test), validation)
-    second = _draw_covered(first.withColumn("_dev", ~F.col("held_out")), test, among="_dev")
-    split = F.when(~F.col("_dev"), "validation").when(F.col("held_out"), "test").otherwise("train")
-    return second.select(*ratings.columns, split.alias("split"))
+    lottery = _Lottery(ratings, [validation, test])
+    first = repair_coverage(lottery.draw(lottery.rows, validation), validation.covered_keys)
+    dev_marked = first.withColumn("_dev", ~F.col("held_out"))
+    second = repair_coverage(lottery.draw(dev_marked, test, among="_dev"), test.covered_keys)
+    split = F.expr("CASE WHEN NOT _dev THEN 'validation' WHEN held_out THEN 'test' ELSE 'train' END AS split")
+    return second.select(*ratings.columns, split)
 
 
 def rows_of(labelled: DataFrame, split: str) -> DataFrame:
     return labelled.where(F.col("split") == split).drop("split")
 
 
-def strata_of(rating_counts: Mapping[float, int]) -> dict[float, int]:
-    """Number each rating's stratum from 1: right-closed intervals between the distinct quartiles."""
+def stratum_edges(rating_counts: Mapping[float, int]) -> list[float]:
+    """The distinct quartiles between the lowest and the highest rating. A rating on an edge belongs below it."""
     counts, n_rows = sorted(rating_counts.items()), sum(rating_counts.values())
 
     def quantile(probability: float) -> float:
         lower, upper, weight = quantile_ranks(n_rows, probability)
         return (1 - weight) * locate_rank(counts, lower)[0] + weight * locate_rank(counts, upper)[0]
 
-    edges = sorted({quantile(probability) for probability in _STRATUM_QUANTILES}) if counts else []
-    return {rating: max(1, bisect_left(edges, rating)) for rating in rating_counts}
-
-
-def _prepare(ratings: DataFrame, *holdouts: Holdout) -> DataFrame:
-    """Store the rows with a serial number and the first digits of each hash, which settle almost every row."""
-    buckets = {
-        _bucket_column(holdout): leading_number(rating_hash(holdout.seed), _BUCKET_DIGITS).cast("int")
-        for holdout in holdouts
-    }
-    return materialize(ratings.withColumns({"_serial": F.monotonically_increasing_id(), **buckets}))
-
-
-def _bucket_column(holdout: Holdout) -> str:
-    return f"_bucket_{holdout.seed}".replace("-", "minus")
-
-
-def _ticket(holdout: Holdout) -> Column:
-    """A row's place in the draw. The serial number parts identical rows, however many copies there are."""
-    return F.concat(rating_hash(holdout.seed), F.lpad(F.hex("_serial"), 16, "0"))
-
-
-def _draw_covered(prepared: DataFrame, holdout: Holdout, among: str = "true") -> DataFrame:
-    drawn = _draw(prepared, holdout, among)
-    return repair_coverage(drawn, holdout.covered_keys) if holdout.covered_keys else drawn
-
-
-def _draw(prepared: DataFrame, holdout: Holdout, among: str = "true") -> DataFrame:
-    """Set ``stratum`` and ``held_out`` for the rows that satisfy ``among``; the flag is null for the others."""
-    bucket, ticket = F.col(_bucket_column(holdout)), _ticket(holdout)
-    # At most ten star values times 256 buckets.
-    counts = prepared.where(among).groupBy("rating", bucket).count().collect()
-    rating_counts = Counter()
-    for rating, _, n_rows in counts:
-        rating_counts[rating] += n_rows
-    strata = strata_of(rating_counts)
-    bucket_counts = defaultdict(Counter)
-    for rating, bucket_no, n_rows in counts:
-        bucket_counts[strata[rating]][bucket_no] += n_rows
-
-    last_buckets, searches = {}, []
-    for stratum, sizes in bucket_counts.items():
-        last_buckets[stratum], rank = locate_rank(sorted(sizes.items()), holdout.quota(sizes.total()))
-        digits = f"{last_buckets[stratum]:0{_BUCKET_DIGITS}x}"
-        searches.append((Span(stratum, digits, digits + "g", sizes[last_buckets[stratum]]), rank))
-
-    stratified = prepared.withColumn("stratum", _translate("rating", strata, "int"))
-    last_bucket = _translate("stratum", last_buckets, "int")
-    undecided = stratified.where(among).where(bucket == last_bucket)
-    tickets = undecided.select(F.col("stratum").alias("group"), ticket.alias("value"))
-    if any(span.size > SUB_RANGES for span, _ in searches):
-        tickets = materialize(tickets)
-    last_ticket = _translate("stratum", dict(zip(last_buckets, values_at_ranks(tickets, searches))), "string")
-
-    held_out = F.when(bucket == last_bucket, ticket <= last_ticket).otherwise(bucket < last_bucket)
-    return stratified.withColumn("held_out", F.when(F.expr(among), held_out))
-
-
-def _translate(column: str, mapping: Mapping, result_type: str) -> Column:
-    cases = (F.when(F.col(column) == key, F.lit(value)) for key, value in sorted(mapping.items()))
-    return F.coalesce(*cases, F.lit(None).cast(result_type))
+    return sorted(set(map(quantile, _STRATUM_QUANTILES)))[1:-1] if counts else []
+
+
+class _Lottery:
+    """The ratings, stored with a serial number and one lot per hold-out, so that no pass hashes them again."""
+
+    def __init__(self, ratings: DataFrame, holdouts: Sequence[Holdout]):
+        self._lots = {holdout.seed: f"_lot_{number}" for number, holdout in enumerate(holdouts)}
+        lots = {name: leading_number(rating_hash(seed), _LOT_DIGITS).cast("int") for seed, name in self._lots.items()}
+        numbered, size = measuring(
+            ratings.withColumns({"_serial": F.monotonically_increasing_id(), **lots}), n_rows=F.count("*")
+        )
+        self.rows = materialize_columnar(numbered)
+        self._n_rows = size.get["n_rows"]
+
+    def draw(self, rows: DataFrame, holdout: Holdout, among: str = "true") -> DataFrame:
+        """Set ``stratum`` and ``held_out`` for the rows that satisfy ``among``; the flag is null for the others."""
+        lot = self._lots[holdout.seed]
+        counts = self._count_lots(rows.where(among), lot, holdout.share)
+        edges = stratum_edges(counts.groupby("rating")["n"].sum().to_dict())
+        searches = [
+            _end_of_quota(int(stratum), buckets, holdout)
+            for stratum, buckets in counts.groupby(1 + np.searchsorted(edges, counts["rating"]))
+        ]
+        stratified = rows.withColumn("stratum", F.expr(" + ".join(["1", *(f"int(rating > {e}D)" for e in edges)])))
+        entrants = stratified.where(among)
+        last_lots = narrow_to_ranks(entrants.selectExpr("stratum AS group", f"{lot} AS value"), searches)
+        held_out = F.expr(f"{lot} <= {_of_stratum(last_lots, 'INT')}")
+
+        if divided := [(span, rank) for span, rank in last_lots if rank < span.size]:
+            # The quota ends among rows with one lot. The whole hash orders them; the serial number parts copies.
+            tied = F.expr(f"{lot} = {_of_stratum(divided, 'INT')}")
+            ticket = F.when(tied, F.concat(rating_hash(holdout.seed), F.lpad(F.hex("_serial"), 16, "0")))
+            tickets = materialize(entrants.where(tied).select(F.col("stratum").alias("group"), ticket.alias("value")))
+            all_tickets = [(replace(span, low="0", high="g"), rank) for span, rank in divided]
+            last_ticket = F.expr(_of_stratum(narrow_to_ranks(tickets, all_tickets), "STRING"))
+            held_out = F.coalesce(ticket <= last_ticket, held_out)
+        return stratified.withColumn("held_out", F.when(F.expr(among), held_out))
+
+    def _count_lots(self, entrants: DataFrame, lot: str, share: float) -> pd.DataFrame:
+        """Count the rows by star value and bucket of lots; the number of buckets is bounded.
+
+        Lots are uniform, so a quota almost always ends in a narrow band around ``share`` of their range. The buckets
+        are fine inside that band, which mostly settles the draw, and there is just one on either side of it.
+        """
+        margin = _BAND_STANDARD_ERRORS * math.sqrt(share * (1 - share) / max(self._n_rows, 1))
+        first, last = (round((share + side * margin) * _N_LOTS) for side in (-1, 1))
+        width = 1 if 2 * margin * self._n_rows <= MAX_LISTED_VALUES else (last - first) // SUB_RANGES + 1
+        return (
+            entrants.groupBy("rating", F.expr(f"least(greatest({lot}, {first}), {last}) DIV {width} AS bucket"))
+            .agg(F.min(lot).alias("low"), F.max(lot).alias("high"), F.count("*").alias("n"))
+            .toArrow()
+            .to_pandas()
+        )
+
+
+def _end_of_quota(stratum: int, counts: pd.DataFrame, holdout: Holdout) -> tuple[Span, int]:
+    """The bucket in which a stratum's quota ends, and how many of its rows are held out."""
+    buckets = counts.groupby("bucket").agg({"low": "min", "high": "max", "n": "sum"})
+    spans = ((Span(stratum, low, high, n), n) for low, high, n in buckets.itertuples(index=False))
+    return locate_rank(spans, holdout.quota(int(buckets["n"].sum())))
+
+
+def _of_stratum(found: Sequence[tuple[Span, int]], result_type: str) -> str:
+    return sql_lookup("stratum", {span.group: span.low for span, _ in found}, result_type)

@@ -12,7 +12,7 @@ from halfstar.models.least_squares import fit_joint_effects
 from halfstar.operators.features import catalogue_of, with_model_keys
 from halfstar.operators.splits import rows_of
 from halfstar.plans.common import read_catalogue, split_history, standard_model
-from halfstar.runtime import materialize, use_all_cores
+from halfstar.runtime import materialize_columnar, use_all_cores
 from halfstar.sources.inputs import read_input, read_valid
 from halfstar.sources.outputs import OutputFolder
 from halfstar.workflows import study
@@ -40,14 +40,14 @@ def model_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def tuned_final_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tune on test, refit on train with one penalty per effect, save the model and return it as reloaded."""
-    model = _tuned_model(materialize(split_history(spark, data_dir)))
+    model = _tuned_model(_stored_splits(spark, data_dir))
     return model.saved_and_reloaded(OutputFolder(spark, output_dir).table(study.MODEL)).to_frame()
 
 
 def final_validation_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the tuned model once on the untouched validation set, and compare it with the target error."""
     output = OutputFolder(spark, output_dir)
-    splits = materialize(split_history(spark, data_dir))
+    splits = _stored_splits(spark, data_dir)
     model = _tuned_model(splits)
     predicted = output.publish(study.PREDICTIONS, study.validation_predictions(model, splits))
     return output.publish(study.SCORE, validation_score(predicted, model.penalties))
@@ -55,7 +55,7 @@ def final_validation_score(spark: SparkSession, data_dir: str, output_dir: str |
 
 def per_effect_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune the four penalties one at a time until none changes, so that their mix is itself scored on test."""
-    splits = materialize(split_history(spark, data_dir))
+    splits = _stored_splits(spark, data_dir)
     return tuning.search_penalties(EffectsFitter(rows_of(splits, "train")), rows_of(splits, "test"))
 
 
@@ -100,8 +100,12 @@ def cold_start_movie_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.predict_movie_means(read_valid(spark, data_dir), read_catalogue(spark, data_dir))
 
 
+def _stored_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize_columnar(split_history(spark, data_dir).drop("ts"))
+
+
 def _curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    splits = materialize(split_history(spark, data_dir))
+    splits = _stored_splits(spark, data_dir)
     return tuning.error_curves(EffectsFitter(rows_of(splits, "train")), rows_of(splits, "test"))
 
 

@@ -13,6 +13,7 @@ from typing import Any
 from urllib.parse import urlparse
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -56,21 +57,47 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def measuring(frame: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
+    """Have the named aggregates computed on the side when ``frame`` is first written."""
+    observation = Observation()
+    return frame.observe(observation, *(measure.alias(name) for name, measure in measures.items())), observation
+
+
 def materialize_and_measure(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, also computing the named aggregates in the same pass."""
-    observation = Observation()
-    observed = frame.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
+    observed, observation = measuring(frame, **measures)
     return materialize(observed), observation.get
 
 
+def materialize_columnar(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`materialize`, as a scratch Parquet table that is removed when the application ends.
+
+    It costs more to write and much less to read, so it suits large tables of which many passes each need a part.
+    """
+    spark = frame.sparkSession
+    scratch = fresh_folder(spark, "scratch")
+    # A dictionary pays only for text; for ids and times the writer would build one and then throw it away.
+    dictionaries = {f"parquet.enable.dictionary#{name}": kind == "string" for name, kind in frame.dtypes}
+    frame.write.options(**dictionaries).parquet(scratch, partitionBy=list(partition_by) or None)
+    storage, location = locate(spark, scratch)
+    storage.deleteOnExit(location)
+    return spark.read.schema(frame.schema).parquet(scratch)
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path`` (local, HDFS or an object store), and the path within it."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
+def use_all_cores(scan: DataFrame, by: str = "user_id") -> DataFrame:
     """Spread a scan that has too few splits to keep the cluster busy. Large inputs are left unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, by)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:

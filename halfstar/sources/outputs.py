@@ -17,7 +17,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from halfstar.runtime import concurrently, fresh_folder, small_frame
+from halfstar.runtime import concurrently, fresh_folder, locate, small_frame
 
 _FULL = "full"
 _WRITE_FOLDER = re.compile(r"(\d+)-(full|batch-[\w.-]+)")
@@ -92,13 +92,13 @@ class Table:
 
     def _writes(self) -> list[tuple[int, str, str]]:
         """Number, kind and path of every write that was begun, in order."""
-        storage, folder = _locate(self.spark, self.path)
+        storage, folder = locate(self.spark, self.path)
         entries = storage.listStatus(folder) if storage.exists(folder) else []
         matches = (_WRITE_FOLDER.fullmatch(entry.getPath().getName()) for entry in entries)
         return sorted((int(match[1]), match[2], f"{self.path}/{match[0]}") for match in matches if match)
 
     def _finished(self, path: str) -> bool:
-        storage, marker = _locate(self.spark, f"{path}/_SUCCESS")
+        storage, marker = locate(self.spark, f"{path}/_SUCCESS")
         return storage.exists(marker)
 
 
@@ -123,9 +123,3 @@ class OutputFolder:
         """Replace several tables side by side and return what was written, by name."""
         writes = [lambda name=name: self.publish(name, tables[name]) for name in tables]
         return dict(zip(tables, concurrently(self.spark, *writes)))
-
-
-def _locate(spark: SparkSession, path: str):
-    """The Hadoop file system that holds ``path`` (local, HDFS or an object store), and the path within it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
