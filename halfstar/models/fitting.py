@@ -99,7 +99,7 @@ class ModelGrid:
             slots = totals.slots(variant)
             effect = totals.effect(*slots, sql_double(penalty))
             columns = F.expr(f"{totals.entries(*slots)[0]} AS n_ratings"), F.expr(f"{effect} AS effect")
-            fitted.append(FittedTerm(term, float(penalty), totals.lookup.select(*columns)))
+            fitted.append(FittedTerm(term, float(penalty), totals.lookup.select(*columns).where("n_ratings > 0")))
         return EffectsModel(self.spark, training.mean, training.n_ratings, tuple(fitted))
 
     def with_effects(

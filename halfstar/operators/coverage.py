@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.grouping import aggregate_by_each, lookups_by_each
 from halfstar.operators.joins import Lookup, attach
+from halfstar.runtime import materialize_columnar
 
 
 def repair_coverage(rows: DataFrame, keys: Sequence[str], held_out: str = "held_out") -> DataFrame:

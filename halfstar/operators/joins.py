@@ -73,6 +73,10 @@ class Lookup:
         """Keep the keys and ``values``, which must be no wider than the measured columns."""
         return replace(self, rows=self.rows.select(*self.keys, *values))
 
+    def where(self, condition: Column | str) -> Lookup:
+        """Keep some rows. The measured size stays, as an upper bound."""
+        return replace(self, rows=self.rows.where(condition))
+
     def renamed(self, **names: str) -> Lookup:
         """Give columns, keys included, new names."""
         rows = self.rows.toDF(*(names.get(name, name) for name in self.rows.columns))
@@ -134,6 +138,8 @@ class RepeatedJoin:
             n_partitions = shuffle_partitions(self.facts.sparkSession)
             partitioned = salting.scatter(self.facts).repartition(n_partitions, *salting.join_keys)
             self._layouts[lookup.keys] = salting, partitioned.persist()
+            # The planner relies on a cache's partitioning only once the cache is filled.
+            partitioned.count()
         salting, partitioned = self._layouts[lookup.keys]
         return salting.join(partitioned, lookup, "inner").drop(_SALT)
 

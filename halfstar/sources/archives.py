@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from halfstar.operators.joins import Lookup, attach
+from halfstar.operators.ranking import with_position
 from halfstar.runtime import materialize, shuffle_partitions
 
 # Sends the task code below along with the job, so that executors need no copy of this package.
@@ -41,17 +43,13 @@ _BLOCKS_PER_BATCH = 64
 def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
     """Read a file, folder or glob of zip files as ``(archive_id, file_name, zip_bytes)``.
 
-    The id is a hash of the file's path. Spark skips files of length zero and refuses those over 2 GB.
+    Files are numbered from 1 in the order of their paths, so of dated exports the newest has the last word on a
+    movie. Spark skips files of length zero and refuses those over 2 GB.
     """
-    return (
-        spark.read.format("binaryFile")
-        .load(str(path))
-        .select(
-            F.xxhash64("path").alias("archive_id"),
-            F.col("_metadata.file_name"),
-            F.col("content").alias("zip_bytes"),
-        )
-    )
+    files = spark.read.format("binaryFile").load(str(path))
+    numbers = Lookup.of(with_position(files.select("path"), "path"), "path")
+    numbered = attach(files.select("path", "_metadata.file_name", "content"), numbers)
+    return numbered.selectExpr("position AS archive_id", "file_name", "content AS zip_bytes")
 
 
 def unpack_archives(

@@ -82,11 +82,13 @@ def _study(split: Callable[[], DataFrame], output: OutputFolder) -> DataFrame:
 
     def final_score() -> DataFrame:
         predicted = output.table(PREDICTIONS).read_or_build(lambda: validation_predictions(model, splits))
-        return validation_score(predicted, model.penalties).select(
+        score = validation_score(predicted, model.penalties)
+        return score.select(
             F.lit(model.n_ratings).cast("bigint").alias("n_train"),
             curves.agg(F.max("n_test")).scalar().alias("n_test"),
+            "n_validation",
             F.lit(model.mean).alias("train_mean"),
-            "*",
+            *score.drop("n_validation").columns,
         )
 
     return output.table(SCORE).read_or_build(final_score)

@@ -1,19 +1,30 @@
-"""Comparing a job's result with the SQL that states it."""
+"""Comparing results with the SQL that states them, or with expected tuples."""
 
 from __future__ import annotations
 
+from collections import Counter
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 from halfstar.schemas import INPUT_TABLES
 
 TOLERANCE = 1e-9
 
 
+def bag(rows: DataFrame) -> Counter:
+    """The rows as a multiset of plain tuples."""
+    return Counter(map(tuple, rows.collect()))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over views of the input tables in ``data_dir``."""
     with duckdb.connect(config={"temp_directory": ""}) as connection:

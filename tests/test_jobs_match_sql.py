@@ -1,0 +1,55 @@
+"""Every job whose result SQL can state is compared with that SQL, on sample, odd and empty tables."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from importlib import import_module
+
+import pytest
+
+from halfstar.models.tuning import NoTestRowsError
+from halfstar.plans.registry import all_jobs
+from tests.compare import assert_same_rows, physical_plan, run_sql
+from tests.conftest import NO_BROADCAST
+
+JOBS = all_jobs()
+STATEMENTS = {
+    name: sql
+    for name, job in JOBS.items()
+    if (sql := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
+}
+NEED_TEST_ROWS = ("tuned_final_model", "final_validation_score")
+UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+# The odd tables also take the joins that very large inputs would take, and run without ANSI mode.
+SETTINGS = {"sample": {}, "odd": NO_BROADCAST | {"spark.sql.ansi.enabled": "false"}, "empty": {}}
+
+
+@pytest.fixture(scope="module", params=SETTINGS)
+def runs(request, spark) -> Iterator[tuple[str, str, dict[str, Future]]]:
+    """Runs the jobs several at a time: on tables this small, each mostly waits for planning and scheduling."""
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    session = spark.newSession()
+    for key, value in SETTINGS[request.param].items():
+        session.conf.set(key, value)
+
+    def run(name: str) -> tuple:
+        result = JOBS[name](session, data_dir)
+        return physical_plan(result), result.toArrow()
+
+    pool = ThreadPoolExecutor(6)
+    yield request.param, data_dir, {name: pool.submit(run, name) for name in STATEMENTS}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_matches_its_sql(runs, name):
+    tables, data_dir, results = runs
+    if tables == "empty" and name in NEED_TEST_ROWS:
+        with pytest.raises(NoTestRowsError):
+            results[name].result()
+        return
+    plan, rows = results[name].result()
+    assert_same_rows(rows, run_sql(STATEMENTS[name], data_dir))
+    assert not [node for node in UNSCALABLE_NODES if node in plan]
