@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import Lookup, RepeatedJoin, attach
-from halfstar.runtime import materialize, materialize_and_measure
+from halfstar.runtime import materialize, materialize_columnar, measuring
+
+LINKS_PER_TASK = 100_000
 
 
 def dense_core(ratings: DataFrame, min_partners: int) -> DataFrame:
@@ -35,7 +39,7 @@ def dense_core(ratings: DataFrame, min_partners: int) -> DataFrame:
     return core.select("user_id", "movie_id", "user_degree", "movie_degree")
 
 
-def connected_components(ratings: DataFrame) -> DataFrame:
+def connected_components(ratings: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Label every user and movie with the smallest ``movie_id`` that it is connected to, and the group's size.
 
     Each user is folded into their smallest movie, which leaves a graph of movies alone. Returns
@@ -44,7 +48,7 @@ def connected_components(ratings: DataFrame) -> DataFrame:
     pairs = ratings.select("user_id", "movie_id")
     users = Lookup.of(pairs.groupBy("user_id").agg(F.min("movie_id").alias("node")), "user_id")
     links = materialize(attach(pairs, users).selectExpr("movie_id AS node", "node AS other").distinct())
-    roots = component_roots(links)
+    roots = component_roots(links, links_per_task)
 
     members = (
         links.select("node")
@@ -61,12 +65,13 @@ def connected_components(ratings: DataFrame) -> DataFrame:
     return attach(nodes, Lookup.of(components, "root")).drop("root")
 
 
-def component_roots(links: DataFrame) -> Lookup:
+def component_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> Lookup:
     """``(node, root)`` for undirected ``(node, other)`` links. Nodes without a neighbour may be absent.
 
     At each step every node merges into the neighbour with the lowest hash, and the merged nodes form the next,
     smaller graph (Bögeholz, Brand and Todor, 2020). That takes a logarithmic number of steps even for a long
-    chain, where passing labels along would take one step per link.
+    chain, where passing labels along would take one step per link. Once no more than ``links_per_task`` links are
+    left, one task joins them up.
     """
     merges: list[Lookup] = []
     links = links.where("node != other")
@@ -77,16 +82,37 @@ def component_roots(links: DataFrame) -> Lookup:
         merge = Lookup.of(nearest.selectExpr("node", root), "node")
         merges.append(merge)
         merged = attach(links, merge, merge.renamed(node="other", root="other_root")).where("root != other_root")
-        links, measured = materialize_and_measure(
+        links, left = measuring(
             merged.selectExpr("least(root, other_root) AS node", "greatest(root, other_root) AS other").distinct(),
             n_links=F.count("*"),
         )
-        if not measured["n_links"]:
+        # A checkpoint would inherit Spark's size estimate, whose digits these joins triple at every step.
+        links = materialize_columnar(links)
+        if left.get["n_links"] <= links_per_task:
             break
 
     # Composing from the last merge backwards touches each table once, and the large first ones last.
-    roots = merges.pop()
+    roots = Lookup.of(_roots_of_few(links), "node")
     for merge in reversed(merges):
         followed = attach(merge.rows, roots.renamed(node="root", root="final"))
         roots = Lookup.of(followed.selectExpr("node", "coalesce(final, root) AS root"), "node")
     return roots
+
+
+def _roots_of_few(links: DataFrame) -> DataFrame:
+    def join_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents: dict[int, int] = {}
+
+        def root_of(node: int) -> int:
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node] = parents[parent]
+                node = parents[node]
+            return node
+
+        for batch in batches:
+            for node, other in zip(batch["node"].to_pylist(), batch["other"].to_pylist()):
+                parents[root_of(node)] = root_of(other)
+        if nodes := list(parents):
+            yield pa.record_batch({"node": nodes, "root": list(map(root_of, nodes))})
+
+    return links.coalesce(1).mapInArrow(join_up, "node BIGINT, root BIGINT")

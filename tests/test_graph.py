@@ -21,10 +21,11 @@ def test_the_core_is_final_after_a_chain_of_removals(frame, either_join):
     assert bag(dense_core(frame(square + tail + tail, PAIRS), 2)) == {(*pair, 2, 2): 1 for pair in square}
 
 
-def test_a_long_chain_is_one_component(frame):
+@pytest.mark.parametrize("links_per_task", [0, 1000])
+def test_a_long_chain_is_one_component(frame, links_per_task):
     chain = [(step, 5000 - step - side) for step in range(2000) for side in (0, 1)]
     # User 4000 and movie 7 share their numbers with nodes of the chain, but aren't linked to it.
-    components = connected_components(frame([*chain, (4000, 7), (4000, 7)], PAIRS))
+    components = connected_components(frame([*chain, (4000, 7), (4000, 7)], PAIRS), links_per_task)
     assert bag(components.select("component", "n_users", "n_movies")) == {(3000, 2000, 2001): 4001, (7, 1, 1): 2}
 
 
