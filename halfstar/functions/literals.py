@@ -20,5 +20,5 @@ def sql_literal(value: Scalar) -> str:
 
 def sql_lookup(key: str, mapping: Mapping[Scalar, Scalar], result_type: str) -> str:
     """SQL that translates the expression ``key`` through a small mapping, and gives null for other values."""
-    cases = " ".join(f"WHEN {sql_literal(source)} THEN {sql_literal(target)}" for source, target in sorted(mapping.items()))
+    cases = " ".join(f"WHEN {sql_literal(value)} THEN {sql_literal(mapping[value])}" for value in sorted(mapping))
     return f"CAST({f'CASE {key} {cases} END' if cases else 'NULL'} AS {result_type})"

@@ -16,7 +16,7 @@ from halfstar.models.effects import GENRES, STANDARD_PENALTIES, USER
 from halfstar.models.least_squares import conjugate_gradients
 from halfstar.operators.joins import Lookup, attach
 from halfstar.operators.summaries import add_up, rating_totals
-from halfstar.runtime import concurrently, materialize, materialize_and_measure, small_frame
+from halfstar.runtime import concurrently, materialize_and_measure, small_frame
 
 # Up to this many features, the normal equations (at most 2 MB) are solved directly.
 MAX_DIRECT_FEATURES = 512

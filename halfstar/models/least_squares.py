@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.scoring import shrunk_effect
 from halfstar.models.effects import MOVIE, STANDARD_PENALTIES, USER
 from halfstar.operators.joins import Lookup, RepeatedJoin
 from halfstar.runtime import materialize
@@ -85,7 +86,8 @@ def fit_joint_effects(
         centred = F.col("total") - n * mean
 
         def by_user(rows: DataFrame, amount: Column) -> DataFrame:
-            return rows.groupBy("user_id").agg(F.sum(n).alias("n"), (F.sum(amount) / (F.sum(n) + user_penalty)).alias("value"))
+            effect = shrunk_effect(F.sum(amount), F.sum(n), user_penalty)
+            return rows.groupBy("user_id").agg(F.sum(n).alias("n"), effect.alias("value"))
 
         def minus_users(users: DataFrame) -> DataFrame:
             vector = Lookup.of(users.select("user_id", "value"), "user_id")

@@ -22,7 +22,7 @@ SPAN = 0.75
 N_POINTS = 80
 BAND_Z = 1.96
 
-_WEIGHTS_PER_CHUNK = 250_000
+_WEIGHTS_PER_STEP = 250_000
 _MIN_DEGREES_OF_FREEDOM = 1e-9
 
 _LOCAL_FITS = "series STRING, point INT, x DOUBLE, fit DOUBLE, norm DOUBLE, rss DOUBLE, freedom DOUBLE"
@@ -32,10 +32,10 @@ def smooth(observations: DataFrame, span: float = SPAN, n_points: int = N_POINTS
     """Smooth each ``series`` of ``(x, y)`` into ``(series, point, x, fit, lo, hi)`` at evenly spaced points.
 
     The input is one row per week or age, not per rating: valid times span 7,102 weeks at most. The band needs a
-    local fit at every observation, so the fits are dealt out to tasks in chunks of bounded size.
+    local fit at every observation, which is quadratic work, so the fits are dealt out to tasks in chunks.
     """
-    n = F.size("observed").cast("bigint")
-    n_chunks = F.least(F.ceil(n * (n + n_points) / _WEIGHTS_PER_CHUNK), n + n_points)
+    n, n_partitions = F.size("observed").cast("bigint"), shuffle_partitions(observations.sparkSession)
+    n_chunks = F.least(F.ceil(n * (n + n_points) / _WEIGHTS_PER_STEP), F.lit(n_partitions))
     fits = (
         observations.selectExpr("series", "double(x) AS x", "double(y) AS y")
         .dropna(subset=["x", "y"])
@@ -43,7 +43,7 @@ def smooth(observations: DataFrame, span: float = SPAN, n_points: int = N_POINTS
         .agg(F.sort_array(F.collect_list(F.struct("x", "y"))).alias("observed"))
         .select("series", "observed.x", "observed.y", n_chunks.alias("n_chunks"))
         .selectExpr("*", "explode(sequence(0, n_chunks - 1)) AS chunk")
-        .repartition(shuffle_partitions(observations.sparkSession), "series", "chunk")
+        .repartition(n_partitions, "series", "chunk")
         .mapInPandas(partial(_fit_chunks, span=span, n_points=n_points), _LOCAL_FITS)
     )
     sigma = f"IF(sum(freedom) > {_MIN_DEGREES_OF_FREEDOM}, sqrt(sum(rss) / sum(freedom)), NULL)"
@@ -58,27 +58,32 @@ def smooth(observations: DataFrame, span: float = SPAN, n_points: int = N_POINTS
 
 
 def _fit_chunks(batches: Iterable[pd.DataFrame], span: float, n_points: int) -> Iterator[pd.DataFrame]:
-    """Fit one share of the targets: the observations, which give the noise level, and the points of the line."""
     for batch in batches:
         for task in batch.itertuples():
-            x, y = task.x, task.y
-            index = np.arange(task.chunk, len(x) + n_points, task.n_chunks)
-            targets = np.concatenate([x, np.linspace(x[0], x[-1], n_points)])[index]
-            weights = _linear_weights(x, targets, span)
-            fit, squared_norm = weights @ y, (weights**2).sum(axis=1)
-            on_line, own = index >= len(x), np.minimum(index, len(x) - 1)
-            leverage = weights[np.arange(len(index)), own]
-            yield pd.DataFrame(
-                {
-                    "series": task.series,
-                    "point": pd.Series(index - len(x), dtype="Int32").where(on_line),
-                    "x": targets,
-                    "fit": fit,
-                    "norm": np.sqrt(squared_norm),
-                    "rss": np.where(on_line, 0.0, (y[own] - fit) ** 2),
-                    "freedom": np.where(on_line, 0.0, 1 - 2 * leverage + squared_norm),
-                }
-            )
+            share = np.arange(task.chunk, len(task.x) + n_points, task.n_chunks)
+            step = max(_WEIGHTS_PER_STEP // len(task.x), 1)
+            for start in range(0, len(share), step):
+                fits = _local_fits(task.x, task.y, share[start : start + step], span, n_points)
+                yield fits.assign(series=task.series)
+
+
+def _local_fits(x: np.ndarray, y: np.ndarray, index: np.ndarray, span: float, n_points: int) -> pd.DataFrame:
+    """Fit some of the targets: first come the observations, which give the noise level, then the line's points."""
+    targets = np.concatenate([x, np.linspace(x[0], x[-1], n_points)])[index]
+    weights = _linear_weights(x, targets, span)
+    fit, squared_norm = weights @ y, (weights**2).sum(axis=1)
+    on_line, own = index >= len(x), np.minimum(index, len(x) - 1)
+    leverage = weights[np.arange(len(index)), own]
+    return pd.DataFrame(
+        {
+            "point": pd.Series(index - len(x), dtype="Int32").where(on_line),
+            "x": targets,
+            "fit": fit,
+            "norm": np.sqrt(squared_norm),
+            "rss": np.where(on_line, 0.0, (y[own] - fit) ** 2),
+            "freedom": np.where(on_line, 0.0, 1 - 2 * leverage + squared_norm),
+        }
+    )
 
 
 def _linear_weights(x: np.ndarray, targets: np.ndarray, span: float) -> np.ndarray:

@@ -17,6 +17,9 @@ from halfstar.sources.outputs import OutputFolder
 from halfstar.workflows.ingest import INVALID_RATINGS
 from halfstar.workflows.study import split_for_modelling
 
+PREVIEW_ROWS = 10
+PREVIEW_ORDER = ("user_id", "movie_id", "ts", "rating")
+
 
 def read_catalogue(spark: SparkSession, data_dir: str) -> Lookup:
     return model_catalogue(read_input(spark, data_dir, "movies"))
@@ -24,7 +27,7 @@ def read_catalogue(spark: SparkSession, data_dir: str) -> Lookup:
 
 def split_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid ratings with their model keys, labelled train, test or validation."""
-    return split_for_modelling(read_valid(spark, data_dir), read_input(spark, data_dir, "movies"))
+    return split_for_modelling(read_valid(spark, data_dir, all_cores=True), read_input(spark, data_dir, "movies"))
 
 
 def standard_model(spark: SparkSession, data_dir: str, catalogue: Lookup) -> EffectsModel:

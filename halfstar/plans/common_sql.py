@@ -138,7 +138,8 @@ SPLITS_OF_FEATURED = f"""
 HOLDOUT = f"{FEATURED}, {HOLDOUT_OF_FEATURED}"
 SPLITS = f"{FEATURED}, {SPLITS_OF_FEATURED}"
 STANDARD_MODEL = f"{FEATURED}, {model('standard', 'featured')}"
-SCORED_REQUESTS = f"{STANDARD_MODEL}, {featured('requests', 'score_requests')}, {scored('scored', 'standard', 'requests')}"
+SCORED_REQUESTS = f"""
+    {STANDARD_MODEL}, {featured("requests", "score_requests")}, {scored("scored", "standard", "requests")}"""
 
 PARSED_RATING_LINES = rf"""
     rating_fields AS (

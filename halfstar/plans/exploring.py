@@ -14,7 +14,7 @@ from halfstar.workflows.report import write_exploration_report
 
 def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the tables of all exploratory charts of the development set, and return every plotted value."""
-    ratings, movies = read_input(spark, data_dir, "ratings"), read_input(spark, data_dir, "movies")
+    ratings, movies = read_input(spark, data_dir, "ratings", all_cores=True), read_input(spark, data_dir, "movies")
     return charts.plotted_points(write_exploration_report(ratings, movies, OutputFolder(spark, output_dir)))
 
 

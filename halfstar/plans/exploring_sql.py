@@ -107,7 +107,8 @@ def _age_trend(source: str) -> str:
 
 
 def _plotted(chart: str, series: str, point: str, y: str, table: str) -> str:
-    return f"SELECT '{chart}' AS chart, {series} AS series, ({point})::VARCHAR AS point, {y}::DOUBLE AS y FROM ({table})"
+    return f"""SELECT '{chart}' AS chart, {series} AS series, ({point})::VARCHAR AS point, {y}::DOUBLE AS y
+               FROM ({table})"""
 
 
 EXPLORATION_REPORT = query(

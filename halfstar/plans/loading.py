@@ -65,7 +65,8 @@ def enrich_ratings(spark: SparkSession, data_dir: str, output_dir: str | None =
     output = OutputFolder(spark, output_dir)
 
     def publish() -> DataFrame:
-        enriched = enrich(read_valid(spark, data_dir), read_input(spark, data_dir, "movies"), "title", "genres", "listed")
+        movies = read_input(spark, data_dir, "movies")
+        enriched = enrich(read_valid(spark, data_dir), movies, "title", "genres", "listed")
         return output.publish(ENRICHED_RATINGS, enriched.fillna({"listed": False}))
 
     return while_quarantining(data_dir, output, publish)

@@ -12,7 +12,7 @@ from halfstar.models.least_squares import fit_joint_effects
 from halfstar.operators.features import catalogue_of, with_model_keys
 from halfstar.operators.splits import rows_of
 from halfstar.plans.common import read_catalogue, split_history, standard_model
-from halfstar.runtime import materialize_columnar, use_all_cores
+from halfstar.runtime import materialize_columnar
 from halfstar.sources.inputs import read_input, read_valid
 from halfstar.sources.outputs import OutputFolder
 from halfstar.workflows import study
@@ -23,9 +23,15 @@ def archives_to_final_score(spark: SparkSession, data_dir: str, output_dir: str
     return study.study_archives(read_input(spark, data_dir, "rating_archives"), OutputFolder(spark, output_dir))
 
 
+def ratings_to_final_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run or resume the whole study on the rating history, keeping each stage's output."""
+    ratings, movies = read_input(spark, data_dir, "ratings", all_cores=True), read_input(spark, data_dir, "movies")
+    return study.study_ratings(ratings, movies, OutputFolder(spark, output_dir))
+
+
 def penalty_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The test error of the models with one to four effects at each of 41 penalties."""
-    return OutputFolder(spark, output_dir).publish(study.CURVES, _curves(spark, data_dir)).where("depth > 0")
+    return OutputFolder(spark, output_dir).publish("penalty_sweep", _curves(spark, data_dir).where("depth > 0"))
 
 
 def select_penalties(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -61,7 +67,7 @@ def per_effect_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validated_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune one shared penalty by five-fold cross-validation instead of on a single test set."""
-    ratings = use_all_cores(read_valid(spark, data_dir))
+    ratings = read_valid(spark, data_dir, all_cores=True)
     return tuning.cross_validate(with_model_keys(ratings, read_catalogue(spark, data_dir)))
 
 
@@ -85,13 +91,14 @@ def joint_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_linear_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn and save each single genre's own contribution to a rating."""
     catalogue = catalogue_of(read_input(spark, data_dir, "movies"), "genres")
-    return OutputFolder(spark, output_dir).publish("tag_model", content.fit_tag_model(read_valid(spark, data_dir), catalogue))
+    model = content.fit_tag_model(read_valid(spark, data_dir), catalogue)
+    return OutputFolder(spark, output_dir).publish("tag_model", model)
 
 
 def user_tag_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What independent effects miss: each user's remaining liking for each single genre."""
     catalogue = read_catalogue(spark, data_dir)
-    ratings = use_all_cores(read_valid(spark, data_dir))
+    ratings = read_valid(spark, data_dir, all_cores=True)
     return content.user_tag_effects(standard_model(spark, data_dir, catalogue).predict(ratings, catalogue))
 
 

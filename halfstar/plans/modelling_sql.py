@@ -79,6 +79,13 @@ FINAL_VALIDATION_SCORE = query(
         FROM scored""",
 )
 
+RATINGS_TO_FINAL_SCORE = query(
+    SPLITS,
+    f"""SELECT (SELECT count(*) FROM train) AS n_train, (SELECT count(*) FROM test) AS n_test, n_validation,
+               (SELECT avg(rating) FROM train) AS train_mean, * EXCLUDE (n_validation)
+        FROM ({FINAL_VALIDATION_SCORE})""",
+)
+
 CROSS_VALIDATED_PENALTIES = query(
     FEATURED,
     f"""folded AS (

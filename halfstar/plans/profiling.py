@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.audits import audit_ratings
-from halfstar.operators.features import catalogue_of, enrich, enrich_few
+from halfstar.operators.features import catalogue_of, enrich, enrich_few, presence_only
 from halfstar.operators.graph import connected_components, dense_core
 from halfstar.operators.profile import missing_counts, summarize_columns, table_shape
 from halfstar.operators.ranking import top_rows
 from halfstar.operators.sampling import most_rated, rows_of_sampled, sample_cells, spread
 from halfstar.operators.sketches import audience_sizes, heavy_hitters, profile_quantiles
+from halfstar.plans.common import PREVIEW_ORDER, PREVIEW_ROWS
 from halfstar.schemas import RATING_COLUMNS
 from halfstar.sources.inputs import read_input, read_valid
 from halfstar.sources.outputs import OutputFolder
 
-PREVIEW_ROWS = 10
 MATRIX_COLUMNS = 10
 CORE_PARTNERS = 10
 HEAVY_SHARE = 0.002
@@ -32,13 +32,13 @@ def matrix_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing values in each column of the raw ratings with their titles and genres."""
     ratings, movies = read_input(spark, data_dir, "ratings"), read_input(spark, data_dir, "movies")
-    return missing_counts(enrich(ratings, _only_presence(movies), "title", "genres"))
+    return missing_counts(enrich(ratings, presence_only(movies), "title", "genres"))
 
 
 def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact extremes, quartiles and mean of each column of the raw ratings with their titles and genres."""
     ratings, movies = read_input(spark, data_dir, "ratings"), read_input(spark, data_dir, "movies")
-    return summarize_columns(enrich(ratings, _only_presence(movies), "title", "genres"), numbers=ratings)
+    return summarize_columns(enrich(ratings, presence_only(movies), "title", "genres"), numbers=ratings)
 
 
 def rating_quality_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,8 +49,9 @@ def rating_quality_audit(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def preview_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten valid ratings by user, movie and time, with titles and genres."""
-    first = top_rows(read_valid(spark, data_dir), PREVIEW_ROWS, "user_id", "movie_id", "ts", "rating")
-    return enrich_few(first.select("position", *RATING_COLUMNS), read_input(spark, data_dir, "movies"), "title", "genres")
+    first = top_rows(read_valid(spark, data_dir), PREVIEW_ROWS, *PREVIEW_ORDER)
+    movies = read_input(spark, data_dir, "movies")
+    return enrich_few(first.select("position", *RATING_COLUMNS), movies, "title", "genres")
 
 
 def sampled_user_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,8 +97,3 @@ def approx_most_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies that hold at least 0.2% of all ratings, found in bounded memory."""
     heavy = heavy_hitters(read_valid(spark, data_dir), "movie_id", HEAVY_SHARE)
     return heavy.withColumnRenamed("n_rows", "approx_ratings")
-
-
-def _only_presence(movies: DataFrame) -> DataFrame:
-    """Profiles ask only whether a title or genre string is there, so the text itself needn't travel."""
-    return movies.withColumns({name: F.when(F.isnotnull(name), "") for name in ("title", "genres")})

@@ -9,7 +9,11 @@ _RAW_ENRICHED = "enriched AS (SELECT ratings.*, title, genres FROM ratings LEFT
 _PAIRS = f"{VALID}, pairs AS (SELECT DISTINCT user_id, movie_id FROM valid)"
 
 
-def _summary(column: str) -> str:
+def column_summaries(source: str) -> str:
+    return " UNION ALL ".join(_summary(source, column) for column in _NUMBERS + _TEXTS)
+
+
+def _summary(source: str, column: str) -> str:
     numeric = column in _NUMBERS
     finite = f"IF(isfinite({column}::DOUBLE), {column}::DOUBLE, NULL)" if numeric else "NULL::DOUBLE"
     missing = f"{column} IS NULL" + f" OR isnan({column}::DOUBLE)" * numeric
@@ -17,7 +21,7 @@ def _summary(column: str) -> str:
         SELECT '{column}' AS column_name, '{"numeric" if numeric else "text"}' AS kind, count(*) AS n_rows,
                count(*) FILTER ({missing}) AS n_missing, min(x) AS min_value, quantile_cont(x, 0.25) AS q1,
                quantile_cont(x, 0.5) AS median, avg(x) AS mean, quantile_cont(x, 0.75) AS q3, max(x) AS max_value
-        FROM (SELECT *, {finite} AS x FROM enriched)"""
+        FROM (SELECT *, {finite} AS x FROM {source})"""
 
 
 def sampled_cells(source: str) -> str:
@@ -38,7 +42,7 @@ MATRIX_SHAPE = """
            n_pairs / nullif(n_users * n_movies, 0) AS density
     FROM ratings"""
 
-COLUMN_SUMMARY = query(_RAW_ENRICHED, " UNION ALL ".join(map(_summary, _NUMBERS + _TEXTS)))
+COLUMN_SUMMARY = query(_RAW_ENRICHED, column_summaries("enriched"))
 
 MISSING_VALUE_COUNTS = f"SELECT column_name, n_missing, n_rows FROM ({COLUMN_SUMMARY})"
 
@@ -48,7 +52,8 @@ RATING_QUALITY_AUDIT = query(
         SELECT 'null_user', count(*) FROM ratings WHERE user_id IS NULL
         UNION ALL SELECT 'null_movie', count(*) FROM ratings WHERE movie_id IS NULL
         UNION ALL SELECT 'missing_rating', count(*) FROM ratings WHERE rating IS NULL OR isnan(rating)
-        UNION ALL SELECT 'off_scale_rating', count(*) FROM ratings WHERE NOT isnan(rating) AND rating NOT IN {HALF_STARS}
+        UNION ALL SELECT 'off_scale_rating', count(*)
+                  FROM ratings WHERE NOT isnan(rating) AND rating NOT IN {HALF_STARS}
         UNION ALL SELECT 'bad_ts', count(*) FROM ratings WHERE ts IS NULL OR ts <= 0 OR ts >= 4294967296
         UNION ALL SELECT 'unlisted_movie', count(*) FROM valid ANTI JOIN movies USING (movie_id)
         UNION ALL SELECT 'repeated_row', count(*) - count(DISTINCT (user_id, movie_id, rating, ts)) FROM valid

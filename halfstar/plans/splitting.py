@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from halfstar.models.effects import TERMS
 from halfstar.operators import coverage
 from halfstar.operators.audits import audit_leakage, describe_splits
-from halfstar.operators.features import enrich, with_model_keys
+from halfstar.operators.features import catalogue_of, derive_features, enrich, presence_only, with_model_keys
 from halfstar.operators.joins import anti_join
-from halfstar.operators.splits import TEST, split_two_ways, stratified_split
-from halfstar.plans.common import read_catalogue, split_history, while_quarantining
-from halfstar.runtime import use_all_cores
+from halfstar.operators.profile import summarize_columns
+from halfstar.operators.ranking import top_rows_per_group
+from halfstar.operators.splits import TEST, rows_of, split_two_ways, stratified_split
+from halfstar.plans.common import PREVIEW_ORDER, PREVIEW_ROWS, read_catalogue, split_history, while_quarantining
+from halfstar.runtime import concurrently, materialize
 from halfstar.schemas import RATING_COLUMNS
 from halfstar.sources.inputs import read_input, read_valid
 from halfstar.sources.outputs import OutputFolder
@@ -21,7 +23,7 @@ from halfstar.workflows.study import SPLITS
 
 def stratified_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out an exact, repeatable fifth of each rating stratum."""
-    return stratified_split(use_all_cores(read_valid(spark, data_dir)), TEST)
+    return stratified_split(read_valid(spark, data_dir, all_cores=True), TEST)
 
 
 def validation_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -37,10 +39,32 @@ def holdout_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_splits(_dev_and_validation(spark, data_dir))
 
 
+def holdout_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact summary of every column of the dev and of the validation set, to see that the two are alike."""
+    labelled = split_two_ways(read_valid(spark, data_dir, all_cores=True))
+    enriched = enrich(labelled, presence_only(read_input(spark, data_dir, "movies")), "title", "genres")
+
+    def summary_of(split: str) -> DataFrame:
+        summary = summarize_columns(rows_of(enriched, split), numbers=rows_of(labelled, split))
+        return summary.select(F.lit(split).alias("split"), "*")
+
+    return DataFrame.union(*concurrently(spark, lambda: summary_of("dev"), lambda: summary_of("validation")))
+
+
+def holdout_previews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten rows of the dev and of the validation set, with the time features that the models will see."""
+    labelled = split_two_ways(read_valid(spark, data_dir, all_cores=True))
+    first = top_rows_per_group(labelled, ["split"], PREVIEW_ROWS, *PREVIEW_ORDER)
+    catalogue = catalogue_of(read_input(spark, data_dir, "movies"), "title", "genres", "release_year")
+    return derive_features(materialize(first.select("split", "position", *RATING_COLUMNS)), catalogue)
+
+
 def three_way_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write train, test and validation with their model keys, each as a partition that can be read alone."""
     output = OutputFolder(spark, output_dir)
-    return while_quarantining(data_dir, output, lambda: output.publish(SPLITS, split_history(spark, data_dir), ["split"]))
+    return while_quarantining(
+        data_dir, output, lambda: output.publish(SPLITS, split_history(spark, data_dir), ["split"])
+    )
 
 
 def split_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +94,6 @@ def repair_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dev_and_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    labelled = split_two_ways(use_all_cores(read_valid(spark, data_dir)))
+    labelled = split_two_ways(read_valid(spark, data_dir, all_cores=True))
     enriched = enrich(labelled, read_input(spark, data_dir, "movies"), "title", "genres")
     return enriched.select(*RATING_COLUMNS, "title", "genres", "split")

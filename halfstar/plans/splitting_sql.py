@@ -3,6 +3,7 @@
 from halfstar.plans.common_sql import (
     HOLDOUT,
     KEYS,
+    RATING_DATE,
     SPLITS,
     VALID,
     VALID_PROBE,
@@ -13,6 +14,7 @@ from halfstar.plans.common_sql import (
     query,
     repaired,
 )
+from halfstar.plans.profiling_sql import column_summaries
 
 STRATIFIED_HOLDOUT = query(VALID, drawn("draw", "valid", seed=755, one_in=5), "SELECT * FROM draw")
 
@@ -29,6 +31,21 @@ HOLDOUT_OVERVIEW = query(
        FROM holdout GROUP BY split""",
 )
 
+HOLDOUT_COLUMN_SUMMARY = query(
+    HOLDOUT,
+    "validation AS (SELECT * FROM holdout WHERE split = 'validation')",
+    f"""SELECT 'dev' AS split, * FROM ({column_summaries("dev")})
+        UNION ALL SELECT 'validation', * FROM ({column_summaries("validation")})""",
+)
+
+HOLDOUT_PREVIEWS = query(
+    HOLDOUT,
+    f"""SELECT split, row_number() OVER (PARTITION BY split ORDER BY user_id, movie_id, ts, rating)::INT AS position,
+               user_id, movie_id, rating, title, genres, {RATING_DATE} AS rating_date, release_year,
+               years_after_release
+        FROM holdout QUALIFY position <= 10""",
+)
+
 THREE_WAY_SPLIT = query(SPLITS, "SELECT user_id, movie_id, rating, ts, genres, years_after_release, split FROM splits")
 
 SPLIT_LEAKAGE_AUDIT = query(

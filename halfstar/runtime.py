@@ -94,12 +94,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def use_all_cores(scan: DataFrame, by: str = "user_id") -> DataFrame:
-    """Spread a scan that has too few splits to keep the cluster busy. Large inputs are left unshuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, by)
-
-
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:
     """Turn a few tuples, such as a parameter grid, into a DataFrame that needs no Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -16,16 +16,26 @@ COMMON_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+CLUSTER_SETTINGS = {
+    # Deduplication remembers every event, which soon outgrows the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on ``local_cores`` threads or, without that, on the master given to spark-submit."""
-    options = dict(COMMON_SETTINGS)
-    if local_cores:
-        options |= {
-            "spark.master": f"local[{local_cores}]",
-            "spark.sql.shuffle.partitions": str(local_cores),
-            # Ratings take about five bytes each in Parquet, so even small files are worth splitting.
-            "spark.sql.files.openCostInBytes": "512k",
-            "spark.ui.showConsoleProgress": "false",
-        }
+    options = COMMON_SETTINGS | (_local_settings(local_cores) if local_cores else CLUSTER_SETTINGS)
     return SparkSession.builder.appName("halfstar").config(map={**options, **(settings or {})}).getOrCreate()
+
+
+def _local_settings(cores: int) -> dict[str, str]:
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        # Ratings take about five bytes each in Parquet, so even small files are worth splitting.
+        "spark.sql.files.openCostInBytes": "512k",
+        "spark.ui.showConsoleProgress": "false",
+    }

@@ -3,16 +3,35 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfstar.functions.validity import is_valid_rating
+from halfstar.runtime import locate
 from halfstar.schemas import INPUT_TABLES
 
+# A rating takes about five bytes in Parquet, so a file that Spark leaves to one task can hold a million of them.
+_BYTES_WORTH_A_TASK = 128 * 1024
+_ROWS_PER_RUN = 256
 
-def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read an input table as it is, with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
 
+def read_input(spark: SparkSession, data_dir: str, table: str, all_cores: bool = False) -> DataFrame:
+    """Read an input table as it is, with its declared schema.
 
-def read_valid(spark: SparkSession, data_dir: str, table: str = "ratings") -> DataFrame:
+    Ask for ``all_cores`` if much work per row follows. A table with too few splits to keep the cluster busy is then
+    dealt out in short runs of rows, whatever their keys. Larger tables are never shuffled.
+    """
+    path = f"{data_dir}/{table}.parquet"
+    rows = spark.read.schema(INPUT_TABLES[table]).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if not all_cores or 2 * (n_splits := rows.rdd.getNumPartitions()) > cores:
+        return rows
+    storage, location = locate(spark, path)
+    n_tasks = min(cores, storage.getContentSummary(location).getLength() // _BYTES_WORTH_A_TASK)
+    if n_tasks <= 2 * n_splits:
+        return rows
+    return rows.repartition(n_tasks, F.expr(f"_metadata.row_index DIV {_ROWS_PER_RUN}")).select(*rows.columns)
+
+
+def read_valid(spark: SparkSession, data_dir: str, table: str = "ratings", all_cores: bool = False) -> DataFrame:
     """Read the valid rows of a table of ratings. Repeated rows are kept."""
-    return read_input(spark, data_dir, table).where(is_valid_rating())
+    return read_input(spark, data_dir, table, all_cores).where(is_valid_rating())

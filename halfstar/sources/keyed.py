@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.joins import Lookup, attach
 from halfstar.sources.outputs import Table
 
 # After this many batches the table is rewritten as a whole, which keeps reading cheap.
@@ -50,12 +51,13 @@ class KeyedTable:
         """Upsert what ``combine`` makes of ``rows`` together with the stored rows of the same keys.
 
         ``combine`` must reduce any rows to one per key, and accept its own result. It runs on the batch first, so
-        that a key with many rows is a single one by the time it meets the table.
+        that a key with many rows is a single one by the time it meets the table. The table is only filtered,
+        and is not shuffled while the batch fits a broadcast.
         """
         changed = combine(rows)
         if self.table.exists():
-            stored = self.read().join(changed.select(*self.keys), self.keys, "left_semi")
-            changed = combine(stored.unionByName(changed))
+            batch = Lookup.of(changed, *self.keys)
+            changed = combine(attach(self.read(), batch.select(), how="left_semi").unionByName(batch.rows))
         self.upsert(changed, batch_id)
 
     def add_totals(self, rows: DataFrame, batch_id: str | int) -> None:

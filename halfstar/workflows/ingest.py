@@ -62,9 +62,10 @@ def _load(
     accepted, rejected = parse_rating_lines(rating_lines)
     ratings = accepted.select(source_id, "user_id", "movie_id", "rating", "ts")
     set_aside = quarantined | {REJECTED_RATING_LINES: rejected, REJECTED_MOVIE_LINES: unusable_movie_lines(movie_lines)}
-    enriched, _ = concurrently(
-        output.spark,
-        lambda: enrich(ratings, output.publish(MOVIES, last_line_per_movie(movie_lines, line_order)), "title", "genres"),
-        lambda: output.publish_all(set_aside),
-    )
+
+    def with_catalogue() -> DataFrame:
+        movies = output.publish(MOVIES, last_line_per_movie(movie_lines, line_order))
+        return enrich(ratings, movies, "title", "genres")
+
+    enriched, _ = concurrently(output.spark, with_catalogue, lambda: output.publish_all(set_aside))
     return output.publish(ENRICHED_RATINGS, enriched)

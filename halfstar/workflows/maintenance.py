@@ -125,5 +125,5 @@ class MovieTotals:
         return totals.select("movie_id", "n_ratings", "n_new", now.alias("effect"), before.alias("old_effect"))
 
     def _add_totals(self, totals: DataFrame, batch_id: str) -> None:
-        new = totals.selectExpr("movie_id", "0L AS n_old", "0D AS old_sum", "n_ratings AS n_new", "rating_sum AS new_sum")
-        self._stored.add_totals(new, batch_id)
+        columns = "movie_id", "0L AS n_old", "0D AS old_sum", "n_ratings AS n_new", "rating_sum AS new_sum"
+        self._stored.add_totals(totals.selectExpr(*columns), batch_id)

@@ -8,7 +8,7 @@ from halfstar.functions.validity import is_valid_rating
 from halfstar.operators import charts, summaries
 from halfstar.operators.sampling import sample_cells
 from halfstar.operators.splits import rows_of, split_two_ways
-from halfstar.runtime import concurrently, materialize, use_all_cores
+from halfstar.runtime import concurrently, materialize
 from halfstar.sources.outputs import OutputFolder
 
 
@@ -17,7 +17,7 @@ def write_exploration_report(ratings: DataFrame, movies: DataFrame, output: Outp
 
     The validation rows are set aside first, so that nothing learned from the charts depends on them.
     """
-    dev = rows_of(split_two_ways(use_all_cores(ratings.where(is_valid_rating()))), "dev")
+    dev = rows_of(split_two_ways(ratings.where(is_valid_rating())), "dev")
     tables = {}
 
     def publish(name: str, rows: DataFrame) -> DataFrame:

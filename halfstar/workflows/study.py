@@ -1,11 +1,12 @@
 """The whole study: ingest, split, tune on test, refit, and score once on validation.
 
 Each stage keeps its result as a table. Running the study again in the same folder takes up the finished stages
-from there, so a folder belongs to one input; study other data in another folder.
+from there. A folder therefore belongs to one input, and refuses a different set of input files.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -19,11 +20,12 @@ from halfstar.models.tuning import best_penalties, chosen_penalties, error_curve
 from halfstar.operators.audits import invalid_ratings
 from halfstar.operators.features import model_catalogue, with_model_keys
 from halfstar.operators.splits import rows_of, split_three_ways
-from halfstar.runtime import concurrently, use_all_cores
+from halfstar.runtime import concurrently, small_frame
 from halfstar.schemas import RATING_COLUMNS, RATINGS
 from halfstar.sources.outputs import OutputFolder
 from halfstar.workflows.ingest import ENRICHED_RATINGS, INVALID_RATINGS, MOVIES, load_archives
 
+INPUTS = "study_inputs"
 SPLITS = "splits"
 CURVES = "tuning_curves"
 PENALTIES = "chosen_penalties"
@@ -43,6 +45,7 @@ def study_archives(archives: DataFrame, output: OutputFolder) -> DataFrame:
         ratings = ingested.read() if ingested.exists() else load_archives(archives, output)
         return split_for_modelling(ratings, output.table(MOVIES).read())
 
+    _claim(output, archives)
     return _study(split, output)
 
 
@@ -53,12 +56,13 @@ def study_ratings(ratings: DataFrame, movies: DataFrame, output: OutputFolder) -
         output.table(INVALID_RATINGS).read_or_build(lambda: invalid_ratings(ratings))
         return split_for_modelling(ratings.where(is_valid_rating()), movies)
 
+    _claim(output, ratings, movies)
     return _study(split, output)
 
 
 def split_for_modelling(valid_ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Give ratings their model keys, and label them train, test or validation."""
-    ratings = use_all_cores(valid_ratings.select(*RATING_COLUMNS))
+    ratings = valid_ratings.select(*RATING_COLUMNS)
     return split_three_ways(with_model_keys(ratings, model_catalogue(movies)))
 
 
@@ -67,6 +71,17 @@ def validation_predictions(model: EffectsModel, splits: DataFrame) -> DataFrame:
     return model.predict(validation).select(*validation.columns, "prediction")
 
 
+def _claim(output: OutputFolder, *inputs: DataFrame) -> None:
+    """Note which files the folder's study reads, so that a rerun after new uploads can't return a stale score."""
+    files = sorted(name for rows in inputs for name in rows.inputFiles())
+    digest = hashlib.sha256("\n".join(files).encode()).hexdigest()
+    record = output.table(INPUTS, "digest STRING")
+    if not record.exists():
+        record.replace(small_frame(output.spark, [(digest,)], "digest STRING"))
+    elif record.read().first().digest != digest:
+        raise ValueError(f"{output.root} holds a study of other input files; choose a new output folder")
+
+
 def _study(split: Callable[[], DataFrame], output: OutputFolder) -> DataFrame:
     splits = output.table(SPLITS, SPLITS_SCHEMA).read_or_build(split, partition_by=["split"])
     fitter = EffectsFitter(rows_of(splits, "train"))

@@ -30,7 +30,15 @@ _ARROW_TYPES = {
     "TIMESTAMP": pa.timestamp("us", tz="UTC"),
 }
 
-_ODD_TITLES = [None, "", "No Year", "Range (2005-2007)", "\N{NO-BREAK SPACE}Padded (1999)\t", "a::b (2001)", "Two\nLines (1990)"]
+_ODD_TITLES = [
+    None,
+    "",
+    "No Year",
+    "Range (2005-2007)",
+    "\N{NO-BREAK SPACE}Padded (1999)\t",
+    "a::b (2001)",
+    "Two\nLines (1990)",
+]
 _ODD_GENRES = [None, "", "A|A", "A|", " A|B", "B|A", "360", "Épopée|A"]
 _INVALID_RATINGS = [
     (None, 17, 4.0, 1_500_000_000),
@@ -58,7 +66,15 @@ _ODD_RATING_LINES = [
     "1::17::4::4294967296",
     "1::17::4::1500000000\N{LINE SEPARATOR}",
 ]
-_ODD_MOVIE_LINES = ["\N{ZERO WIDTH NO-BREAK SPACE}3::Marked (2000)::A", "", "movie::title::genres", "5::x", " 06\t::a::b::c", "7", "::x::y"]
+_ODD_MOVIE_LINES = [
+    "\N{ZERO WIDTH NO-BREAK SPACE}3::Marked (2000)::A",
+    "",
+    "movie::title::genres",
+    "5::x",
+    " 06\t::a::b::c",
+    "7",
+    "::x::y",
+]
 
 
 def write_tables(folder: Path, tables: Tables) -> str:
@@ -101,7 +117,7 @@ def odd_tables() -> Tables:
     movies = [(movie, titles[at % len(titles)], genres[at % len(genres)]) for at, movie in enumerate(movie_ids[:-3])]
     movies += [(5000, "Never Rated (2020)", "D")]
 
-    def rating(user: int | None = None, movie: int | None = None, start: int = 1_420_000_000, days: int = 1400) -> tuple:
+    def rating(user=None, movie=None, start=1_420_000_000, days=1400):
         user = draw.choice(users) if user is None else user
         movie = draw.choice(movie_ids) if movie is None else movie
         halves = 3 + movie % 4 + user % 3 + draw.randint(-2, 3)
@@ -158,10 +174,11 @@ def _odd_archives(rating_lines: list[str], movie_lines: list[str]) -> list[tuple
         zipped({"ratings.dat": "\r".join(rating_lines[700:]) + "\r\r", "old_ratings.dat": "x", "Ratings.dat": "x"}),
         zipped({"b/movies.dat": b"17::Bad \xff Byte (2001)::A\n\n", "a/movies.dat": "17::Loses::B", "ratings.dat": ""}),
         large[:-30],
-        stored.replace(b"Lost", b"Lust"),
+        stored.replace(b"Lost", b"List"),
         None,
         b"",
         b"not a zip file",
         zipped({}),
+        zipped({"ratings.dat": "1::2::3::4", "notes.txt": "Lost"}, zipfile.ZIP_STORED).replace(b"Lost", b"List"),
     ]
     return [(number, f"upload_{number}.zip", content) for number, content in enumerate(contents, start=1)]

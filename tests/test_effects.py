@@ -48,7 +48,8 @@ def test_an_unseen_value_is_reported_instead_of_skipped(frame):
 
 
 def test_a_model_without_terms_predicts_the_mean(frame):
-    assert [row.prediction for row in fit_effects(frame(TRAIN, ROWS), {}).predict(frame(TEST, ROWS)).collect()] == [3.5] * 2
+    predicted = fit_effects(frame(TRAIN, ROWS), {}).predict(frame(TEST, ROWS))
+    assert [row.prediction for row in predicted.collect()] == [3.5, 3.5]
 
 
 @pytest.mark.parametrize("terms", [TERMS, (AGE, GENRES), (GENRES, USER, AGE)])

@@ -101,7 +101,8 @@ def test_audience_estimates_are_close(spark, request, tables):
     exact = [tuple(row.values()) for row in run_sql(profiling_sql.EXACT_AUDIENCE_SIZES, data_dir).to_pylist()]
     estimates = profiling.approx_audience_sizes(spark, data_dir).collect()
     assert len(estimates) == len(exact)
-    assert {row[:2]: row[2:] for row in estimates} == {row[:2]: pytest.approx(row[2:], rel=0.05, abs=2) for row in exact}
+    close_to_exact = {row[:2]: pytest.approx(row[2:], rel=0.05, abs=2) for row in exact}
+    assert {row[:2]: row[2:] for row in estimates} == close_to_exact
 
 
 @ALL_TABLES

@@ -44,7 +44,8 @@ def test_movie_lines_without_an_id_are_unusable(frame):
 
 def test_exported_lines_read_back_unchanged(spark, frame, output):
     marked = "\N{ZERO WIDTH NO-BREAK SPACE}1::x"
-    lines = frame(zip([marked, marked, "", ' "quoted", \\ ', "🎞" * 5000, "a\N{LINE SEPARATOR}b", ""]), "line_text STRING")
+    texts = [marked, marked, "", ' "quoted", \\ ', "🎞" * 5000, "a\N{LINE SEPARATOR}b", ""]
+    lines = frame(zip(texts), "line_text STRING")
     assert bag(read_lines(spark, export_lines(lines, output.path("files"))).select("line_text")) == bag(lines)
 
 
@@ -52,7 +53,7 @@ def test_exported_lines_read_back_unchanged(spark, frame, output):
 def test_archive_lines_do_not_depend_on_the_block_size(spark, odd_dir, block_chars):
     lines, unreadable = unpack_archives(read_input(spark, odd_dir, "rating_archives"), block_chars=block_chars)
     assert bag(lines) == Counter(brute_force.archive_lines(read_rows(odd_dir, "rating_archives")))
-    assert sorted(row.archive_id for row in unreadable.collect() if row.reason) == [4, 5, 6, 7, 8]
+    assert sorted(row.archive_id for row in unreadable.collect() if row.reason) == [4, 5, 6, 7, 8, 10]
 
 
 def test_one_large_archive_is_spread_over_the_tasks(frame):

@@ -11,8 +11,7 @@ from halfstar import cli
 from halfstar.models.tuning import NoTestRowsError
 from halfstar.plans import exploring, modelling
 from halfstar.plans.registry import all_jobs
-from halfstar.sources.inputs import read_input
-from halfstar.workflows import ingest, study
+from halfstar.workflows import study
 from tests import brute_force
 from tests.datasets import read_rows, write_tables, zipped
 
@@ -38,10 +37,12 @@ def finished_writes(output):
     return set(Path(output.root).rglob("_SUCCESS"))
 
 
-def test_the_study_agrees_with_plain_python(spark, sample_dir, output):
+def test_the_study_agrees_with_plain_python_and_keeps_its_folder_to_itself(spark, sample_dir, odd_dir, output):
     result = modelling.archives_to_final_score(spark, sample_dir, output.root)
     assert tuple(result.first()) == pytest.approx(expected_from_archives(sample_dir), abs=1e-12)
     assert [output.table(name).read().count() for name in (study.PENALTIES, study.LEADERBOARD)] == [4, 9]
+    with pytest.raises(ValueError, match="other input files"):
+        modelling.archives_to_final_score(spark, odd_dir, output.root)
 
 
 def test_a_stopped_study_resumes_without_redoing_finished_stages(spark, odd_dir, output, monkeypatch):
@@ -61,14 +62,6 @@ def test_a_stopped_study_resumes_without_redoing_finished_stages(spark, odd_dir,
     assert finished_writes(output) == writes
 
 
-def test_the_study_also_starts_from_tables(spark, odd_dir, output):
-    raw, movies = read_rows(odd_dir, "ratings"), read_rows(odd_dir, "movies")
-    rows = brute_force.featured(brute_force.valid(raw), movies)
-    result = study.study_ratings(read_input(spark, odd_dir, "ratings"), read_input(spark, odd_dir, "movies"), output)
-    assert tuple(result.first()) == pytest.approx(expected_result(rows), abs=1e-12)
-    assert output.table(ingest.INVALID_RATINGS).read().count() == len(raw) - len(rows)
-
-
 def test_a_study_without_test_rows_fails_clearly(spark, tmp_path, output):
     upload = tmp_path / "tiny.zip"
     upload.write_bytes(zipped({"ratings.dat": "1::1::4::1500000000\n2::2::3::1500000000\n"}))
