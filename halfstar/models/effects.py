@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.features import with_age
+from halfstar.operators.grouping import stack_frames
 from halfstar.operators.joins import Lookup, attach, size_measures
 from halfstar.runtime import small_frame
 from halfstar.sources.outputs import Table
@@ -101,12 +101,13 @@ class EffectsModel:
         table = self.fitted[self.terms.index(term)].table
         return table.select(F.col("effect").alias(term.effect), F.col("n_ratings").alias(term.support))
 
-    def predict(self, rows: DataFrame, catalogue: Lookup | None = None) -> DataFrame:
+    def predict(self, rows: DataFrame, catalogue: Lookup | None = None, also: Sequence[Lookup] = ()) -> DataFrame:
         """Add each term's effect and support, ``prediction``, ``fallback_prediction`` and ``n_unseen``.
 
-        Pass ``catalogue`` if the rows have ``ts`` but not yet their genres and age.
+        Pass ``catalogue`` if the rows have ``ts`` but not yet their genres and age. The lookups in ``also`` are
+        attached too, sharing any shuffle that the effects need.
         """
-        joined = attach_by_model_keys(rows, [self.effects_of(term) for term in self.terms], catalogue)
+        joined = attach_by_model_keys(rows, [*map(self.effects_of, self.terms), *also], catalogue)
         return joined.withColumn("global_mean", F.lit(self.mean).cast("double")).withColumns(
             {
                 "prediction": prediction(self.terms),
@@ -168,4 +169,4 @@ class EffectsModel:
             part.table.rows.withColumns({"term": F.lit(part.term.name), "penalty": F.lit(part.penalty).cast("double")})
             for part in self.fitted
         )
-        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), effects, mean)
+        return stack_frames(mean, *effects)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.dates import rating_year
 from halfstar.functions.text import release_year
 from halfstar.functions.validity import is_valid_rating, rating_faults
-from halfstar.operators.grouping import aggregate_by_each
+from halfstar.operators.grouping import aggregate_by_each, stack_frames
 from halfstar.schemas import RATING_COLUMNS
 
 
@@ -42,24 +42,28 @@ def audit_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         .join(releases, "movie_id", "left")
         .selectExpr("IF(listed, 0, n) AS unlisted_movie", "IF(rated < released, n, 0) AS before_release")
     )
-    findings = by_fault.unionByName(repeats, True).unionByName(against_catalogue, True)
+    findings = stack_frames(by_fault, repeats, against_catalogue)
     issues = [name for name in findings.columns if name != "n_total"]
     totals = findings.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in findings.columns))
     return totals.unpivot("n_total", issues, "issue", "n_rows").select("issue", "n_rows", "n_total")
 
 
-def describe_splits(labelled: DataFrame) -> DataFrame:
-    """Per ``split`` of enriched ratings: size, distinct users and movies, missing text, and rating quartiles."""
+def describe_splits(labelled: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per ``split``: size, distinct users and movies, ratings without title or genres, and rating quartiles."""
     by_star = labelled.groupBy("split", "rating").agg(
-        F.count("*").alias("n"),
-        F.count_if(F.isnull("title")).alias("no_title"),
-        F.count_if(F.isnull("genres")).alias("no_genres"),
-        F.min("ts").alias("min_ts"),
-        F.max("ts").alias("max_ts"),
+        F.count("*").alias("n"), F.min("ts").alias("min_ts"), F.max("ts").alias("max_ts")
     )
-    ids = aggregate_by_each(labelled, {"user": ["split", "user_id"], "movie": ["split", "movie_id"]})
-    audience = ids.groupBy("split").agg(
-        F.expr("count_if(grouped_by = 'user') AS n_users"), F.expr("count_if(grouped_by = 'movie') AS n_movies")
+    of_users = labelled.groupBy("split").agg(F.count_distinct("user_id").alias("n_users"))
+    of_movies = (
+        labelled.groupBy("split", "movie_id")
+        .agg(F.count("*").alias("n"))
+        .join(movies, "movie_id", "left")
+        .groupBy("split")
+        .agg(
+            F.count("*").alias("n_movies"),
+            F.expr("sum(IF(title IS NULL, n, 0)) AS no_title"),
+            F.expr("sum(IF(genres IS NULL, n, 0)) AS no_genres"),
+        )
     )
     # With one row per star value, the exact weighted percentile holds ten numbers at most.
     columns = [
@@ -77,7 +81,7 @@ def describe_splits(labelled: DataFrame) -> DataFrame:
         "min(min_ts) AS min_ts",
         "max(max_ts) AS max_ts",
     ]
-    return by_star.unionByName(audience, allowMissingColumns=True).groupBy("split").agg(*map(F.expr, columns))
+    return stack_frames(by_star, of_users, of_movies).groupBy("split").agg(*map(F.expr, columns))
 
 
 def audit_leakage(

@@ -37,11 +37,6 @@ def enrich_few(rows: DataFrame, movies: DataFrame, *attributes: str) -> DataFram
     return rows.join(F.broadcast(named), "movie_id", "left").select(*rows.columns, *attributes)
 
 
-def presence_only(movies: DataFrame) -> DataFrame:
-    """Empty the titles and genres but keep their nulls, for profiles that only count what is missing."""
-    return movies.withColumns({name: F.when(F.isnotnull(name), "") for name in ("title", "genres")})
-
-
 def with_age(rows: DataFrame) -> DataFrame:
     """Add ``years_after_release`` to rows with ``ts`` and ``release_year``. It may be negative or null."""
     return rows.withColumn("years_after_release", rating_year(F.col("ts")) - F.col("release_year"))

@@ -1,8 +1,9 @@
-"""Grouping one table in several ways with a single scan and a single shuffle."""
+"""Doing the work of several aggregations or joins with a single shuffle."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,11 @@ from halfstar.operators.joins import Lookup, size_measures
 from halfstar.runtime import materialize_and_measure
 
 
+def stack_frames(*frames: DataFrame) -> DataFrame:
+    """All rows of the frames, with nulls in the columns that a frame lacks. Grouping them can stand in for a join."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+
+
 def aggregate_by_each(rows: DataFrame, groupings: Mapping[str, Sequence[str]], *aggregates: Column) -> DataFrame:
     """Aggregate by each named set of keys. ``grouped_by`` names a row's set; keys outside that set are null."""
     keys = list(dict.fromkeys(key for grouping in groupings.values() for key in grouping))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
@@ -35,25 +35,38 @@ def table_shape(rows: DataFrame, distinct: Mapping[str, Sequence[str]]) -> DataF
     )
 
 
-def missing_counts(rows: DataFrame) -> DataFrame:
-    """``(column_name, n_missing, n_rows)`` for every column, in one pass. Null and NaN are missing."""
+def missing_counts(rows: DataFrame, weight: str | None = None) -> DataFrame:
+    """``(column_name, n_missing, n_rows)`` for every column, in one pass. Null and NaN are missing.
+
+    ``weight`` names a column that says how many rows each row stands for.
+    """
+
+    def total(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col(weight) if weight else 1)), F.lit(0))
+
     counts = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.count_if(is_missing(field)).alias("n_missing"),
-            F.count("*").alias("n_rows"),
-        )
+        F.struct(F.lit(field.name).alias("column_name"), total(is_missing(field)).alias("n_missing"))
         for field in rows.schema
+        if field.name != weight
     ]
-    return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+    totals = rows.agg(F.array(*counts).alias("counts"), total(F.lit(True)).alias("n_rows"))
+    return totals.select(F.inline("counts"), "n_rows")
 
 
-def summarize_columns(rows: DataFrame, numbers: DataFrame | None = None) -> DataFrame:
-    """Per column: its kind, missing values and, if numeric, the exact quartiles, extremes and mean.
+def missing_attributes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """:func:`missing_counts` of the ratings' titles and genres. Only a count per movie meets the catalogue."""
+    counts = ratings.groupBy("movie_id").agg(F.count("*").alias("n"))
+    return missing_counts(counts.join(movies, "movie_id", "left").select("title", "genres", "n"), weight="n")
 
-    The quartiles take a few more passes over the numeric columns. If ``rows`` is a join that only added text,
-    pass the table from before the join as ``numbers``, and those passes skip it.
-    """
+
+def summarize_enriched(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """:func:`summarize_columns` of the ratings as if they had their titles and genres attached."""
+    texts = missing_attributes(ratings, movies).withColumn("kind", F.lit("text"))
+    return summarize_columns(ratings).unionByName(texts, allowMissingColumns=True)
+
+
+def summarize_columns(rows: DataFrame) -> DataFrame:
+    """Per column: its kind, missing values and, over its finite numbers, the exact quartiles, extremes and mean."""
     numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
     finite = {name: F.expr(f"IF(abs(double(`{name}`)) < double('inf'), double(`{name}`), NULL)") for name in numeric}
     n_rows, missing, *moments = rows.agg(
@@ -65,8 +78,7 @@ def summarize_columns(rows: DataFrame, numbers: DataFrame | None = None) -> Data
     statistics = {}
     spans = [Span(name, low, high, size) for name, (low, high, size, _) in zip(numeric, moments) if size]
     if spans:
-        source = rows if numbers is None else numbers
-        columns = (source.select(F.lit(span.group), F.col(span.group).cast("double")) for span in spans)
+        columns = (rows.select(F.lit(span.group), F.col(span.group).cast("double")) for span in spans)
         quartiles = exact_quantiles(reduce(DataFrame.union, columns).toDF("group", "value"), spans, QUARTILES)
         for name, (q1, median, q3) in quartiles.items():
             low, high, _, mean = moments[numeric.index(name)]

@@ -34,7 +34,7 @@ def catalogue(movies: str = "movies") -> str:
     trimmed AS (
         SELECT *, regexp_replace(title, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g') AS bare FROM {movies}),
     titled AS (
-        SELECT *, CASE WHEN regexp_full_match(bare, '[^\n-\r\x85\x{{2028}}\x{{2029}}]* \([0-9 -]*\)')
+        SELECT *, CASE WHEN regexp_full_match(bare, '[^\n\r\x85\x{{2028}}\x{{2029}}]* \([0-9 -]*\)')
                        THEN regexp_extract(bare, '\(([^(]*)\)$', 1) END AS year_text
         FROM trimmed),
     catalogue AS (

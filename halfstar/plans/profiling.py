@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.audits import audit_ratings
-from halfstar.operators.features import catalogue_of, enrich, enrich_few, presence_only
+from halfstar.operators.features import catalogue_of, enrich_few
 from halfstar.operators.graph import connected_components, dense_core
-from halfstar.operators.profile import missing_counts, summarize_columns, table_shape
+from halfstar.operators.profile import missing_attributes, missing_counts, summarize_enriched, table_shape
 from halfstar.operators.ranking import top_rows
 from halfstar.operators.sampling import most_rated, rows_of_sampled, sample_cells, spread
 from halfstar.operators.sketches import audience_sizes, heavy_hitters, profile_quantiles
@@ -32,13 +32,12 @@ def matrix_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing values in each column of the raw ratings with their titles and genres."""
     ratings, movies = read_input(spark, data_dir, "ratings"), read_input(spark, data_dir, "movies")
-    return missing_counts(enrich(ratings, presence_only(movies), "title", "genres"))
+    return missing_counts(ratings).union(missing_attributes(ratings, movies))
 
 
 def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact extremes, quartiles and mean of each column of the raw ratings with their titles and genres."""
-    ratings, movies = read_input(spark, data_dir, "ratings"), read_input(spark, data_dir, "movies")
-    return summarize_columns(enrich(ratings, presence_only(movies), "title", "genres"), numbers=ratings)
+    return summarize_enriched(read_input(spark, data_dir, "ratings"), read_input(spark, data_dir, "movies"))
 
 
 def rating_quality_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from halfstar.models.effects import TERMS
 from halfstar.operators import coverage
 from halfstar.operators.audits import audit_leakage, describe_splits
-from halfstar.operators.features import catalogue_of, derive_features, enrich, presence_only, with_model_keys
+from halfstar.operators.features import catalogue_of, derive_features, enrich, with_model_keys
 from halfstar.operators.joins import anti_join
-from halfstar.operators.profile import summarize_columns
+from halfstar.operators.profile import summarize_enriched
 from halfstar.operators.ranking import top_rows_per_group
 from halfstar.operators.splits import TEST, rows_of, split_two_ways, stratified_split
 from halfstar.plans.common import PREVIEW_ORDER, PREVIEW_ROWS, read_catalogue, split_history, while_quarantining
-from halfstar.runtime import concurrently, materialize
+from halfstar.runtime import concurrently, materialize, materialize_columnar
 from halfstar.schemas import RATING_COLUMNS
 from halfstar.sources.inputs import read_input, read_valid
 from halfstar.sources.outputs import OutputFolder
@@ -29,23 +29,26 @@ def stratified_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def validation_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the dev and validation sets: a stratified tenth is set aside, as far as dev knows its users and movies."""
     output = OutputFolder(spark, output_dir)
-    return while_quarantining(
-        data_dir, output, lambda: output.publish("holdout", _dev_and_validation(spark, data_dir), ["split"])
-    )
+
+    def publish() -> DataFrame:
+        movies = read_input(spark, data_dir, "movies")
+        enriched = enrich(_dev_and_validation(spark, data_dir), movies, "title", "genres")
+        return output.publish("holdout", enriched.select(*RATING_COLUMNS, "title", "genres", "split"), ["split"])
+
+    return while_quarantining(data_dir, output, publish)
 
 
 def holdout_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dev and validation sets side by side: size, users, movies, missing values and rating summary."""
-    return describe_splits(_dev_and_validation(spark, data_dir))
+    return describe_splits(_dev_and_validation(spark, data_dir), read_input(spark, data_dir, "movies"))
 
 
 def holdout_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact summary of every column of the dev and of the validation set, to see that the two are alike."""
-    labelled = split_two_ways(read_valid(spark, data_dir, all_cores=True))
-    enriched = enrich(labelled, presence_only(read_input(spark, data_dir, "movies")), "title", "genres")
+    labelled = _dev_and_validation(spark, data_dir)
 
     def summary_of(split: str) -> DataFrame:
-        summary = summarize_columns(rows_of(enriched, split), numbers=rows_of(labelled, split))
+        summary = summarize_enriched(rows_of(labelled, split), read_input(spark, data_dir, "movies"))
         return summary.select(F.lit(split).alias("split"), "*")
 
     return DataFrame.union(*concurrently(spark, lambda: summary_of("dev"), lambda: summary_of("validation")))
@@ -53,7 +56,7 @@ def holdout_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten rows of the dev and of the validation set, with the time features that the models will see."""
-    labelled = split_two_ways(read_valid(spark, data_dir, all_cores=True))
+    labelled = _dev_and_validation(spark, data_dir)
     first = top_rows_per_group(labelled, ["split"], PREVIEW_ROWS, *PREVIEW_ORDER)
     catalogue = catalogue_of(read_input(spark, data_dir, "movies"), "title", "genres", "release_year")
     return derive_features(materialize(first.select("split", "position", *RATING_COLUMNS)), catalogue)
@@ -88,12 +91,14 @@ def repair_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the probe a test set for the history, moving the rows that a model couldn't predict to training."""
     history = read_valid(spark, data_dir).withColumn("origin", F.lit("history"))
     probe = read_valid(spark, data_dir, "probe_ratings").select(*RATING_COLUMNS, F.lit("probe"))
-    rows = with_model_keys(history.union(probe), read_catalogue(spark, data_dir))
+    catalogue = read_catalogue(spark, data_dir)
+    rows = with_model_keys(history.union(probe), catalogue)
+    if not catalogue.fits_broadcast:
+        # The repair reads the rows several times, and each would repeat the join's shuffle.
+        rows = materialize_columnar(rows)
     repaired = coverage.repair_coverage(rows.withColumn("held_out", F.col("origin") == "probe"), TEST.covered_keys)
     return repaired.selectExpr(*RATING_COLUMNS, "origin", "IF(held_out, 'test', 'train') AS split")
 
 
 def _dev_and_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    labelled = split_two_ways(read_valid(spark, data_dir, all_cores=True))
-    enriched = enrich(labelled, read_input(spark, data_dir, "movies"), "title", "genres")
-    return enriched.select(*RATING_COLUMNS, "title", "genres", "split")
+    return split_two_ways(read_valid(spark, data_dir, all_cores=True))

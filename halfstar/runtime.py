@@ -24,6 +24,10 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _folder_lock = threading.Lock()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -38,7 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
             if current is None or urlparse(configured).path.rstrip("/") + "/" not in current:
                 context.setCheckpointDir(configured)
         elif current is None:
-            if not context.master.startswith("local"):
+            if not is_single_machine(spark):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
             temporary = tempfile.mkdtemp(prefix="halfstar-")
             atexit.register(shutil.rmtree, temporary, ignore_errors=True)

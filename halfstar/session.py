@@ -16,18 +16,10 @@ COMMON_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-CLUSTER_SETTINGS = {
-    # Deduplication remembers every event, which soon outgrows the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on ``local_cores`` threads or, without that, on the master given to spark-submit."""
-    options = COMMON_SETTINGS | (_local_settings(local_cores) if local_cores else CLUSTER_SETTINGS)
+    options = COMMON_SETTINGS | (_local_settings(local_cores) if local_cores else {})
     return SparkSession.builder.appName("halfstar").config(map={**options, **(settings or {})}).getOrCreate()
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,9 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from halfstar.runtime import materialize
+from halfstar.runtime import is_single_machine, materialize
 from halfstar.sources.outputs import OutputFolder
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+_start_lock = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -37,7 +44,8 @@ class StreamJob:
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-        return writer.option("checkpointLocation", self.output.path(f"checkpoints/{self.name}")).start()
+        with _state_on_disk(self.stream.sparkSession):
+            return writer.option("checkpointLocation", self.output.path(f"checkpoints/{self.name}")).start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, and return the table."""
@@ -48,9 +56,9 @@ class StreamJob:
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """Pass each ``event_id`` once, however late it comes again.
 
-    That rules out a watermark, so the state holds every id; keep it in RocksDB for a long-running feed. Streaming
-    deduplication has no map-side step of its own, so copies are thinned out before its shuffle. Otherwise a storm
-    of redeliveries of one event would all meet in one task.
+    That rules out a watermark, so the state holds every id. Streaming deduplication has no map-side step of its
+    own, so copies are thinned out before its shuffle. Otherwise a storm of redeliveries of one event would all
+    meet in one task.
     """
 
     def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,3 +66,13 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
             yield batch.take(np.unique(batch["event_id"].to_numpy(zero_copy_only=False), return_index=True)[1])
 
     return feed.mapInArrow(thin_out, feed.schema).dropDuplicates(["event_id"])
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """On a cluster, start queries with RocksDB unless told otherwise: the state soon outgrows the executors' heaps."""
+    with _start_lock, ExitStack() as restore:
+        if not is_single_machine(spark) and spark.conf.get(STATE_STORE_SETTING, None) is None:
+            spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
+            restore.callback(spark.conf.unset, STATE_STORE_SETTING)
+        yield
