@@ -8,6 +8,7 @@ salted. Null keys match each other either way.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
@@ -22,6 +23,8 @@ from halfstar.runtime import materialize, materialize_and_measure, shuffle_parti
 BROADCAST_LIMIT_SETTING = "spark.halfstar.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+# Spark's threshold is compared with compressed file sizes, while a lookup is measured uncompressed.
+_USUAL_COMPRESSION = 8
 _ROW_OVERHEAD_BYTES = 24
 _SKEW_SAMPLE = 0.01
 _MIN_HOT_SAMPLE_ROWS = 10
@@ -30,7 +33,11 @@ _SALT = "_salt"
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    """The largest lookup to broadcast. By default it shrinks with Spark's own threshold, and is off if that is."""
+    if configured := spark.conf.get(BROADCAST_LIMIT_SETTING, None):
+        return _as_bytes(configured)
+    threshold = _as_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    return min(DEFAULT_BROADCAST_LIMIT, _USUAL_COMPRESSION * threshold)
 
 
 def size_measures(rows: DataFrame, keys: Sequence[str], within: str = "true") -> Column:
@@ -166,8 +173,9 @@ class _Salting:
         return self.keys if self.hot_keys is None else (*self.keys, _SALT)
 
     def scatter(self, facts: DataFrame) -> DataFrame:
-        """Salt by input partition, which also separates identical rows and is the same when a task is retried."""
-        return self._salted(facts, F.spark_partition_id() % F.col("_slices"))
+        """Salt by a row's ids and times, and by its partition, which parts copies. A retried task does the same."""
+        numbers = [name for name, kind in facts.dtypes if kind == "bigint"]
+        return self._salted(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *numbers), "_slices").cast("int"))
 
     def join(self, scattered: DataFrame, lookup: Lookup, how: str) -> DataFrame:
         copies = self._salted(lookup.rows, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
@@ -192,6 +200,12 @@ def _equi_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], match_nu
     return facts.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def _as_bytes(size: str) -> int:
+    """Read a size as Spark spells it: -1, 10485760b, 64m, 1GB."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
 def _field_bytes(field: StructField) -> str:
     kind = field.dataType
     if isinstance(kind, (StringType, BinaryType)):

@@ -13,7 +13,8 @@ from halfstar.runtime import materialize, small_frame
 
 def top_rows(rows: DataFrame, n: int, *order: Column | str) -> DataFrame:
     """The first ``n`` rows with their ``position`` from 1. Each partition passes on only its own first ``n``."""
-    return rows.orderBy(*order).limit(n).withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    # The limit leaves one sorted partition, whose serial numbers start at 0.
+    return rows.orderBy(*order).limit(n).withColumn("position", F.expr("int(monotonically_increasing_id()) + 1"))
 
 
 def top_rows_per_group(rows: DataFrame, group: Sequence[str], n: int, *order: Column | str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.hashing import seeded_hash
@@ -17,9 +17,9 @@ SAMPLE_SEED = 1
 
 
 def sample_keys(rows: DataFrame, key: str, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> Lookup:
-    """Draw ``n`` distinct values of ``key``, each equally likely, and give them an ``index`` in ascending order."""
+    """Draw ``n`` distinct values of ``key``, each equally likely, and give them a ``position`` in ascending order."""
     drawn = rows.select(key).distinct().withColumn("draw", seeded_hash(seed, key)).orderBy("draw").limit(n)
-    return Lookup.of(drawn.select(key, F.row_number().over(Window.orderBy(key)).alias("index")), key)
+    return Lookup.of(top_rows(drawn.select(key), n, key), key)
 
 
 def rows_of_sampled(rows: DataFrame, key: str, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> DataFrame:
@@ -31,9 +31,9 @@ def sample_cells(
     ratings: DataFrame, n_users: int = SAMPLE_SIZE, n_movies: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED
 ) -> DataFrame:
     """The filled cells of sampled users by movies sampled from those they rated, with both axis indices."""
-    users = sample_keys(ratings, "user_id", n_users, seed).select(F.col("index").alias("user_index"))
+    users = sample_keys(ratings, "user_id", n_users, seed).renamed(position="user_index")
     cells = materialize(attach(ratings.select("user_id", "movie_id"), users, how="inner").distinct())
-    movies = sample_keys(cells, "movie_id", n_movies, seed).select(F.col("index").alias("movie_index"))
+    movies = sample_keys(cells, "movie_id", n_movies, seed).renamed(position="movie_index")
     return attach(cells, movies, how="inner").select("user_id", "movie_id", "user_index", "movie_index")
 
 

@@ -29,5 +29,7 @@ def _local_settings(cores: int) -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(cores),
         # Ratings take about five bytes each in Parquet, so even small files are worth splitting.
         "spark.sql.files.openCostInBytes": "512k",
+        # Batch jobs want throughput rather than short pauses.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
     }

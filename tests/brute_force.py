@@ -7,7 +7,7 @@ import io
 import math
 import re
 import zipfile
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import UTC, datetime
 from typing import NamedTuple
@@ -80,24 +80,28 @@ def three_sets(rows: Sequence[Featured]) -> tuple[list, list, list]:
     return *draw_covered(dev, 755, 5, KEYS), validation
 
 
-def predictions(train: Sequence[Featured], rows: Sequence[Featured], penalties: Sequence[float]) -> np.ndarray:
-    """Predictions by the first ``len(penalties)`` effects; NaN where a value is unseen."""
-    mean = np.mean([row.rating for row in train])
-    residuals, predicted = np.array([row.rating for row in train]) - mean, np.full(len(rows), mean)
-    for key, penalty in zip(KEYS, penalties):
-        levels = [getattr(row, key) for row in train]
-        sums = defaultdict(float)
-        for level, residual in zip(levels, residuals.tolist()):
-            sums[level] += residual
-        effects = {level: sums[level] / (n + penalty) for level, n in Counter(levels).items()}
-        residuals -= [effects[level] for level in levels]
-        predicted += [effects.get(getattr(row, key), math.nan) for row in rows]
-    return predicted
-
-
-def error(train: Sequence[Featured], rows: Sequence[Featured], penalties: Sequence[float]) -> float:
-    """The root mean squared error over the rows that can be predicted."""
-    return math.sqrt(np.nanmean((predictions(train, rows, penalties) - [row.rating for row in rows]) ** 2))
+class Experiment:
+    """Fits a separate model on ``train`` for each choice of penalties, and predicts ``rows`` with it."""
+
+    def __init__(self, train: Sequence[Featured], rows: Sequence[Featured]):
+        self._ratings = np.array([row.rating for row in [*train, *rows]])
+        self._trains = np.arange(len(self._ratings)) < len(train)
+        self._levels = [
+            np.unique([repr(getattr(row, key)) for row in [*train, *rows]], return_inverse=True)[1] for key in KEYS
+        ]
+
+    def residuals(self, penalties: Sequence[float]) -> np.ndarray:
+        """What the first ``len(penalties)`` effects leave of each row's rating; NaN where a value is unseen."""
+        left = self._ratings - self._ratings[self._trains].mean()
+        for levels, penalty in zip(self._levels, penalties):
+            counts = np.bincount(levels, self._trains)
+            sums = np.bincount(levels, np.where(self._trains, left, 0))
+            left = left - (sums / np.where(counts > 0, counts + penalty, math.nan))[levels]
+        return left[~self._trains]
+
+    def error(self, penalties: Sequence[float]) -> float:
+        """The root mean squared error over the rows that can be predicted."""
+        return math.sqrt(np.nanmean(self.residuals(penalties) ** 2))
 
 
 def archive_lines(archives: Sequence[tuple]) -> list[tuple]:

@@ -2,36 +2,36 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import chdir
 from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.operators.joins import BROADCAST_LIMIT_SETTING
 from halfstar.runtime import small_frame
 from halfstar.session import build_session
 from halfstar.sources.outputs import OutputFolder
 from tests.datasets import odd_tables, write_tables
 
-NO_BROADCAST = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    session = build_session(
-        os.cpu_count(),
-        {
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            "spark.driver.memory": "6g",
-            # The tests run thousands of tiny stages, for which optimising compilation never pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.default.parallelism": "3",
-            "spark.sql.shuffle.partitions": "3",
-            # Fourteen hours from UTC, so that anything that depends on the session's time zone goes wrong.
-            "spark.sql.session.timeZone": "Pacific/Kiritimati",
-        },
-    )
+    settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.driver.memory": "6g",
+        # The tests run thousands of tiny stages, for which optimising compilation never pays off.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.default.parallelism": "3",
+        "spark.sql.shuffle.partitions": "3",
+        # Fourteen hours from UTC, so that anything that depends on the session's time zone goes wrong.
+        "spark.sql.session.timeZone": "Pacific/Kiritimati",
+    }
+    # Started elsewhere, the Python workers can't import this package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session(os.cpu_count(), settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -92,14 +92,15 @@ def test_the_penalty_search_follows_separate_fits(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     ratings = brute_force.featured(brute_force.valid(read_rows(data_dir, "ratings")), read_rows(data_dir, "movies"))
     train, test, _ = brute_force.three_sets(ratings)
+    on_test = brute_force.Experiment(train, test)
     path = [(2.25, 4.75, 4.75, 5.0)]
     while len(path) < 2 or path[-1] != path[-2]:
         mix = path[-1]
         for depth in range(4):
             candidates = [(*mix[:depth], penalty, *mix[depth + 1 :]) for penalty in brute_force.GRID]
-            mix = min(candidates, key=lambda candidate: round(brute_force.error(train, test, candidate), 12))
+            mix = min(candidates, key=lambda candidate: round(on_test.error(candidate), 12))
         path.append(mix)
-    expected = [(number, *mix, brute_force.error(train, test, mix)) for number, mix in enumerate(path)]
+    expected = [(number, *mix, on_test.error(mix)) for number, mix in enumerate(path)]
     np.testing.assert_allclose(modelling.per_effect_penalty_search(spark, data_dir).collect(), expected, atol=1e-12)
 
 

@@ -19,7 +19,7 @@ STATEMENTS = {
     for name, job in JOBS.items()
     if (sql := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
 }
-NEED_TEST_ROWS = ("tuned_final_model", "final_validation_score")
+NEED_TEST_ROWS = ("tuned_final_model", "final_validation_score", "ratings_to_final_score")
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 # The odd tables also take the joins that very large inputs would take, and run without ANSI mode.

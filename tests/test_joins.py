@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, RepeatedJoin, anti_join, attach
+from halfstar.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, RepeatedJoin, anti_join, attach, broadcast_limit
 from halfstar.operators.ranking import top_rows_per_group, with_position
 from tests.compare import bag, physical_plan
 
@@ -45,6 +45,13 @@ def test_the_measured_size_decides_on_a_broadcast(spark):
     assert "Broadcast" not in physical_plan(attach(keys, long))
 
 
+@pytest.mark.parametrize(("threshold", "limit"), [("-1", -8), ("64k", 2**19), ("10MB", 2**26), ("1g", 2**26)])
+def test_the_limit_follows_the_threshold_of_the_session_down(spark, threshold, limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert broadcast_limit(session) == limit
+
+
 def test_a_table_of_unknown_width_is_refused(spark):
     with pytest.raises(TypeError, match="tags"):
         Lookup.of(spark.range(1).withColumn("tags", F.array(F.lit("a"))), "id")

@@ -18,12 +18,13 @@ from tests.datasets import read_rows, write_tables, zipped
 
 def expected_result(rows):
     train, test, validation = brute_force.three_sets(rows)
+    on_test, on_validation = brute_force.Experiment(train, test), brute_force.Experiment(train, validation)
     penalties = [
-        min(brute_force.GRID, key=lambda penalty: round(brute_force.error(train, test, [penalty] * depth), 12))
+        min(brute_force.GRID, key=lambda penalty: round(on_test.error([penalty] * depth), 12))
         for depth in (1, 2, 3, 4)
     ]
-    n_missing = int(np.isnan(brute_force.predictions(train, validation, penalties)).sum())
-    error = brute_force.error(train, validation, penalties)
+    n_missing = int(np.isnan(on_validation.residuals(penalties)).sum())
+    error = on_validation.error(penalties)
     sizes = len(train), len(test), len(validation), np.mean([row.rating for row in train])
     return (*sizes, *penalties, n_missing, *((None, error, None) if n_missing else (error, error, error < 0.8649)))
 
