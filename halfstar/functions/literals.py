@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 Scalar = str | int | float
 
@@ -18,6 +18,10 @@ def sql_literal(value: Scalar) -> str:
     return sql_double(value) if isinstance(value, float) else f"({value})"
 
 
+def sql_array(items: Iterable[str]) -> str:
+    return f"array({', '.join(items)})"
+
+
 def sql_lookup(key: str, mapping: Mapping[Scalar, Scalar], result_type: str) -> str:
     """SQL that translates the expression ``key`` through a small mapping, and gives null for other values."""
     cases = " ".join(f"WHEN {sql_literal(value)} THEN {sql_literal(mapping[value])}" for value in sorted(mapping))

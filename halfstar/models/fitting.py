@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.functions.literals import sql_double
+from halfstar.functions.literals import sql_array, sql_double
 from halfstar.models.effects import (
     STANDARD_PENALTIES,
     TERMS,
@@ -191,9 +191,9 @@ class EffectsFitter:
             [_unpack(f"{name}_{kind}", slot, len(conditions)) for kind in ("counts", "sums")]
             for slot in range(len(conditions))
         ]
-        overall = ", ".join(f"struct(coalesce(sum({n}), 0), sum({total}) / sum({n}))" for n, total in entries)
+        overall = sql_array(f"struct(coalesce(sum({n}), 0), sum({total}) / sum({n}))" for n, total in entries)
         grouped = _grouped(rows, name, keys, counts, sums)
-        lookup, measured = Lookup.with_totals(grouped, keys, sets=F.expr(f"array({overall})"))
+        lookup, measured = Lookup.with_totals(grouped, keys, sets=F.expr(overall))
         sets = [TrainingSet(*summary) for summary in measured["sets"]]
         self._training_sets.update(zip(conditions, sets))
         residuals = _pack(f"{total} - {n} * {sql_double(own.mean)}" for (n, total), own in zip(entries, sets))
@@ -236,7 +236,7 @@ def _grouped(rows: DataFrame, name: str, keys: Sequence[str], counts: Iterable[s
 def _pack(items: Iterable[str]) -> str:
     """Several values travel as one array, which keeps joins within Spark's column limit for generated code."""
     items = list(items)
-    return items[0] if len(items) == 1 else f"array({', '.join(items)})"
+    return items[0] if len(items) == 1 else sql_array(items)
 
 
 def _unpack(column: str, slot: int | str, n_items: int) -> str:
@@ -250,4 +250,4 @@ def _conditions(stems: Iterable[Variant]) -> list[str]:
 def _by_variant(values: Iterable[str]) -> str:
     """SQL that picks the value of the row's ``variant``."""
     values = list(values)
-    return values[0] if len(set(values)) == 1 else f"array({', '.join(values)})[variant]"
+    return values[0] if len(set(values)) == 1 else f"{sql_array(values)}[variant]"

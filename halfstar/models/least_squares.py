@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.scoring import shrunk_effect
-from halfstar.models.effects import MOVIE, STANDARD_PENALTIES, USER
+from halfstar.models.effects import MOVIE, STANDARD_PENALTIES, USER, Term
+from halfstar.operators.grouping import stack_frames
 from halfstar.operators.joins import Lookup, RepeatedJoin
-from halfstar.runtime import materialize
+from halfstar.operators.summaries import add_up, rating_totals
+from halfstar.runtime import materialize, materialize_and_measure
 
 
 class NotConvergedError(RuntimeError):
@@ -36,14 +39,14 @@ def conjugate_gradients(
             raise NotConvergedError(f"After {steps} steps an unknown is still off by {worst:.3g}, not {tolerance:g}")
         coupled = coupling(state.select(direction.alias("value"))).select(key, value.alias("image"))
         multiplied = (
-            state.rows.withColumn("image", diagonal * direction)
-            .unionByName(coupled, allowMissingColumns=True)
+            stack_frames(state.rows.withColumn("image", diagonal * direction), coupled)
             .groupBy(key)
             .agg(*(F.sum(name).alias(name) for name in ("diagonal", "value", "residual", "direction", "image")))
         )
         stored, dot = Lookup.with_totals(
             multiplied,
             [key],
+            weight=F.sum(diagonal),
             curvature=F.sum(direction * image),
             residuals=F.sum(residual * residual / diagonal),
             mixed=F.sum(residual * image / diagonal),
@@ -57,7 +60,10 @@ def conjugate_gradients(
             (residual - step * image).alias("residual"),
             ((residual - step * image) / diagonal + momentum * direction).alias("direction"),
         )
-        worst, steps = state.rows.agg(gap).first()[0], steps + 1
+        # The weighted average gap comes free, and the largest is only worth finding once that is small enough.
+        average = math.sqrt(momentum * dot["residuals"] / dot["weight"])
+        worst = average if average > tolerance else state.rows.agg(gap).first()[0]
+        steps += 1
     return state.select("value")
 
 
@@ -74,37 +80,37 @@ def fit_joint_effects(
     gradients need far fewer passes than alternating between the two sides, above all when some pair has many
     ratings. Returns ``(term, level_id, n_ratings, global_mean, effect)``.
     """
-    pairs = ratings.groupBy("user_id", "movie_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-    with RepeatedJoin(pairs) as cells:
-        n, value = F.col("n"), F.col("value")
-        movies, overall = Lookup.with_totals(
-            cells.facts.groupBy("movie_id").agg(F.sum(n).alias("n"), F.sum("total").alias("total")),
-            ["movie_id"],
-            mean=F.try_divide(F.sum("total"), F.sum(n)),
+    n, value = F.col("n_ratings"), F.col("value")
+    with RepeatedJoin(rating_totals(ratings, "user_id", "movie_id")) as cells:
+        movies, overall = materialize_and_measure(
+            add_up(cells.facts, "movie_id"), mean=F.try_divide(F.sum("rating_sum"), F.sum(n))
         )
         mean = F.lit(overall["mean"]).cast("double")
-        centred = F.col("total") - n * mean
+        centred = F.col("rating_sum") - n * mean
 
-        def by_user(rows: DataFrame, amount: Column) -> DataFrame:
-            effect = shrunk_effect(F.sum(amount), F.sum(n), user_penalty)
-            return rows.groupBy("user_id").agg(F.sum(n).alias("n"), effect.alias("value"))
+        def user_effects(rows: DataFrame, residual_sum: Column) -> DataFrame:
+            effect = shrunk_effect(F.sum(residual_sum), F.sum(n), user_penalty)
+            return rows.groupBy("user_id").agg(F.sum(n).alias("n_ratings"), effect.alias("value"))
 
-        def minus_users(users: DataFrame) -> DataFrame:
-            vector = Lookup.of(users.select("user_id", "value"), "user_id")
-            return cells.matching(vector).select("movie_id", (-n * value).alias("value"))
+        def absorbed_by_users(rows: DataFrame, residual_sum: Column) -> DataFrame:
+            """What each cell's residual loses once the users have taken their best effects from ``residual_sum``."""
+            users = Lookup.of(user_effects(rows, residual_sum).drop("n_ratings"), "user_id")
+            return cells.matching(users).select("movie_id", (-n * value).alias("value"))
 
-        def coupling(movie_vector: Lookup) -> DataFrame:
-            return minus_users(by_user(cells.matching(movie_vector), n * value))
+        def coupling(movie_effects: Lookup) -> DataFrame:
+            return absorbed_by_users(cells.matching(movie_effects), n * value)
 
+        own_part = movies.select("movie_id", centred.alias("value"), (n + movie_penalty).alias("diagonal"))
         equations = (
-            movies.rows.select("movie_id", centred.alias("value"), (n + movie_penalty).alias("diagonal"))
-            .unionByName(minus_users(by_user(cells.facts, centred)), allowMissingColumns=True)
+            stack_frames(own_part, absorbed_by_users(cells.facts, centred))
             .groupBy("movie_id")
             .agg(F.sum("diagonal").alias("diagonal"), F.sum(value).alias("target"))
         )
         solution = conjugate_gradients(equations, "movie_id", coupling, tolerance, max_steps)
-        users = materialize(by_user(cells.matching(solution), centred - n * value))
+        of_users = materialize(user_effects(cells.matching(solution), centred - n * value))
 
-    effects = movies.rows.join(solution.rows, "movie_id").selectExpr("'movie'", "movie_id", "n", "value")
-    effects = effects.union(users.selectExpr("'user'", "user_id", "n", "value")).toDF("term", "level_id", "n", "value")
-    return effects.select("term", "level_id", n.alias("n_ratings"), mean.alias("global_mean"), value.alias("effect"))
+    def labelled(term: Term, effects: DataFrame) -> DataFrame:
+        columns = F.lit(term.name), term.key, n, mean, value
+        return effects.select(*columns).toDF("term", "level_id", "n_ratings", "global_mean", "effect")
+
+    return labelled(MOVIE, movies.join(solution.rows, "movie_id")).union(labelled(USER, of_users))

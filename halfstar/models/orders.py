@@ -1,18 +1,23 @@
-"""Comparing models that fit the same terms in different orders."""
+"""Comparing models that fit the same terms in different orders.
+
+All orders advance together. A *stem* is the beginning of an order, and a term's effect after a stem follows from
+the stem's residuals summed by the term's key. Each pass sums the residuals of all stems up to some length by all
+keys at once, so it takes only as many passes as the longest order has terms.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations, permutations
+from itertools import combinations, permutations, zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.literals import sql_double
+from halfstar.functions.literals import sql_array, sql_double, sql_literal
 from halfstar.models.effects import STANDARD_PENALTIES, Term
-from halfstar.operators.grouping import aggregate_by_each, lookups_by_each
+from halfstar.operators.grouping import lookups_by_each
 from halfstar.operators.joins import Lookup, attach
-from halfstar.runtime import materialize_and_measure
+from halfstar.runtime import materialize_columnar, measuring
 
 Order = tuple[Term, ...]
 
@@ -25,49 +30,48 @@ def orders_and_omissions(terms: Sequence[Term]) -> list[Order]:
 def compare_orders(
     train: DataFrame, test: DataFrame, orders: Sequence[Order], penalties: Mapping[Term, float] = STANDARD_PENALTIES
 ) -> DataFrame:
-    """The test error ``(effect_order, n_terms, rmse)`` of each order. Unseen values add nothing.
-
-    All orders advance together: the k-th pass sums, by every key at once, the residuals that are left after each
-    distinct beginning of fewer than k terms. So it takes as many passes as the longest order has terms.
-    """
-    keys = [term.key for term in penalties]
-    rows, measured = materialize_and_measure(train.select(*keys, "rating"), mean=F.avg("rating"))
-    centred = F.expr(f"rating - {sql_double(measured['mean'])}")
+    """The test error ``(effect_order, n_terms, rmse)`` of each order. Unseen values add nothing."""
+    rows, overall = measuring(train.select(*(term.key for term in penalties), "rating"), mean=F.avg("rating"))
+    rows = materialize_columnar(rows)
+    centred = F.expr(f"rating - {sql_double(overall.get['mean'])}")
     stems = sorted(dict.fromkeys(order[:depth] for order in orders for depth in range(len(order))), key=len)
 
-    def residual(order: Order) -> str:
-        effects = (
-            f"coalesce({term.name}_effects[{stems.index(order[:depth])}], 0D)" for depth, term in enumerate(order)
-        )
-        return " - ".join(["centred", *effects])
-
     tables: list[Lookup] = []
-    for depth in range(max(map(len, orders))):
-        sums = [f"sum({residual(stem)})" for stem in stems if len(stem) <= depth]
-        totals = aggregate_by_each(
-            attach(rows, *tables).withColumn("centred", centred),
-            {key: [key] for key in keys},
-            F.count("*").alias("n"),
-            F.expr(f"array({', '.join(sums)}) AS sums"),
-        )
-        penalty = " ".join(f"WHEN '{term.key}' THEN {sql_double(value)}" for term, value in penalties.items())
-        effects = F.expr(f"array({', '.join(f'sums[{slot}] / divisor' for slot in range(len(sums)))}) AS effects")
-        shrunk = totals.withColumn("divisor", F.expr(f"n + CASE grouped_by {penalty} END"))
-        tables = [
-            table.select(F.col("effects").alias(f"{term.name}_effects"))
-            for term, table in zip(penalties, lookups_by_each(shrunk.select(*keys, "grouped_by", effects), keys))
-        ]
-
-    errors = F.expr(f"array({', '.join(map(residual, orders))})")
-    scores = ", ".join(
-        f"""struct('{">".join(term.name for term in order)}' AS effect_order, {len(order)} AS n_terms,
-                   sqrt(avg(errors[{index}] * errors[{index}])) AS rmse)"""
-        for index, order in enumerate(orders)
+    for length in range(max(map(len, orders))):
+        known = attach(rows.withColumn("centred", centred), *tables)
+        tables = _effects_after(known, [stem for stem in stems if len(stem) <= length], penalties)
+
+    scores = sql_array(
+        f"""struct({sql_literal(">".join(term.name for term in order))} AS effect_order, {len(order)} AS n_terms,
+                   sqrt(avg(pow({_residual(order, stems)}, 2))) AS rmse)"""
+        for order in orders
     )
-    return (
-        attach(test, *tables)
-        .withColumn("centred", centred)
-        .select(errors.alias("errors"))
-        .selectExpr(f"array({scores}) AS scores")
-        .select(F.inline("scores"))
+    predicted = attach(test.withColumn("centred", centred), *tables)
+    return predicted.selectExpr(f"{scores} AS scores").select(F.inline("scores"))
+
+
+def _open_to(term: Term, stems: Sequence[Order]) -> list[Order]:
+    return [stem for stem in stems if term not in stem]
+
+
+def _residual(order: Order, stems: Sequence[Order]) -> str:
+    slots = {term: _open_to(term, stems).index(order[:depth]) for depth, term in enumerate(order)}
+    return " - ".join(["centred", *(f"coalesce({term.name}_effects[{slot}], 0D)" for term, slot in slots.items())])
+
+
+def _effects_after(rows: DataFrame, stems: Sequence[Order], penalties: Mapping[Term, float]) -> list[Lookup]:
+    """One table per term, with an array of its effects after each of the stems that don't contain it."""
+    keys = [term.key for term in penalties]
+    residuals = rows.selectExpr(*keys, *(f"{_residual(stem, stems)} AS r{index}" for index, stem in enumerate(stems)))
+    once_per_key = residuals.withColumn("side", F.explode(F.sequence(F.lit(0), F.lit(len(keys) - 1))))
+    own_key = (F.expr(f"IF(side = {side}, {key}, NULL) AS {key}") for side, key in enumerate(keys))
+
+    divisor = f"(count(*) + {sql_array(map(sql_double, penalties.values()))}[side])"
+    columns = [[f"r{stems.index(stem)}" for stem in _open_to(term, stems)] for term in penalties]
+    effects = sql_array(
+        f"sum(CASE side {' '.join(f'WHEN {side} THEN {column}' for side, column in enumerate(slot))} END) / {divisor}"
+        for slot in zip_longest(*columns, fillvalue="0D")
     )
+    groups = once_per_key.groupBy("side", *own_key).agg(F.expr(f"{effects} AS effects"))
+    tables = lookups_by_each(groups.withColumn("grouped_by", F.get(F.lit(keys), "side")).drop("side"), keys)
+    return [table.renamed(effects=f"{term.name}_effects") for term, table in zip(penalties, tables)]

@@ -1,8 +1,8 @@
 """Many-to-one joins that stay balanced when one key holds much of the data.
 
 A :class:`Lookup` is a table with one row per key whose size has been measured. It is broadcast while it is
-within ``spark.halfstar.broadcastLimitBytes``. Beyond that it is joined by a shuffle in which hot keys are
-salted. Null keys match each other either way.
+within ``spark.halfstar.broadcastLimitBytes``. A larger one is cut down to the keys that are needed, if those are
+few, and is otherwise joined by a shuffle in which hot keys are salted. Null keys always match each other.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,14 +91,15 @@ class Lookup:
 
 def attach(facts: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
     """Join each lookup to ``facts``, never multiplying rows. ``how`` is left, inner, left_semi or left_anti."""
+    saltings = {keys: _Salting.plan(facts, keys) for keys in _keys_of_large(lookups)}
+    lookups = [_needed_part(lookup, facts, saltings.get(lookup.keys)) for lookup in lookups]
     joined = facts
     # Shuffles come first, while the rows are narrow. Tables with the same keys share one shuffle of the facts.
-    large = sorted((lookup for lookup in lookups if not lookup.fits_broadcast), key=lambda lookup: lookup.keys)
-    for keys, same_keys in groupby(large, key=lambda lookup: lookup.keys):
-        salting = _Salting.plan(facts, keys)
-        joined = salting.scatter(joined)
-        for lookup in same_keys:
-            joined = salting.join(joined, lookup, how)
+    for keys in _keys_of_large(lookups):
+        joined = saltings[keys].scatter(joined)
+        for lookup in lookups:
+            if lookup.keys == keys and not lookup.fits_broadcast:
+                joined = saltings[keys].join(joined, lookup, how)
         joined = joined.drop(_SALT)
     for lookup in lookups:
         if lookup.fits_broadcast:
@@ -157,6 +157,7 @@ class _Salting:
 
     keys: tuple[str, ...]
     hot_keys: DataFrame | None
+    estimated_facts: float
 
     @classmethod
     def plan(cls, facts: DataFrame, keys: tuple[str, ...]) -> _Salting:
@@ -164,9 +165,11 @@ class _Salting:
         n_slices = _SLICES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
         sample = facts.sample(_SKEW_SAMPLE, seed=0).select(F.xxhash64(*keys).alias("_key_hash"))
         counts = dict(sample.rollup("_key_hash").count().orderBy(F.desc("count")).take(n_slices + 1))
-        slice_rows = max(counts.pop(None, 0) / n_slices, _MIN_HOT_SAMPLE_ROWS)
+        n_sampled = counts.pop(None, 0)
+        slice_rows = max(n_sampled / n_slices, _MIN_HOT_SAMPLE_ROWS)
         hot = [(key_hash, math.ceil(n / slice_rows)) for key_hash, n in counts.items() if n > slice_rows]
-        return cls(keys, small_frame(facts.sparkSession, hot, "_key_hash BIGINT, _slices INT") if hot else None)
+        hot_keys = small_frame(facts.sparkSession, hot, "_key_hash BIGINT, _slices INT") if hot else None
+        return cls(keys, hot_keys, (n_sampled + 1) / _SKEW_SAMPLE)
 
     @property
     def join_keys(self) -> tuple[str, ...]:
@@ -192,6 +195,20 @@ class _Salting:
         return marked.select(*rows.columns, salt.alias(_SALT))
 
 
+def _keys_of_large(lookups: Sequence[Lookup]) -> list[tuple[str, ...]]:
+    return sorted({lookup.keys for lookup in lookups if not lookup.fits_broadcast})
+
+
+def _needed_part(lookup: Lookup, facts: DataFrame, salting: _Salting | None) -> Lookup:
+    """For few facts, such as one batch of a stream, filtering a large table is far cheaper than shuffling it."""
+    if lookup.fits_broadcast:
+        return lookup
+    if salting.estimated_facts * lookup.n_bytes >= broadcast_limit(lookup.rows.sparkSession) * lookup.n_rows:
+        return lookup
+    wanted = Lookup.of(facts.select(*lookup.keys).distinct(), *lookup.keys)
+    return Lookup.of(attach(lookup.rows, wanted, how="left_semi"), *lookup.keys) if wanted.fits_broadcast else lookup
+
+
 def _equi_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], match_nulls: bool, how: str) -> DataFrame:
     if not match_nulls:
         return facts.join(table, list(keys), how)

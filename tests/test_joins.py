@@ -52,6 +52,15 @@ def test_the_limit_follows_the_threshold_of_the_session_down(spark, threshold, l
     assert broadcast_limit(session) == limit
 
 
+def test_few_facts_filter_a_large_lookup_instead_of_shuffling_it(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, "50k")
+    large = Lookup.of(session.range(50_000).selectExpr("nullif(id, 0) AS key", "2 * id AS value"), "key")
+    joined = attach(session.range(-1, 2).selectExpr("nullif(id, 0) AS key"), large)
+    assert not large.fits_broadcast and "Exchange hashpartitioning" not in physical_plan(joined)
+    assert dict(joined.collect()) == {-1: None, None: 0, 1: 2}
+
+
 def test_a_table_of_unknown_width_is_refused(spark):
     with pytest.raises(TypeError, match="tags"):
         Lookup.of(spark.range(1).withColumn("tags", F.array(F.lit("a"))), "id")
