@@ -31,10 +31,10 @@ def enrich(rows: DataFrame, movies: DataFrame, *attributes: str) -> DataFrame:
 
 
 def enrich_few(rows: DataFrame, movies: DataFrame, *attributes: str) -> DataFrame:
-    """Like :func:`enrich`, for a top-k list: its few ids filter the catalogue, which is never shuffled or copied."""
+    """Like :func:`enrich`, for a top-k list: its ids filter the catalogue first, so little of that is copied."""
     rows = materialize(rows)
-    named = movies.join(F.broadcast(rows.select("movie_id")), "movie_id", "left_semi")
-    return rows.join(F.broadcast(named), "movie_id", "left").select(*rows.columns, *attributes)
+    named = attach(movies, Lookup.of(rows.select("movie_id").distinct(), "movie_id"), how="left_semi")
+    return enrich(rows, named, *attributes)
 
 
 def with_age(rows: DataFrame) -> DataFrame:

@@ -156,6 +156,7 @@ class _Salting:
     """How many slices each hot key is cut into. The sample affects only the balance, never the result."""
 
     keys: tuple[str, ...]
+    key_hash: Column
     hot_keys: DataFrame | None
     estimated_facts: float
 
@@ -163,13 +164,15 @@ class _Salting:
     def plan(cls, facts: DataFrame, keys: tuple[str, ...]) -> _Salting:
         """Find the keys that exceed a slice of the facts. There can't be more of them than slices."""
         n_slices = _SLICES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
-        sample = facts.sample(_SKEW_SAMPLE, seed=0).select(F.xxhash64(*keys).alias("_key_hash"))
+        # Equal values of different types hash differently, so both sides hash a key in the type of the facts.
+        key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+        sample = facts.sample(_SKEW_SAMPLE, seed=0).select(key_hash.alias("_key_hash"))
         counts = dict(sample.rollup("_key_hash").count().orderBy(F.desc("count")).take(n_slices + 1))
         n_sampled = counts.pop(None, 0)
         slice_rows = max(n_sampled / n_slices, _MIN_HOT_SAMPLE_ROWS)
-        hot = [(key_hash, math.ceil(n / slice_rows)) for key_hash, n in counts.items() if n > slice_rows]
+        hot = [(hashed, math.ceil(n / slice_rows)) for hashed, n in counts.items() if n > slice_rows]
         hot_keys = small_frame(facts.sparkSession, hot, "_key_hash BIGINT, _slices INT") if hot else None
-        return cls(keys, hot_keys, (n_sampled + 1) / _SKEW_SAMPLE)
+        return cls(keys, key_hash, hot_keys, (n_sampled + 1) / _SKEW_SAMPLE)
 
     @property
     def join_keys(self) -> tuple[str, ...]:
@@ -190,7 +193,7 @@ class _Salting:
     def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
         if self.hot_keys is None:
             return rows
-        marked = rows.withColumn("_key_hash", F.xxhash64(*self.keys))
+        marked = rows.withColumn("_key_hash", self.key_hash)
         marked = marked.join(F.broadcast(self.hot_keys), "_key_hash", "left").fillna({"_slices": 1})
         return marked.select(*rows.columns, salt.alias(_SALT))
 

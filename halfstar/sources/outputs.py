@@ -17,7 +17,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from halfstar.runtime import concurrently, fresh_folder, locate, small_frame
+from halfstar.runtime import concurrently, fresh_folder, list_names, locate, small_frame
 
 _FULL = "full"
 _WRITE_FOLDER = re.compile(r"(\d+)-(full|batch-[\w.-]+)")
@@ -92,9 +92,7 @@ class Table:
 
     def _writes(self) -> list[tuple[int, str, str]]:
         """Number, kind and path of every write that was begun, in order."""
-        storage, folder = locate(self.spark, self.path)
-        entries = storage.listStatus(folder) if storage.exists(folder) else []
-        matches = (_WRITE_FOLDER.fullmatch(entry.getPath().getName()) for entry in entries)
+        matches = map(_WRITE_FOLDER.fullmatch, list_names(self.spark, self.path))
         return sorted((int(match[1]), match[2], f"{self.path}/{match[0]}") for match in matches if match)
 
     def _finished(self, path: str) -> bool:

@@ -132,3 +132,17 @@ def ingested(archives: Sequence[tuple]) -> list[tuple]:
             row = int(fields[0]), int(fields[1]), float(fields[2]), int(fields[3])
             ratings += [(archive_id, *accepted) for accepted in valid([row])]
     return [(*row, *movies.get(row[2], (None, None))) for row in ratings]
+
+
+def study_result(archives: Sequence[tuple]) -> tuple:
+    rows = ingested(archives)
+    train, test, validation = three_sets(featured([row[1:5] for row in rows], [(row[2], *row[5:]) for row in rows]))
+    on_test, on_validation = Experiment(train, test), Experiment(train, validation)
+    penalties = [min(GRID, key=lambda penalty: round(on_test.error([penalty] * depth), 12)) for depth in (1, 2, 3, 4)]
+    n_missing, error = int(np.isnan(on_validation.residuals(penalties)).sum()), on_validation.error(penalties)
+    sizes = len(train), len(test), len(validation), np.mean([row.rating for row in train])
+    return (*sizes, *penalties, n_missing, *((None, error, None) if n_missing else (error, error, error < 0.8649)))
+
+
+def ridge(design: np.ndarray, outcomes: Sequence[float], penalties: Sequence[float]) -> np.ndarray:
+    return np.linalg.solve(design.T @ design + np.diag(penalties), design.T @ outcomes)

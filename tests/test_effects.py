@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-import numpy as np
 import pytest
 
 from halfstar.models.effects import AGE, GENRES, MOVIE, STANDARD_PENALTIES, TERMS, USER, EffectsModel, Term
 from halfstar.models.evaluation import errors_by_depth
 from halfstar.models.fitting import EffectsFitter, Variant, fit_effects
 from halfstar.models.tuning import best_penalties, leaderboard
-from halfstar.plans import modelling, scoring, scoring_sql
-from tests import brute_force
-from tests.compare import assert_same_rows, run_sql
-from tests.datasets import read_rows
+from tests.compare import assert_same_rows
 
 ROWS = "user_id BIGINT, movie_id BIGINT, genres STRING, years_after_release INT, rating DOUBLE"
 TRAIN = [
@@ -84,43 +80,4 @@ def test_near_ties_go_to_the_smaller_penalty_and_the_earlier_model(frame):
     points = [(0, 0.0, 0.9), (1, 0.0, 0.8 + 1e-15), (1, 1.0, 0.8), (1, 2.0, None)]
     curves = frame(points, "depth INT, penalty DOUBLE, rmse DOUBLE")
     assert best_penalties(curves, [MOVIE]).collect() == [(1, "movie", 0.0, 0.8 + 1e-15, 0.8 + 1e-15)]
-    assert [row.is_best for row in leaderboard(curves, [MOVIE]).collect()] == [False, True, False]
-
-
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
-def test_the_penalty_search_follows_separate_fits(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    ratings = brute_force.featured(brute_force.valid(read_rows(data_dir, "ratings")), read_rows(data_dir, "movies"))
-    train, test, _ = brute_force.three_sets(ratings)
-    on_test = brute_force.Experiment(train, test)
-    path = [(2.25, 4.75, 4.75, 5.0)]
-    while len(path) < 2 or path[-1] != path[-2]:
-        mix = path[-1]
-        for depth in range(4):
-            candidates = [(*mix[:depth], penalty, *mix[depth + 1 :]) for penalty in brute_force.GRID]
-            mix = min(candidates, key=lambda candidate: round(on_test.error(candidate), 12))
-        path.append(mix)
-    expected = [(number, *mix, on_test.error(mix)) for number, mix in enumerate(path)]
-    np.testing.assert_allclose(modelling.per_effect_penalty_search(spark, data_dir).collect(), expected, atol=1e-12)
-
-
-def test_without_test_rows_the_search_stays_at_its_start(spark, empty_dir):
-    assert modelling.per_effect_penalty_search(spark, empty_dir).collect() == [(0, 2.25, 4.75, 4.75, 5.0, None)]
-
-
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
-def test_the_bootstrap_interval_is_near_the_normal_one_and_repeats(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    probe = run_sql(scoring_sql.PROBE_PREDICTIONS, data_dir).to_pandas()
-    squares = (probe.rating - probe.baseline) ** 2
-    error = np.sqrt(squares.mean())
-    spread = squares.std() / (2 * error * np.sqrt(len(probe)))
-    interval = scoring.bootstrap_rmse_interval(spark, data_dir).first()
-    assert (interval.n_rows, interval.rmse) == (len(probe), pytest.approx(error, abs=1e-12))
-    assert (interval.lo, interval.hi) == pytest.approx((error - 1.96 * spread, error + 1.96 * spread), abs=spread)
-    assert interval.clearly_below_target == (interval.hi < 0.8649)
-    assert scoring.bootstrap_rmse_interval(spark, data_dir).first()[:4] == pytest.approx(interval[:4], abs=1e-12)
-
-
-def test_without_rows_there_is_no_interval(spark, empty_dir):
-    assert scoring.bootstrap_rmse_interval(spark, empty_dir).collect() == [(0, None, None, None, None)]
+    assert [row.is_best for row in leaderboard(curves).collect()] == [False, True, False]

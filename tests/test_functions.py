@@ -21,6 +21,7 @@ from tests import brute_force
 from tests.compare import bag
 from tests.datasets import DAY, instant
 
+# Made-up titles, most of them malformed on purpose, with the name, year text and year that each should give.
 TITLES = [
     ("Alpha (1995)", "Alpha", "1995", 1995),
     ("\N{NO-BREAK SPACE} Beta (Bis) (2001)\t", "Beta (Bis)", "2001", 2001),

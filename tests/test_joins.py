@@ -79,6 +79,10 @@ def test_lookups_on_one_key_share_a_shuffle_of_the_facts(skewed, doubles, no_bro
     assert joined.where("value = 2 * key AND again = value").count() == 90_000
 
 
+def test_a_hot_key_matches_across_integer_types(skewed, doubles, no_broadcast):
+    assert attach(skewed.select(F.col("key").cast("int")), doubles, how="inner").count() == 90_000
+
+
 def test_a_repeated_join_shuffles_only_the_lookup(skewed, doubles, no_broadcast):
     with RepeatedJoin(skewed) as facts:
         assert physical_plan(facts.matching(doubles)).count("ENSURE_REQUIREMENTS") == 1

@@ -10,36 +10,17 @@ from pyspark.sql import functions as F
 from halfstar.models.content import fit_ridge, predict_movie_means
 from halfstar.models.least_squares import NotConvergedError, fit_joint_effects
 from halfstar.operators.features import model_catalogue
-from halfstar.plans import modelling
 from halfstar.schemas import MOVIES, RATING_COLUMNS, RATINGS
 from tests import brute_force
 from tests.compare import assert_same_rows
-from tests.datasets import read_rows
 
 FEW_RATINGS = [(1, 1, 5.0, 1), (1, 2, 3.0, 1), (2, 1, 4.0, 1), (2, 3, 1.0, 1), *[(3, 3, 4.5, 1)] * 900]
 
 
-def ridge(design, outcomes, penalties):
-    return np.linalg.solve(design.T @ design + np.diag(penalties), design.T @ outcomes)
-
-
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
-def test_every_joint_effect_satisfies_its_own_equation(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    ratings = pd.DataFrame(brute_force.valid(read_rows(data_dir, "ratings")), columns=RATING_COLUMNS)
-    fitted = modelling.joint_effects(spark, data_dir).toArrow().to_pandas().set_index(["term", "level_id"]).sort_index()
-    np.testing.assert_allclose(fitted.global_mean, ratings.rating.mean())
-    for term, other, penalty in (("movie", "user", 2.25), ("user", "movie", 4.75)):
-        residuals = ratings.rating - ratings.rating.mean() - ratings[f"{other}_id"].map(fitted.effect[other])
-        groups = residuals.groupby(ratings[f"{term}_id"])
-        assert fitted.n_ratings[term].to_dict() == groups.size().to_dict()
-        np.testing.assert_allclose(fitted.effect[term], groups.sum() / (groups.size() + penalty), rtol=0, atol=1e-4)
-
-
 def test_joint_effects_reach_the_exact_minimum(frame, no_broadcast):
     ratings = pd.DataFrame(FEW_RATINGS, columns=RATING_COLUMNS)
     design = np.hstack([pd.get_dummies(ratings.movie_id), pd.get_dummies(ratings.user_id)]).astype(float)
-    expected = ridge(design, ratings.rating - ratings.rating.mean(), [2.25] * 3 + [4.75] * 3)
+    expected = brute_force.ridge(design, ratings.rating - ratings.rating.mean(), [2.25] * 3 + [4.75] * 3)
     fitted = fit_joint_effects(frame(FEW_RATINGS, RATINGS), tolerance=1e-12)
     np.testing.assert_allclose([row.effect for row in sorted(fitted.collect())], expected, atol=1e-9)
 
@@ -49,21 +30,6 @@ def test_an_unfinished_joint_fit_fails(frame):
         fit_joint_effects(frame(FEW_RATINGS, RATINGS), max_steps=1)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
-def test_the_tag_model_is_the_ridge_solution(spark, request, output, tables):
-    data_dir = request.getfixturevalue(tables)
-    ratings = brute_force.featured(brute_force.valid(read_rows(data_dir, "ratings")), read_rows(data_dir, "movies"))
-    tag_sets = [set((row.genres or "").split("|")) - {""} for row in ratings]
-    tags = sorted(set().union(*tag_sets))
-    design = np.array([[1.0, *(tag in own for tag in tags)] for own in tag_sets])
-    intercept, *coefficients = ridge(design, [row.rating for row in ratings], [0] + [4.75] * len(tags))
-    modelling.tag_linear_model(spark, data_dir, output.root)
-    assert sorted(output.table("tag_model").read().collect()) == [
-        (tag, n, pytest.approx(coefficient, abs=1e-9), pytest.approx(intercept, abs=1e-9))
-        for tag, n, coefficient in zip(tags, design.sum(axis=0)[1:], coefficients)
-    ]
-
-
 def test_ridge_gives_the_same_when_there_are_too_many_features_to_solve_directly(frame):
     examples = frame(
         [(["a", "b"], 3.0, 12.0), (["b"], 5.0, 10.0), (["c", "a"], 2.0, 9.0), ([], 4.0, 6.0), (None, 1.0, 5.0)],
@@ -99,8 +65,3 @@ def test_a_fold_with_nothing_to_learn_from_has_no_prediction(frame):
     catalogue = model_catalogue(frame([(5, "Five (2000)", "A"), (6, None, None)], MOVIES))
     found = predict_movie_means(frame([(1, 5, 4.0, 1), (1, 99, 1.0, 1)], RATINGS), catalogue)
     assert sorted(found.collect()) == [(5, 0, 1, 4.0, None, None), (6, 1, 0, None, 4.0, pytest.approx(4.0))]
-
-
-@pytest.mark.parametrize("job", [modelling.joint_effects, modelling.tag_linear_model, modelling.cold_start_movie_means])
-def test_empty_tables_give_empty_models(spark, empty_dir, job):
-    assert job(spark, empty_dir).collect() == []

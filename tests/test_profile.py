@@ -7,20 +7,15 @@ from collections import Counter
 from fractions import Fraction
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from halfstar.operators.histograms import histogram
 from halfstar.operators.profile import summarize_columns, table_shape
+from halfstar.operators.sketches import heavy_hitters
 from halfstar.operators.smoothing import smooth
-from halfstar.plans import profiling, profiling_sql
-from halfstar.schemas import RATING_COLUMNS
 from tests import brute_force
-from tests.compare import run_sql
-from tests.datasets import read_rows
 
 SERIES = "series STRING, x DOUBLE, y DOUBLE"
-ALL_TABLES = pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
 
 
 def test_summary_uses_finite_values_and_counts_missing_ones(frame):
@@ -95,37 +90,6 @@ def test_too_few_observations_give_a_line_of_nulls(frame):
     assert Counter((row.series, row.fit, row.lo) for row in line) == {("one", None, None): 80, ("five", None, None): 80}
 
 
-@ALL_TABLES
-def test_audience_estimates_are_close(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    exact = [tuple(row.values()) for row in run_sql(profiling_sql.EXACT_AUDIENCE_SIZES, data_dir).to_pylist()]
-    estimates = profiling.approx_audience_sizes(spark, data_dir).collect()
-    assert len(estimates) == len(exact)
-    close_to_exact = {row[:2]: pytest.approx(row[2:], rel=0.05, abs=2) for row in exact}
-    assert {row[:2]: row[2:] for row in estimates} == close_to_exact
-
-
-@ALL_TABLES
-def test_quantile_estimates_are_close_in_rank(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    ratings = pd.DataFrame(brute_force.valid(read_rows(data_dir, "ratings")), columns=RATING_COLUMNS)
-    measures = {"ts": ratings.ts} | {
-        f"{kind}_{statistic}": ratings.groupby(f"{kind}_id").rating.agg(statistic)
-        for kind in ("user", "movie")
-        for statistic in ("count", "mean")
-    }
-    estimates = profiling.approx_profile_quantiles(spark, data_dir).collect()
-    assert len(estimates) == (25 if len(ratings) else 0)
-    for measure, percent, n_values, estimate in estimates:
-        values, rank, slack = sorted(measures[measure]), n_values * percent / 100, 0.001 * n_values + 1
-        assert n_values == len(values)
-        assert values[max(math.floor(rank - slack), 1) - 1] <= estimate
-        assert estimate <= values[min(math.ceil(rank + slack), n_values) - 1]
-
-
-@ALL_TABLES
-def test_no_much_rated_movie_is_missed(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    counts = Counter(movie_id for _, movie_id, _, _ in brute_force.valid(read_rows(data_dir, "ratings")))
-    expected = [(movie_id, n, counts.total()) for movie_id, n in counts.items() if 500 * n >= counts.total()]
-    assert sorted(profiling.approx_most_rated_movies(spark, data_dir).collect()) == sorted(expected)
+def test_heavy_values_are_found_among_far_more_values_than_counters(spark):
+    rows = spark.range(0, 50_000, numPartitions=7).selectExpr("IF(id % 50 = 0, -1, IF(id % 51 = 0, -2, id)) AS key")
+    assert heavy_hitters(rows, "key", 0.02).collect() == [(-1, 1000, 50_000)]

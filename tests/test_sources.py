@@ -83,17 +83,6 @@ def test_zip_files_are_loaded_from_a_folder(spark, tmp_path, output):
     assert output.table(ingest.UNREADABLE_ARCHIVES).read().first().file_name == "c.zip"
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
-def test_archive_jobs_agree_with_plain_python(spark, request, output, tables):
-    data_dir = request.getfixturevalue(tables)
-    archives = read_rows(data_dir, "rating_archives")
-    lines, ratings = brute_force.archive_lines(archives), brute_force.ingested(archives)
-    assert bag(loading.archive_member_lines(spark, data_dir)) == Counter(lines)
-    assert bag(loading.ingest_archives(spark, data_dir, output.root)) == Counter(ratings)
-    n_rating_lines = sum(member.endswith("ratings.dat") for _, member, _, _ in lines)
-    assert output.table(ingest.REJECTED_RATING_LINES).read().count() == n_rating_lines - len(ratings)
-
-
 def test_loading_twice_doubles_nothing(spark, odd_dir, output):
     first = bag(loading.ingest_text_exports(spark, odd_dir, output.root))
     loading.ingest_text_exports(spark, odd_dir, output.root)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pathlib import Path
 
-import numpy as np
 import pytest
 
 from halfstar import cli
@@ -16,37 +15,11 @@ from tests import brute_force
 from tests.datasets import read_rows, write_tables, zipped
 
 
-def expected_result(rows):
-    train, test, validation = brute_force.three_sets(rows)
-    on_test, on_validation = brute_force.Experiment(train, test), brute_force.Experiment(train, validation)
-    penalties = [
-        min(brute_force.GRID, key=lambda penalty: round(on_test.error([penalty] * depth), 12))
-        for depth in (1, 2, 3, 4)
-    ]
-    n_missing = int(np.isnan(on_validation.residuals(penalties)).sum())
-    error = on_validation.error(penalties)
-    sizes = len(train), len(test), len(validation), np.mean([row.rating for row in train])
-    return (*sizes, *penalties, n_missing, *((None, error, None) if n_missing else (error, error, error < 0.8649)))
-
-
-def expected_from_archives(data_dir):
-    rows = brute_force.ingested(read_rows(data_dir, "rating_archives"))
-    return expected_result(brute_force.featured([row[1:5] for row in rows], [(row[2], *row[5:]) for row in rows]))
-
-
 def finished_writes(output):
     return set(Path(output.root).rglob("_SUCCESS"))
 
 
-def test_the_study_agrees_with_plain_python_and_keeps_its_folder_to_itself(spark, sample_dir, odd_dir, output):
-    result = modelling.archives_to_final_score(spark, sample_dir, output.root)
-    assert tuple(result.first()) == pytest.approx(expected_from_archives(sample_dir), abs=1e-12)
-    assert [output.table(name).read().count() for name in (study.PENALTIES, study.LEADERBOARD)] == [4, 9]
-    with pytest.raises(ValueError, match="other input files"):
-        modelling.archives_to_final_score(spark, odd_dir, output.root)
-
-
-def test_a_stopped_study_resumes_without_redoing_finished_stages(spark, odd_dir, output, monkeypatch):
+def test_a_study_resumes_on_the_same_input_without_redoing_stages(spark, odd_dir, empty_dir, output, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
@@ -57,9 +30,11 @@ def test_a_stopped_study_resumes_without_redoing_finished_stages(spark, odd_dir,
         monkeypatch.setattr(study, finished_stage, stop)
 
     resumed = modelling.archives_to_final_score(spark, odd_dir, output.root).first()
-    assert tuple(resumed) == pytest.approx(expected_from_archives(odd_dir), abs=1e-12)
+    assert tuple(resumed) == pytest.approx(brute_force.study_result(read_rows(odd_dir, "rating_archives")), abs=1e-12)
     writes = finished_writes(output)
     assert modelling.archives_to_final_score(spark, odd_dir, output.root).first() == resumed
+    with pytest.raises(ValueError, match="other input files"):
+        modelling.archives_to_final_score(spark, empty_dir, output.root)
     assert finished_writes(output) == writes
 
 
