@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.runtime import shuffle_partitions
+from halfstar.runtime import available_cores
 
 # Sends the task code below along with the job, so that executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,7 +34,7 @@ def smooth(observations: DataFrame, span: float = SPAN, n_points: int = N_POINTS
     The input is one row per week or age, not per rating: valid times span 7,102 weeks at most. The band needs a
     local fit at every observation, which is quadratic work, so the fits are dealt out to tasks in chunks.
     """
-    n, n_partitions = F.size("observed").cast("bigint"), shuffle_partitions(observations.sparkSession)
+    n, n_partitions = F.size("observed").cast("bigint"), available_cores(observations.sparkSession)
     n_chunks = F.least(F.ceil(n * (n + n_points) / _WEIGHTS_PER_STEP), F.lit(n_partitions))
     fits = (
         observations.selectExpr("series", "double(x) AS x", "double(y) AS y")

@@ -108,6 +108,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def available_cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
+def fixed_partitions(spark: SparkSession) -> int:
+    """Partitions for a shuffle that adaptive execution can't shrink. On one machine, more than its cores only cost."""
+    configured = shuffle_partitions(spark)
+    return min(configured, available_cores(spark)) if is_single_machine(spark) else configured
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:
     """Turn a few tuples, such as a parameter grid, into a DataFrame that needs no Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

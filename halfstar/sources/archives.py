@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.operators.joins import Lookup, attach
 from halfstar.operators.ranking import with_position
-from halfstar.runtime import materialize, shuffle_partitions
+from halfstar.runtime import fixed_partitions, materialize
 
 # Sends the task code below along with the job, so that executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -67,7 +67,7 @@ def unpack_archives(
     blocks = materialize(
         archives.select("archive_id", "file_name", "zip_bytes")
         .mapInArrow(inflate, from_arrow_schema(_BLOCKS))
-        .repartition(shuffle_partitions(archives.sparkSession), "archive_id", "member", "first_line_no")
+        .repartition(fixed_partitions(archives.sparkSession), "archive_id", "member", "first_line_no")
     )
     lines = (
         blocks.select("*", F.posexplode(F.split("text", "\n")).alias("offset", "line_text"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.validity import is_valid_rating
-from halfstar.runtime import locate
+from halfstar.runtime import available_cores, locate
 from halfstar.schemas import INPUT_TABLES
 
 # A rating takes about five bytes in Parquet, so a file that Spark leaves to one task can hold a million of them.
@@ -22,7 +22,7 @@ def read_input(spark: SparkSession, data_dir: str, table: str, all_cores: bool =
     """
     path = f"{data_dir}/{table}.parquet"
     rows = spark.read.schema(INPUT_TABLES[table]).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
+    cores = available_cores(spark)
     if not all_cores or 2 * (n_splits := rows.rdd.getNumPartitions()) > cores:
         return rows
     storage, location = locate(spark, path)
