@@ -6,8 +6,8 @@ Terms are fitted once each, in order::
 
 A term's own penalty only enters the division. So each pass stores row counts and residual sums per value, and
 all models that agree on the training rows and the earlier penalties share one sum. Coarse terms at the end share
-a single pass as well, which makes three passes for a four-term model and for 41 of them alike. Every pass is a
-partial aggregation, so a hot movie or user shrinks to one row per task before the shuffle.
+a single pass as well, which makes three passes for a four-term model and for 41 of them alike. No pass gathers a hot
+movie or user in one task: its rows are summed where they lie, or in salted slices.
 """
 
 from __future__ import annotations
@@ -27,7 +27,13 @@ from halfstar.models.effects import (
     Term,
     attach_by_model_keys,
 )
-from halfstar.operators.joins import Lookup, attach
+from halfstar.operators.joins import Lookup, attach, cluster_by
+
+# Beyond this, shuffling narrow rows and then summing is quicker than shuffling wide partial sums.
+MAX_PARTIAL_BYTES = 8 * 1024**3
+
+_CELLS = "cell"
+_WIDENING_WORTH_A_SHUFFLE = 8
 
 
 @dataclass(frozen=True)
@@ -131,10 +137,17 @@ class EffectsFitter:
     it is then joined only in the pass that needs it.
     """
 
-    def __init__(self, rows: DataFrame, terms: Iterable[Term] = TERMS, catalogue: Lookup | None = None):
+    def __init__(
+        self,
+        rows: DataFrame,
+        terms: Iterable[Term] = TERMS,
+        catalogue: Lookup | None = None,
+        max_partial_bytes: int = MAX_PARTIAL_BYTES,
+    ):
         self.terms = tuple(terms)
         self._rows = rows
         self._catalogue = catalogue
+        self._max_partial_bytes = max_partial_bytes
         self._training_sets: dict[str, TrainingSet] = {}
         self._known: dict[tuple[str, tuple[Variant, ...]], _Totals] = {}
 
@@ -152,7 +165,7 @@ class EffectsFitter:
             stems = tuple(dict.fromkeys(variant.stem(depth) for variant in variants))
             if depth == n_fine and len(self.terms) - depth > 1:
                 keys = [coarse.key for coarse in self.terms[depth:]]
-                cells = self._once(self._total_rows, "cell", stems, keys, fitted)
+                cells = self._once(self._total_rows, _CELLS, stems, keys, fitted)
             if cells is None:
                 fitted.append(self._once(self._total_rows, term.name, stems, [term.key], fitted))
             else:
@@ -174,6 +187,8 @@ class EffectsFitter:
         joined = attach_by_model_keys(self._rows, [totals.lookup for totals in earlier], catalogue)
         if not earlier:
             return self._total_first_term(name, stems, keys, joined)
+        if name != _CELLS and self._swells_too_much(stems, earlier):
+            joined = cluster_by(joined, keys, self._rows)
         centred = {
             condition: f"IF({condition}, rating - {sql_double(self._training_set(condition).mean)}, NULL)"
             for condition in _conditions(stems)
@@ -182,6 +197,12 @@ class EffectsFitter:
         sums = [f"sum({centred[stem.trains_on]} - {_sum_of_effects(stem, earlier)})" for stem in stems]
         return _Totals(name, Lookup.of(_grouped(joined, name, keys, counts, sums), *keys), stems)
 
+    def _swells_too_much(self, stems: Sequence[Variant], earlier: Sequence[_Totals]) -> bool:
+        """Most users have a row or two per task, so their partial sums for a whole grid outweigh the rows."""
+        much_wider = len(stems) > _WIDENING_WORTH_A_SHUFFLE * sum(len(totals.stems) for totals in earlier)
+        n_values = len(stems) * self._training_set(stems[0].trains_on).n_ratings
+        return much_wider and 8 * n_values > self._max_partial_bytes
+
     def _total_first_term(self, name: str, stems: tuple[Variant, ...], keys: Sequence[str], rows: DataFrame) -> _Totals:
         """The first pass sums plain ratings. That also yields the means, which are subtracted afterwards."""
         conditions = _conditions(stems)

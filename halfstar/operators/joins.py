@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
 
-from halfstar.runtime import materialize, materialize_and_measure, shuffle_partitions, small_frame
+from halfstar.runtime import fixed_partitions, materialize, materialize_and_measure, shuffle_partitions, small_frame
 
 BROADCAST_LIMIT_SETTING = "spark.halfstar.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -118,6 +118,15 @@ def anti_join(rows: DataFrame, other: DataFrame) -> DataFrame:
     return attach(rows, found, how="left_anti").select(*rows.columns)
 
 
+def cluster_by(rows: DataFrame, keys: Sequence[str], facts: DataFrame) -> DataFrame:
+    """Bring each key's rows together, those of a hot key in several slices. ``rows`` derive from ``facts``.
+
+    Worth doing before an aggregation whose partial results would be much wider than the rows themselves.
+    """
+    salting = _Salting.plan(facts, tuple(keys))
+    return salting.scatter(rows).repartition(fixed_partitions(rows.sparkSession), *salting.join_keys).drop(_SALT)
+
+
 class RepeatedJoin:
     """Facts that an iterative job joins to one new lookup after another. Use it as a context manager.
 

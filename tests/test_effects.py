@@ -59,6 +59,18 @@ def test_variants_fitted_together_equal_separate_fits(frame, terms):
         assert_same_rows(models.model(index).to_frame().toArrow(), alone.to_frame().toArrow())
 
 
+def test_a_wide_grid_is_the_same_when_rows_are_clustered_before_summing(spark):
+    rows = spark.range(9000).selectExpr(
+        "IF(id % 2 = 0, 7, id % 301) AS user_id", "id % 53 AS movie_id", "id % 9 / 2 AS rating"
+    )
+    variants = [Variant((float(penalty),) * 2) for penalty in range(12)]
+    summed_first, clustered_first = (
+        EffectsFitter(rows, [MOVIE, USER], max_partial_bytes=limit).fit(variants).model(5).to_frame().toArrow()
+        for limit in (10**9, 0)
+    )
+    assert_same_rows(clustered_first, summed_first)
+
+
 def test_a_saved_model_predicts_like_the_original(frame, output):
     rows = frame([*TRAIN, (4, 40, None, None, 1.0), (4, 50, "", -2, 4.5)], ROWS)
     model = fit_effects(rows)
