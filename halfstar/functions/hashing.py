@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_POISSON_OUTCOMES = 16_384
+
 
 def seeded_hash(seed: int, *values: Column | str) -> Column:
     """The hexadecimal MD5 of ``seed|value|...``. Pass integers or text, whose spelling is unambiguous."""
@@ -24,3 +28,10 @@ def leading_number(hexadecimal: Column, n_digits: int) -> Column:
 def uniform_draw(seed: int, *values: Column | str) -> Column:
     """A number in [0, 1) that is fixed by the seed and the values."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 11) / float(2**53)
+
+
+def poisson_draw(*values: Column | str) -> Column:
+    """A Poisson count with mean 1 that is fixed by the values, read from a table of equally likely outcomes."""
+    shares = {count: round(_POISSON_OUTCOMES / math.e / math.factorial(count)) for count in range(10)}
+    outcomes = F.concat(*(F.array_repeat(F.lit(count), share) for count, share in shares.items() if share))
+    return F.get(outcomes, F.pmod(F.xxhash64(*values), F.lit(sum(shares.values()))).cast("int"))

@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 import calendar
-import math
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_date
-from halfstar.functions.hashing import uniform_draw
+from halfstar.functions.hashing import poisson_draw
 from halfstar.functions.scoring import comparable, rmse, scored_rmse, squared_error
 from halfstar.models.effects import (
     STANDARD_PENALTIES,
@@ -128,15 +126,13 @@ def bootstrap_interval(
     Each resample takes every row a Poisson(1) number of times, the distributed form of drawing with replacement
     (Chamandy et al., 2012). Tasks pass on two sums per resample, so no resample is ever stored.
     """
-    errors = predicted.select(row_id, squared_error(F.col("fallback_prediction")).alias("squared_error"))
-    # Resample 0 takes every row once and gives the exact error.
-    drawn = errors.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(n_resamples)))).withColumn(
-        "draw", uniform_draw(seed, row_id, "resample")
+    errors = predicted.select(
+        F.xxhash64(F.lit(seed), row_id).alias("row"), squared_error(F.col("fallback_prediction")).alias("squared_error")
     )
-    thresholds = accumulate(math.exp(-1) / math.factorial(times) for times in range(12))
-    poisson = " + ".join(f"int(draw >= {threshold!r}D)" for threshold in thresholds)
+    # Resample 0 takes every row once and gives the exact error.
     resampled = (
-        drawn.withColumn("times", F.expr(f"IF(resample = 0, 1, {poisson})"))
+        errors.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(n_resamples))))
+        .withColumn("times", F.when(F.col("resample") == 0, 1).otherwise(poisson_draw("row", "resample")))
         .groupBy("resample")
         .agg(F.sum("times").alias("n"), F.expr("sqrt(try_divide(sum(times * squared_error), sum(times))) AS error"))
     )

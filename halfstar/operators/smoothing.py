@@ -101,7 +101,8 @@ def _linear_weights(x: np.ndarray, targets: np.ndarray, span: float) -> np.ndarr
         weights, basis = np.zeros_like(kernel), []
         for degree in range(3):
             values, at_target = (x - centre) ** degree, (targets[:, None] - centre) ** degree
-            for earlier, earlier_at_target in basis:
+            # The second sweep removes what rounding left of the earlier polynomials in the first.
+            for earlier, earlier_at_target in basis * 2:
                 overlap = (kernel * values * earlier).sum(axis=1, keepdims=True)
                 values, at_target = values - overlap * earlier, at_target - overlap * earlier_at_target
             length = np.sqrt((kernel * values**2).sum(axis=1, keepdims=True))

@@ -84,7 +84,8 @@ def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_audience_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of how many different users and movies each single genre has, per year and overall."""
-    return audience_sizes(read_valid(spark, data_dir), catalogue_of(read_input(spark, data_dir, "movies"), "genres"))
+    catalogue = catalogue_of(read_input(spark, data_dir, "movies"), "genres")
+    return audience_sizes(read_valid(spark, data_dir, all_cores=True), catalogue)
 
 
 def approx_profile_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

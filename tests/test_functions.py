@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import iso_year, nearest_sunday, rating_year, utc_date, utc_date_of_instant
-from halfstar.functions.hashing import rating_hash, uniform_draw
+from halfstar.functions.hashing import poisson_draw, rating_hash, uniform_draw
 from halfstar.functions.literals import sql_literal
 from halfstar.functions.scoring import rmse, scored_rmse
 from halfstar.functions.text import all_tags, distinct_tags, release_year, split_fixed, title_parts
@@ -103,6 +103,11 @@ def test_uniform_draws_fill_the_unit_interval(spark):
     assert dict(tenths.collect()) == pytest.approx(dict.fromkeys(range(10), 2000), rel=0.1)
 
 
+def test_poisson_draws_have_mean_and_variance_one(spark):
+    draws = spark.range(100_000).select(poisson_draw("id").alias("times"))
+    assert tuple(draws.agg(F.avg("times"), F.var_pop("times")).first()) == pytest.approx((1, 1), abs=0.02)
+
+
 def test_a_missing_prediction_makes_the_error_null(frame):
     rows = frame([(4.0, 1.0), (2.0, None)], "rating DOUBLE, prediction DOUBLE")
     assert rows.agg(rmse(F.col("prediction")), scored_rmse(F.col("prediction"))).first() == (None, 3.0)
