@@ -22,8 +22,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "6g",
-        # The tests run thousands of tiny stages, for which optimising compilation never pays off.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # The tests compile thousands of stages, which need room.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "3",
         # Fourteen hours from UTC, so that anything that depends on the session's time zone goes wrong.
