@@ -1,9 +1,12 @@
-"""Two interpolated Kneser-Ney models of how words are spelt, one for toxic and one for ordinary text.
+"""Two interpolated Kneser-Ney models, one of toxic and one of ordinary text.
 
-Each class has counts of its own for the longest n-grams. Both back off to the same continuation counts, taken from all
-the examples, so a rare expression is equally likely under both. For the same reason the classes share the count of any
-n-gram that toxic texts don't use significantly more often: the toxic examples are few, and the chance differences of
-thousands of harmless n-grams would otherwise drown the few that matter.
+A word's probability is its discounted count, backed off to a five-gram model of its spelling, which covers inflections
+and misspellings that were never seen. Each class has counts of its own for words and five-grams. Below these, both back
+off to the same continuation counts, taken from all the examples, so a rare expression is equally likely under both.
+
+For the same reason a class keeps its own count only for a telling expression, which toxic texts use far more often and
+not by chance. The toxic examples are few, and the chance differences of thousands of harmless words would otherwise
+drown the few that matter. Other five-grams share their counts, and other words are left to the backoff.
 """
 
 from __future__ import annotations
@@ -17,15 +20,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import distinct, find, ranges
+from halfstar.llm.arrays import distinct, find
 from halfstar.llm.blocks import text_blocks
-from halfstar.llm.words import ORDER, SYMBOL_BITS, WORD_BLOCK_BYTES, Words, last_symbols
+from halfstar.llm.words import ORDER, SYMBOL_BITS, WORD_BLOCK_BYTES, WORD_LEVEL, Words, last_symbols
 from halfstar.llm.workers import ship_package
-from halfstar.runtime import materialize_and_measure
+from halfstar.runtime import materialize_columnar, measuring
 
 DISCOUNT = 0.75
-# The likelihood-ratio statistic that chance exceeds once in ten thousand times.
-MIN_EVIDENCE = 15.1
+# A telling expression is this many times as frequent in toxic text, by a likelihood-ratio statistic of at least this.
+MIN_RATIO = 6
+MIN_WORD_EVIDENCE = 12
+# One text can add to a five-gram through many words, so chance goes further.
+MIN_GRAM_EVIDENCE = 20
 MAX_NGRAMS = 1_000_000
 
 _CLASSES = ("toxic", "ordinary")
@@ -37,54 +43,64 @@ class _Level:
 
     grams: np.ndarray
     discounted: np.ndarray
+    context_shift: int
     contexts: np.ndarray
     backoff_weights: np.ndarray
 
     @classmethod
-    def of(cls, table: pa.Table) -> _Level:
-        table = table.sort_by("gram")
+    def of(cls, table: pa.Table, level: int) -> _Level:
+        table = table.filter(pc.field("level") == level).sort_by("gram")
         grams, discounted = table["gram"].to_numpy(), np.column_stack([table[name].to_numpy() for name in _CLASSES])
-        contexts, starts = np.unique(grams >> SYMBOL_BITS, return_index=True)
+        # All words share one empty context.
+        shift = SYMBOL_BITS * (ORDER if level == WORD_LEVEL else 1)
+        contexts, starts = np.unique(grams >> shift, return_index=True)
         left_over = 1 - np.add.reduceat(discounted, starts)
-        return cls(grams, np.vstack([discounted, [0, 0]]), contexts, np.vstack([left_over, [1, 1]]))
+        return cls(grams, np.vstack([discounted, [0, 0]]), shift, contexts, np.vstack([left_over, [1, 1]]))
+
+    def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The probability that each n-gram gets from its count, and the weight of the next lower level."""
+        contexts = grams >> self.context_shift
+        return self.discounted[find(self.grams, grams)], self.backoff_weights[find(self.contexts, contexts)]
 
 
 @dataclass(frozen=True)
 class ClassModels:
-    levels: list[_Level]
+    spelling: list[_Level]
+    vocabulary: _Level
 
     @classmethod
     def fit(cls, examples: DataFrame, max_ngrams: int = MAX_NGRAMS) -> ClassModels:
         """Estimate from all ``(text, is_toxic)`` examples, and keep ``max_ngrams``: the telling, then the frequent.
 
-        An n-gram counts once per text, or per block of a very long one, so that no text can make it common alone.
-        The probability of those that aren't kept goes to the backoff.
+        A word counts once per text, or per block of a very long one, so that no text can make it common alone. The
+        probability of the n-grams that aren't kept goes to the backoff.
         """
         ship_package(examples.sparkSession)
-        found = examples.mapInArrow(_count_windows, "gram BIGINT, toxic BIGINT, ordinary BIGINT")
-        sums = {name: F.sum(name) for name in _CLASSES}
-        counts, totals = materialize_and_measure(found.groupBy("gram").agg(*sums.values()).toDF(*found.columns), **sums)
-        toxic_share = ((totals["toxic"] or 0) + 1) / (sum(total or 0 for total in totals.values()) + 2)
-
+        found = examples.mapInArrow(_count_expressions, "level INT, gram BIGINT, toxic BIGINT, ordinary BIGINT")
+        counts, n_words = measuring(
+            found.groupBy("level", "gram").sum(*_CLASSES).toDF(*found.columns),
+            **{name: F.expr(f"1 + coalesce(sum({name}) FILTER (WHERE level = {WORD_LEVEL}), 0)") for name in _CLASSES},
+        )
+        counts = materialize_columnar(counts)
+        all_words = sum(n_words.get.values())
+
+        own = _class_counts(counts, n_words.get["toxic"] / all_words)
+        words = own.where(f"level = {WORD_LEVEL} AND toxic != ordinary")
+        grams = own.where(f"level = {ORDER}").union(_continuation_counts(counts.where(f"level = {ORDER}")))
         # A context has no more continuations than there are symbols, so these windows are small.
-        context = Window.partitionBy("length", F.shiftright("gram", SYMBOL_BITS))
-        discounted = {
-            name: F.greatest(F.col(name) - DISCOUNT, F.lit(0)) / F.greatest(F.sum(name).over(context), F.lit(1))
-            for name in _CLASSES
-        }
-        grams = _class_counts(counts, toxic_share).unionByName(_continuation_counts(counts))
-        ranked = grams.withColumns({"n": F.col("toxic"), "is_shared": F.expr("toxic = ordinary"), **discounted})
-        kept = ranked.orderBy("is_shared", F.desc("n"), "length", "gram").limit(max_ngrams)
-        table = kept.select("length", "gram", *_CLASSES).toArrow()
-        return cls([_Level.of(table.filter(pc.field("length") == length)) for length in range(1, ORDER + 1)])
-
-    def probabilities(self, windows: np.ndarray) -> np.ndarray:
+        context = Window.partitionBy("level", F.shiftright("gram", SYMBOL_BITS))
+        estimates = _discounted(words, dict.fromkeys(_CLASSES, F.lit(all_words))).union(
+            _discounted(grams, {name: F.sum(name).over(context) for name in _CLASSES})
+        )
+        table = estimates.orderBy("is_shared", F.desc("n"), "level", "gram").limit(max_ngrams).toArrow()
+        return cls([_Level.of(table, level) for level in range(1, ORDER + 1)], _Level.of(table, WORD_LEVEL))
+
+    def spelling_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The toxic and the ordinary probability of each window's last symbol, given those before it."""
         probabilities = np.full((len(windows), len(_CLASSES)), 0.5**SYMBOL_BITS)
-        for length, level in enumerate(self.levels, start=1):
-            grams = last_symbols(windows, length)
-            probabilities *= level.backoff_weights[find(level.contexts, grams >> SYMBOL_BITS)]
-            probabilities += level.discounted[find(level.grams, grams)]
+        for length, level in enumerate(self.spelling, start=1):
+            discounted, weights = level.look_up(last_symbols(windows, length))
+            probabilities = discounted + weights * probabilities
         return probabilities
 
     def margins(self, texts: pa.Array) -> pa.Array:
@@ -92,41 +108,50 @@ class ClassModels:
         totals, n_symbols = np.zeros((2, len(texts)))
         for block in text_blocks(texts, WORD_BLOCK_BYTES):
             words = Words.of(block)
-            toxic, ordinary = np.log(self.probabilities(words.windows)).T
-            totals[block.rows] += words.sum_by_text(words.sum_by_word(toxic - ordinary), block.rows)
+            discounted, weights = self.vocabulary.look_up(words.hashes)
+            spelt = np.log(weights) + words.sum_by_word(np.log(self.spelling_probabilities(words.windows)))
+            counted = np.log(discounted, out=np.full_like(discounted, -np.inf), where=discounted > 0)
+            toxic, ordinary = np.logaddexp(counted, spelt).T
+            totals[block.rows] += words.sum_by_text(toxic - ordinary, block.rows)
             n_symbols[block.rows] += words.sum_by_text(words.lengths, block.rows)
         return pa.array(totals / np.maximum(n_symbols, 1), mask=n_symbols == 0)
 
 
 def _class_counts(counts: DataFrame, toxic_share: float) -> DataFrame:
-    """The longest n-grams. A class's own count is scaled to all the examples, as a shared count is."""
+    """Each class's count of words and five-grams. Its own count is scaled to all the examples, as a shared one is."""
     pooled = F.col("toxic") + F.col("ordinary")
     own = {"toxic": F.col("toxic") / toxic_share, "ordinary": F.col("ordinary") / (1 - toxic_share)}
     evidence = 2 * sum(F.coalesce(F.col(name) * F.log(own[name] / pooled), F.lit(0)) for name in _CLASSES)
-    is_telling = (own["toxic"] > pooled) & (evidence >= MIN_EVIDENCE)
-    scaled = (F.when(is_telling, own[name]).otherwise(pooled).alias(name) for name in _CLASSES)
-    return counts.select(F.lit(ORDER).alias("length"), "gram", *scaled)
+    needed = F.when(F.col("level") == WORD_LEVEL, MIN_WORD_EVIDENCE).otherwise(MIN_GRAM_EVIDENCE)
+    is_telling = (own["toxic"] > MIN_RATIO * own["ordinary"]) & (evidence >= needed)
+    return counts.withColumns({name: F.when(is_telling, own[name]).otherwise(pooled) for name in _CLASSES})
 
 
-def _continuation_counts(counts: DataFrame) -> DataFrame:
+def _continuation_counts(longest: DataFrame) -> DataFrame:
     """For each shorter n-gram, the number of different symbols that precede it in either class."""
 
-    def last(length: Column) -> Column:
-        return F.col("gram").bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("bigint"), length * SYMBOL_BITS) - 1)
+    def last(length: str) -> Column:
+        return F.expr(f"gram & (shiftleft(1L, {SYMBOL_BITS} * ({length})) - 1) AS gram")
+
+    endings = longest.selectExpr("gram", f"explode(sequence(1, {ORDER - 1})) AS level")
+    counted = endings.select("level", last("level + 1")).distinct().groupBy("level", last("level")).count()
+    return counted.select("level", "gram", *(F.col("count").cast("double").alias(name) for name in _CLASSES))
+
 
-    endings = counts.select("gram", F.explode(F.sequence(F.lit(1), F.lit(ORDER - 1))).alias("length"))
-    extended = endings.select("length", last(F.col("length") + 1).alias("gram")).distinct()
-    counted = extended.groupBy("length", last(F.col("length")).alias("gram")).count()
-    return counted.select("length", "gram", *(F.col("count").cast("double").alias(name) for name in _CLASSES))
+def _discounted(counts: DataFrame, totals: dict[str, Column]) -> DataFrame:
+    shares = {name: F.greatest(F.col(name) - DISCOUNT, F.lit(0)) / F.greatest(totals[name], F.lit(1)) for name in totals}
+    return counts.withColumns({"n": F.col("toxic"), "is_shared": F.expr("toxic = ordinary"), **shares})
 
 
-def _count_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_expressions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         is_toxic = batch["is_toxic"].to_numpy(zero_copy_only=False)
         for block in text_blocks(batch["text"], WORD_BLOCK_BYTES):
             words = Words.of(block)
             text, word = np.divmod(distinct(words.text_of << 32 | words.word_of), 1 << 32)
-            spelt = words.window_of.take(ranges(words.starts[word], words.lengths[word]))
-            text, window = np.divmod(distinct(np.repeat(text, words.lengths[word]) << 32 | spelt), 1 << 32)
-            n_texts = np.bincount(2 * window + is_toxic[block.rows][text], minlength=2 * len(words.windows))
-            yield pa.record_batch({"gram": words.windows, "toxic": n_texts[1::2], "ordinary": n_texts[::2]})
+            in_toxic = is_toxic[block.rows][text]
+            per_word = [np.bincount(word[among], minlength=len(words.lengths)) for among in (in_toxic, ~in_toxic)]
+            toxic, ordinary = (np.append(counts, words.count_windows(counts)) for counts in per_word)
+            levels = np.repeat(np.int32([WORD_LEVEL, ORDER]), [len(words.lengths), len(words.windows)])
+            grams = np.append(words.hashes, words.windows)
+            yield pa.record_batch({"level": levels, "gram": grams, "toxic": toxic, "ordinary": ordinary})

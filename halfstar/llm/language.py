@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import find
 from halfstar.llm.blocks import text_blocks
-from halfstar.llm.words import ORDER, SYMBOL_BITS, WORD_BLOCK_BYTES, WORD_END, Words, last_symbols
+from halfstar.llm.words import ORDER, SYMBOL_BITS, WORD_BLOCK_BYTES, WORD_END, WORD_LEVEL, Words, last_symbols
 from halfstar.llm.workers import apply_model, ship_package
 from halfstar.operators.joins import Lookup, attach
 from halfstar.runtime import materialize_columnar
@@ -27,8 +27,7 @@ UNDETERMINED = "und"
 MAX_FEATURES = 2_000_000
 MIN_SCORE = 0.5
 
-# A feature is an n-gram or the hash of a word, below its level: n, or one more than the longest n for a word.
-_WORD_LEVEL = ORDER + 1
+# A feature is an n-gram or the hash of a word, with its level in the bits above.
 _LEVEL_SHIFT = ORDER * SYMBOL_BITS
 _PREDICTION = "STRUCT<lang_pred: STRING, score: DOUBLE>"
 
@@ -51,8 +50,8 @@ class LanguageModel:
         ship_package(examples.sparkSession)
         labelled = examples.selectExpr("string(lang) AS lang", "string(text) AS text").where("lang IS NOT NULL")
         by_size = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-        languages = [row.lang for row in by_size.take(max_features // _WORD_LEVEL + 1)]
-        if (least_share := len(languages) * _WORD_LEVEL / max_features) > 1:
+        languages = [row.lang for row in by_size.take(max_features // WORD_LEVEL + 1)]
+        if (least_share := len(languages) * WORD_LEVEL / max_features) > 1:
             raise ValueError(f"There are too many languages for {max_features} features")
 
         found = labelled.mapInArrow(_count_features, "lang STRING, feature BIGINT, n BIGINT")
@@ -128,7 +127,7 @@ class LanguageModel:
 
 
 def _word_features(words: Words) -> np.ndarray:
-    return _WORD_LEVEL << _LEVEL_SHIFT | words.hashes
+    return WORD_LEVEL << _LEVEL_SHIFT | words.hashes
 
 
 def _gram_features(windows: np.ndarray, level: int) -> np.ndarray:
@@ -144,7 +143,7 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             for block in text_blocks(batch["text"].filter(pc.equal(batch["lang"], language)), WORD_BLOCK_BYTES):
                 words = Words.of(block)
                 per_word = np.bincount(words.word_of)
-                per_window = np.bincount(words.window_of, np.repeat(per_word, words.lengths)).astype(np.int64)
+                per_window = words.count_windows(per_word)
                 grams = [_gram_features(words.windows, level) for level in range(1, ORDER + 1)]
                 features = np.concatenate([_word_features(words), *grams])
                 found = pa.table({"feature": features, "n": np.concatenate([per_word, *[per_window] * ORDER])})

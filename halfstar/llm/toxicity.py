@@ -17,9 +17,9 @@ from halfstar.runtime import materialize_and_measure, materialize_columnar
 THRESHOLD = 0.7
 MAX_EXAMPLES = 1_000_000
 
-# Margins are compressed beyond this many nats per symbol, so that a few very short texts can't bend the calibration.
-_MARGIN_SCALE = 0.02
-_CALIBRATION_DIGITS = 2
+# Beyond this many nats per symbol from the usual, margins are compressed, lest a few very short texts bend the curve.
+_MARGIN_SCALE = 0.004
+_CALIBRATION_DIGITS = 4
 _NEWTON_STEPS = 50
 _RIDGE = 1e-3
 
@@ -29,6 +29,7 @@ class ToxicityModel:
     """Two language models (see :mod:`halfstar.llm.kneser_ney`) and a logistic curve over their margin."""
 
     models: ClassModels
+    usual_margin: float
     intercept: float
     slope: float
 
@@ -51,10 +52,12 @@ class ToxicityModel:
 
         models = ClassModels.fit(examples, max_ngrams)
         margin = apply_model(spark, models, ClassModels.margins, F.col("text"), "DOUBLE")
-        # The logarithm of a probability ratio per symbol is bounded, so there are a few thousand levels at most.
-        level = F.round(F.asinh(margin / _MARGIN_SCALE), _CALIBRATION_DIGITS)
-        levels = examples.select(level.alias("level"), "is_toxic").dropna().groupBy("level", "is_toxic").count()
-        return cls(models, *_calibrate(*np.array(sorted(levels.collect()), float).reshape(-1, 3).T))
+        # A margin is at most some tens of nats, which bounds the number of rounded ones.
+        rounded = examples.select(F.round(margin, _CALIBRATION_DIGITS).alias("margin"), "is_toxic").dropna()
+        histogram = sorted(rounded.groupBy("margin", "is_toxic").count().collect())
+        margins, is_toxic, counts = np.array(histogram, float).reshape(-1, 3).T
+        usual = _median(margins, counts * (1 - is_toxic))
+        return cls(models, usual, *_calibrate(np.arcsinh((margins - usual) / _MARGIN_SCALE), is_toxic, counts))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add ``score``, the probability that the whole ``text`` is toxic, without a shuffle.
@@ -69,13 +72,17 @@ class ToxicityModel:
         return documents.where(self._score_column(documents) < threshold)
 
     def predict(self, texts: pa.Array) -> pa.Array:
-        margins = self.models.margins(texts).to_numpy(zero_copy_only=False)
-        return pa.array(np.nan_to_num(_logistic(self.intercept + self.slope * np.arcsinh(margins / _MARGIN_SCALE))))
+        excess = self.models.margins(texts).to_numpy(zero_copy_only=False) - self.usual_margin
+        return pa.array(np.nan_to_num(_logistic(self.intercept + self.slope * np.arcsinh(excess / _MARGIN_SCALE))))
 
     def _score_column(self, documents: DataFrame) -> Column:
         return apply_model(documents.sparkSession, self, ToxicityModel.predict, F.col("text"), "DOUBLE")
 
 
+def _median(ascending: np.ndarray, counts: np.ndarray) -> float:
+    return float(ascending[np.searchsorted(np.cumsum(counts), counts.sum() / 2)]) if len(ascending) else 0.0
+
+
 def _calibrate(levels: np.ndarray, is_toxic: np.ndarray, counts: np.ndarray) -> list[float]:
     """Intercept and slope by Platt's method (1999), whose softened targets keep them finite for separate classes."""
     n_toxic, n_ordinary = counts @ is_toxic, counts @ (1 - is_toxic)

@@ -15,6 +15,8 @@ from halfstar.llm.blocks import BLOCK_BYTES, TextBlock, bytes_of, strings_at
 # A window is the last five symbols of a word so far, the latest in the lowest bits. Before the word they are 0.
 ORDER = 5
 SYMBOL_BITS = 12
+# An n-gram is on level n, and a whole word above them all.
+WORD_LEVEL = ORDER + 1
 WORD_END = ord(" ")
 WORD_BLOCK_BYTES = BLOCK_BYTES // 2
 
@@ -53,9 +55,8 @@ class Words:
         word_of = np.concatenate([chunk.indices for chunk in coded.chunks])[1:] - 1
         text_of = pc.list_parent_indices(split).to_numpy()
         lengths, windows = _spell(coded.chunks[-1].dictionary[1:])
-        return cls(
-            text_of[word_of >= 0], word_of[word_of >= 0], lengths, np.array(windows.indices), np.array(windows.dictionary)
-        )
+        is_word = word_of >= 0
+        return cls(text_of[is_word], word_of[is_word], lengths, np.array(windows.indices), np.array(windows.dictionary))
 
     @cached_property
     def starts(self) -> np.ndarray:
@@ -69,7 +70,11 @@ class Words:
         return last_symbols(self.sum_by_word((mixed ^ mixed >> 29) * _ODD_MULTIPLIER >> 4).view(np.int64), ORDER)
 
     def sum_by_word(self, per_window: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(per_window.take(self.window_of), self.starts)
+        return np.add.reduceat(per_window.take(self.window_of, axis=0), self.starts)
+
+    def count_windows(self, per_word: np.ndarray) -> np.ndarray:
+        """How often each window occurs, given how often each word does."""
+        return np.bincount(self.window_of, np.repeat(per_word, self.lengths)).astype(np.int64)
 
     def sum_by_text(self, per_word: np.ndarray, rows: slice) -> np.ndarray:
         return np.bincount(self.text_of, per_word.take(self.word_of), rows.stop - rows.start)
