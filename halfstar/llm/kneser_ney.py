@@ -79,7 +79,7 @@ class ClassModels:
         found = examples.mapInArrow(_count_expressions, "level INT, gram BIGINT, toxic BIGINT, ordinary BIGINT")
         counts, n_words = measuring(
             found.groupBy("level", "gram").sum(*_CLASSES).toDF(*found.columns),
-            **{name: F.expr(f"1 + coalesce(sum({name}) FILTER (WHERE level = {WORD_LEVEL}), 0)") for name in _CLASSES},
+            **{name: F.expr(f"1 + coalesce(sum(IF(level = {WORD_LEVEL}, {name}, 0)), 0)") for name in _CLASSES},
         )
         counts = materialize_columnar(counts)
         all_words = sum(n_words.get.values())
