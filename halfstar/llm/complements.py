@@ -9,6 +9,8 @@ from itertools import chain
 
 import numpy as np
 
+from halfstar.llm.arrays import offsets_of
+
 MAX_PARTNERS = 3
 
 
@@ -16,14 +18,14 @@ def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
     """The bin of each length, numbered from 0, and its offset there. Equal lengths are placed in the order given."""
     exact, left_over = _exact_fills(np.bincount(lengths, minlength=capacity + 1), capacity)
     contents = _place_left_over(exact, left_over, capacity, n_ideal=-(-int(lengths.sum()) // capacity))
-    sizes = [len(content) for content in contents]
+    sizes = np.array([len(content) for content in contents], np.int64)
     places = np.array([length for content in contents for length in content], np.int64)
-    ends = np.cumsum(places)
-    bin_starts = np.repeat(np.append(0, ends)[np.cumsum(sizes, dtype=np.int64) - sizes], sizes)
+    starts = offsets_of(places)[:-1]
+    offsets = starts - np.repeat(starts[offsets_of(sizes)[:-1]], sizes)
 
     place_of = np.empty(len(lengths), np.int64)
     place_of[np.argsort(lengths, kind="stable")] = np.argsort(places, kind="stable")
-    return np.repeat(np.arange(len(contents)), sizes)[place_of], (ends - places - bin_starts)[place_of]
+    return np.repeat(np.arange(len(contents)), sizes)[place_of], offsets[place_of]
 
 
 class SumIndex:
