@@ -44,10 +44,13 @@ class GraphSettings:
     sample_values: int = 1 << 23
     degree: int = 12
     alpha: float = 1.2
-    beam: int = 8
+    # A vector that is in the graph starts at itself too. One from another shard has only the medoid, and needs more.
+    beam: int = 4
+    foreign_beam: int = 24
 
     def widened(self) -> GraphSettings:
-        return replace(self, overlap=2 * self.overlap, degree=2 * self.degree, beam=4 * self.beam)
+        doubled = {name: 2 * getattr(self, name) for name in ("overlap", "degree", "beam", "foreign_beam")}
+        return replace(self, **doubled)
 
 
 @dataclass(frozen=True)
@@ -86,9 +89,8 @@ def range_search(points: Points, threshold: float, settings: GraphSettings) -> D
     built = _spread(_in_shards(clustered, crowded), "cluster", "shard").applyInArrow(
         build, "node BIGINT, neighbours ARRAY<BIGINT>, host INT"
     )
-    united = built.groupBy("node").agg(
-        F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"), F.collect_set("host").alias("hosts")
-    )
+    neighbours = F.array_distinct(F.flatten(F.collect_list("neighbours")))
+    united = built.groupBy("node").agg(neighbours.alias("neighbours"), F.collect_set("host").alias("hosts"))
     graph = clustered.join(united.hint("merge"), "node").withColumn("clusters", F.array_union("clusters", "hosts"))
 
     members = _in_shards(graph.drop("hosts"), crowded)
@@ -174,10 +176,11 @@ def _search_shard(
     if is_hit.size:
         graph = _graph_within(rows[:n_searched], vectors.directions[:n_searched])
         entries = np.column_stack([np.full(len(queries), graph.medoid), *[queries] * (searched == asking)])
+        beam = settings.beam if searched == asking else settings.foreign_beam
         for part in slices(len(queries), _QUERIES_AT_ONCE):
             # Vectors within range may be joined only through some a little beyond it.
             query, node, cosines = graph.search(
-                vectors.directions[queries[part]], entries[part], settings.beam, reach=2 * threshold - 1 - _SLACK
+                vectors.directions[queries[part]], entries[part], beam, reach=2 * threshold - 1 - _SLACK
             )
             is_hit[part][query, node] = cosines >= threshold - _SLACK
     if searched == asking:
