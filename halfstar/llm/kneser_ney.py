@@ -124,7 +124,9 @@ def _class_counts(counts: DataFrame, toxic_share: float) -> DataFrame:
     evidence = 2 * sum(F.coalesce(F.col(name) * F.log(own[name] / pooled), F.lit(0)) for name in _CLASSES)
     needed = F.when(F.col("level") == WORD_LEVEL, MIN_WORD_EVIDENCE).otherwise(MIN_GRAM_EVIDENCE)
     is_telling = (own["toxic"] > MIN_RATIO * own["ordinary"]) & (evidence >= needed)
-    return counts.withColumns({name: F.when(is_telling, own[name]).otherwise(pooled) for name in _CLASSES})
+    # A class that lacks an n-gram still passes its discount to the backoff, or every strange word would look toxic.
+    counted = {name: F.when(is_telling, F.greatest(own[name], F.lit(DISCOUNT))).otherwise(pooled) for name in own}
+    return counts.withColumns(counted)
 
 
 def _continuation_counts(longest: DataFrame) -> DataFrame:
@@ -139,7 +141,7 @@ def _continuation_counts(longest: DataFrame) -> DataFrame:
 
 
 def _discounted(counts: DataFrame, totals: dict[str, Column]) -> DataFrame:
-    shares = {name: F.greatest(F.col(name) - DISCOUNT, F.lit(0)) / F.greatest(totals[name], F.lit(1)) for name in totals}
+    shares = {name: (F.col(name) - DISCOUNT) / total for name, total in totals.items()}
     return counts.withColumns({"n": F.col("toxic"), "is_shared": F.expr("toxic = ordinary"), **shares})
 
 
