@@ -69,8 +69,8 @@ def embedding_groups(
     linked = attach(points.rows, link_counts).select("embedding", "node", n_links).where("n_links > 0")
     groups = with_group(linked, "node", found.select("node", "other")).drop("node")
     grouped = materialize(attach(rows, Lookup.of(groups, "embedding")).drop("embedding").fillna({"n_links": 0}))
-    labelled = with_component_id(grouped, "vec_id")
-    return EmbeddingGroups(labelled.selectExpr("vec_id", "n_links", "component_id", "vec_id <=> component_id kept"), recall)
+    labelled = with_component_id(grouped, "vec_id").withColumn("kept", F.expr("vec_id <=> component_id"))
+    return EmbeddingGroups(labelled.select("vec_id", "n_links", "component_id", "kept"), recall)
 
 
 def _distinct_points(rows: DataFrame) -> Points:
@@ -95,7 +95,8 @@ def _true_link_counts(points: Points, threshold: float, audit_rows: int) -> Data
         n_true = np.zeros(len(nodes), np.int64)
         for tile in (batch[part] for batch in batches for part in slices(len(batch), _AUDIT_TILE_ROWS)):
             others = Vectors.of(tile["embedding"], dimension)
-            mine, theirs = np.nonzero(vectors.values @ others.values.T >= threshold * np.outer(vectors.norms, others.norms))
+            cosines = vectors.values @ others.values.T / np.outer(vectors.norms, others.norms)
+            mine, theirs = np.nonzero(cosines >= threshold)
             is_other = nodes[mine] != tile["node"].to_numpy()[theirs]
             np.add.at(n_true, mine, tile["n_copies"].to_numpy()[theirs] * is_other)
         yield pa.record_batch({"node": nodes, "n_true": n_true}).filter(n_true > 0)

@@ -63,9 +63,8 @@ def mix_sources(
         {"certain": F.floor(rate), "chance": rate % 1, "ticket": ticket, "cell": F.pmod(ticket, "n_cells")}
     )
     drawn = _draw(entrants, totals["most"] or 1, fan_in=max(2, cell_rows // cube.LANDING_UNITS))
-    return drawn.selectExpr(
-        "doc_id", "source", "size", "source_size", "target", "certain + bigint(chance) AS copies", "copies * size AS taken"
-    )
+    mix = drawn.selectExpr("doc_id", "source", "size", "source_size", "target", "certain + bigint(chance) AS copies")
+    return mix.withColumn("taken", F.col("copies") * F.col("size"))
 
 
 def apply_mix(documents: DataFrame, mix: DataFrame) -> DataFrame:
