@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or run the whole study on a folder of zip files."""
+"""The command line: list the jobs, run one, or run the whole study on supplier exports."""
 
 from __future__ import annotations
 
@@ -10,10 +10,12 @@ from itertools import groupby
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.plans.registry import all_jobs
+from halfstar.runtime import path_exists
 from halfstar.session import build_session
-from halfstar.sources.archives import read_archive_files
+from halfstar.sources.archives import RATINGS_MEMBER, read_archive_files
 from halfstar.sources.outputs import OutputFolder
-from halfstar.workflows.study import study_archives
+from halfstar.workflows.ingest import load_archive
+from halfstar.workflows.study import study_archives, study_text_files
 
 
 def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
@@ -26,11 +28,15 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     run.add_argument("data_dir", help="the folder that holds ratings.parquet, movies.parquet and so on")
     run.add_argument("--output", help="the folder for the job's tables; without it the result is only shown")
 
-    study = commands.add_parser("study", help="run or resume the whole study on zip files")
-    study.add_argument("archives", help="a zip file, or a folder or glob of them")
+    study = commands.add_parser("study", help="run or resume the whole study on supplier exports")
+    study.add_argument("exports", help="a folder with ratings.dat and movies.dat, or a file, folder or glob of zips")
     study.add_argument("--output", required=True, help="the folder that keeps every stage")
 
-    for command in (run, study):
+    load = commands.add_parser("load", help="load one zip export of any size into a table")
+    load.add_argument("archive", help="the zip file")
+    load.add_argument("--output", required=True, help="the folder for the ratings, the catalogue and the quarantine")
+
+    for command in (run, study, load):
         command.add_argument("--cores", type=int, help="run on this machine; leave it out under spark-submit")
         command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         command.add_argument("--rows", type=int, default=20, help="how many result rows to show")
@@ -46,7 +52,12 @@ def describe_jobs() -> str:
 
 def execute(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     if arguments.command == "study":
-        return study_archives(read_archive_files(spark, arguments.archives), OutputFolder(spark, arguments.output))
+        output = OutputFolder(spark, arguments.output)
+        if path_exists(spark, f"{arguments.exports}/{RATINGS_MEMBER}"):
+            return study_text_files(arguments.exports, output)
+        return study_archives(read_archive_files(spark, arguments.exports), output)
+    if arguments.command == "load":
+        return load_archive(arguments.archive, OutputFolder(spark, arguments.output))
     job = all_jobs()[arguments.job]
     if "output_dir" in inspect.signature(job).parameters:
         return job(spark, arguments.data_dir, arguments.output)

@@ -9,15 +9,16 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
 
-from halfstar.runtime import fixed_partitions, materialize, materialize_and_measure, shuffle_partitions, small_frame
+from halfstar.runtime import fixed_partitions, materialize, measuring, shuffle_partitions, small_frame
 
 BROADCAST_LIMIT_SETTING = "spark.halfstar.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -66,9 +67,16 @@ class Lookup:
         return cls.with_totals(rows, keys)[0]
 
     @classmethod
-    def with_totals(cls, rows: DataFrame, keys: Sequence[str], **totals: Column) -> tuple[Lookup, dict[str, Any]]:
+    def with_totals(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        store: Callable[[DataFrame], DataFrame] = materialize,
+        **totals: Column,
+    ) -> tuple[Lookup, dict[str, Any]]:
         """Like :meth:`of`, also computing the named aggregates over the table."""
-        stored, measured = materialize_and_measure(rows, lookup_size=size_measures(rows, keys), **totals)
+        observed, observation = measuring(rows, lookup_size=size_measures(rows, keys), **totals)
+        stored, measured = store(observed), observation.get
         return cls(stored, tuple(keys), *measured["lookup_size"]), {name: measured[name] for name in totals}
 
     @property
@@ -176,7 +184,7 @@ class _Salting:
         # Equal values of different types hash differently, so both sides hash a key in the type of the facts.
         key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
         sample = facts.sample(_SKEW_SAMPLE, seed=0).select(key_hash.alias("_key_hash"))
-        counts = dict(sample.rollup("_key_hash").count().orderBy(F.desc("count")).take(n_slices + 1))
+        counts = _commonest_keys(sample, n_slices)
         n_sampled = counts.pop(None, 0)
         slice_rows = max(n_sampled / n_slices, _MIN_HOT_SAMPLE_ROWS)
         hot = [(hashed, math.ceil(n / slice_rows)) for hashed, n in counts.items() if n > slice_rows]
@@ -207,6 +215,19 @@ class _Salting:
         return marked.select(*rows.columns, salt.alias(_SALT))
 
 
+def _commonest_keys(sample: DataFrame, n_keys: int) -> dict[int | None, int]:
+    """The counts of the most frequent hashes, and under null that of all rows. Later passes over a table reuse them."""
+    counts = _remembered_counts(sample.semanticHash(), n_keys)
+    if not counts:
+        counts.update(dict(sample.rollup("_key_hash").count().orderBy(F.desc("count")).take(n_keys + 1)))
+    return dict(counts)
+
+
+@lru_cache(maxsize=64)
+def _remembered_counts(plan_hash: int, n_keys: int) -> dict[int | None, int]:
+    return {}
+
+
 def _keys_of_large(lookups: Sequence[Lookup]) -> list[tuple[str, ...]]:
     return sorted({lookup.keys for lookup in lookups if not lookup.fits_broadcast})
 

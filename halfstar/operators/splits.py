@@ -8,7 +8,7 @@ last hash that each stratum holds out, and being held out is then a plain compar
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.hashing import leading_number, rating_hash
 from halfstar.functions.literals import sql_lookup
+from halfstar.functions.validity import is_valid_rating
 from halfstar.operators.coverage import repair_coverage
 from halfstar.operators.selection import (
     MAX_LISTED_VALUES,
@@ -37,6 +38,9 @@ _N_LOTS = 16**_LOT_DIGITS
 _STRATUM_QUANTILES = (0, 0.25, 0.5, 0.75, 1)
 _BAND_STANDARD_ERRORS = 10
 
+# Takes the invalid rows. Given one, a split accepts raw ratings, which then need not be read a second time for them.
+type SetAside = Callable[[DataFrame], object] | None
+
 
 @dataclass(frozen=True)
 class Holdout:
@@ -66,16 +70,18 @@ def stratified_split(ratings: DataFrame, holdout: Holdout) -> DataFrame:
     return lottery.draw(lottery.rows, holdout).select(*ratings.columns, "stratum", "held_out")
 
 
-def split_two_ways(ratings: DataFrame, validation: Holdout = VALIDATION) -> DataFrame:
+def split_two_ways(ratings: DataFrame, validation: Holdout = VALIDATION, set_aside: SetAside = None) -> DataFrame:
     """Add ``split``: 'validation' for held-out rows whose keys are covered, and 'dev' for all others."""
-    lottery = _Lottery(ratings, [validation])
+    lottery = _Lottery(ratings, [validation], set_aside)
     drawn = repair_coverage(lottery.draw(lottery.rows, validation), validation.covered_keys)
     return drawn.select(*ratings.columns, F.expr("IF(held_out, 'validation', 'dev') AS split"))
 
 
-def split_three_ways(ratings: DataFrame, validation: Holdout = VALIDATION, test: Holdout = TEST) -> DataFrame:
+def split_three_ways(
+    ratings: DataFrame, validation: Holdout = VALIDATION, test: Holdout = TEST, set_aside: SetAside = None
+) -> DataFrame:
     """Add ``split``: 'validation' as in :func:`split_two_ways`, with the rest divided into 'test' and 'train'."""
-    lottery = _Lottery(ratings, [validation, test])
+    lottery = _Lottery(ratings, [validation, test], set_aside)
     first = repair_coverage(lottery.draw(lottery.rows, validation), validation.covered_keys)
     dev_marked = first.withColumn("_dev", ~F.col("held_out"))
     second = repair_coverage(lottery.draw(dev_marked, test, among="_dev"), test.covered_keys)
@@ -101,13 +107,21 @@ def stratum_edges(rating_counts: Mapping[float, int]) -> list[float]:
 class _Lottery:
     """The ratings, stored with a serial number and one lot per hold-out, so that no pass hashes them again."""
 
-    def __init__(self, ratings: DataFrame, holdouts: Sequence[Holdout]):
+    def __init__(self, ratings: DataFrame, holdouts: Sequence[Holdout], set_aside: SetAside = None):
         self._lots = {holdout.seed: f"_lot_{number}" for number, holdout in enumerate(holdouts)}
-        lots = {name: leading_number(rating_hash(seed), _LOT_DIGITS).cast("int") for seed, name in self._lots.items()}
+        is_valid = is_valid_rating().eqNullSafe(True) if set_aside else F.lit(True)
+        lots = {
+            name: F.when(is_valid, leading_number(rating_hash(seed), _LOT_DIGITS).cast("int"))
+            for seed, name in self._lots.items()
+        }
         numbered, size = measuring(
-            ratings.withColumns({"_serial": F.monotonically_increasing_id(), **lots}), n_rows=F.count("*")
+            ratings.withColumns({"_serial": F.monotonically_increasing_id(), **lots, "takes_part": is_valid}),
+            n_rows=F.count_if("takes_part"),
         )
-        self.rows = materialize_columnar(numbered)
+        stored = materialize_columnar(numbered, ["takes_part"] if set_aside else [])
+        if set_aside:
+            set_aside(stored.where("NOT takes_part").select(*ratings.columns))
+        self.rows = stored.where("takes_part").drop("takes_part")
         self._n_rows = size.get["n_rows"]
 
     def draw(self, rows: DataFrame, holdout: Holdout, among: str = "true") -> DataFrame:

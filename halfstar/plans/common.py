@@ -2,19 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models.effects import STANDARD_PENALTIES, EffectsModel
 from halfstar.models.fitting import fit_effects
-from halfstar.operators.audits import invalid_ratings
 from halfstar.operators.features import model_catalogue
 from halfstar.operators.joins import Lookup
-from halfstar.runtime import concurrently
 from halfstar.sources.inputs import read_input, read_valid
-from halfstar.sources.outputs import OutputFolder
-from halfstar.workflows.ingest import INVALID_RATINGS
 from halfstar.workflows.study import split_for_modelling
 
 PREVIEW_ROWS = 10
@@ -33,9 +27,3 @@ def split_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def standard_model(spark: SparkSession, data_dir: str, catalogue: Lookup) -> EffectsModel:
     """The four-effect model of the whole history, with the standard penalties."""
     return fit_effects(read_valid(spark, data_dir), STANDARD_PENALTIES, catalogue)
-
-
-def while_quarantining(data_dir: str, output: OutputFolder, work: Callable[[], DataFrame]) -> DataFrame:
-    """Do ``work`` on the valid ratings, and meanwhile write the invalid ones, with reasons, to the quarantine."""
-    invalid = invalid_ratings(read_input(output.spark, data_dir, "ratings"))
-    return concurrently(output.spark, work, lambda: output.publish(INVALID_RATINGS, invalid))[0]

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.operators.audits import invalid_ratings
 from halfstar.operators.features import catalogue_of, derive_features, enrich, explode_tags, split_titles
-from halfstar.plans.common import while_quarantining
 from halfstar.schemas import RATING_COLUMNS
 from halfstar.sources.archives import unpack_archives
 from halfstar.sources.inputs import read_input, read_valid
@@ -13,6 +13,7 @@ from halfstar.sources.outputs import OutputFolder
 from halfstar.sources.text import export_lines, parse_movie_lines, parse_rating_lines, read_lines
 from halfstar.workflows.ingest import (
     ENRICHED_RATINGS,
+    INVALID_RATINGS,
     MOVIES,
     REJECTED_RATING_LINES,
     UNREADABLE_ARCHIVES,
@@ -62,14 +63,10 @@ def read_movie_files(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def enrich_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the valid ratings with their movie's title and genres, and whether the catalogue lists it."""
-    output = OutputFolder(spark, output_dir)
-
-    def publish() -> DataFrame:
-        movies = read_input(spark, data_dir, "movies")
-        enriched = enrich(read_valid(spark, data_dir), movies, "title", "genres", "listed")
-        return output.publish(ENRICHED_RATINGS, enriched.fillna({"listed": False}))
-
-    return while_quarantining(data_dir, output, publish)
+    enriched = enrich(read_valid(spark, data_dir), read_input(spark, data_dir, "movies"), "title", "genres", "listed")
+    invalid = invalid_ratings(read_input(spark, data_dir, "ratings"))
+    tables = {ENRICHED_RATINGS: enriched.fillna({"listed": False}), INVALID_RATINGS: invalid}
+    return OutputFolder(spark, output_dir).publish_all(tables)[ENRICHED_RATINGS]
 
 
 def derive_rating_features(spark: SparkSession, data_dir: str) -> DataFrame:

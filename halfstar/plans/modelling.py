@@ -12,7 +12,7 @@ from halfstar.models.least_squares import fit_joint_effects
 from halfstar.operators.features import catalogue_of, with_model_keys
 from halfstar.operators.splits import rows_of
 from halfstar.plans.common import read_catalogue, split_history, standard_model
-from halfstar.runtime import materialize_columnar
+from halfstar.runtime import materialize_columnar, store_and_release
 from halfstar.sources.inputs import read_input, read_valid
 from halfstar.sources.outputs import OutputFolder
 from halfstar.workflows import study
@@ -108,7 +108,10 @@ def cold_start_movie_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize_columnar(split_history(spark, data_dir).drop("ts"))
+    """The three sets, each as a partition, so that a pass over one of them reads nothing else."""
+    return store_and_release(
+        lambda: split_history(spark, data_dir).drop("ts"), lambda rows: materialize_columnar(rows, ["split"])
+    )
 
 
 def _curves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,12 +13,12 @@ from halfstar.operators.joins import anti_join
 from halfstar.operators.profile import summarize_enriched
 from halfstar.operators.ranking import top_rows_per_group
 from halfstar.operators.splits import TEST, rows_of, split_two_ways, stratified_split
-from halfstar.plans.common import PREVIEW_ORDER, PREVIEW_ROWS, read_catalogue, split_history, while_quarantining
-from halfstar.runtime import concurrently, materialize, materialize_columnar
+from halfstar.plans.common import PREVIEW_ORDER, PREVIEW_ROWS, read_catalogue, split_history
+from halfstar.runtime import concurrently, materialize, materialize_columnar, store_and_release
 from halfstar.schemas import RATING_COLUMNS
 from halfstar.sources.inputs import read_input, read_valid
 from halfstar.sources.outputs import OutputFolder
-from halfstar.workflows.study import SPLITS
+from halfstar.workflows.study import SPLITS, quarantine_in, split_for_modelling
 
 
 def stratified_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,12 +30,12 @@ def validation_holdout(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Write the dev and validation sets: a stratified tenth is set aside, as far as dev knows its users and movies."""
     output = OutputFolder(spark, output_dir)
 
-    def publish() -> DataFrame:
-        movies = read_input(spark, data_dir, "movies")
-        enriched = enrich(_dev_and_validation(spark, data_dir), movies, "title", "genres")
-        return output.publish("holdout", enriched.select(*RATING_COLUMNS, "title", "genres", "split"), ["split"])
+    def split() -> DataFrame:
+        ratings, movies = read_input(spark, data_dir, "ratings", all_cores=True), read_input(spark, data_dir, "movies")
+        enriched = enrich(split_two_ways(ratings, set_aside=quarantine_in(output)), movies, "title", "genres")
+        return enriched.select(*RATING_COLUMNS, "title", "genres", "split")
 
-    return while_quarantining(data_dir, output, publish)
+    return store_and_release(split, lambda rows: output.publish("holdout", rows, ["split"]))
 
 
 def holdout_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +65,10 @@ def holdout_previews(spark: SparkSession, data_dir: str) -> DataFrame:
 def three_way_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write train, test and validation with their model keys, each as a partition that can be read alone."""
     output = OutputFolder(spark, output_dir)
-    return while_quarantining(
-        data_dir, output, lambda: output.publish(SPLITS, split_history(spark, data_dir), ["split"])
+    ratings, movies = read_input(spark, data_dir, "ratings", all_cores=True), read_input(spark, data_dir, "movies")
+    return store_and_release(
+        lambda: split_for_modelling(ratings, movies, quarantine_in(output)),
+        lambda rows: output.publish(SPLITS, rows, ["split"]),
     )
 
 

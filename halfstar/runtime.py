@@ -7,8 +7,10 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from typing import Any
 from urllib.parse import urlparse
 
@@ -22,6 +24,7 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _folder_lock = threading.Lock()
+_scratch_tables: ContextVar[list[tuple[JavaObject, JavaObject]]] = ContextVar("scratch_tables")
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -85,9 +88,52 @@ def materialize_columnar(frame: DataFrame, partition_by: Sequence[str] = ()) ->
     frame.write.options(**dictionaries).parquet(scratch, partitionBy=list(partition_by) or None)
     storage, location = locate(spark, scratch)
     storage.deleteOnExit(location)
+    _scratch_tables.get([]).append((storage, location))
     return spark.read.schema(frame.schema).parquet(scratch)
 
 
+def store_and_release(build: Callable[[], DataFrame], store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Write what ``build`` gives with ``store``, and then remove the scratch tables that ``build`` made for it."""
+    with _noting_scratch() as made:
+        built = build()
+    stored = store(built)
+    _release(made)
+    return stored
+
+
+class Successive:
+    """The scratch tables of an iteration, each of which is removed once the next has been written.
+
+    Unlike a checkpoint, such a table also resets Spark's estimate of its size. A step that joins a table to itself
+    doubles the digits of that estimate, so that planning would soon take longer than the work.
+    """
+
+    def __init__(self) -> None:
+        self._previous: list[tuple[JavaObject, JavaObject]] = []
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        with _noting_scratch() as made:
+            stored = materialize_columnar(frame)
+        _release(self._previous)
+        self._previous = made
+        return stored
+
+
+@contextmanager
+def _noting_scratch() -> Iterator[list[tuple[JavaObject, JavaObject]]]:
+    token = _scratch_tables.set([])
+    try:
+        yield _scratch_tables.get()
+    finally:
+        _scratch_tables.reset(token)
+
+
+def _release(scratch_tables: Iterable[tuple[JavaObject, JavaObject]]) -> None:
+    for storage, location in scratch_tables:
+        storage.delete(location, True)
+        storage.cancelDeleteOnExit(location)
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path`` (local, HDFS or an object store), and the path within it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -95,13 +141,47 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder, if it exists. They cross from the JVM as one string, however many they are."""
+    """The names in a folder, if it exists."""
     storage, location = locate(spark, folder)
     if not storage.exists(location):
         return []
     paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(storage.listStatus(location))
-    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
-    return [path.rpartition("/")[2] for path in listing.splitlines()]
+    return [path.rpartition("/")[2] for path in _as_strings(spark, paths)]
+
+
+def input_files(frame: DataFrame) -> list[str]:
+    """The URIs of the files behind ``frame``, including the empty ones, which Spark lists but never opens."""
+    return _as_strings(frame.sparkSession, frame._jdf.inputFiles())
+
+
+def _as_strings(spark: SparkSession, array: JavaObject) -> list[str]:
+    """The items cross from the JVM as one string, however many they are."""
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(array).mkString("\n").splitlines()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    storage, location = locate(spark, path)
+    return storage.exists(location)
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    storage, location = locate(spark, path)
+    return storage.getContentSummary(location).getLength()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    storage, location = locate(spark, path)
+    with closing(storage.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears whole or not at all."""
+    storage, draft = locate(spark, f"{path}.{uuid.uuid4().hex[:8]}.draft")
+    with closing(storage.create(draft)) as stream:
+        stream.write(text.encode())
+    if path_exists(spark, path) or not storage.rename(draft, locate(spark, path)[1]):
+        raise FileExistsError(f"Another writer has made {path}")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

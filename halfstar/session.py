@@ -14,6 +14,8 @@ COMMON_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A whole study compiles several hundred stages and runs many of them repeatedly.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Tables are written in two or three partitions, such as train, test and validation, which then needs no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 

@@ -5,18 +5,20 @@ from __future__ import annotations
 import io
 import sys
 import zipfile
+from collections import Counter
 from collections.abc import Collection, Iterable, Iterator
 from functools import partial
+from urllib.parse import unquote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.operators.joins import Lookup, attach
-from halfstar.operators.ranking import with_position
-from halfstar.runtime import fixed_partitions, materialize
+from halfstar.runtime import fixed_partitions, input_files, materialize, materialize_and_measure, small_frame
 
 # Sends the task code below along with the job, so that executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -41,15 +43,18 @@ _BLOCKS_PER_BATCH = 64
 
 
 def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file, folder or glob of zip files as ``(archive_id, file_name, zip_bytes)``.
+    """List a file, folder or glob of zip files as ``(archive_id, file_name, uri, length, modified_at)``.
 
     Files are numbered from 1 in the order of their paths, so of dated exports the newest has the last word on a
-    movie. Spark skips files of length zero and refuses those over 2 GB.
+    movie. Nothing is read yet: a task streams each file from its ``uri``, so it may be of any size.
     """
     files = spark.read.format("binaryFile").load(str(path))
-    numbers = Lookup.of(with_position(files.select("path"), "path"), "path")
-    numbered = attach(files.select("path", "_metadata.file_name", "content"), numbers)
-    return numbered.selectExpr("position AS archive_id", "file_name", "content AS zip_bytes")
+    uris = sorted(input_files(files), key=unquote)
+    listed = [(number, unquote(uri.rpartition("/")[2]), uri) for number, uri in enumerate(uris, start=1)]
+    names = small_frame(spark, listed, "archive_id BIGINT, file_name STRING, uri STRING")
+    details = files.selectExpr("_metadata.file_path", "length", "modificationTime AS modified_at")
+    same_file = F.parse_url("uri", F.lit("PATH")) == F.parse_url("file_path", F.lit("PATH"))
+    return materialize(names.join(details, same_file, "left").drop("file_path"))
 
 
 def unpack_archives(
@@ -59,22 +64,33 @@ def unpack_archives(
 ) -> tuple[DataFrame, DataFrame]:
     """Return the lines of the named members, and the archives that can't be read in full.
 
-    Lines are ``(archive_id, member, line_no, line_text)``; unreadable archives are ``(archive_id, file_name,
-    reason)`` and give no lines. Python only inflates, streaming each member out in blocks of whole lines. The
-    blocks are dealt over the cluster, so cutting and parsing one huge archive is shared by all executors.
+    ``archives`` have an ``archive_id``, a ``file_name``, and either their ``zip_bytes`` or a ``uri``. Lines are
+    ``(archive_id, member, line_no, line_text)``; where an archive has several members of one path, the numbers run on
+    through all of them. Unreadable archives are ``(archive_id, file_name, reason)`` and give no lines. Python only
+    inflates, once, streaming each member out in blocks of whole lines. The blocks are dealt over the cluster, so
+    cutting and parsing one huge archive is shared by all executors.
     """
+    n_partitions = fixed_partitions(archives.sparkSession)
+    if "zip_bytes" in archives.columns:
+        sources = archives.select("archive_id", "file_name", "zip_bytes")
+    else:
+        sources = archives.select("archive_id", "file_name", "uri").repartition(n_partitions)
     inflate = partial(_inflate_batches, members=frozenset(members), block_chars=block_chars)
-    blocks = materialize(
-        archives.select("archive_id", "file_name", "zip_bytes")
-        .mapInArrow(inflate, from_arrow_schema(_BLOCKS))
-        .repartition(fixed_partitions(archives.sparkSession), "archive_id", "member", "first_line_no")
+    inflated = sources.mapInArrow(inflate, from_arrow_schema(_BLOCKS))
+    blocks, found = materialize_and_measure(
+        inflated.repartition(n_partitions, "archive_id", "member", "first_line_no"), n_unreadable=F.count("reason")
     )
+    unreadable = blocks.where(F.isnotnull("reason")).select("archive_id", "file_name", "reason")
+    if found["n_unreadable"]:
+        # Damage may show only at the end of an archive, when its first blocks have long been passed on.
+        damaged = Lookup.of(unreadable, "archive_id")
+        blocks, unreadable = attach(blocks, damaged.select(), how="left_anti"), damaged.rows
     lines = (
         blocks.select("*", F.posexplode(F.split("text", "\n")).alias("offset", "line_text"))
         .withColumn("line_no", F.col("first_line_no") + F.col("offset"))
         .select("archive_id", "member", "line_no", "line_text")
     )
-    return lines, blocks.where(F.isnotnull("reason")).select("archive_id", "file_name", "reason")
+    return lines, unreadable if found["n_unreadable"] else unreadable.limit(0)
 
 
 def is_member(name: str) -> Column:
@@ -98,32 +114,61 @@ def _inflate_batches(
         yield pa.RecordBatch.from_pylist(pending, _BLOCKS)
 
 
-def _archive_blocks(content: bytes | None, members: Collection[str], block_chars: int) -> Iterator[dict]:
-    if reason := _damage(content):
-        yield {"reason": reason}
-        return
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        # Of several entries with one path, the last is opened, as unzipping would leave it.
-        for path in dict.fromkeys(archive.namelist()):
+def _archive_blocks(source: bytes | str | None, members: Collection[str], block_chars: int) -> Iterator[dict]:
+    """The blocks of an archive's bytes or URI, ending with a ``reason`` if it turns out to be damaged."""
+    with io.BufferedReader(_StoredFile(source), block_chars) if isinstance(source, str) else io.BytesIO(source) as file:
+        if not file.read(1):
+            yield {"reason": "empty file"}
+            return
+        try:
+            with zipfile.ZipFile(file) as archive:
+                yield from _member_blocks(archive, members, block_chars)
+        except (MemoryError, StorageError):
+            raise
+        except Exception as error:
+            # Damaged bytes surface as many unrelated exception types, depending on the codec and the place.
+            yield {"reason": f"{type(error).__name__}: {error}"}
+
+
+def _member_blocks(archive: zipfile.ZipFile, members: Collection[str], block_chars: int) -> Iterator[dict]:
+    n_lines = Counter()
+    for entry in archive.infolist():
+        path = entry.filename
+        with archive.open(entry) as content:
             if path.rpartition("/")[2] not in members:
+                # Reading a member to its end checks it.
+                while content.read(block_chars):
+                    pass
                 continue
-            with io.TextIOWrapper(archive.open(path), encoding="utf-8", errors="replace") as member:
-                line_no = 1
-                while text := member.read(block_chars) + member.readline():
-                    yield {"member": path, "first_line_no": line_no, "text": text.removesuffix("\n")}
-                    line_no += text.count("\n")
-
-
-def _damage(content: bytes | None) -> str | None:
-    """Why an archive can't be read in full, if so. Checking first means that no member is held in memory."""
-    if not content:
-        return "empty file"
-    try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            damaged = archive.testzip()
-    except MemoryError:
-        raise
-    except Exception as error:
-        # Damaged bytes surface as many unrelated exception types, depending on the codec and the place.
-        return f"{type(error).__name__}: {error}"
-    return None if damaged is None else f"damaged member: {damaged}"
+            decoded = io.TextIOWrapper(content, encoding="utf-8", errors="replace")
+            while text := decoded.read(block_chars) + decoded.readline():
+                text = text.removesuffix("\n")
+                yield {"member": path, "first_line_no": n_lines[path] + 1, "text": text}
+                n_lines[path] += text.count("\n") + 1
+
+
+class StorageError(RuntimeError):
+    """A file could not be fetched. That says nothing about the archive in it, so the task fails and is retried."""
+
+
+class _StoredFile(io.RawIOBase):
+    """A file on any storage that Arrow can reach: a shared disk, HDFS or an object store."""
+
+    def __init__(self, uri: str):
+        storage, path = FileSystem.from_uri(uri.replace("s3a://", "s3://"))
+        self._file = storage.open_input_file(path)
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        return self._file.seek(offset, whence)
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            return self._file.readinto(buffer)
+        except OSError as error:
+            raise StorageError(error) from error

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.validity import is_valid_rating
-from halfstar.runtime import available_cores, locate
+from halfstar.runtime import available_cores, folder_bytes
 from halfstar.schemas import INPUT_TABLES
 
 # A rating takes about five bytes in Parquet, so a file that Spark leaves to one task can hold a million of them.
@@ -25,8 +25,7 @@ def read_input(spark: SparkSession, data_dir: str, table: str, all_cores: bool =
     cores = available_cores(spark)
     if not all_cores or 2 * (n_splits := rows.rdd.getNumPartitions()) > cores:
         return rows
-    storage, location = locate(spark, path)
-    n_tasks = min(cores, storage.getContentSummary(location).getLength() // _BYTES_WORTH_A_TASK)
+    n_tasks = min(cores, folder_bytes(spark, path) // _BYTES_WORTH_A_TASK)
     if n_tasks <= 2 * n_splits:
         return rows
     return rows.repartition(n_tasks, F.expr(f"_metadata.row_index DIV {_ROWS_PER_RUN}")).select(*rows.columns)

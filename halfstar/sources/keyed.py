@@ -2,65 +2,130 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import Lookup, attach
-from halfstar.sources.outputs import Table
+from halfstar.runtime import fixed_partitions, list_names, small_frame
+from halfstar.sources.outputs import MAX_PARTS, Part, Table, parts_to_join
 
-# After this many batches the table is rewritten as a whole, which keeps reading cheap.
-BATCHES_PER_REWRITE = 16
+_BUCKET = "key_bucket"
+_WRITE = "write_number"
+
+type Histories = Mapping[int, Sequence[Part]]
 
 
 class KeyedTable:
-    """A table keyed by non-null ``keys``. A batch stores only the rows it changes; the newest row of a key counts."""
+    """A table keyed by non-null ``keys``. A batch stores only the rows it changes; the newest row of a key counts.
+
+    Rows lie in buckets by a hash of the first key, as many as there were shuffle partitions at the first write. A merge
+    reads only the buckets of its keys. A bucket that has gathered more than ``max_parts`` writes has its newer ones
+    joined; its bulk is rewritten only once the changes outweigh it.
+    """
 
-    def __init__(self, table: Table, keys: Sequence[str], batches_per_rewrite: int = BATCHES_PER_REWRITE):
+    def __init__(self, table: Table, keys: Sequence[str], max_parts: int = MAX_PARTS, n_buckets: int | None = None):
         self.table = table
         self.keys = list(keys)
-        self._batches_per_rewrite = batches_per_rewrite
+        self._max_parts = max_parts
+        self._n_buckets = n_buckets or fixed_partitions(table.spark)
 
-    def initialise(self, rows: DataFrame) -> None:
+    def initialise(self, build: Callable[[], DataFrame]) -> None:
         """Store the first rows, one per key. A table that exists is left as it is, so a rerun loses no change."""
         if not self.table.exists():
-            self.table.replace(rows)
+            self.upsert(build())
 
     def read(self) -> DataFrame:
-        oldest, *batches = self.table.read_parts()
-        if not batches:
-            return oldest
-        numbered = (batch.withColumn("_batch", F.lit(number)) for number, batch in enumerate(batches))
-        changes = reduce(DataFrame.unionByName, numbered)
-        values = [F.max_by(name, "_batch").alias(name) for name in oldest.columns if name not in self.keys]
-        unchanged = oldest.join(changes.select(*self.keys), self.keys, "left_anti")
-        return unchanged.unionByName(changes.groupBy(*self.keys).agg(*values)).select(*oldest.columns)
+        if not self.table.exists():
+            return self.table.read_or_empty()
+        stored = self.table.last_commit()
+        return self._newest_rows(_by_bucket(stored.parts), stored.columns)
 
-    def upsert(self, rows: DataFrame, batch_id: str | int | None = None) -> None:
-        """Replace or add ``rows``, one per key. A batch whose id has been stored before is ignored."""
-        self.table.add_batch(rows, uuid.uuid4().hex if batch_id is None else batch_id)
-        if len(self.table.current_folders()) > self._batches_per_rewrite:
-            self.table.replace(self.read())
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Replace or add ``rows``, one per key. Batch ids must rise: one that has been passed is ignored."""
+        if batch_id is not None and self.table.has_batch(batch_id):
+            return
+        stored = self.table.last_commit()
+        columns = stored.columns or rows.schema.toNullable().toDDL()
+        parts = [*stored.parts, self._write(rows)]
+        crowded = {
+            bucket: history[-n_joined:]
+            for bucket, history in _by_bucket(parts).items()
+            if (n_joined := parts_to_join(history, self._max_parts))
+        }
+        if crowded:
+            parts = [*(_without(part, crowded) for part in parts), self._write(self._newest_rows(crowded, columns))]
+        self.table.commit(
+            parts=[part for part in parts if part.buckets],
+            last_batch=stored.last_batch if batch_id is None else batch_id,
+            n_buckets=stored.n_buckets or self._n_buckets,
+            columns=columns,
+        )
 
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: str | int | None = None
-    ) -> None:
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> None:
         """Upsert what ``combine`` makes of ``rows`` together with the stored rows of the same keys.
 
         ``combine`` must reduce any rows to one per key, and accept its own result. It runs on the batch first, so
-        that a key with many rows is a single one by the time it meets the table. The table is only filtered,
-        and is not shuffled while the batch fits a broadcast.
+        that a key with many rows is a single one by the time it meets the table. The buckets that it touches are only
+        filtered, and are not shuffled while the batch fits a broadcast.
         """
-        changed = combine(rows)
-        if self.table.exists():
-            batch = Lookup.of(changed, *self.keys)
-            changed = combine(attach(self.read(), batch.select(), how="left_semi").unionByName(batch.rows))
+        changed, stored = combine(rows), self.table.last_commit()
+        if stored.parts:
+            batch, seen = Lookup.with_totals(changed, self.keys, buckets=F.collect_set(self._bucket()))
+            histories = _by_bucket(stored.parts)
+            touched = {bucket: histories[bucket] for bucket in seen["buckets"]}
+            changed = combine(self._newest_rows(touched, stored.columns, batch).unionByName(batch.rows))
         self.upsert(changed, batch_id)
 
-    def add_totals(self, rows: DataFrame, batch_id: str | int) -> None:
+    def add_totals(self, rows: DataFrame, batch_id: int) -> None:
         """Add the values of ``rows`` to the stored ones, once per ``batch_id``."""
         sums = [F.sum(name).alias(name) for name in rows.columns if name not in self.keys]
         self.merge(rows, lambda parts: parts.groupBy(*self.keys).agg(*sums), batch_id)
+
+    def _bucket(self) -> Column:
+        """The key is hashed as text, so that its type doesn't matter."""
+        n_buckets = self.table.last_commit().n_buckets or self._n_buckets
+        return F.pmod(F.xxhash64(F.col(self.keys[0]).cast("string")), n_buckets)
+
+    def _write(self, rows: DataFrame) -> Part:
+        marked = rows.withColumns({_BUCKET: self._bucket(), _WRITE: F.lit(self.table.count_commits()).cast("bigint")})
+        part = self.table.write_part(marked.hint("rebalance", _BUCKET), [_BUCKET])
+        names = list_names(self.table.spark, self.table.path_of(part))
+        buckets = sorted(int(name.partition("=")[2]) for name in names if name.startswith(_BUCKET))
+        return replace(part, n_bytes=part.n_bytes // max(1, len(buckets)), buckets=buckets)
+
+    def _newest_rows(self, histories: Histories, columns: str, wanted: Lookup | None = None) -> DataFrame:
+        """The rows that count in these writes of each bucket, or only those with ``wanted`` keys."""
+
+        def scan(which: slice) -> DataFrame:
+            buckets_in = defaultdict(list)
+            for bucket, history in histories.items():
+                for part in history[which]:
+                    buckets_in[self.table.path_of(part)].append(str(bucket))
+            globs = [f"{folder}/{_BUCKET}={{{','.join(buckets)}}}" for folder, buckets in buckets_in.items()]
+            spark, schema = self.table.spark, f"{columns}, {_WRITE} BIGINT"
+            rows = spark.read.schema(schema).parquet(*globs) if globs else small_frame(spark, [], schema)
+            return attach(rows, wanted.select(), how="left_semi") if wanted else rows
+
+        oldest = scan(slice(1)).drop(_WRITE)
+        if all(len(history) <= 1 for history in histories.values()):
+            return oldest
+        changes = scan(slice(1, None))
+        values = [F.max_by(name, _WRITE).alias(name) for name in oldest.columns if name not in self.keys]
+        unchanged = oldest.join(changes.select(*self.keys), self.keys, "left_anti")
+        return unchanged.unionByName(changes.groupBy(*self.keys).agg(*values)).select(*oldest.columns)
+
+
+def _without(part: Part, rewritten: Histories) -> Part:
+    return replace(part, buckets=[bucket for bucket in part.buckets if part not in rewritten.get(bucket, ())])
+
+
+def _by_bucket(parts: Iterable[Part]) -> Histories:
+    histories = defaultdict(list)
+    for part in parts:
+        for bucket in part.buckets:
+            histories[bucket].append(part)
+    return histories

@@ -1,26 +1,49 @@
 """The tables that jobs write.
 
-Every write goes to a new numbered folder inside the table's folder and counts once Spark has put its
-``_SUCCESS`` marker there. Nothing is overwritten or deleted, so a job that stops half way leaves the earlier
-contents readable, and a rerun replaces them in one step::
-
-    ratings/000001-full/          plain Parquet, replaced by the next full write
-    ratings/000002-full/          the current contents...
-    ratings/000003-batch-17/      ...and a batch that was added to them
+Every write goes to a new folder of plain Parquet, and counts once a small numbered commit file names it. Nothing is
+overwritten or deleted, so a job that stops half way leaves the earlier contents readable, and a rerun replaces them in
+one step. Only the last commit is ever read, so a table costs no more to use after a million batches::
+
+    ratings/000001-5c1f09a2/     replaced by the next write
+    ratings/000002-e07b44d1/     the current contents...
+    ratings/000003-9a3d6f10/     ...and a batch that was added to them
+    ratings/_commits/3.json      names those two, and the id of that batch
 """
 
 from __future__ import annotations
 
-import re
+import json
+import uuid
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from halfstar.runtime import concurrently, fresh_folder, list_names, locate, small_frame
+from halfstar.runtime import concurrently, folder_bytes, fresh_folder, path_exists, read_text, small_frame, write_text
+
+MAX_PARTS = 12
+
+
+@dataclass(frozen=True)
+class Part:
+    """The folder of one write. Of a bucketed table only ``buckets`` still count, and ``n_bytes`` is per bucket."""
+
+    folder: str
+    n_bytes: int
+    buckets: Sequence[int] = ()
+
 
-_FULL = "full"
-_WRITE_FOLDER = re.compile(r"(\d+)-(full|batch-[\w.-]+)")
+@dataclass(frozen=True)
+class Commit:
+    """A table's ``parts``, oldest first; the last batch that they hold; and a label for the input behind them."""
+
+    parts: Sequence[Part] = ()
+    last_batch: int = -1
+    made_from: str | None = None
+    # Only for a bucketed table.
+    n_buckets: int | None = None
+    columns: str | None = None
 
 
 class Table:
@@ -31,11 +54,12 @@ class Table:
     ):
         self.spark = spark
         self.path = str(path)
-        self._schema = schema
+        self.schema = schema
         self._format = file_format
+        self._n_commits = 0
 
     def exists(self) -> bool:
-        return bool(self.current_folders())
+        return self.count_commits() > 0
 
     def read(self) -> DataFrame:
         if folders := self.current_folders():
@@ -44,60 +68,89 @@ class Table:
 
     def read_or_empty(self) -> DataFrame:
         """Like :meth:`read`, but a table with a declared schema is empty before its first write."""
-        return self.read() if self._schema is None or self.exists() else small_frame(self.spark, [], self._schema)
-
-    def read_parts(self) -> list[DataFrame]:
-        """The contents as one DataFrame per write, oldest first."""
-        return [self._read_folders([folder]) for folder in self.current_folders()] or [self.read_or_empty()]
+        return self.read() if self.schema is None or self.exists() else small_frame(self.spark, [], self.schema)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **options: str | int) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), made_from: str | None = None, **options: str | int
+    ) -> DataFrame:
         """Make ``rows`` the table's contents, and return them as read back. ``options`` go to the writer."""
-        return self._read_folders([self._write(rows, _FULL, partition_by, **options)])
-
-    def read_or_build(self, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
-        """Return the stored contents, calling ``build`` only if no earlier run has finished writing them."""
-        return self.read() if self.exists() else self.replace(build(), partition_by)
-
-    def has_batch(self, batch_id: str | int) -> bool:
-        return any(kind == f"batch-{batch_id}" and self._finished(path) for _, kind, path in self._writes())
-
-    def add_batch(self, rows: DataFrame, batch_id: str | int) -> None:
-        """Add ``rows`` to the table, unless a batch with this id has been added before."""
-        if not self.has_batch(batch_id):
-            self._write(rows, f"batch-{batch_id}")
+        self.commit(parts=[self.write_part(rows, partition_by, **options)], made_from=made_from)
+        return self.read()
+
+    def read_or_build(
+        self, build: Callable[[], DataFrame], partition_by: Sequence[str] = (), made_from: str | None = None
+    ) -> DataFrame:
+        """Return the stored contents, calling ``build`` only if no run has finished making them from this input."""
+        return self.read() if self.holds(made_from) else self.replace(build(), partition_by, made_from)
+
+    def holds(self, made_from: str | None) -> bool:
+        return self.exists() and self.last_commit().made_from == made_from
+
+    def has_batch(self, batch_id: int) -> bool:
+        return batch_id <= self.last_commit().last_batch
+
+    def add_batch(self, rows: DataFrame, batch_id: int, max_parts: int = MAX_PARTS) -> None:
+        """Add ``rows``, unless this batch or a later one has been added. Small parts are joined now and then."""
+        if self.has_batch(batch_id):
+            return
+        parts = [*self.last_commit().parts, self.write_part(rows)]
+        if n_joined := parts_to_join(parts, max_parts):
+            parts[-n_joined:] = [self.write_part(self._read_folders(list(map(self.path_of, parts[-n_joined:]))))]
+        self.commit(parts=parts, last_batch=batch_id)
 
     def current_folders(self) -> list[str]:
-        """The folders that make up the contents, oldest first: the last full write and the batches since."""
-        folders = []
-        for _, kind, path in reversed(self._writes()):
-            if self._finished(path):
-                folders.append(path)
-                if kind == _FULL:
-                    break
-        return folders[::-1]
+        """The folders that make up the contents, oldest first. All others may be removed."""
+        return list(map(self.path_of, self.last_commit().parts))
+
+    def path_of(self, part: Part) -> str:
+        return f"{self.path}/{part.folder}"
+
+    def write_part(self, rows: DataFrame, partition_by: Sequence[str] = (), **options: str | int) -> Part:
+        """Write a folder that counts for nothing until it is committed."""
+        folder = f"{self.count_commits() + 1:06d}-{uuid.uuid4().hex[:8]}"
+        rows.write.save(f"{self.path}/{folder}", self._format, partitionBy=list(partition_by) or None, **options)
+        self.schema = rows.schema
+        return Part(folder, folder_bytes(self.spark, f"{self.path}/{folder}"))
+
+    def last_commit(self) -> Commit:
+        if not self.exists():
+            return Commit()
+        fields = json.loads(read_text(self.spark, self._commit_path(self._n_commits)))
+        return Commit(**fields | {"parts": [Part(**part) for part in fields["parts"]]})
+
+    def commit(self, **changes: object) -> None:
+        """Put these changes to the last :class:`Commit` in force, all at once."""
+        changed = replace(self.last_commit(), **changes)
+        write_text(self.spark, self._commit_path(self._n_commits + 1), json.dumps(asdict(changed)))
+        self._n_commits += 1
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
+        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
         return reader.load(list(folders), self._format)
 
-    def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = (), **options: str | int) -> str:
-        name = f"{1 + max((number for number, _, _ in self._writes()), default=0):06d}-{kind}"
-        if not _WRITE_FOLDER.fullmatch(name):
-            raise ValueError(f"A batch id may hold only letters, digits, '_', '.' and '-': {kind!r}")
-        path = f"{self.path}/{name}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(path, self._format, partitionBy=list(partition_by) or None, **options)
-        self._schema = rows.schema
-        return path
-
-    def _writes(self) -> list[tuple[int, str, str]]:
-        """Number, kind and path of every write that was begun, in order."""
-        matches = map(_WRITE_FOLDER.fullmatch, list_names(self.spark, self.path))
-        return sorted((int(match[1]), match[2], f"{self.path}/{match[0]}") for match in matches if match)
-
-    def _finished(self, path: str) -> bool:
-        storage, marker = locate(self.spark, f"{path}/_SUCCESS")
-        return storage.exists(marker)
+    def count_commits(self) -> int:
+        """Commits are numbered without gaps, so doubling steps find the last without listing them."""
+        step = 1
+        while step:
+            if path_exists(self.spark, self._commit_path(self._n_commits + step)):
+                self._n_commits, step = self._n_commits + step, 2 * step
+            else:
+                step //= 2
+        return self._n_commits
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/_commits/{number}.json"
+
+
+def parts_to_join(parts: Sequence[Part], max_parts: int) -> int:
+    """How many of the newest parts to rewrite as one, if there are too many: the run that no part dominates.
+
+    So parts are joined with their equals, and a row is rewritten a logarithmic number of times.
+    """
+    if len(parts) <= max_parts:
+        return 0
+    sizes = [1 + part.n_bytes for part in parts]
+    return min(range(2, len(parts) + 1), key=lambda n_joined: max(sizes[-n_joined:]) / sum(sizes[-n_joined:]))
 
 
 class OutputFolder:

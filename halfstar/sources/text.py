@@ -15,12 +15,12 @@ from halfstar.sources.outputs import Table
 
 # The line formats: user_id::movie_id::rating::ts and movie_id::title::genres.
 FIELD_SEPARATOR = "::"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 _INTEGER = r"[ \t]*[0-9]{1,18}[ \t]*"
 _DECIMAL = r"[ \t]*[0-9]+(?:\.[0-9]+)?[ \t]*"
 _RATING_LINE = FIELD_SEPARATOR.join([_INTEGER, _INTEGER, _DECIMAL, _INTEGER])
 _BLANK = r"[ \t]*"
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def lines_of(text_files: DataFrame) -> DataFrame:
@@ -33,22 +33,28 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines_of(spark.read.text(str(path)))
 
 
-def export_lines(lines: DataFrame, path: str, keep_existing: bool = False) -> str:
-    """Write ``line_text`` as text files that read back unchanged, and return their folder below ``path``.
+def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_lines`, with a ``place`` that sorts the lines as they stand, however the files are split."""
+    place = F.expr("struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS serial)")
+    return spark.read.text(str(path)).select("_metadata.file_name", F.expr("value AS line_text"), place.alias("place"))
 
-    There is one file per partition. With ``keep_existing``, an earlier export at ``path`` is used instead.
-    """
+
+def export_lines(lines: DataFrame, path: str) -> str:
+    """Write ``line_text`` as text files that read back unchanged, and return their folder below ``path``."""
     export = Table(lines.sparkSession, path, file_format="text")
-    if not (keep_existing and export.exists()):
-        text = F.col("line_text")
-        # Readers swallow one byte order mark at the start of a file, so a line that begins with one needs two.
-        starts_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
-        mark = F.when(F.col("starts_file") & text.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
-        marked = lines.withColumn("starts_file", starts_file).select(F.concat(mark, text).alias("value"))
-        export.replace(marked, maxRecordsPerFile=0)
+    export.replace(as_text_rows(lines), maxRecordsPerFile=0)
     return export.current_folders()[0]
 
 
+def as_text_rows(lines: DataFrame) -> DataFrame:
+    """What to give the text writer, one file per partition, so that ``line_text`` reads back unchanged."""
+    text = F.col("line_text")
+    # Readers swallow one byte order mark at the start of a file, so a line that begins with one needs two.
+    starts_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    mark = F.when(F.col("starts_file") & text.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK).otherwise("")
+    return lines.withColumn("starts_file", starts_file).select(F.concat(mark, text).alias("value"))
+
+
 def parse_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Divide lines into accepted and rejected ones; together they are the input.
 

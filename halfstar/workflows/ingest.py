@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.features import enrich
 from halfstar.runtime import concurrently
-from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, is_member, unpack_archives
+from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, is_member, read_archive_files, unpack_archives
 from halfstar.sources.outputs import OutputFolder
-from halfstar.sources.text import parse_movie_lines, parse_rating_lines, unusable_movie_lines
+from halfstar.sources.text import (
+    parse_movie_lines,
+    parse_rating_lines,
+    read_lines,
+    read_ordered_lines,
+    unusable_movie_lines,
+)
 
 ENRICHED_RATINGS = "enriched_ratings"
 MOVIES = "movies"
@@ -21,22 +27,37 @@ REJECTED_MOVIE_LINES = "quarantine/movie_lines"
 UNREADABLE_ARCHIVES = "quarantine/archives"
 
 
+class UnreadableArchiveError(ValueError):
+    """The one archive that a load depends on can't be read in full."""
+
+
 def load_text_exports(rating_lines: DataFrame, movie_lines: DataFrame, output: OutputFolder) -> DataFrame:
     """Load lines that are numbered by ``line_id``. Of several lines for one movie, the last counts."""
     return _load(rating_lines, movie_lines, output, source_id="line_id", line_order=["line_id"], quarantined={})
 
 
+def load_text_files(folder: str, output: OutputFolder) -> DataFrame:
+    """Load a folder's unpacked ``ratings.dat`` and ``movies.dat``. Of several lines for one movie, the last counts."""
+    rating_lines = read_lines(output.spark, f"{folder}/{RATINGS_MEMBER}")
+    movie_lines = read_ordered_lines(output.spark, f"{folder}/{MOVIES_MEMBER}")
+    return _load(rating_lines, movie_lines, output, source_id="file_name", line_order=["place"], quarantined={})
+
+
 def load_archives(archives: DataFrame, output: OutputFolder) -> DataFrame:
     """Load zip exports. Movies are pooled across archives, and the line from the greatest ``archive_id`` counts."""
     lines, unreadable = unpack_archives(archives)
-    return _load(
-        lines.where(is_member(RATINGS_MEMBER)),
-        lines.where(is_member(MOVIES_MEMBER)),
-        output,
-        source_id="archive_id",
-        line_order=["archive_id", "member", "line_no"],
-        quarantined={UNREADABLE_ARCHIVES: unreadable},
-    )
+    return _load_members(lines, output, source_id="archive_id", quarantined={UNREADABLE_ARCHIVES: unreadable})
+
+
+def load_archive(path: str, output: OutputFolder) -> DataFrame:
+    """Load one zip file of any size, keeping each rating's ``line_no``. If it is unreadable, nothing is written."""
+    archives = read_archive_files(output.spark, path)
+    if archives.count() != 1:
+        raise ValueError(f"{path} must be one file")
+    lines, unreadable = unpack_archives(archives)
+    if damage := unreadable.first():
+        raise UnreadableArchiveError(f"{path} can't be read: {damage.reason}")
+    return _load_members(lines, output, source_id="line_no", quarantined={})
 
 
 def last_line_per_movie(movie_lines: DataFrame, line_order: Sequence[str]) -> DataFrame:
@@ -50,6 +71,11 @@ def last_line_per_movie(movie_lines: DataFrame, line_order: Sequence[str]) -> Da
     )
 
 
+def _load_members(lines: DataFrame, output: OutputFolder, source_id: str, quarantined: dict) -> DataFrame:
+    rating_lines, movie_lines = lines.where(is_member(RATINGS_MEMBER)), lines.where(is_member(MOVIES_MEMBER))
+    return _load(rating_lines, movie_lines, output, source_id, ["archive_id", "member", "line_no"], quarantined)
+
+
 def _load(
     rating_lines: DataFrame,
     movie_lines: DataFrame,

@@ -5,17 +5,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_date_of_instant
 from halfstar.functions.scoring import shrunk_effect
 from halfstar.models.effects import MOVIE, STANDARD_PENALTIES
-from halfstar.operators.summaries import rating_totals
+from halfstar.operators.summaries import add_up, rating_totals
 from halfstar.runtime import materialize_and_measure
 from halfstar.sources.keyed import KeyedTable
 from halfstar.sources.outputs import Table
 
+_MOVIE_STATE = ("updated_at", "update_id", "withdrawn", "title", "genres")
+
 
 class CurrentRatings:
     """Each user's current rating of each movie.
@@ -31,7 +33,7 @@ class CurrentRatings:
         # Time and half stars fit one integer, whose maximum Spark finds by hashing; a struct would need a sort.
         latest = valid_history.groupBy("user_id", "movie_id").agg(F.expr("max(ts * 16 + int(rating * 2)) AS packed"))
         self._stored.initialise(
-            latest.selectExpr(
+            lambda: latest.selectExpr(
                 "user_id",
                 "movie_id",
                 "packed % 16 / 2 AS rating",
@@ -65,56 +67,67 @@ class MovieCatalogue:
     A withdrawn movie stays in storage with the time of its withdrawal, so that an older update can't revive it.
     """
 
-    _STATE = ("updated_at", "update_id", "withdrawn", "title", "genres")
-
     def __init__(self, table: Table):
         self._stored = KeyedTable(table, ["movie_id"])
 
     def start_from(self, movies: DataFrame) -> None:
-        unchanged = movies.selectExpr(
-            "*", "CAST(NULL AS TIMESTAMP) AS updated_at", "bigint(NULL) AS update_id", "false AS withdrawn"
-        )
-        self._stored.initialise(unchanged.select("movie_id", *self._STATE))
+        self._stored.initialise(lambda: _before_any_update(movies))
 
     def merge(self, updates: DataFrame) -> None:
-        self._stored.merge(updates, self._latest)
+        self._stored.merge(updates, _latest_states)
 
     def read(self) -> DataFrame:
         return self._stored.read().where(~F.col("withdrawn")).select("movie_id", "title", "genres", "update_id")
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("movie_id").agg(F.max(F.struct(*self._STATE)).alias("state")).select("movie_id", "state.*")
+
+def updated_movies(movies: DataFrame, updates: DataFrame) -> DataFrame:
+    """The catalogue that :class:`MovieCatalogue` would hold after these updates, without storing it."""
+    states = _latest_states(_before_any_update(movies).union(updates.select("movie_id", *_MOVIE_STATE)))
+    return states.where(~F.col("withdrawn")).select("movie_id", "title", "genres")
+
+
+def month_received() -> Column:
+    """The first day of the UTC month of ``received_at``, as text."""
+    return F.trunc(utc_date_of_instant(F.col("received_at")), "month").cast("string")
 
 
 class MovieTotals:
-    """Each movie's rating count and sum. They give the same effects as a refit, without rereading any rating."""
+    """Each movie's rating count and sum. They give the same effects as a refit, without rereading any rating.
+
+    They are kept per named batch. A batch that is offered again replaces itself, so it counts once, and a month that
+    was still open the first time loses nothing.
+    """
+
+    _HISTORY = ""
 
     def __init__(self, table: Table):
-        self._stored = KeyedTable(table, ["movie_id"])
+        self._stored = KeyedTable(table, ["movie_id", "batch"])
 
     def start_from(self, valid_history: DataFrame) -> None:
-        self._stored.initialise(
-            rating_totals(valid_history, "movie_id").selectExpr(
-                "movie_id", "n_ratings AS n_old", "rating_sum AS old_sum", "0L AS n_new", "0D AS new_sum"
-            )
-        )
+        self._stored.initialise(lambda: rating_totals(valid_history, "movie_id", F.lit(self._HISTORY).alias("batch")))
 
-    def add_batch(self, valid_ratings: DataFrame, batch_id: str) -> None:
-        """Add a complete batch of new ratings. Offering the same ``batch_id`` again changes nothing."""
-        self._add_totals(rating_totals(valid_ratings, "movie_id"), batch_id)
+    def add_batch(self, valid_ratings: DataFrame, name: str) -> None:
+        """Make these the ratings of the batch ``name``."""
+        if name == self._HISTORY:
+            raise ValueError("A batch needs a name")
+        self._put(rating_totals(valid_ratings, "movie_id", F.lit(name).alias("batch")), name)
 
     def add_months(self, valid_events: DataFrame) -> None:
-        """Add events, each ``event_id`` once, as one batch per UTC month of receipt. Pass only whole months."""
-        month = F.trunc(utc_date_of_instant(F.col("received_at")), "month").cast("string").alias("month")
-        events = valid_events.select("event_id", "movie_id", "rating", "received_at").distinct()
-        totals, seen = materialize_and_measure(rating_totals(events, month, "movie_id"), months=F.collect_set("month"))
-        for first_day in sorted(seen["months"]):
-            self._add_totals(totals.where(F.col("month") == first_day), first_day)
+        """Add events, each ``event_id`` once, as one batch per UTC month of receipt. Pass all that a month has yet."""
+        events = valid_events.select("event_id", "movie_id", "rating", month_received().alias("batch")).distinct()
+        by_month = rating_totals(events, "movie_id", "batch")
+        totals, seen = materialize_and_measure(by_month, months=F.collect_set("batch"))
+        for month in sorted(seen["months"]):
+            self._put(totals.where(F.col("batch") == month), month)
 
     def effects(self, penalty: float = STANDARD_PENALTIES[MOVIE]) -> DataFrame:
         """Each movie's shrunk ``effect`` now, and its ``old_effect`` from the history alone."""
+        is_old = (F.col("batch") == self._HISTORY).cast("int")
+        sums = {"n_ratings": "n_ratings", "rating_sum": "rating_sum"}
+        sums |= {"n_old": is_old * F.col("n_ratings"), "old_sum": is_old * F.col("rating_sum")}
+        by_movie = self._stored.read().groupBy("movie_id").agg(*(F.sum(sums[name]).alias(name) for name in sums))
         totals, means = materialize_and_measure(
-            self._stored.read().selectExpr("*", "n_old + n_new AS n_ratings", "old_sum + new_sum AS rating_sum"),
+            by_movie.where("n_ratings > 0").withColumn("n_new", F.expr("n_ratings - n_old")),
             rating_sum=F.expr("try_divide(sum(rating_sum), sum(n_ratings))"),
             old_sum=F.expr("try_divide(sum(old_sum), sum(n_old))"),
         )
@@ -124,6 +137,18 @@ class MovieTotals:
         )
         return totals.select("movie_id", "n_ratings", "n_new", now.alias("effect"), before.alias("old_effect"))
 
-    def _add_totals(self, totals: DataFrame, batch_id: str) -> None:
-        columns = "movie_id", "0L AS n_old", "0D AS old_sum", "n_ratings AS n_new", "rating_sum AS new_sum"
-        self._stored.add_totals(totals.selectExpr(*columns), batch_id)
+    def _put(self, totals: DataFrame, batch: str) -> None:
+        if self._stored.table.exists():
+            earlier = self._stored.read().where(F.col("batch") == batch)
+            emptied = earlier.withColumns({"n_ratings": F.lit(0), "rating_sum": F.lit(0.0)})
+            totals = add_up(totals.unionByName(emptied), "movie_id", "batch")
+        self._stored.upsert(totals)
+
+
+def _before_any_update(movies: DataFrame) -> DataFrame:
+    never = "CAST(NULL AS TIMESTAMP) AS updated_at", "bigint(NULL) AS update_id", "false AS withdrawn"
+    return movies.selectExpr("movie_id", *never, "title", "genres")
+
+
+def _latest_states(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("movie_id").agg(F.max(F.struct(*_MOVIE_STATE)).alias("state")).select("movie_id", "state.*")

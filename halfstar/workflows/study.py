@@ -1,31 +1,38 @@
 """The whole study: ingest, split, tune on test, refit, and score once on validation.
 
 Each stage keeps its result as a table. Running the study again in the same folder takes up the finished stages
-from there. A folder therefore belongs to one input, and refuses a different set of input files.
+from there. A folder therefore belongs to one input, and refuses input files that are new or have changed.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.validity import is_valid_rating
 from halfstar.models.effects import EffectsModel
 from halfstar.models.evaluation import validation_score
 from halfstar.models.fitting import EffectsFitter
 from halfstar.models.tuning import best_penalties, chosen_penalties, error_curves, leaderboard
 from halfstar.operators.audits import invalid_ratings
 from halfstar.operators.features import model_catalogue, with_model_keys
-from halfstar.operators.splits import rows_of, split_three_ways
-from halfstar.runtime import concurrently, small_frame
+from halfstar.operators.splits import SetAside, rows_of, split_three_ways
+from halfstar.runtime import concurrently, path_exists, read_text, store_and_release, write_text
 from halfstar.schemas import RATING_COLUMNS, RATINGS
+from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER
 from halfstar.sources.outputs import OutputFolder
-from halfstar.workflows.ingest import ENRICHED_RATINGS, INVALID_RATINGS, MOVIES, load_archives
-
-INPUTS = "study_inputs"
+from halfstar.sources.versions import input_digest
+from halfstar.workflows.ingest import (
+    ENRICHED_RATINGS,
+    INVALID_RATINGS,
+    MOVIES,
+    REJECTED_RATING_LINES,
+    load_archives,
+    load_text_files,
+)
+
+INPUTS = "study_inputs.txt"
 SPLITS = "splits"
 CURVES = "tuning_curves"
 PENALTIES = "chosen_penalties"
@@ -39,31 +46,34 @@ SPLITS_SCHEMA = f"{RATINGS}, genres STRING, years_after_release INT, split STRIN
 
 def study_archives(archives: DataFrame, output: OutputFolder) -> DataFrame:
     """Run or resume the study on zip exports, and return its one-row result."""
+    _claim(output, archives)
+    return _study_loaded(lambda: load_archives(archives, output), output)
 
-    def split() -> DataFrame:
-        ingested = output.table(ENRICHED_RATINGS)
-        ratings = ingested.read() if ingested.exists() else load_archives(archives, output)
-        return split_for_modelling(ratings, output.table(MOVIES).read())
 
-    _claim(output, archives)
-    return _study(split, output)
+def study_text_files(folder: str, output: OutputFolder) -> DataFrame:
+    """Run or resume the study on a folder's ``ratings.dat`` and ``movies.dat``. Also counts the rejected lines."""
+    spark = output.spark
+    files = spark.read.format("binaryFile").load([f"{folder}/{name}" for name in (RATINGS_MEMBER, MOVIES_MEMBER)])
+    _claim(output, files)
+    result = _study_loaded(lambda: load_text_files(folder, output), output)
+    return result.select(output.table(REJECTED_RATING_LINES).read().agg(F.count("*")).scalar().alias("n_rejected"), "*")
 
 
 def study_ratings(ratings: DataFrame, movies: DataFrame, output: OutputFolder) -> DataFrame:
     """Run or resume the study on tables of raw ratings and movies, and return its one-row result."""
+    _claim(output, ratings, movies)
+    return _study(lambda: split_for_modelling(ratings, movies, quarantine_in(output)), output)
 
-    def split() -> DataFrame:
-        output.table(INVALID_RATINGS).read_or_build(lambda: invalid_ratings(ratings))
-        return split_for_modelling(ratings.where(is_valid_rating()), movies)
 
-    _claim(output, ratings, movies)
-    return _study(split, output)
+def split_for_modelling(ratings: DataFrame, movies: DataFrame, set_aside: SetAside = None) -> DataFrame:
+    """Give ratings their model keys, and label them train, test or validation. Invalid ones need ``set_aside``."""
+    keyed = with_model_keys(ratings.select(*RATING_COLUMNS), model_catalogue(movies))
+    return split_three_ways(keyed, set_aside=set_aside)
 
 
-def split_for_modelling(valid_ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Give ratings their model keys, and label them train, test or validation."""
-    ratings = valid_ratings.select(*RATING_COLUMNS)
-    return split_three_ways(with_model_keys(ratings, model_catalogue(movies)))
+def quarantine_in(output: OutputFolder) -> SetAside:
+    """Publishes the invalid ratings that a split sets aside, with their reasons."""
+    return lambda rows: output.publish(INVALID_RATINGS, invalid_ratings(rows.select(*RATING_COLUMNS)))
 
 
 def validation_predictions(model: EffectsModel, splits: DataFrame) -> DataFrame:
@@ -72,18 +82,28 @@ def validation_predictions(model: EffectsModel, splits: DataFrame) -> DataFrame:
 
 
 def _claim(output: OutputFolder, *inputs: DataFrame) -> None:
-    """Note which files the folder's study reads, so that a rerun after new uploads can't return a stale score."""
-    files = sorted(name for rows in inputs for name in rows.inputFiles())
-    digest = hashlib.sha256("\n".join(files).encode()).hexdigest()
-    record = output.table(INPUTS, "digest STRING")
-    if not record.exists():
-        record.replace(small_frame(output.spark, [(digest,)], "digest STRING"))
-    elif record.read().first().digest != digest:
+    """Note which files the folder's study reads, so that a rerun on new or changed ones can't return a stale score."""
+    digest, record = input_digest(*inputs), output.path(INPUTS)
+    if not path_exists(output.spark, record):
+        write_text(output.spark, record, digest)
+    elif read_text(output.spark, record) != digest:
         raise ValueError(f"{output.root} holds a study of other input files; choose a new output folder")
 
 
+def _study_loaded(load: Callable[[], DataFrame], output: OutputFolder) -> DataFrame:
+    def split() -> DataFrame:
+        ingested = output.table(ENRICHED_RATINGS)
+        ratings = ingested.read() if ingested.exists() else load()
+        return split_for_modelling(ratings, output.table(MOVIES).read())
+
+    return _study(split, output)
+
+
 def _study(split: Callable[[], DataFrame], output: OutputFolder) -> DataFrame:
-    splits = output.table(SPLITS, SPLITS_SCHEMA).read_or_build(split, partition_by=["split"])
+    stored = output.table(SPLITS, SPLITS_SCHEMA)
+    if not stored.exists():
+        store_and_release(split, lambda rows: stored.replace(rows, ["split"]))
+    splits = stored.read()
     fitter = EffectsFitter(rows_of(splits, "train"))
     curves = output.table(CURVES).read_or_build(lambda: error_curves(fitter, rows_of(splits, "test")))
 

@@ -104,15 +104,18 @@ class Experiment:
         return math.sqrt(np.nanmean(self.residuals(penalties) ** 2))
 
 
+def unzipped(content: bytes | None) -> dict[str, bytes] | None:
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content or b""))
+        return {name: archive.read(name) for name in archive.namelist()}
+    except zipfile.BadZipFile:
+        return None
+
+
 def archive_lines(archives: Sequence[tuple]) -> list[tuple]:
     lines = []
     for archive_id, _, content in archives:
-        try:
-            archive = zipfile.ZipFile(io.BytesIO(content or b""))
-            members = {name: archive.read(name) for name in archive.namelist()}
-        except zipfile.BadZipFile:
-            continue
-        for name, data in members.items():
+        for name, data in (unzipped(content) or {}).items():
             if name.split("/")[-1] in ("ratings.dat", "movies.dat"):
                 numbered = enumerate(data.splitlines(), start=1)
                 lines += [(archive_id, name, number, line.decode(errors="replace")) for number, line in numbered]

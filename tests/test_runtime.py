@@ -5,7 +5,16 @@ from unittest.mock import MagicMock
 
 import pytest
 
-from halfstar.runtime import CHECKPOINT_SETTING, concurrently, materialize, materialize_columnar, shared_folder
+from halfstar.runtime import (
+    CHECKPOINT_SETTING,
+    Successive,
+    concurrently,
+    materialize,
+    materialize_columnar,
+    path_exists,
+    shared_folder,
+    store_and_release,
+)
 from halfstar.sources.outputs import OutputFolder
 
 
@@ -25,6 +34,19 @@ def test_everything_temporary_goes_to_the_configured_folder(spark):
     assert configured in checkpoint.get()
 
 
+def test_a_scratch_table_goes_once_its_successor_is_written_and_no_other_does(spark):
+    earlier, made, steps = materialize_columnar(spark.range(3)), [], Successive()
+
+    def build():
+        made.append(materialize_columnar(earlier))
+        return made[0]
+
+    first = store_and_release(build, steps.store)
+    second = steps.store(first)
+    remain = [path_exists(spark, rows.inputFiles()[0]) for rows in (earlier, made[0], first, second)]
+    assert remain == [True, False, False, True] and second.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(session_without_a_checkpoint_folder("yarn"))

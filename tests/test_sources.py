@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from halfstar.plans import loading
 from halfstar.schemas import INPUT_TABLES
 from halfstar.sources.archives import read_archive_files, unpack_archives
 from halfstar.sources.inputs import read_input, read_valid
+from halfstar.sources.outputs import OutputFolder
 from halfstar.sources.text import export_lines, parse_rating_lines, read_lines, unusable_movie_lines
 from halfstar.workflows import ingest
 from tests import brute_force
@@ -64,23 +66,51 @@ def test_one_large_archive_is_spread_over_the_tasks(frame):
 
 
 @pytest.mark.filterwarnings("ignore:Duplicate name")
-def test_the_last_of_two_members_with_one_path_counts(frame):
-    buffer = io.BytesIO(zipped({"ratings.dat": "first"}))
+def test_members_with_one_path_are_all_read_and_numbered_on(frame):
+    buffer = io.BytesIO(zipped({"ratings.dat": "first\nsecond"}))
     with zipfile.ZipFile(buffer, "a") as archive:
-        archive.writestr("ratings.dat", "second")
+        archive.writestr("ratings.dat", "third\n")
     lines, _ = unpack_archives(frame([(1, "twice.zip", buffer.getvalue())], ARCHIVES))
-    assert lines.collect() == [(1, "ratings.dat", 1, "second")]
+    assert sorted(lines.collect()) == [(1, "ratings.dat", *line) for line in enumerate(["first", "second", "third"], 1)]
 
 
 def test_zip_files_are_loaded_from_a_folder(spark, tmp_path, output):
-    uploads = tmp_path / "uploads"
+    uploads = tmp_path / "up loads"
     uploads.mkdir()
-    (uploads / "a.zip").write_bytes(zipped({"x/ratings.dat": "1::2::3::4\n", "x/movies.dat": "2::Old::A"}))
+    (uploads / "a 1%.zip").write_bytes(zipped({"x/ratings.dat": "1::2::3::4\n", "x/movies.dat": "2::Old::A"}))
     (uploads / "b.zip").write_bytes(zipped({"movies.dat": '2::"Two", The (2002)::A|B\n'}))
     (uploads / "c.zip").write_bytes(b"cut off")
-    loaded = ingest.load_archives(read_archive_files(spark, uploads), output)
-    assert loaded.collect() == [(1, 1, 2, 3.0, 4, '"Two", The (2002)', "A|B")]
-    assert output.table(ingest.UNREADABLE_ARCHIVES).read().first().file_name == "c.zip"
+    (uploads / "d.zip").touch()
+    archives = read_archive_files(spark, uploads)
+    assert archives.where("length > 0").count() == 3
+    assert ingest.load_archives(archives, output).collect() == [(1, 1, 2, 3.0, 4, '"Two", The (2002)', "A|B")]
+    assert bag(output.table(ingest.UNREADABLE_ARCHIVES).read().select("file_name")) == {("c.zip",): 1, ("d.zip",): 1}
+
+
+def test_an_archive_may_exceed_four_gigabytes(tmp_path, output):
+    with (tmp_path / "huge.zip").open("wb") as file:
+        # The gap takes no room on disk.
+        file.seek(5 << 30)
+        with zipfile.ZipFile(file, "w") as archive:
+            archive.writestr("ratings.dat", "\n1::2::3::4\n")
+    assert ingest.load_archive(file.name, output).collect() == [(2, 1, 2, 3.0, 4, None, None)]
+
+
+def test_a_lone_archive_that_is_damaged_at_its_end_publishes_nothing(tmp_path, output):
+    content = zipped({"ratings.dat": "1::2::3::4\n" * 99_999, "movies.dat": "2::Lost::A"}, zipfile.ZIP_STORED)
+    (tmp_path / "export.zip").write_bytes(content.replace(b"Lost", b"List"))
+    with pytest.raises(ingest.UnreadableArchiveError, match="CRC"):
+        ingest.load_archive(str(tmp_path / "export.zip"), output)
+    assert not Path(output.root).exists()
+
+
+def test_the_last_line_for_a_movie_wins_however_its_file_is_split(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2500")
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    (tmp_path / "ratings.dat").write_text("1::2::3::4\n")
+    (tmp_path / "movies.dat").write_text("".join(f"2::Take {number}::A\n" for number in range(700)))
+    assert ingest.load_text_files(str(tmp_path), OutputFolder(session)).first().title == "Take 699"
 
 
 def test_loading_twice_doubles_nothing(spark, odd_dir, output):

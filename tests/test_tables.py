@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -10,8 +12,10 @@ from pyspark.sql import functions as F
 
 from halfstar.plans import updating
 from halfstar.schemas import INPUT_TABLES, MOVIES, RATINGS
+from halfstar.sources import outputs
 from halfstar.sources.inputs import read_valid
 from halfstar.sources.keyed import KeyedTable
+from halfstar.sources.outputs import MAX_PARTS, Part, parts_to_join
 from halfstar.workflows.maintenance import CurrentRatings, MovieCatalogue, MovieTotals
 from tests.compare import assert_same_rows, bag
 from tests.datasets import instant
@@ -51,16 +55,59 @@ def test_a_batch_is_added_once(spark, output):
     for batch_id in (1, 11, 1):
         output.table("log").add_batch(spark.range(2), batch_id)
     assert bag(output.table("log").read()) == {(0,): 2, (1,): 2}
-    with pytest.raises(ValueError, match="batch id"):
-        output.table("log").add_batch(spark.range(2), "../elsewhere")
+
+
+def test_appended_batches_are_joined_without_losing_or_doubling_a_row(spark, output):
+    for batch_id in (0, 1, 2, 2, 3, 4):
+        output.table("log").add_batch(spark.range(batch_id, batch_id + 1, 1, 1), batch_id, max_parts=2)
+    assert bag(output.table("log").read()) == bag(spark.range(5))
+    assert len(output.table("log").current_folders()) <= 2
+
+
+def test_the_cost_of_a_batch_stays_flat_over_a_long_life():
+    parts, rewritten = [Part("bulk", 10**6)], 0
+    for batch in range(10_000):
+        parts.append(Part(str(batch), 1))
+        if n_joined := parts_to_join(parts, MAX_PARTS):
+            parts[-n_joined:] = [Part("joined", sum(part.n_bytes for part in parts[-n_joined:]))]
+            rewritten += parts[-1].n_bytes
+        assert len(parts) <= MAX_PARTS
+    assert parts[0].folder == "bulk" and rewritten < 15 * 10_000
+
+
+def test_the_last_of_many_commits_is_found_with_few_calls(spark, output):
+    table = output.table("log")
+    for batch_id in range(200):
+        table.commit(last_batch=batch_id)
+    for reader, most_calls in ((table, 1), (output.table("log"), 30)):
+        with patch.object(outputs, "path_exists", wraps=outputs.path_exists) as probe:
+            assert reader.has_batch(199)
+        assert probe.call_count <= most_calls and not reader.has_batch(200)
 
 
 def test_totals_survive_rewrites_and_repeated_batches(frame, output):
-    totals = KeyedTable(output.table("totals"), ["key"], batches_per_rewrite=2)
+    totals = KeyedTable(output.table("totals"), ["key"], max_parts=2)
     for batch_id in (1, 2, 3, 1, 4, 4):
         totals.add_totals(frame([(0, 1), (0, 1), (batch_id, 5)], "key INT, n BIGINT"), batch_id)
     assert sorted(totals.read().collect()) == [(0, 8), (1, 5), (2, 5), (3, 5), (4, 5)]
-    assert len(totals.table.current_folders()) == 2
+    assert max(Counter(bucket for part in totals.table.last_commit().parts for bucket in part.buckets).values()) == 2
+
+
+def test_a_small_merge_reads_and_rewrites_only_its_own_bucket(spark, frame, output):
+    totals = KeyedTable(output.table("totals"), ["key"], max_parts=1, n_buckets=8)
+    totals.initialise(lambda: spark.range(400).selectExpr("id AS key", "1L AS n"))
+    totals.add_totals(frame([(7, 1)], "key BIGINT, n BIGINT"), 1)
+    bulk, rewritten = totals.table.last_commit().parts
+    assert (len(bulk.buckets), len(rewritten.buckets)) == (7, 1)
+
+    # A read of any other bucket would now fail.
+    files = {path: path.read_bytes() for path in Path(totals.table.path_of(bulk)).rglob("*.parquet")}
+    for path in files:
+        path.write_bytes(b"damaged by the test")
+    totals.add_totals(frame([(7, 1)], "key BIGINT, n BIGINT"), 2)
+    for path, content in files.items():
+        path.write_bytes(content)
+    assert dict(totals.read().collect()) == dict.fromkeys(range(400), 1) | {7: 3}
 
 
 def test_an_upsert_can_set_a_value_to_null(frame, output):
@@ -99,11 +146,11 @@ def test_only_a_later_update_revives_a_withdrawn_movie(frame, output):
     assert sorted(catalogue.read().collect()) == [(2, "Newer", None, 13), (3, "Three", "C", None)]
 
 
-def test_a_refresh_resumes_between_batches_without_the_history(spark, odd_dir, output):
+def test_a_refresh_resumes_in_the_middle_of_a_month_without_the_history(spark, odd_dir, output):
     history, events = read_valid(spark, odd_dir), read_valid(spark, odd_dir, "rating_feed")
     stopped = MovieTotals(output.table("totals"))
     stopped.start_from(history)
-    stopped.add_months(events.where("received_at < TIMESTAMP '2024-02-01 00:00:00Z'"))
+    stopped.add_months(events.where("received_at < TIMESTAMP '2024-02-10 00:00:00Z'"))
 
     resumed = MovieTotals(output.table("totals"))
     resumed.start_from(failing(history))
