@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, RepeatedJoin, anti_join, attach, broadcast_limit
-from halfstar.operators.ranking import top_rows_per_group, with_position
+from halfstar.operators.ranking import top_rows, top_rows_per_group, with_position
 from tests.compare import bag, physical_plan
 
 
@@ -94,6 +94,22 @@ def test_anti_join_keeps_copies_and_matches_null_and_nan(frame, either_join):
     assert bag(anti_join(rows, other)) == {(3, 5, 2.0): 2}
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_fewer_rows_than_asked_for_are_numbered_across_partitions(spark, ansi, adaptive):
+    session = spark.newSession()
+    session.conf.set("spark.sql.ansi.enabled", ansi)
+    session.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert dict(top_rows(session.range(0, 8, 1, 4), 10, "id").collect()) == {value: value + 1 for value in range(8)}
+
+
+def test_a_table_is_sampled_for_hot_keys_only_once(spark, skewed, doubles, no_broadcast):
+    attach(skewed, doubles)
+    jobs_so_far = set(spark.sparkContext.statusTracker().getJobIdsForGroup())
+    attach(skewed, doubles.renamed(value="again"))
+    assert set(spark.sparkContext.statusTracker().getJobIdsForGroup()) <= jobs_so_far
+
+
 def test_top_rows_are_limited_before_the_shuffle(skewed):
     assert "Partial" in physical_plan(top_rows_per_group(skewed, ["key"], 10, "key"))
 
