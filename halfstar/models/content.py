@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.scoring import shrunk_effect
@@ -14,14 +14,16 @@ from halfstar.functions.text import distinct_tags
 from halfstar.functions.validity import HIGHEST_RATING, LOWEST_RATING
 from halfstar.models.effects import GENRES, STANDARD_PENALTIES, USER
 from halfstar.models.least_squares import conjugate_gradients
-from halfstar.operators.joins import Lookup, attach
+from halfstar.operators.joins import Lookup, RepeatedJoin, attach
 from halfstar.operators.summaries import add_up, rating_totals
 from halfstar.runtime import concurrently, materialize_and_measure, small_frame
 
 # Up to this many features, the normal equations (at most 2 MB) are solved directly.
 MAX_DIRECT_FEATURES = 512
+# How far from the exact solution the iterative solver may leave a coefficient.
+COEFFICIENT_ERROR = 1e-6
 
-_ITERATIVE_TOLERANCE = 1e-13
+_FINEST_TOLERANCE = 1e-13
 _ITERATIVE_STEPS = 1000
 
 # A movie's mean rating counts half once it rests on this many ratings.
@@ -64,7 +66,7 @@ def fit_ridge(examples: DataFrame, penalty: float, max_direct: int = MAX_DIRECT_
     if features.n_rows <= max_direct and features.fits_broadcast:
         solution = _solve_directly(sets, features, penalty, total_weight)
     else:
-        solution = _solve_iteratively(members, features, penalty, total_weight)
+        solution = _solve_iteratively(sets, features, penalty, total_weight)
     coefficients, fitted = Lookup.with_totals(solution, ["feature"], total=F.expr("sum(weight * coefficient)"))
     return RidgeFit(mean - fitted["total"] / total_weight, coefficients)
 
@@ -158,17 +160,23 @@ def _solve_directly(sets: DataFrame, features: Lookup, penalty: float, total_wei
     return small_frame(sets.sparkSession, solution, "feature STRING, weight DOUBLE, coefficient DOUBLE").coalesce(1)
 
 
-def _solve_iteratively(members: DataFrame, features: Lookup, penalty: float, total_weight: float) -> DataFrame:
-    """The same system, multiplied out through the examples, so that no pair of features is ever formed."""
+def _solve_iteratively(sets: DataFrame, features: Lookup, penalty: float, total_weight: float) -> DataFrame:
+    """The same system, multiplied out through the examples, so that no pair of features is ever formed.
 
-    def coupling(vector: Lookup) -> DataFrame:
-        valued = attach(members, vector)
-        sums, overall = Lookup.with_totals(
-            valued.groupBy("set_id").agg(F.expr("sum(weight * value) AS set_sum")), ["set_id"], total=F.sum("set_sum")
-        )
-        others = F.col("set_sum") - F.col("weight") * (F.col("value") + overall["total"] / total_weight)
-        return attach(valued, sums).select("feature", others.alias("value"))
+    The intercept is one more unknown, under the null key, so that a step is a single query.
+    """
+    with_intercept = F.array_append(F.coalesce("features", F.array()), F.lit(None))
+    others = F.col("weight") * (F.sum("value").over(Window.partitionBy("set_id")) - F.col("value"))
+    equations = features.rows.select("feature", (F.col("weight") + penalty).alias("diagonal"), "target")
+    intercept = small_frame(sets.sparkSession, [(None, total_weight, 0.0)], equations.schema.toNullable())
+    # Only the penalty holds a direction that the examples leave open, so there a gap counts weight / penalty times.
+    heaviest = features.rows.agg(F.max("weight")).first()[0]
+    tolerance = max(COEFFICIENT_ERROR * penalty / (heaviest + penalty), _FINEST_TOLERANCE)
+
+    with RepeatedJoin(sets.select("set_id", "weight", F.explode(with_intercept).alias("feature"))) as members:
+
+        def coupling(vector: Lookup) -> DataFrame:
+            return members.matching(vector).select("feature", others.alias("value"))
 
-    equations = features.rows.withColumn("diagonal", F.col("weight") + penalty)
-    solution = conjugate_gradients(equations, "feature", coupling, _ITERATIVE_TOLERANCE, _ITERATIVE_STEPS)
+        solution = conjugate_gradients(equations.union(intercept), "feature", coupling, tolerance, _ITERATIVE_STEPS)
     return attach(features.rows, solution).selectExpr("feature", "weight", "value AS coefficient")

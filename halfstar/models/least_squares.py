@@ -13,7 +13,7 @@ from halfstar.models.effects import MOVIE, STANDARD_PENALTIES, USER, Term
 from halfstar.operators.grouping import stack_frames
 from halfstar.operators.joins import Lookup, RepeatedJoin
 from halfstar.operators.summaries import add_up, rating_totals
-from halfstar.runtime import materialize, materialize_and_measure
+from halfstar.runtime import Successive, materialize, materialize_and_measure
 
 
 class NotConvergedError(RuntimeError):
@@ -33,7 +33,7 @@ def conjugate_gradients(
     gap = F.coalesce(F.max(F.abs(residual) / diagonal), F.lit(0.0))
     start = equations.selectExpr(key, "diagonal", "0D AS value", "target AS residual", "target / diagonal AS direction")
     state, measured = Lookup.with_totals(start, [key], gap=gap)
-    worst, steps = measured["gap"], 0
+    worst, steps, states = measured["gap"], 0, Successive()
     while not worst <= tolerance:
         if steps == max_steps:
             raise NotConvergedError(f"After {steps} steps an unknown is still off by {worst:.3g}, not {tolerance:g}")
@@ -46,6 +46,7 @@ def conjugate_gradients(
         stored, dot = Lookup.with_totals(
             multiplied,
             [key],
+            states.store,
             weight=F.sum(diagonal),
             curvature=F.sum(direction * image),
             residuals=F.sum(residual * residual / diagonal),

@@ -7,9 +7,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.models.content import fit_ridge, predict_movie_means
+from halfstar.models.content import MAX_DIRECT_FEATURES, fit_ridge, fit_tag_model, predict_movie_means
 from halfstar.models.least_squares import NotConvergedError, fit_joint_effects
 from halfstar.operators.features import model_catalogue
+from halfstar.runtime import Successive
 from halfstar.schemas import MOVIES, RATING_COLUMNS, RATINGS
 from tests import brute_force
 from tests.compare import assert_same_rows
@@ -40,6 +41,28 @@ def test_ridge_gives_the_same_when_there_are_too_many_features_to_solve_directly
     assert_same_rows(iterative.coefficients.rows.toArrow(), direct.coefficients.rows.toArrow())
 
 
+def test_six_hundred_overlapping_tags_match_a_dense_solve_at_a_flat_cost_per_step(frame, monkeypatch):
+    draw = np.random.default_rng(0)
+    tags = [{movie % 600, *draw.integers(600, size=2).tolist()} for movie in range(3000)]
+    design = np.array([[1.0, *(tag in own for tag in range(600))] for own in tags])
+    stars = draw.integers(1, 11, size=len(tags)) / 2
+    movies = [(movie, None, "|".join(f"{tag:03d}" for tag in own)) for movie, own in enumerate(tags)]
+    ratings = frame([(1, movie, rating, 1) for movie, rating in enumerate(stars.tolist())], RATINGS)
+
+    estimates, store = [], Successive.store
+
+    def store_and_note_size(states, rows):
+        stored = store(states, rows)
+        estimates.append(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        return stored
+
+    monkeypatch.setattr(Successive, "store", store_and_note_size)
+    found = sorted(fit_tag_model(ratings, model_catalogue(frame(movies, MOVIES))).collect())
+    expected = brute_force.ridge(design, stars, [0] + [4.75] * 600)
+    np.testing.assert_allclose([found[0].intercept, *(row.coefficient for row in found)], expected, rtol=0, atol=1e-6)
+    assert len(found) > MAX_DIRECT_FEATURES and 10 < len(estimates) < 40 and max(estimates) < 2 * estimates[1]
+
+
 def test_cold_start_beats_the_baseline_without_seeing_its_own_fold(frame):
     genres = ["Good", "Bad", "Good|Plain", "Plain", None, "", "Bad|Bad"]
     movies = [(movie, f"Film ({1950 + movie % 3 * 30})", genres[movie % 7]) for movie in range(-150, 150)]
