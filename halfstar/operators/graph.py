@@ -1,4 +1,4 @@
-"""The structure of the graph in which each rating links a user and a movie."""
+"""Connected components, of any graph and of that in which each rating links a user and a movie."""
 
 from __future__ import annotations
 
@@ -9,35 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import Lookup, RepeatedJoin, attach, size_measures
-from halfstar.runtime import materialize, materialize_and_measure, materialize_columnar, measuring
+from halfstar.operators.joins import Lookup, attach
+from halfstar.runtime import materialize, materialize_columnar, measuring
 
 LINKS_PER_TASK = 100_000
 
 
-def dense_core(ratings: DataFrame, min_partners: int) -> DataFrame:
-    """The largest set of distinct pairs in which every user and every movie has ``min_partners`` or more.
-
-    Users and movies take turns: each side loses its links to those whom the other side has just dropped, until a
-    turn drops nobody. The pairs are written once, and a turn aggregates only the links that it removes.
-    Returns ``(user_id, movie_id, user_degree, movie_degree)``.
-    """
-    with RepeatedJoin(ratings.select("user_id", "movie_id").distinct()) as pairs:
-        kept = {}
-        kept["user_id"], dropped = _peel(pairs.facts.selectExpr("user_id", "1 AS degree"), "user_id", min_partners)
-        degrees = pairs.facts.selectExpr("movie_id", "1 AS degree")
-        side, other = "movie_id", "user_id"
-        while True:
-            losses = pairs.matching(dropped).selectExpr(side, "-1")
-            kept[side], dropped = _peel(degrees.union(losses), side, min_partners)
-            if not dropped.n_rows:
-                break
-            side, other = other, side
-            degrees = kept[side].rows
-    users, movies = kept["user_id"].renamed(degree="user_degree"), kept["movie_id"].renamed(degree="movie_degree")
-    return attach(pairs.facts, users, movies, how="inner").select("user_id", "movie_id", "user_degree", "movie_degree")
-
-
 def connected_components(ratings: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Label every user and movie with the smallest ``movie_id`` that it is connected to, and the group's size.
 
@@ -98,19 +75,6 @@ def component_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> L
     return roots
 
 
-def _peel(changes: DataFrame, key: str, min_partners: int) -> tuple[Lookup, Lookup]:
-    """Add up each node's ``degree``, and part the nodes that keep enough partners from those that don't."""
-    # A node that was dropped earlier has only losses among the changes, and must not be dropped again.
-    totals = changes.groupBy(key).agg(F.sum("degree").alias("degree"), (F.max("degree") > 0).alias("was_kept"))
-    degrees = totals.where("was_kept").drop("was_kept")
-    parts = {"kept": f"degree >= {min_partners}", "dropped": f"degree < {min_partners}"}
-    stored, sizes = materialize_and_measure(
-        degrees, **{name: size_measures(degrees, [key], within) for name, within in parts.items()}
-    )
-    kept, dropped = (Lookup(stored.where(within), (key,), *sizes[name]) for name, within in parts.items())
-    return kept, dropped.select()
-
-
 def _roots_of_few(links: DataFrame) -> DataFrame:
     def join_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parents: dict[int, int] = {}

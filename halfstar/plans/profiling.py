@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.audits import audit_ratings
+from halfstar.operators.core import dense_core
 from halfstar.operators.features import catalogue_of, enrich_few
-from halfstar.operators.graph import connected_components, dense_core
+from halfstar.operators.graph import connected_components
 from halfstar.operators.profile import missing_attributes, missing_counts, summarize_enriched, table_shape
 from halfstar.operators.ranking import top_rows
 from halfstar.operators.sampling import most_rated, rows_of_sampled, sample_cells, spread

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from itertools import product
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from halfstar.operators.graph import connected_components, dense_core
-from halfstar.operators.similarity import Neighbourhood, nearest_movies
+from halfstar.operators import core
+from halfstar.operators.core import dense_core
+from halfstar.operators.graph import connected_components
+from halfstar.operators.similarity import Neighbourhood, nearest_movies, nearest_rated_movies, neighbour_candidates
 from tests.compare import bag
 
 PAIRS = "user_id BIGINT, movie_id BIGINT"
@@ -21,6 +25,19 @@ def test_the_core_is_final_after_a_chain_of_removals(frame, either_join):
     assert bag(dense_core(frame(square + tail + tail, PAIRS), 2)) == {(*pair, 2, 2): 1 for pair in square}
 
 
+@pytest.mark.parametrize("pairs_per_task", [10**6, 500])
+def test_long_chains_fall_off_a_large_core_in_two_passes(frame, pairs_per_task):
+    block = list(product(range(50), repeat=2))
+    pairs = list(block)
+    for start in (1000, 2000):
+        chain = range(start, start + 200)
+        pairs += [(link, link - side) for link in chain for side in (0, 1) if link - side in chain]
+        pairs += [pair for link in chain for held in range(8) for pair in ((link, held), (held, link))]
+    with patch.object(core, "_with_degrees", wraps=core._with_degrees) as full_pass:
+        assert bag(dense_core(frame(pairs, PAIRS), 10, pairs_per_task)) == {(*pair, 50, 50): 1 for pair in block}
+    assert full_pass.call_count == 2
+
+
 @pytest.mark.parametrize("links_per_task", [0, 1000])
 def test_a_long_chain_is_one_component(frame, links_per_task):
     chain = [(step, 5000 - step - side) for step in range(2000) for side in (0, 1)]
@@ -42,18 +59,49 @@ def all_pairs_neighbours(ratings: pd.DataFrame, settings: Neighbourhood) -> list
             if a != b and n >= settings.min_common and min(squares[a, b], squares[b, a]) >= 1e-12
         ]
         found.sort(key=lambda pair: (-round(pair[2], 9), pair[0]))
-        rows += [(movie, position, *pair) for position, pair in enumerate(found[:10], start=1)]
+        rows += [(movie, position, *pair) for position, pair in enumerate(found[: settings.n_neighbours], start=1)]
     return rows
 
 
-@pytest.mark.parametrize("n_omnivores", [0, 1, 4])
-def test_neighbours_are_exact_with_hot_movies_and_users_who_rate_everything(frame, n_omnivores):
+def skewed_ratings(n_omnivores: int) -> pd.DataFrame:
+    """Everyone rates movies 0 and 1 and a few others, and the omnivores rate all."""
     draw = np.random.default_rng(3)
-    pairs = [(user, movie) for user in range(150) for movie in (0, *draw.integers(60, size=4))]
-    pairs += product(range(-n_omnivores, 0), range(60))
-    rows = [(user, int(movie), draw.integers(1, 11) / 2) for user, movie in pairs]
-    settings = Neighbourhood(min_raters=8, min_common=3, products_per_task=600, movies_per_chunk=7)
-    found = nearest_movies(frame(rows, f"{PAIRS}, rating DOUBLE"), settings)
-    expected = all_pairs_neighbours(pd.DataFrame(rows, columns=["user_id", "movie_id", "rating"]), settings)
+    pairs = [(user, movie) for user in range(170) for movie in (0, 1, *draw.integers(60, size=4))]
+    ratings = pd.DataFrame([*pairs, *product(range(-n_omnivores, 0), range(60))], columns=["user_id", "movie_id"])
+    taste = np.where(ratings.movie_id < 2, ratings.user_id % 2 * 5, draw.integers(6, size=len(ratings)))
+    return ratings.assign(rating=(taste + draw.integers(1, 6, size=len(ratings))) / 2)
+
+
+SMALL_TASKS = Neighbourhood(min_raters=8, min_common=3, products_per_task=600, movies_per_chunk=7)
+
+
+@pytest.mark.parametrize(("n_omnivores", "min_common"), [(0, 3), (1, 3), (4, 3), (4, 5)])
+def test_neighbours_are_exact_with_hot_movies_and_users_who_rate_everything(frame, n_omnivores, min_common):
+    ratings, settings = skewed_ratings(n_omnivores), replace(SMALL_TASKS, min_common=min_common)
+    found = nearest_movies(frame(ratings.itertuples(index=False), f"{PAIRS}, rating DOUBLE"), settings)
+    expected = all_pairs_neighbours(ratings, settings)
     assert len(expected) > 50
     np.testing.assert_allclose(sorted(found.collect()), expected, atol=1e-12)
+
+
+def test_only_the_best_pairs_leave_the_tasks(frame):
+    ratings, settings = skewed_ratings(4), replace(SMALL_TASKS, min_common=5, n_neighbours=2)
+    n_pairs = len(all_pairs_neighbours(ratings, replace(settings, n_neighbours=60)))
+    candidates = neighbour_candidates(frame(ratings.itertuples(index=False), f"{PAIRS}, rating DOUBLE"), settings)
+    # Two for each ordinary movie and for each of the eight blocks of the two hot ones, and their own pair.
+    assert candidates.count() <= 2 * (58 + 2 * 8) + 2 < n_pairs / 10
+
+
+def test_each_question_gets_the_most_similar_movies_that_its_user_rated(frame, no_broadcast):
+    ratings = pd.concat([skewed_ratings(1), pd.DataFrame({"user_id": [500], "movie_id": [1], "rating": [2.0]})])
+    asked = list(product([-1, 0, 1, 2, 500, 999], [0, 1, 2, 3, 999]))
+    rows = frame(ratings.itertuples(index=False), f"{PAIRS}, rating DOUBLE").selectExpr("*", "rating - 3 AS residual")
+    found = nearest_rated_movies(rows, frame(asked * 2, PAIRS), replace(SMALL_TASKS, n_neighbours=3))
+
+    residuals = (ratings.groupby(["user_id", "movie_id"]).rating.mean() - 3).to_dict()
+    alike = [pair for pair in all_pairs_neighbours(ratings, replace(SMALL_TASKS, n_neighbours=60)) if pair[4] > 0]
+    expected = []
+    for user, movie in asked:
+        rated = [(other, score) for own, _, other, _, score in alike if own == movie and (user, other) in residuals]
+        expected += [(user, movie, other, score, residuals[user, other]) for other, score in rated[:3]]
+    np.testing.assert_allclose(sorted(found.collect()), sorted(expected), atol=1e-12)
