@@ -122,9 +122,9 @@ class EffectsModel:
         level = F.coalesce(*levels, F.lit(None).cast("string"))
         return self._stored_rows().select("term", level.alias("level"), "n_ratings", "penalty", "effect")
 
-    def save(self, table: Table) -> None:
+    def save(self, table: Table, made_from: str | None = None) -> None:
         """Store the model with one partition per term. One write covers all, so no reader sees a mix of models."""
-        table.replace(self._stored_rows(), partition_by=["term"])
+        table.replace(self._stored_rows(), ["term"], made_from)
 
     @classmethod
     def load(cls, table: Table, terms: Sequence[Term] = TERMS) -> EffectsModel:

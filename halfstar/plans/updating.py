@@ -1,4 +1,4 @@
-"""Jobs that merge batches of changes into stored tables."""
+"""Jobs that merge batches of changes into stored tables and models."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.sources.inputs import read_input, read_valid
 from halfstar.sources.outputs import OutputFolder
+from halfstar.workflows import promotion
 from halfstar.workflows.maintenance import CurrentRatings, MovieCatalogue, MovieTotals
 
 
@@ -31,3 +32,9 @@ def refresh_movie_effects(spark: SparkSession, data_dir: str, output_dir: str |
     totals.start_from(read_valid(spark, data_dir))
     totals.add_months(read_valid(spark, data_dir, "rating_feed"))
     return totals.effects()
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Refit with the feed and the corrected catalogue, and deploy the result if it predicts the latest month better."""
+    tables = (read_input(spark, data_dir, name) for name in ("ratings", "movies", "rating_feed", "movie_updates"))
+    return promotion.retrain_and_promote(*tables, OutputFolder(spark, output_dir))

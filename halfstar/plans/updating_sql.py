@@ -1,6 +1,16 @@
 """What the updating jobs return, in DuckDB SQL."""
 
-from halfstar.plans.common_sql import VALID, VALID_EVENTS, model, query
+from halfstar.plans.common_sql import (
+    STANDARD_MODEL,
+    VALID,
+    VALID_EVENTS,
+    catalogue,
+    featured,
+    model,
+    query,
+    rmse,
+    scored,
+)
 
 UPSERT_LATEST_RATINGS = query(
     VALID,
@@ -30,3 +40,29 @@ REFRESH_MOVIE_EFFECTS = query(
     """SELECT level AS movie_id, r.n AS n_ratings, r.n - coalesce(e.n, 0) AS n_new, r.effect, e.effect AS old_effect
        FROM refitted_movie r LEFT JOIN earlier_movie e USING (level)""",
 )
+
+
+def _judged(name: str, fitted: str) -> str:
+    return f"""(
+        WITH {scored("scored", fitted, "latest_month")}
+        SELECT '{name}' AS model, (SELECT n FROM {fitted}_mean) AS n_fit, (SELECT mean FROM {fitted}_mean) AS fit_mean,
+               count(*) AS n_check, count(*) FILTER (n_unseen > 0) AS n_unseen, {rmse("fallback_prediction")} AS rmse
+        FROM scored)"""
+
+
+RETRAIN_AND_PROMOTE = query(
+    STANDARD_MODEL,
+    VALID_EVENTS,
+    f"corrected AS ({MERGE_MOVIE_UPDATES})",
+    """everything AS (
+        SELECT *, false AS is_latest FROM valid
+        UNION ALL
+        SELECT user_id, movie_id, rating, ts, month = max(month) OVER ()
+        FROM (SELECT *, date_trunc('month', make_timestamp(epoch_us(received_at))) AS month FROM valid_events))""",
+    f"redone AS ({query(catalogue('corrected'), featured('keyed', 'everything'), 'SELECT * FROM keyed')})",
+    "before_latest_month AS (SELECT * FROM redone WHERE NOT is_latest)",
+    "latest_month AS (SELECT * FROM redone WHERE is_latest)",
+    model("retrained", "before_latest_month"),
+    f"""SELECT *, row_number() OVER (ORDER BY round(rmse, 12), model) = 1 AS is_current
+        FROM ({_judged("deployed", "standard")} UNION ALL {_judged("retrained", "retrained")})""",
+)

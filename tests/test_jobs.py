@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import math
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -17,15 +18,15 @@ from pyspark.sql import SparkSession
 
 from halfstar.models.factorization import FactorModel
 from halfstar.models.tuning import NoTestRowsError
-from halfstar.plans import profiling_sql, scoring_sql
+from halfstar.plans import loading_sql, profiling_sql, scoring_sql
 from halfstar.plans.common import read_catalogue
 from halfstar.plans.registry import all_jobs
 from halfstar.schemas import RATING_COLUMNS
 from halfstar.sources.inputs import read_valid
 from halfstar.sources.outputs import OutputFolder
-from halfstar.workflows import ingest, study
+from halfstar.workflows import ingest, promotion, study
 from tests import brute_force
-from tests.compare import assert_same_rows, physical_plan, run_sql
+from tests.compare import assert_same_rows, bag, physical_plan, run_sql
 from tests.conftest import NO_BROADCAST
 from tests.datasets import read_rows
 
@@ -35,7 +36,10 @@ STATEMENTS = {
     for name, job in JOBS.items()
     if (sql := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
 }
-NEED_TEST_ROWS = ("tuned_final_model", "final_validation_score", "ratings_to_final_score")
+NEED_ROWS = {
+    **dict.fromkeys(["tuned_final_model", "final_validation_score", "ratings_to_final_score"], NoTestRowsError),
+    "retrain_and_promote": promotion.NoRatingsError,
+}
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 # The odd tables also take the joins that very large inputs would take, and run without ANSI mode.
@@ -58,6 +62,11 @@ class Runs:
     def rows(self, name: str) -> list[tuple]:
         return [tuple(row.values()) for row in self.table(name).to_pylist()]
 
+    def side_output(self, name: str, table: str, *columns: str) -> Counter:
+        """These columns of a table that the job has written besides its result."""
+        self.table(name)
+        return bag(self.outputs[name].table(table).read().select(*columns))
+
     def _run(self, name: str) -> pa.Table:
         writes = "output_dir" in inspect.signature(JOBS[name]).parameters
         result = JOBS[name](self.spark, self.data_dir, *([self.outputs[name].root] if writes else []))
@@ -78,8 +87,8 @@ def runs(request, spark) -> Iterator[Runs]:
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_matches_its_sql(runs, name):
-    if runs.tables == "empty" and name in NEED_TEST_ROWS:
-        with pytest.raises(NoTestRowsError):
+    if runs.tables == "empty" and name in NEED_ROWS:
+        with pytest.raises(NEED_ROWS[name]):
             runs.table(name)
     else:
         assert_same_rows(runs.table(name), run_sql(STATEMENTS[name], runs.data_dir))
@@ -94,6 +103,54 @@ def test_archives_are_unpacked_and_loaded_as_in_plain_python(runs):
     assert n_rejected + len(ratings) == sum(member.endswith("ratings.dat") for _, member, _, _ in lines)
 
 
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [("read_rating_files", ingest.REJECTED_RATING_LINES), ("stream_ingest_rating_files", "quarantine/streamed_lines")],
+)
+def test_refused_rating_lines_are_quarantined_with_their_reasons(runs, name, table):
+    refused = run_sql(loading_sql.REJECTED_RATING_LINES, runs.data_dir).to_pylist()
+    expected = Counter((line["line_text"], line["reason"]) for line in refused)
+    assert runs.side_output(name, table, "line_text", "reason") == expected
+
+
+def test_movie_lines_without_an_id_are_quarantined(runs):
+    lines = [text for _, text in read_rows(runs.data_dir, "movie_lines")]
+    unusable = [text for text in lines if not re.fullmatch(r"[ \t]*[0-9]{1,18}[ \t]*", text.split("::")[0])]
+    expected = Counter((text, "bad_id" if text.strip(" \t") else "blank") for text in unusable)
+    assert runs.side_output("ingest_text_exports", ingest.REJECTED_MOVIE_LINES, "line_text", "reason") == expected
+
+
+@pytest.mark.parametrize("name", ["enrich_ratings", "validation_holdout", "three_way_split"])
+def test_invalid_ratings_are_quarantined(runs, name):
+    invalid = [row for row in read_rows(runs.data_dir, "ratings") if not brute_force.valid([row])]
+    expected = Counter((user_id, movie_id, ts) for user_id, movie_id, _, ts in invalid)
+    assert runs.side_output(name, ingest.INVALID_RATINGS, "user_id", "movie_id", "ts") == expected
+
+
+def test_unreadable_archives_are_listed(runs):
+    archives = read_rows(runs.data_dir, "rating_archives")
+    expected = Counter((number, name) for number, name, content in archives if brute_force.unzipped(content) is None)
+    assert runs.side_output("archive_member_lines", ingest.UNREADABLE_ARCHIVES, "archive_id", "file_name") == expected
+
+
+def test_the_wide_matrix_comes_with_its_legend(runs):
+    counts = Counter(movie_id for _, movie_id, _, _ in runs.valid)
+    most_rated = sorted(counts, key=lambda movie_id: (-counts[movie_id], movie_id))[:10]
+    expected = Counter((f"movie_{position}", movie_id) for position, movie_id in enumerate(most_rated, start=1))
+    assert runs.side_output("spread_user_movie_matrix", "matrix_columns", "column_name", "movie_id") == expected
+
+
+def test_the_validation_predictions_are_kept(runs):
+    name = "final_validation_score"
+    if runs.tables == "empty":
+        assert not runs.outputs[name].table(study.PREDICTIONS).exists()
+        return
+    kept = runs.side_output(name, study.PREDICTIONS, "rating", "prediction")
+    (score,) = runs.table(name).to_pylist()
+    squares = [(rating - prediction) ** 2 for rating, prediction in kept.elements() if prediction is not None]
+    assert (kept.total(), np.sqrt(np.mean(squares))) == (score["n_validation"], pytest.approx(score["scored_rmse"]))
+
+
 def test_the_study_of_archives_agrees_with_plain_python(runs):
     name = "archives_to_final_score"
     if runs.tables == "empty":

@@ -7,12 +7,13 @@ from pathlib import Path
 import pytest
 
 from halfstar import cli
+from halfstar.models.effects import EffectsModel
 from halfstar.models.tuning import NoTestRowsError
-from halfstar.plans import exploring, modelling
+from halfstar.plans import exploring, modelling, updating
 from halfstar.plans.registry import all_jobs
-from halfstar.workflows import study
+from halfstar.workflows import promotion, study
 from tests import brute_force
-from tests.datasets import read_rows, write_tables, zipped
+from tests.datasets import DAY, FEED_START, instant, read_rows, write_rows, write_tables, zipped
 
 
 def finished_writes(output):
@@ -38,6 +39,50 @@ def test_a_study_resumes_on_the_same_input_without_redoing_stages(spark, odd_dir
     assert finished_writes(output) == writes
 
 
+def test_a_study_refuses_a_table_that_was_replaced_under_its_name(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(study, "_study", lambda *_: "studied")
+    data_dir = write_tables(tmp_path / "tables", {"ratings": [(1, 1, 4.0, 1_500_000_000)]})
+    assert [modelling.ratings_to_final_score(spark, data_dir, output.root) for _ in range(2)] == ["studied"] * 2
+    write_rows(Path(data_dir, "ratings.parquet"), "ratings", [(1, 1, 5.0, 1_500_000_000)])
+    with pytest.raises(ValueError, match="other input files"):
+        modelling.ratings_to_final_score(spark, data_dir, output.root)
+
+
+def test_the_study_takes_unpacked_files_and_refuses_a_changed_one(spark, odd_dir, tmp_path, output):
+    tables = {"ratings.dat": "rating_lines", "movies.dat": "movie_lines"}
+    files = {name: "".join(f"{row[-1]}\n" for row in read_rows(odd_dir, table)[1:]) for name, table in tables.items()}
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    arguments = cli.parse_arguments(["study", str(tmp_path), "--output", output.root])
+    n_rejected, *result = cli.execute(spark, arguments).first()
+    assert result == pytest.approx(brute_force.study_result([(1, "all.zip", zipped(files))]), abs=1e-12)
+    assert n_rejected + sum(result[:3]) == files["ratings.dat"].count("\n")
+    (tmp_path / "movies.dat").write_text("1::Another (2000)::A")
+    with pytest.raises(ValueError, match="other input files"):
+        cli.execute(spark, arguments)
+
+
+def test_a_model_is_promoted_only_if_it_wins_and_never_by_half(spark, tmp_path, output, monkeypatch):
+    def current_size():
+        return EffectsModel.load(output.table(promotion.CURRENT_MODEL)).n_ratings
+
+    data_dir = write_tables(tmp_path / "tables", {"ratings": [(1, 1, 1.0, FEED_START)]})
+    unjudged = sorted(updating.retrain_and_promote(spark, data_dir, output.root).collect())
+    assert unjudged == [("deployed", 1, 1.0, 0, 0, None, True), ("retrained", 1, 1.0, 0, 0, None, False)]
+    writes = finished_writes(output)
+    assert sorted(updating.retrain_and_promote(spark, data_dir, output.root).collect()) == unjudged
+    assert finished_writes(output) == writes
+
+    feed = [(day, 1, 1, 5.0, FEED_START, instant(FEED_START + day * DAY)) for day in (0, 0, 1, 40)]
+    write_rows(Path(data_dir, "rating_feed.parquet"), "rating_feed", feed)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(promotion, "_score", lambda *_: 1 / 0)
+        updating.retrain_and_promote(spark, data_dir, output.root)
+    assert current_size() == 1
+    assert updating.retrain_and_promote(spark, data_dir, output.root).where("is_current").first().model == "retrained"
+    assert current_size() == 3
+
+
 def test_a_study_without_test_rows_fails_clearly(spark, tmp_path, output):
     upload = tmp_path / "tiny.zip"
     upload.write_bytes(zipped({"ratings.dat": "1::1::4::1500000000\n2::2::3::1500000000\n"}))
