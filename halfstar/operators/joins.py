@@ -183,7 +183,7 @@ class _Salting:
         n_slices = _SLICES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
         # Equal values of different types hash differently, so both sides hash a key in the type of the facts.
         key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
-        sample = facts.sample(_SKEW_SAMPLE, seed=0).select(key_hash.alias("_key_hash"))
+        sample = facts.sample(fraction=_SKEW_SAMPLE, seed=0).select(key_hash.alias("_key_hash"))
         counts = _commonest_keys(sample, n_slices)
         n_sampled = counts.pop(None, 0)
         slice_rows = max(n_sampled / n_slices, _MIN_HOT_SAMPLE_ROWS)
