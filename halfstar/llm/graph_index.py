@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import distinct, offsets_of, slices
+from halfstar.llm.clusters import Clusters
 from halfstar.llm.components import join_up
 from halfstar.llm.flat_graph import Graph, pruned_edges
 from halfstar.llm.sampling import bounded_sample
@@ -26,9 +27,7 @@ from halfstar.llm.workers import apply_model
 from halfstar.operators.joins import Lookup, attach
 from halfstar.runtime import fixed_partitions, materialize
 
-_SAMPLE_ROWS_PER_CLUSTER = 32
-_LLOYD_STEPS = 6
-_PRODUCTS_AT_ONCE = 1 << 22
+_ROWS_PER_CENTROID = 32
 _QUERIES_AT_ONCE = 256
 # More than a cosine can be off in single precision.
 _SLACK = 1e-4
@@ -36,12 +35,17 @@ _SLACK = 1e-4
 
 @dataclass(frozen=True)
 class GraphSettings:
-    """Clusters hold ``cluster_rows`` on average, and are fitted on a sample of at most ``sample_values`` components."""
+    """Clusters hold ``cluster_rows`` on average.
+
+    They are fitted on a sample of about ``sample_values`` components at most. Their model, which is broadcast, has no
+    more than twice ``max_centroids`` vectors.
+    """
 
     overlap: int = 3
     cluster_rows: int = 1024
     shard_rows: int = 3072
     sample_values: int = 1 << 23
+    max_centroids: int = 4096
     degree: int = 12
     alpha: float = 1.2
     # A vector that is in the graph starts at itself too. One from another shard has only the medoid, and needs more.
@@ -102,45 +106,17 @@ def range_search(points: Points, threshold: float, settings: GraphSettings) -> D
 
 
 def _with_clusters(points: Points, threshold: float, settings: GraphSettings) -> DataFrame:
-    """Add ``clusters``, nearest first. There are fewer centroids than sampled vectors, so they can be broadcast."""
-    most_rows = max(2, settings.sample_values // points.dimension)
-    n_clusters = min(math.ceil(settings.overlap * points.n_rows / settings.cluster_rows), most_rows // 2)
-    sample = points.sample(min(most_rows, _SAMPLE_ROWS_PER_CLUSTER * n_clusters), "clusters")
-    centroids = _fit_centroids(Vectors.of(sample["embedding"], points.dimension).directions, n_clusters, threshold)
-    model = centroids, settings.overlap
-    clusters = apply_model(points.rows.sparkSession, model, _nearest_clusters, F.col("embedding"), "ARRAY<INT>")
+    """Add ``clusters``, nearest first."""
+    n_clusters = max(1, math.ceil(settings.overlap * points.n_rows / settings.cluster_rows))
+    n_clusters = min(n_clusters, settings.max_centroids**2)
+    n_centroids = min(n_clusters, settings.max_centroids)
+    n_sampled = max(n_centroids, min(_ROWS_PER_CENTROID * n_centroids, settings.sample_values // points.dimension))
+    sample = Vectors.of(points.sample(n_sampled, "clusters")["embedding"], points.dimension).directions
+    model = Clusters.fit(sample, n_centroids, n_clusters, settings.overlap, threshold)
+    clusters = apply_model(points.rows.sparkSession, model, Clusters.assign, F.col("embedding"), "ARRAY<INT>")
     return points.rows.withColumn("clusters", clusters)
 
 
-def _fit_centroids(sample: np.ndarray, n_clusters: int, threshold: float) -> np.ndarray:
-    """Spherical k-means. Of centroids that are near copies one stays, lest a crowd be torn between them."""
-    centroids = sample[:n_clusters]
-    for _ in range(_LLOYD_STEPS if len(centroids) else 0):
-        sums = 1e-3 * centroids
-        np.add.at(sums, _nearest(sample, centroids, 1)[:, 0], sample)
-        centroids = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-    is_new = np.ones(len(centroids), bool)
-    for part in slices(len(centroids), _QUERIES_AT_ONCE):
-        is_new[part] = ~np.tril(centroids[part] @ centroids.T >= threshold, part.start - 1).any(axis=1)
-    return centroids[is_new]
-
-
-def _nearest(directions: np.ndarray, centroids: np.ndarray, n_nearest: int) -> np.ndarray:
-    nearest = np.empty((len(directions), min(n_nearest, len(centroids))), np.int32)
-    for part in slices(len(directions), 1 + _PRODUCTS_AT_ONCE // len(centroids)):
-        cosines = directions[part] @ centroids.T
-        for column in nearest[part].T:
-            column[:] = cosines.argmax(axis=1)
-            cosines[np.arange(len(column)), column] = -np.inf
-    return nearest
-
-
-def _nearest_clusters(model: tuple[np.ndarray, int], embeddings: pa.Array) -> pa.Array:
-    centroids, overlap = model
-    nearest = _nearest(Vectors.of(embeddings, centroids.shape[1]).directions, centroids, overlap)
-    return pa.FixedSizeListArray.from_arrays(nearest.ravel(), nearest.shape[1]).cast(pa.list_(pa.int32()))
-
-
 def _in_shards(nodes: DataFrame, crowded: Lookup) -> DataFrame:
     members = attach(nodes.withColumn("cluster", F.explode("clusters")), crowded).fillna({"n_shards": 1})
     return members.withColumn("order", F.xxhash64("embedding")).withColumn("shard", F.pmod("order", "n_shards"))

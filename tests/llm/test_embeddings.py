@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from halfstar.llm import embedding_dedup
+from halfstar.llm.clusters import Clusters
 from halfstar.llm.embedding_dedup import embedding_groups
 from halfstar.llm.flat_graph import Graph, pruned_edges
 from halfstar.llm.graph_index import GraphSettings
@@ -65,6 +66,17 @@ def test_odd_rows_take_no_part_in_a_search(frame):
     assert nearest_neighbours(rows, nothing, 5).collect() == nearest_neighbours(nothing, rows, 5).collect() == []
 
 
+@pytest.mark.parametrize("n_centroids", [256, 16])
+def test_near_copies_share_a_cluster_also_where_centroids_are_divided_further(n_centroids):
+    random = np.random.default_rng(2)
+    points = unit(random.normal(size=(4000, 64))).astype(np.float32)
+    partners = points + 0.035 * random.normal(size=points.shape)
+    model = Clusters.fit(points[:2000], n_centroids, 256, overlap=3, threshold=0.95)
+    own, other = (np.array(model.assign(pa.array(list(rows[2000:]))).to_pylist()) for rows in (points, partners))
+    assert (own[:, :, None] == other[:, None]).any(axis=(1, 2)).mean() > 0.95
+    assert len(np.unique(own)) > 240 and np.bincount(own.ravel()).max() < 3 * own.size / 256
+
+
 def test_a_search_from_the_medoid_alone_finds_most_near_copies():
     random = np.random.default_rng(1)
     points = unit(random.normal(size=(1500, 64))).astype(np.float32)
