@@ -17,7 +17,7 @@ from halfstar.llm.arrays import find, offsets_of
 CHUNK_BYTES = 128
 
 _GUESS_BYTES = 16
-_COUNT_BITS = 8
+_COUNT_BITS = 10
 _COUNT_MASK = (1 << _COUNT_BITS) - 1
 _STATE_BITS = 32
 _START = 1
