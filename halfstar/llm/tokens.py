@@ -1,4 +1,4 @@
-"""Token ids from the tokenizers library, which is asked about each distinct word only once."""
+"""Token ids from the tokenizers library, which is asked only about the words that a worker hasn't met."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import json
 import os
 from functools import cached_property
 from pathlib import Path
+from string import whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +14,17 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from halfstar.llm.arrays import offsets_of
-from halfstar.llm.blocks import BLOCK_BYTES, TextBlock, row_slices, strings_at, text_blocks, word_ends
+from halfstar.llm.blocks import TextBlock, row_slices, text_blocks, word_ends
 from halfstar.llm.transducer import BYTE_ALPHABET, splits_into_lower_case_words
+from halfstar.llm.word_cache import SLOT_BITS, WordCache
 
 ID_TYPE = np.dtype("<u4")
-CACHE_BYTES = 48 << 20
 
-# A space and letters that no normal form changes: one word to either kind of tokenizer.
-_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ÿА-я]+$"
+# Letters that no normal form changes, perhaps after a space: one word to either kind of tokenizer.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿА-я]+$"
+_SIGNS = "!\"#$%&'()*+,-./"
+# Small enough for a block's arrays to stay in the processor's cache.
+_BLOCK_BYTES = 256 << 10
 _LIBRARY_CALL_BYTES = 16 << 10
 _ID_LISTS = pa.list_(pa.uint32())
 
@@ -40,15 +44,13 @@ class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without added special tokens, truncation or padding.
 
     A tokenizer that is known to split at word ends encodes a text as it encodes its words, so the ids of words are
-    kept, up to ``cache_bytes``. Any other tokenizer is given the whole texts.
+    kept in a cache of bounded size. Any other tokenizer is given the whole texts.
     """
 
-    def __init__(self, definition: str, cache_bytes: int = CACHE_BYTES, block_bytes: int = BLOCK_BYTES):
-        self._definition, self._cache_bytes, self._block_bytes = definition, cache_bytes, block_bytes
+    def __init__(self, definition: str, slot_bits: int = SLOT_BITS, block_bytes: int = _BLOCK_BYTES):
+        self._definition, self._slot_bits, self._block_bytes = definition, slot_bits, block_bytes
         settings = json.loads(definition)
         self._by_word, self._lower_case = _splits_at_word_ends(settings), splits_into_lower_case_words(settings)
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _ID_LISTS)
-        self._uses = np.zeros(0, np.int32)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, with ``end_id`` after each, and the number that each has. Null is empty."""
@@ -56,45 +58,30 @@ class Encoder:
             parts, lengths = [np.zeros(0, ID_TYPE)], np.zeros(len(texts), np.int64)
             for block in text_blocks(texts, self._block_bytes):
                 cuts = _word_cuts(block)
-                words = strings_at(block.data, cuts).dictionary_encode()
-                encoded = self._look_up(words.dictionary).take(words.indices)
-                parts.append(encoded.values.to_numpy())
-                lengths[block.rows] += np.diff(encoded.offsets.to_numpy()[np.searchsorted(cuts, block.offsets)])
+                block_ids, per_word = self._cache.encode(block.data, cuts, self._encode_words)
+                parts.append(block_ids)
+                lengths[block.rows] += np.diff(offsets_of(per_word)[np.searchsorted(cuts, block.offsets)])
             ids = np.concatenate(parts)
         else:
             encoded = self._ask_library(texts.fill_null(""))
             ids, lengths = encoded.values.to_numpy(), encoded.value_lengths().to_numpy().astype(np.int64)
         return np.insert(ids, offsets_of(lengths)[1:], end_id), lengths + 1
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words. Only their own small hash table is built; the cache is streamed past it."""
-        matches = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        used = np.flatnonzero(matches >= 0)
-        places = np.full(len(words), -1)
-        places[matches[used]] = used
-        self._uses[used] += 1
-
-        unknown = np.flatnonzero(places < 0)
-        is_plain = pc.match_substring_regex(words.take(unknown), _PLAIN_WORD).to_numpy(zero_copy_only=False)
-        places[np.append(unknown[is_plain], unknown[~is_plain])] = len(self._words) + np.arange(len(unknown))
-        plain, others = words.take(unknown[is_plain]), words.take(unknown[~is_plain])
-        self._ids = pa.concat_arrays([self._ids, self._ask_model(plain), self._ask_library(others)])
-        self._words = pa.concat_arrays([self._words, plain, others])
-        self._uses = np.pad(self._uses, (0, len(unknown)))
-
-        found = self._ids.take(places)
-        while self._words.nbytes + self._ids.nbytes > self._cache_bytes:
-            kept = np.argsort(-self._uses, kind="stable")[: len(self._uses) * 3 // 4]
-            self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), self._uses[kept] // 2
-        return found
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, others = self._ask_model(words.filter(is_plain)), self._ask_library(words.filter(~is_plain))
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([plain, others]).take(places)
 
     def _ask_model(self, plain_words: pa.Array) -> pa.Array:
         """Going straight to the library's model takes a third of the time of going through its splitting."""
-        text, space = "".join(plain_words.to_pylist()), BYTE_ALPHABET[ord(" ")]
-        text, prefix = (text.lower(), "") if self._lower_case else (text, space)
+        text = "\0".join(plain_words.to_pylist())
+        if self._lower_case:
+            text = text.lower().replace(" ", "")
+        spelt = text.encode().decode("latin-1").translate(BYTE_ALPHABET)
         tokenize, ids, offsets = self._tokenizer.model.tokenize, [], [0]
-        for word in text.encode().decode("latin-1").translate(BYTE_ALPHABET).split(space)[1:]:
-            ids += [token.id for token in tokenize(prefix + word)]
+        for word in spelt.split(BYTE_ALPHABET[0])[: len(plain_words)]:
+            ids += [token.id for token in tokenize(word)]
             offsets.append(len(ids))
         return pa.ListArray.from_arrays(offsets, np.array(ids, ID_TYPE))
 
@@ -105,6 +92,10 @@ class Encoder:
             parts.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
         return pa.concat_arrays(parts)
 
+    @cached_property
+    def _cache(self) -> WordCache:
+        return WordCache(self._slot_bits)
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # A task has one core.
@@ -116,17 +107,23 @@ class Encoder:
 
 
 def _word_cuts(block: TextBlock) -> np.ndarray:
-    """The ends of texts and words, and the full stops and commas that follow an ASCII letter."""
-    stops = np.flatnonzero((block.data[1:] == ord(".")) | (block.data[1:] == ord(",")))
-    after_letter = (block.data[stops] >= ord("a")) & (block.data[stops] <= ord("z"))
-    is_cut = np.zeros(len(block.data) + 1, bool)
-    is_cut[np.concatenate([block.offsets, word_ends(block.data), stops[after_letter] + 1])] = True
+    """The ends of texts and of words, of a lone line break, and of a lower-case ASCII letter before a sign."""
+    data, ends = block.data, word_ends(block.data)
+    breaks = ends[data[ends] == ord("\n")]
+    before_letter = _within(data.take(breaks + 1, mode="clip") | np.uint8(0x20), "a", "z")
+    signs = np.flatnonzero(_within(data[1:], _SIGNS[0], _SIGNS[-1]) & _within(data[:-1], "a", "z")) + 1
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[np.concatenate([block.offsets, ends, breaks[before_letter] + 1, signs])] = True
     return np.flatnonzero(is_cut)
 
 
+def _within(data: np.ndarray, first: str, last: str) -> np.ndarray:
+    return (data >= ord(first)) & (data <= ord(last))
+
+
 def _splits_at_word_ends(settings: dict) -> bool:
     for token in settings["added_tokens"]:
-        if token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \t\n\v\f\r.,"):
+        if token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & {*whitespace, *_SIGNS}:
             return False
     byte_level = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
     is_byte_level = not settings["normalizer"] and byte_level.items() <= (settings["pre_tokenizer"] or {}).items()
