@@ -17,6 +17,7 @@ from halfstar.llm.arrays import find, offsets_of
 CHUNK_BYTES = 128
 
 _GUESS_BYTES = 16
+_MOST_CHUNKS_AHEAD = 1024
 _COUNT_BITS = 10
 _COUNT_MASK = (1 << _COUNT_BITS) - 1
 _STATE_BITS = 32
@@ -60,15 +61,18 @@ class TransitionTable:
         guesses = np.roll(self._run(np.full(len(chunks), _START), chunks[:, -_GUESS_BYTES:])[0], 1)
         guesses[bounds[:-1]] = _START
         pending = guessed = _keys(np.arange(len(chunks)), guesses)
-        found, further = [], set()
+        found, further, reach = [], set(), 1
         while len(pending):
             chunk, entered = np.divmod(pending, 1 << _STATE_BITS)
             left, emitted = self._run(entered, chunks[chunk])
             leads_to = np.where(is_last[chunk], -1, _keys(chunk + 1, left))
             found.append((pending, leads_to, emitted))
             unforeseen = set(leads_to[find(guessed, leads_to) < 0].tolist()) - further - {-1}
-            further |= unforeseen
-            pending = np.fromiter(unforeseen, np.int64)
+            # Such states recur all through a long run of one pattern, so they are tried ever further ahead.
+            ahead = np.fromiter(unforeseen, np.int64)[:, None] + _keys(np.arange(reach), 0)
+            pending = np.fromiter(set(ahead[ahead < _keys(len(chunks), 0)].tolist()) - further, np.int64)
+            further.update(pending.tolist())
+            reach = min(2 * reach, _MOST_CHUNKS_AHEAD)
 
         entries, exits, counts = np.hstack(found)
         order = np.argsort(entries)

@@ -61,6 +61,11 @@ def test_words_made_of_tokens_are_counted_like_the_library():
     assert_counts(TokenCounter(read_tokenizer(WORD_TOKENIZER), max_states=2000, block_bytes=5000), texts)
 
 
+def test_long_runs_of_one_pattern_are_counted_like_the_library():
+    texts = ["see " + "a" * 100_003, "x" + "ha" * 20_000 + "=" * 30_001 + "abc" * 9000, "é" * 20_001]
+    assert_counts(TokenCounter(read_tokenizer(WORD_TOKENIZER)), texts)
+
+
 def test_chunks_compose_even_if_the_machine_never_forgets_where_it_began():
     class EverySeventh:
         start = 0
