@@ -14,7 +14,7 @@ from halfstar.llm.arrays import slices
 from halfstar.llm.components import with_component_id, with_group
 from halfstar.llm.graph_index import GraphSettings, Points, range_search
 from halfstar.llm.vectors import Vectors, has_direction
-from halfstar.llm.workers import ship_package
+from halfstar.llm.workers import prepare_workers
 from halfstar.operators.joins import Lookup, attach
 from halfstar.runtime import materialize, materialize_and_measure
 
@@ -52,7 +52,7 @@ def embedding_groups(
     and are kept or not by their id. A null id is never the smallest, so it is kept only in a group without another.
     Other columns are ignored, and an empty table gives no rows.
     """
-    ship_package(embeddings.sparkSession)
+    prepare_workers(embeddings.sparkSession)
     rows = embeddings.select("vec_id", F.when(has_direction("embedding"), F.col("embedding")).alias("embedding"))
     points = _distinct_points(rows)
     expected = _true_link_counts(points, threshold, audit_rows)

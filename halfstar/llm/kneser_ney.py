@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.arrays import distinct, find
 from halfstar.llm.blocks import text_blocks
 from halfstar.llm.words import ORDER, SYMBOL_BITS, WORD_BLOCK_BYTES, WORD_LEVEL, Words, last_symbols
-from halfstar.llm.workers import ship_package
+from halfstar.llm.workers import prepare_workers
 from halfstar.runtime import materialize_columnar, measuring
 
 DISCOUNT = 0.75
@@ -75,7 +75,7 @@ class ClassModels:
         A word counts once per text, or per block of a very long one, so that no text can make it common alone. The
         probability of the n-grams that aren't kept goes to the backoff.
         """
-        ship_package(examples.sparkSession)
+        prepare_workers(examples.sparkSession)
         found = examples.mapInArrow(_count_expressions, "level INT, gram BIGINT, toxic BIGINT, ordinary BIGINT")
         counts, n_words = measuring(
             found.groupBy("level", "gram").sum(*_CLASSES).toDF(*found.columns),

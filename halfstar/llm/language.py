@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.arrays import find
 from halfstar.llm.blocks import text_blocks
 from halfstar.llm.words import ORDER, SYMBOL_BITS, WORD_BLOCK_BYTES, WORD_END, WORD_LEVEL, Words, last_symbols
-from halfstar.llm.workers import apply_model, ship_package
+from halfstar.llm.workers import apply_model, prepare_workers
 from halfstar.operators.joins import Lookup, attach
 from halfstar.runtime import materialize_columnar
 
@@ -47,7 +47,7 @@ class LanguageModel:
         The model keeps the features whose share of their language and level is so large that there can't be more than
         ``max_features`` of them, which bounds its size. Allow some hundred thousand per language.
         """
-        ship_package(examples.sparkSession)
+        prepare_workers(examples.sparkSession)
         labelled = examples.selectExpr("string(lang) AS lang", "string(text) AS text").where("lang IS NOT NULL")
         by_size = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
         languages = [row.lang for row in by_size.take(max_features // WORD_LEVEL + 1)]

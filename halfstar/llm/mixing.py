@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm import cube
-from halfstar.llm.workers import ship_package
+from halfstar.llm.workers import prepare_workers
 from halfstar.operators.joins import Lookup, attach
 from halfstar.operators.ranking import with_position
 from halfstar.runtime import materialize
@@ -101,7 +101,7 @@ def _fill_level(sources: DataFrame, budget: float, max_repeats: int) -> float:
 
 def _draw(entrants: DataFrame, most_cells: int, fan_in: int) -> DataFrame:
     """Round every ``chance``. What a source's cells leave undecided flies on in fewer cells, and the last one lands."""
-    ship_package(entrants.sparkSession)
+    prepare_workers(entrants.sparkSession)
     is_decided = F.col("chance").isin(0.0, 1.0)
     decided = []
     for level in count():

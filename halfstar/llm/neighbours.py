@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import slices
 from halfstar.llm.vectors import Vectors, has_direction
-from halfstar.llm.workers import ship_package
+from halfstar.llm.workers import prepare_workers
 from halfstar.operators.ranking import top_rows_per_group
 from halfstar.runtime import available_cores, fixed_partitions, materialize_and_measure
 
@@ -46,7 +46,7 @@ def nearest_neighbours(
     are ignored, and if either table is empty so is the result. A block holds about ``block_values`` components.
     """
     spark = queries.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     (queries, n_queries, query_size), (candidates, n_candidates, size) = _usable(queries), _usable(candidates)
     dimension = max(query_size, size)
     n_rows = max(1, math.ceil(n_queries * dimension / block_values))

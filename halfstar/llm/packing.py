@@ -15,7 +15,7 @@ from halfstar.llm.arrays import offsets_of, ranges
 from halfstar.llm.blocks import BLOCK_BYTES, row_slices
 from halfstar.llm.complements import pack_lengths
 from halfstar.llm.tokens import Encoder, id_strings
-from halfstar.llm.workers import ship_package
+from halfstar.llm.workers import prepare_workers
 from halfstar.runtime import materialize_and_measure
 
 SEQUENCE_TOKENS = 2048
@@ -33,7 +33,7 @@ def cut_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: int
     own pieces, also if its id is null or repeated. Other columns are ignored.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     encoder = spark.sparkContext.broadcast(Encoder(tokenizer))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,7 +65,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces
     only the layout is wanted; an earlier ``sequence_id`` or ``offset`` is replaced. No pieces give no rows. A length
     that is null or not from 1 to ``capacity`` is an error.
     """
-    ship_package(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
     numbered, totals = materialize_and_measure(
         pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("serial")),

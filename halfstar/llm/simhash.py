@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from halfstar.llm.components import join_up, with_component_id, with_group
-from halfstar.llm.workers import apply_model, ship_package
+from halfstar.llm.workers import apply_model, prepare_workers
 from halfstar.operators.joins import Lookup, attach
 from halfstar.runtime import materialize, materialize_and_measure
 
@@ -82,7 +82,7 @@ def simhash(spark: SparkSession, text: Column, shingle_words: int = SHINGLE_WORD
 
 def close_links(fingerprints: DataFrame, radius: int = RADIUS, tile_rows: int = TILE_ROWS) -> DataFrame:
     """``(node, other)`` links that connect the values of ``fingerprint`` as all pairs within ``radius`` would."""
-    ship_package(fingerprints.sparkSession)
+    prepare_workers(fingerprints.sparkSession)
     values, totals = materialize_and_measure(fingerprints.select("fingerprint").distinct(), n_values=F.count("*"))
     n_zones = max(1, math.ceil(totals["n_values"] / (_TILES_PER_ZONE * tile_rows)))
     zones = [F.pmod(F.xxhash64(F.col("fingerprint").bitwiseAND(mask)), n_zones) for mask in _band_masks(radius + 1)]

@@ -25,7 +25,7 @@ from halfstar.llm.arrays import offsets_of
 from halfstar.llm.blocks import BLOCK_BYTES, row_slices
 from halfstar.llm.grammar import Grammar
 from halfstar.llm.tokens import Encoder, id_strings
-from halfstar.llm.workers import ship_package
+from halfstar.llm.workers import prepare_workers
 from halfstar.runtime import small_frame
 
 SHARD_TOKENS = 1 << 20
@@ -47,7 +47,7 @@ def write_token_files(
     their texts. Other columns are ignored, and an empty table gives a folder without shards.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     encoder = spark.sparkContext.broadcast(Encoder(tokenizer))
 
     def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +101,7 @@ class TokenFiles:
                     texts = id_strings(ids, offsets[first : last + 1] - offsets[first])
                     yield pa.record_batch({"doc_id": doc_ids[first:last], "start": starts, "ids": texts})
 
-        ship_package(self.spark)
+        prepare_workers(self.spark)
         shards = self.shards()
         if between:
             shards = shards.where((F.col("last_id") >= between[0]) & (F.col("first_id") <= between[1]))
@@ -117,7 +117,7 @@ class TokenFiles:
                 ids = Grammar.from_bytes(shard["grammar"].as_py()).expand(first - origin, last - origin)
                 yield pa.record_batch({"start": [first], "ids": [ids.tobytes()]})
 
-        ship_package(self.spark)
+        prepare_workers(self.spark)
         first, last = F.greatest("start", F.lit(start)), F.least(F.col("start") + F.col("n_tokens"), F.lit(stop))
         needed = self.shards().select("start", first.alias("first"), last.alias("last"), "grammar")
         return needed.where("first < last").mapInArrow(decode, "start BIGINT, ids BINARY")

@@ -44,9 +44,9 @@ class ToxicityModel:
         """
         spark = documents.sparkSession
         usable = labels.select("doc_id", F.col("toxic").try_cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
-        verdicts = usable.groupBy("doc_id").agg((F.max("toxic") == 1).alias("is_toxic"))
-        verdicts, totals = materialize_and_measure(verdicts, n_ids=F.count("*"))
-        chosen = bounded_sample(verdicts, totals["n_ids"], max_examples, "doc_id", "toxicity")
+        labelled = usable.groupBy("doc_id").agg((F.max("toxic") == 1).alias("is_toxic"))
+        labelled, totals = materialize_and_measure(labelled, n_ids=F.count("*"))
+        chosen = bounded_sample(labelled, totals["n_ids"], max_examples, "doc_id", "toxicity")
         texts = documents.selectExpr("doc_id", "string(text) AS text")
         examples = materialize_columnar(texts.join(F.broadcast(chosen), "doc_id").drop("doc_id"))
 

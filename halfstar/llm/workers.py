@@ -22,7 +22,7 @@ _supplied: WeakSet[SparkContext] = WeakSet()
 _supply_lock = threading.Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
     """Let the workers import this package, so that it need not be installed on the cluster."""
     context = spark.sparkContext
     with _supply_lock:
@@ -48,7 +48,7 @@ def apply_model[Model](
 
     A worker unpacks the model once and keeps it, with whatever it caches, from one task of the job to the next.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     def over_batch(values: pa.Array) -> pa.Array:
