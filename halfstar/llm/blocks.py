@@ -14,6 +14,7 @@ from halfstar.llm.arrays import offsets_of
 BLOCK_BYTES = 4 << 20
 
 _SEARCH_BYTES = 4096
+_INSIDE_CHARACTER = 0b10
 _WIDE_SPACES = [character.encode() for character in map(chr, range(0x80, 0x3001)) if character.isspace()]
 _ENDS_WIDE_SPACE = np.zeros((256, 256), bool)
 _ENDS_WIDE_SPACE[[space[-2] for space in _WIDE_SPACES], [space[-1] for space in _WIDE_SPACES]] = True
@@ -64,15 +65,20 @@ def row_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
         start = stop
 
 
-def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[TextBlock]:
-    """All of ``texts``, in order; null is empty. A text that exceeds a block is cut, where a word ends."""
+def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES, split_words: bool = False) -> Iterator[TextBlock]:
+    """All of ``texts``, in order; null is empty. A text that exceeds a block is cut, where a word ends.
+
+    With ``split_words``, a stretch without white space that is itself longer than a block is cut between characters.
+    """
     for rows in row_slices(texts, block_bytes):
         data, offsets = bytes_of(texts[rows])
         if len(data) <= block_bytes:
             yield TextBlock(rows, data, offsets)
             continue
         while len(data):
-            cut = _next_word_end(data, block_bytes)
+            cut = _next_word_end(data[: 2 * block_bytes] if split_words else data, block_bytes)
+            while cut < len(data) and data[cut] >> 6 == _INSIDE_CHARACTER:
+                cut += 1
             yield TextBlock(rows, data[:cut], np.array([0, cut]))
             data = data[cut:]
 

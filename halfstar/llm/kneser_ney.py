@@ -21,8 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import distinct, find
-from halfstar.llm.blocks import text_blocks
-from halfstar.llm.words import ORDER, SYMBOL_BITS, WORD_BLOCK_BYTES, WORD_LEVEL, Words, last_symbols
+from halfstar.llm.words import ORDER, SYMBOL_BITS, WORD_LEVEL, last_symbols, word_blocks
 from halfstar.llm.workers import prepare_workers
 from halfstar.runtime import materialize_columnar, measuring
 
@@ -106,14 +105,13 @@ class ClassModels:
     def margins(self, texts: pa.Array) -> pa.Array:
         """The toxic minus the ordinary log-likelihood of each text, per symbol. It is null without a word."""
         totals, n_symbols = np.zeros((2, len(texts)))
-        for block in text_blocks(texts, WORD_BLOCK_BYTES):
-            words = Words.of(block)
+        for words in word_blocks(texts):
             discounted, weights = self.vocabulary.look_up(words.hashes)
             spelt = np.log(weights) + words.sum_by_word(np.log(self.spelling_probabilities(words.windows)))
             counted = np.log(discounted, out=np.full_like(discounted, -np.inf), where=discounted > 0)
             toxic, ordinary = np.logaddexp(counted, spelt).T
-            totals[block.rows] += words.sum_by_text(toxic - ordinary, block.rows)
-            n_symbols[block.rows] += words.sum_by_text(words.lengths, block.rows)
+            words.add_by_text(totals, toxic - ordinary)
+            words.add_by_text(n_symbols, words.lengths)
         return pa.array(totals / np.maximum(n_symbols, 1), mask=n_symbols == 0)
 
 
@@ -148,10 +146,9 @@ def _discounted(counts: DataFrame, totals: dict[str, Column]) -> DataFrame:
 def _count_expressions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         is_toxic = batch["is_toxic"].to_numpy(zero_copy_only=False)
-        for block in text_blocks(batch["text"], WORD_BLOCK_BYTES):
-            words = Words.of(block)
+        for words in word_blocks(batch["text"]):
             text, word = np.divmod(distinct(words.text_of << 32 | words.word_of), 1 << 32)
-            in_toxic = is_toxic[block.rows][text]
+            in_toxic = is_toxic[words.rows][text]
             per_word = [np.bincount(word[among], minlength=len(words.lengths)) for among in (in_toxic, ~in_toxic)]
             toxic, ordinary = (np.append(counts, words.count_windows(counts)) for counts in per_word)
             levels = np.repeat(np.int32([WORD_LEVEL, ORDER]), [len(words.lengths), len(words.windows)])

@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import find
-from halfstar.llm.blocks import text_blocks
-from halfstar.llm.words import ORDER, SYMBOL_BITS, WORD_BLOCK_BYTES, WORD_END, WORD_LEVEL, Words, last_symbols
+from halfstar.llm.words import ORDER, SYMBOL_BITS, WORD_END, WORD_LEVEL, Words, last_symbols, word_blocks
 from halfstar.llm.workers import apply_model, prepare_workers
 from halfstar.operators.joins import Lookup, attach
 from halfstar.runtime import materialize_columnar
@@ -89,17 +88,16 @@ class LanguageModel:
     def predict(self, texts: pa.Array) -> pa.StructArray:
         evidence = np.zeros((max(1, len(self.languages)), len(texts)))
         n_words, n_known = np.zeros((2, len(texts)))
-        for block in text_blocks(texts, WORD_BLOCK_BYTES):
-            words = Words.of(block)
+        for words in word_blocks(texts):
             owners, features = self._back_off(words)
             n_features = np.bincount(owners, minlength=len(words.lengths))
-            n_words[block.rows] += words.sum_by_text(np.ones(len(n_features)), block.rows)
-            n_known[block.rows] += words.sum_by_text(n_features > 0, block.rows)
+            words.add_by_text(n_words, np.ones(len(n_features)))
+            words.add_by_text(n_known, n_features > 0)
             for total, (places, known_gains) in zip(evidence, self.profiles):
                 gains = np.zeros(len(self.features), np.float32)
                 gains[places] = known_gains
                 per_word = np.bincount(owners, gains[features], len(n_features)) / np.maximum(n_features, 1)
-                total[block.rows] += words.sum_by_text(per_word, block.rows)
+                words.add_by_text(total, per_word)
 
         # The words of a text are not independent, so certainty is let grow only with the root of their number.
         odds = np.exp((evidence - evidence.max(axis=0)) / np.sqrt(np.maximum(n_known, 1)))
@@ -140,8 +138,7 @@ def _gram_features(windows: np.ndarray, level: int) -> np.ndarray:
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in batch["lang"].unique():
-            for block in text_blocks(batch["text"].filter(pc.equal(batch["lang"], language)), WORD_BLOCK_BYTES):
-                words = Words.of(block)
+            for words in word_blocks(batch["text"].filter(pc.equal(batch["lang"], language))):
                 per_word = np.bincount(words.word_of)
                 per_window = words.count_windows(per_word)
                 grams = [_gram_features(words.windows, level) for level in range(1, ORDER + 1)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from halfstar.llm.arrays import offsets_of, ranges
-from halfstar.llm.blocks import BLOCK_BYTES, TextBlock, bytes_of, strings_at
+from halfstar.llm.blocks import BLOCK_BYTES, TextBlock, bytes_of, strings_at, text_blocks
 
 # A window is the last five symbols of a word so far, the latest in the lowest bits. Before the word they are 0.
 ORDER = 5
@@ -18,7 +19,6 @@ SYMBOL_BITS = 12
 # An n-gram is on level n, and a whole word above them all.
 WORD_LEVEL = ORDER + 1
 WORD_END = ord(" ")
-WORD_BLOCK_BYTES = BLOCK_BYTES // 2
 
 # Latin, Greek, Cyrillic, Hebrew and Arabic letters are their own symbols. All others share the upper half.
 _OWN_SYMBOLS = 1 << (SYMBOL_BITS - 1)
@@ -27,18 +27,24 @@ _ASCII_FOLDING = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else WORD_END
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def word_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES // 2) -> Iterator[Words]:
+    """The words of all ``texts``, a block at a time."""
+    return map(Words.of, text_blocks(texts, block_bytes, split_words=True))
+
+
 def last_symbols(windows: np.ndarray, n_symbols: int | np.ndarray) -> np.ndarray:
     return windows & ((1 << SYMBOL_BITS * n_symbols) - 1)
 
 
 @dataclass(frozen=True)
 class Words:
-    """Lower-case runs of letters and marks.
+    """The lower-case runs of letters and marks in some ``rows`` of a batch.
 
     Each occurrence has its text in ``text_of`` and its distinct word in ``word_of``. A distinct word has ``lengths``
     symbols, its end included; for each of them in turn ``window_of`` points into the distinct ``windows``.
     """
 
+    rows: slice
     text_of: np.ndarray
     word_of: np.ndarray
     lengths: np.ndarray
@@ -55,8 +61,8 @@ class Words:
         word_of = np.concatenate([chunk.indices for chunk in coded.chunks])[1:] - 1
         text_of = pc.list_parent_indices(split).to_numpy()
         lengths, windows = _spell(coded.chunks[-1].dictionary[1:])
-        is_word = word_of >= 0
-        return cls(text_of[is_word], word_of[is_word], lengths, np.array(windows.indices), np.array(windows.dictionary))
+        text_of, word_of = text_of[word_of >= 0], word_of[word_of >= 0]
+        return cls(block.rows, text_of, word_of, lengths, np.array(windows.indices), np.array(windows.dictionary))
 
     @cached_property
     def starts(self) -> np.ndarray:
@@ -76,8 +82,9 @@ class Words:
         """How often each window occurs, given how often each word does."""
         return np.bincount(self.window_of, np.repeat(per_word, self.lengths)).astype(np.int64)
 
-    def sum_by_text(self, per_word: np.ndarray, rows: slice) -> np.ndarray:
-        return np.bincount(self.text_of, per_word.take(self.word_of), rows.stop - rows.start)
+    def add_by_text(self, totals: np.ndarray, per_word: np.ndarray) -> None:
+        """Add to each row's entry in the batch's ``totals`` the values of all its words."""
+        totals[self.rows] += np.bincount(self.text_of, per_word.take(self.word_of), len(totals[self.rows]))
 
 
 def _spell(words: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:

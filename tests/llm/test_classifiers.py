@@ -11,10 +11,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from halfstar.llm.blocks import text_blocks
 from halfstar.llm.language import LanguageModel
 from halfstar.llm.toxicity import THRESHOLD, ToxicityModel
-from halfstar.llm.words import SYMBOL_BITS, Words
+from halfstar.llm.words import SYMBOL_BITS, word_blocks
 from halfstar.runtime import small_frame
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, TEXTS, insulting, prose
 
@@ -63,12 +62,16 @@ def plain_language_score(text: str) -> tuple[str, float]:
 
 
 def test_words_are_lower_case_runs_of_letters():
-    (block,) = text_blocks(pa.array([None, "", "Éa—éa, 12 B!", "…", "b"]))
-    words = Words.of(block)
+    (words,) = word_blocks(pa.array([None, "", "Éa—éa, 12 B!", "…", "b"]))
     assert (words.text_of.tolist(), words.word_of.tolist()) == ([2, 2, 2, 4], [0, 0, 1, 1])
     assert words.lengths.tolist() == [3, 2]
 
 
+def test_a_text_without_white_space_is_still_taken_in_bounded_blocks():
+    n_letters = [(words.lengths - 1).sum() for words in word_blocks(pa.array(["語" * 1000]), block_bytes=50)]
+    assert sum(n_letters) == 1000 and max(n_letters) < 40
+
+
 @pytest.mark.parametrize("text", ["Ka ber", "kakitomu bergenschung", "xten xte", "eee ttt", "да ka 日本"])
 def test_language_scores_back_off_as_in_plain_python(languages, text):
     winner, score = plain_language_score(text)
@@ -114,7 +117,7 @@ def test_unseen_texts_are_toxic_exactly_if_they_insult(toxicity):
 
 
 def test_both_spelling_models_are_distributions_in_any_context(toxicity):
-    for window in Words.of(*text_blocks(pa.array(["zorblax kakit qq"]))).windows:
+    for window in next(word_blocks(pa.array(["zorblax kakit qq"]))).windows:
         continuations = window >> SYMBOL_BITS << SYMBOL_BITS | np.arange(1 << SYMBOL_BITS)
         probabilities = toxicity.models.spelling_probabilities(continuations)
         assert probabilities.min() > 0
