@@ -63,6 +63,13 @@ def test_six_hundred_overlapping_tags_match_a_dense_solve_at_a_flat_cost_per_ste
     assert len(found) > MAX_DIRECT_FEATURES and 10 < len(estimates) < 40 and max(estimates) < 2 * estimates[1]
 
 
+def test_cold_start_learns_from_more_tags_than_are_solved_directly(frame):
+    movies = [(movie, None, f"{movie % 601}|{movie % 2}x") for movie in range(3005)]
+    ratings = frame([(1, movie, 2.0 + 2 * (movie % 2), 1) for movie, _, _ in movies], RATINGS)
+    found = predict_movie_means(ratings, model_catalogue(frame(movies, MOVIES)))
+    assert found.where("abs(prediction - mean_rating) < 0.1").count() == len(movies)
+
+
 def test_cold_start_beats_the_baseline_without_seeing_its_own_fold(frame):
     genres = ["Good", "Bad", "Good|Plain", "Plain", None, "", "Bad|Bad"]
     movies = [(movie, f"Film ({1950 + movie % 3 * 30})", genres[movie % 7]) for movie in range(-150, 150)]
