@@ -68,9 +68,13 @@ def mix_sources(
 
 
 def apply_mix(documents: DataFrame, mix: DataFrame) -> DataFrame:
-    """Each row of ``documents``, unchanged, as many times as a plan of :func:`mix_sources` says."""
-    copies = Lookup.of(mix.where("copies > 0").select("doc_id", "source", "copies"), "doc_id", "source")
-    taken = attach(documents.select("doc_id", "source", F.struct("*").alias("row")), copies, how="inner")
+    """Each row of ``documents``, unchanged, as many times as a plan of :func:`mix_sources` says.
+
+    The plan has a row per document, so it is never broadcast. Spark splits the join's partition of a much repeated row.
+    """
+    rows = documents.select(F.struct("doc_id", "source").alias("unit"), F.struct("*").alias("row"))
+    copies = mix.where("copies > 0").select(F.struct("doc_id", "source").alias("unit"), "copies")
+    taken = rows.join(copies.hint("shuffle_hash"), "unit")
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
