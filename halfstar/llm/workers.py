@@ -17,12 +17,25 @@ from pyspark.sql import functions as F
 
 from halfstar.runtime import fresh_folder, locate
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 12 << 20
+
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supply_lock = threading.Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
+    """Supply the workers with this package and, unless the session has a size of its own, with smaller batches.
+
+    Spark's default batch suits narrow rows. One of texts is held several times over, on both sides of the socket.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Let the workers import this package, so that it need not be installed on the cluster."""
     context = spark.sparkContext
     with _supply_lock:
