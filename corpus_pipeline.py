@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input tables. All but the
-last return rows of the documents, unchanged. The operators' docstrings say what becomes of odd rows.
+last return rows of the documents, unchanged and with any further columns, whatever their names. Every stage reads even
+the longest text in full, and gives no rows for an empty table.
 """
 
 from __future__ import annotations
@@ -9,33 +10,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.llm import jobs
-from halfstar.llm.mixing import apply_mix
+from halfstar.llm.mixing import apply_mix, word_count
 from halfstar.llm.simhash import drop_near_duplicates
 from halfstar.runtime import fresh_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or are not clearly in one of the corpus's languages."""
+    """Drop the texts that are null, have no letter, or are not clearly in one of the corpus's languages.
+
+    Only the text decides, so repeated rows share their fate, and a null in another column doesn't matter.
+    """
     return jobs.learn_languages(docs).keep_recognised(docs)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that a model learnt from ``labels`` takes for toxic. Texts without words stay."""
+    """Drop the texts that a model learnt from ``labels`` takes for toxic, also those just on its threshold.
+
+    Null and empty texts stay. Only the text decides, so repeated rows share their fate, with an id or without.
+    """
     return jobs.learn_toxicity(docs, jobs.read_table(spark, sf_dir, "labels")).keep_harmless(docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of exact and near copies, that with the smallest id."""
+    """Keep one row of each group of exact and near copies, that with the smallest id.
+
+    Null ids come last, and a repeated row stays once. All texts without words, null among them, are one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each row from none to three times, under its own id, so that the sources get their shares."""
-    return apply_mix(docs, jobs.plan_mix(docs))
+    """Take each row from none to three times, under its own id, so that the sources get their shares.
+
+    Null is a source of its own, a null or empty text weighs nothing, and repeated rows are taken equally often.
+    """
+    return apply_mix(docs, word_count("text"), jobs.plan_mix(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay every row out in sequences of 2,048 tokens. A document that the mix repeats is placed each time."""
+    """Lay every row out in sequences of 2,048 tokens. A document that the mix repeats is placed each time.
+
+    A null or empty text is only its end id, a null id is placed like any other, and equal lengths go by id.
+    """
     return jobs.packing_layout(docs)
 
 

@@ -1,7 +1,8 @@
 """The cube method of balanced sampling (Deville and Tillé, 2004), for one bounded cell of documents.
 
 The chances of being drawn walk at random to 0 or 1, always within the null space of two constraints. So each document
-keeps its chance on average, while the expected number of documents and their expected size never change.
+keeps its chance on average, while the expected number of rows and their expected size never change. A document stands
+for ``n_rows`` rows, usually one, whose mean size is in ``sizes``.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ def undecided(chances: np.ndarray) -> np.ndarray:
     return np.flatnonzero((chances > 0) & (chances < 1))
 
 
-def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> None:
-    """Decide, in place, all but ``LANDING_UNITS`` of the chances. ``sizes`` must ascend.
+def fly(chances: np.ndarray, sizes: np.ndarray, n_rows: np.ndarray, random: np.random.Generator) -> None:
+    """Decide, in place, all but ``LANDING_UNITS`` of the chances. The documents must ascend by their total size.
 
     Three documents leave one direction free, along which they move until one of them is decided; all triples move at
     once. The largest documents wait for the landing, because only each other can make up for them.
@@ -33,20 +34,21 @@ def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) ->
         triples = units[: 3 * n_triples].reshape(-1, 3)
         direction = np.cross(sizes[triples], np.ones(3))
         direction[~direction.any(axis=1)] = 1, -1, 0
+        direction /= n_rows[triples]
         forward, backward = _room(chances[triples], direction), _room(chances[triples], -direction)
         step = np.where(random.random(n_triples) * (forward + backward) < backward, forward, -backward)
         moved = chances[triples] + step[:, None] * direction
         chances[triples] = np.where(np.abs(moved - moved.round()) < _ROUNDING, moved.round(), moved)
 
 
-def land(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> None:
+def land(chances: np.ndarray, sizes: np.ndarray, n_rows: np.ndarray, random: np.random.Generator) -> None:
     """Decide the last few in place: draw among all their roundings, by likelihood and by how well each balances."""
     units = undecided(chances)
     if not len(units):
         return
     open_chances, open_sizes = chances[units], sizes[units]
     roundings = np.array(list(product((0.0, 1.0), repeat=len(units))))
-    misses = roundings - open_chances
+    misses = (roundings - open_chances) * n_rows[units]
     imbalance = misses.sum(axis=1) ** 2 + (misses @ open_sizes / (_SIZE_TOLERANCE * open_sizes.mean() or 1)) ** 2
     likelihood = roundings @ np.log(open_chances / (1 - open_chances))
     chances[units] = roundings[np.argmax(likelihood - imbalance + random.gumbel(size=len(roundings)))]

@@ -20,6 +20,10 @@ from halfstar.runtime import materialize
 
 MAX_REPEATS = 3
 CELL_ROWS = 4096
+HOT_ROWS = 4096
+
+# The rows that are drawn together. Those without an id can only be told apart by their size.
+_UNIT = ("doc_id", "source", "size_without_id")
 
 
 def word_count(text: Column | str) -> Column:
@@ -44,40 +48,60 @@ def mix_sources(
     that remains. Those chances are rounded by the cube method, so a source's size and number of documents come out
     nearly exact. The result depends on the rows and the ``seed``, not on their order or partitioning.
 
-    Null is a source and an id like any other. A null size is 0; such documents are drawn like the rest, unless their
-    whole source has no size. Rows that share id and source are one document, of their total size. Equal sizes and very
-    long texts need no care. Other columns are ignored, and an empty table gives no rows.
+    Every row is returned, with its own size. Rows that share id and source are drawn together, as are a source's rows
+    of one size that have no id. Null is a source like any other. A null size is 0; such documents are drawn like the
+    rest, unless their whole source has no size. Equal sizes and very long texts need no care. Other columns are
+    ignored, and an empty table gives no rows.
     """
-    sized = documents.select("doc_id", "source", F.coalesce(size.cast("bigint"), F.lit(0)).alias("size"))
-    units = materialize(sized.groupBy("doc_id", "source").agg(F.sum("size").alias("size")))
+    sized = materialize(documents.select(*_unit(size), _whole(size).alias("size")))
     n_cells = F.ceil(F.count("*") / cell_rows).alias("n_cells")
-    sources = _weighted(materialize(units.groupBy("source").agg(F.sum("size").alias("source_size"), n_cells)), weights)
+    sources = _weighted(materialize(sized.groupBy("source").agg(F.sum("size").alias("source_size"), n_cells)), weights)
     target = F.least(F.col("weight") * _fill_level(sources, budget, max_repeats), F.col("source_size") * max_repeats)
     targets, totals = Lookup.with_totals(
         sources.select("source", "source_size", "n_cells", target.alias("target")), ["source"], most=F.max("n_cells")
     )
 
     rate = F.least(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)), F.lit(max_repeats))
-    ticket = F.xxhash64(F.lit(seed), "doc_id", "source")
+    ticket = F.xxhash64(F.lit(seed), *_UNIT)
+    units = sized.groupBy(*_UNIT).agg(F.sum("size").alias("size"), F.count("*").alias("n_rows"))
     entrants = attach(units, targets).withColumns(
         {"certain": F.floor(rate), "chance": rate % 1, "ticket": ticket, "cell": F.pmod(ticket, "n_cells")}
     )
-    drawn = _draw(entrants, totals["most"] or 1, fan_in=max(2, cell_rows // cube.LANDING_UNITS))
-    mix = drawn.selectExpr("doc_id", "source", "size", "source_size", "target", "certain + bigint(chance) AS copies")
+    drawn = materialize(_draw(entrants, totals["most"] or 1, fan_in=max(2, cell_rows // cube.LANDING_UNITS)))
+    repeated = attach(sized, Lookup.of(drawn.where("n_rows > 1").drop("size"), *_UNIT), how="inner")
+    rows = drawn.where("n_rows = 1").unionByName(repeated)
+    mix = rows.selectExpr("doc_id", "source", "size", "source_size", "target", "certain + bigint(chance) AS copies")
     return mix.withColumn("taken", F.col("copies") * F.col("size"))
 
 
-def apply_mix(documents: DataFrame, mix: DataFrame) -> DataFrame:
-    """Each row of ``documents``, unchanged, as many times as a plan of :func:`mix_sources` says.
+def apply_mix(documents: DataFrame, size: Column, mix: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Each row of ``documents``, unchanged, as many times as their plan by :func:`mix_sources` and ``size`` says.
 
-    The plan has a row per document, so it is never broadcast. Spark splits the join's partition of a much repeated row.
+    The plan is as long as the corpus, so it is joined by a shuffle. The few documents that have more than ``hot_rows``
+    rows would each crowd one task there, and are looked up apart.
     """
-    rows = documents.select(F.struct("doc_id", "source").alias("unit"), F.struct("*").alias("row"))
-    copies = mix.where("copies > 0").select(F.struct("doc_id", "source").alias("unit"), "copies")
-    taken = rows.join(copies.hint("shuffle_hash"), "unit")
+    rows = documents.select(*_unit(size), F.struct("*").alias("row"))
+    units = mix.groupBy(*_unit(F.col("size")), "copies").count()
+    hot = Lookup.of(units.where(F.col("count") > hot_rows).drop("count"), *_UNIT)
+    parts = []
+    if hot.n_rows:
+        parts.append(attach(rows, hot, how="inner").select("row", "copies"))
+        rows = attach(rows, hot.select(), how="left_anti")
+
+    unit = F.struct(*_UNIT).alias("unit")
+    shuffled = rows.select(unit, "row").join(units.select(unit, "copies").hint("shuffle_hash"), "unit")
+    taken = reduce(DataFrame.union, parts, shuffled.select("row", "copies")).where("copies > 0")
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
+def _whole(size: Column) -> Column:
+    return F.coalesce(size.cast("bigint"), F.lit(0))
+
+
+def _unit(size: Column) -> tuple[Column | str, ...]:
+    return "doc_id", "source", F.when(F.isnull("doc_id"), _whole(size)).alias("size_without_id")
+
+
 def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
     if isinstance(weights, Mapping):
         cases = [F.when(F.col("source").eqNullSafe(source), float(weight)) for source, weight in weights.items()]
@@ -126,9 +150,10 @@ def _draw(entrants: DataFrame, most_cells: int, fan_in: int) -> DataFrame:
 
 def _fly_cell(cell: pa.Table) -> pa.Table:
     cell = cell.sort_by([("size", "ascending"), ("ticket", "ascending")])
-    chances, sizes = cell["chance"].to_numpy().copy(), cell["size"].to_numpy().astype(float)
+    chances, n_rows = cell["chance"].to_numpy().copy(), cell["n_rows"].to_numpy()
+    sizes = cell["size"].to_numpy() / n_rows
     random = np.random.default_rng(abs(cell["ticket"][0].as_py()))
-    cube.fly(chances, sizes, random)
+    cube.fly(chances, sizes, n_rows, random)
     if cell["n_cells"][0].as_py() == 1:
-        cube.land(chances, sizes, random)
+        cube.land(chances, sizes, n_rows, random)
     return cell.set_column(cell.column_names.index("chance"), "chance", [chances])

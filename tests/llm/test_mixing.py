@@ -13,16 +13,17 @@ from tests.compare import bag
 SIZED = "doc_id BIGINT, source STRING, n_tokens BIGINT"
 
 
+@pytest.mark.parametrize("most_rows", [1, 5])
 @pytest.mark.parametrize("spread", [0, 1.2])
-def test_the_flight_keeps_both_totals_and_each_chance_on_average(spread):
+def test_the_flight_keeps_both_totals_and_each_chance_on_average(spread, most_rows):
     random = np.random.default_rng(0)
     sizes, start = np.sort(random.lognormal(5, spread, 40).round()), random.uniform(0.1, 0.9, 40)
-    flights = np.tile(start, (400, 1))
+    flights, n_rows = np.tile(start, (400, 1)), np.linspace(1, most_rows, 40).round()
     for chances in flights:
-        cube.fly(chances, sizes, random)
+        cube.fly(chances, sizes, n_rows, random)
         assert len(cube.undecided(chances)) <= cube.LANDING_UNITS
-    np.testing.assert_allclose(flights.sum(axis=1), start.sum())
-    np.testing.assert_allclose(flights @ sizes, start @ sizes)
+    np.testing.assert_allclose(flights @ n_rows, start @ n_rows)
+    np.testing.assert_allclose(flights @ (sizes * n_rows), start @ (sizes * n_rows))
     np.testing.assert_allclose(flights.mean(axis=0), start, atol=0.1)
 
 
@@ -47,6 +48,14 @@ def test_sources_meet_their_targets_however_the_rows_are_dealt(frame):
     assert (by_source.copies.max() - by_source.copies.min()).max() == 1 and max(mix["copies"].to_pylist()) == 3
 
 
+def test_rows_without_an_id_are_drawn_apart(frame):
+    rows = [(None, "ab"[size % 2], size) for size in range(100, 500)]
+    documents, size = frame(rows, SIZED), F.col("n_tokens")
+    mixed = apply_mix(documents, size, mix_sources(documents, size, {"a": 3, "b": 1})).toPandas()
+    shares = mixed.groupby("source").n_tokens.sum() / sum(range(100, 500))
+    np.testing.assert_allclose(shares, [0.75, 0.25], atol=0.003)
+
+
 def test_odd_rows_are_planned_and_repeated_as_they_are(frame):
     rows = [(1, "a", "x y"), (1, "a", "x y"), (None, "a", None), (2, None, " x\ty\nz\N{NO-BREAK SPACE}z w")]
     rows += [(3, "empty", ""), (4, "unwanted", "x " * 12)]
@@ -54,14 +63,16 @@ def test_odd_rows_are_planned_and_repeated_as_they_are(frame):
     mix = mix_sources(documents, word_count("text"), {"a": 9, None: 1, "empty": 1})
     assert bag(mix) == Counter(
         [
-            (1, "a", 4, 4, 12.0, 3, 12),
+            *[(1, "a", 2, 4, 12.0, 3, 6)] * 2,
             (None, "a", 0, 4, 12.0, 3, 0),
             (2, None, 4, 4, 8.0, 2, 8),
             (3, "empty", 0, 0, 0.0, 0, 0),
             (4, "unwanted", 12, 12, 0.0, 0, 0),
         ]
     )
-    assert bag(apply_mix(documents, mix)) == Counter((*row, "mine", 0) for row in rows[:3] * 3 + rows[3:4] * 2)
+    expected = Counter((*row, "mine", 0) for row in rows[:3] * 3 + rows[3:4] * 2)
+    for hot_rows in (0, 1, 2):
+        assert bag(apply_mix(documents, word_count("text"), mix, hot_rows)) == expected
 
 
 def test_an_empty_table_gives_an_empty_mix(frame):
