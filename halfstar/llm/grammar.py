@@ -58,6 +58,8 @@ class Grammar:
 
     def expand(self, start: int, stop: int) -> np.ndarray:
         """The ids from ``start`` up to ``stop``. The lengths lead straight to them: nothing else is expanded."""
+        if start == stop:
+            return np.zeros(0, ID_TYPE)
         first = np.searchsorted(self._positions, start, "right") - 1
         last = np.searchsorted(self._positions, stop)
         symbols, places = self.sequence[first:last], self._positions[first:last] - start

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, combinations_with_replacement
 
 import numpy as np
 import pytest
@@ -44,6 +44,14 @@ def test_any_span_of_any_run_expands_to_itself(repeats, data):
     assert (grammar.expand(0, len(ids)).tolist(), grammar.expand(start, stop).tolist()) == (ids, ids[start:stop])
 
 
+def test_every_span_expands_even_if_it_is_empty_and_lies_inside_a_rule():
+    ids = [7, 7, 9] * 20
+    grammar = Grammar.compress(np.array(ids))
+    assert len(grammar.rules) > 1
+    for start, stop in combinations_with_replacement(range(len(ids) + 1), 2):
+        assert grammar.expand(start, stop).tolist() == ids[start:stop]
+
+
 def test_rules_build_on_rules_until_a_repeated_passage_is_a_few_symbols():
     grammar = Grammar.compress(np.tile(np.random.default_rng(0).integers(50_000, size=200), 50))
     assert len(grammar.sequence) < 50 and grammar.rule_lengths.max() >= 200
