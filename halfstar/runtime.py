@@ -7,6 +7,7 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
@@ -26,11 +27,38 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _folder_lock = threading.Lock()
 _scratch_tables: ContextVar[list[tuple[JavaObject, JavaObject]]] = ContextVar("scratch_tables")
 
+_settings_lock = threading.Lock()
+_n_holders: Counter[tuple[SparkSession, str]] = Counter()
+_settings_found: dict[tuple[SparkSession, str], str | None] = {}
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+@contextmanager
+def holding(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]:
+    """Give a setting a value for the actions in the block. Blocks may overlap; the last restores what the first found.
+
+    Other threads of the session see the value meanwhile, so it should bear on speed alone.
+    """
+    with _settings_lock:
+        _settings_found.setdefault((spark, setting), spark.conf.get(setting, None))
+        spark.conf.set(setting, value)
+        _n_holders[spark, setting] += 1
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            _n_holders[spark, setting] -= 1
+            if not _n_holders[spark, setting]:
+                del _n_holders[spark, setting]
+                if (found := _settings_found.pop((spark, setting))) is None:
+                    spark.conf.unset(setting)
+                else:
+                    spark.conf.set(setting, found)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -76,20 +104,36 @@ def materialize_and_measure(frame: DataFrame, **measures: Column) -> tuple[DataF
     return materialize(observed), observation.get
 
 
-def materialize_columnar(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize_columnar(frame: DataFrame, partition_by: Sequence[str] = (), **options: str | int) -> DataFrame:
     """Like :func:`materialize`, as a scratch Parquet table that is removed when the application ends.
 
     It costs more to write and much less to read, so it suits large tables of which many passes each need a part.
+    ``options`` go to the writer.
     """
     spark = frame.sparkSession
-    scratch = fresh_folder(spark, "scratch")
+    scratch = scratch_folder(spark)
     # A dictionary pays only for text; for ids and times the writer would build one and then throw it away.
     dictionaries = {f"parquet.enable.dictionary#{name}": kind == "string" for name, kind in frame.dtypes}
-    frame.write.options(**dictionaries).parquet(scratch, partitionBy=list(partition_by) or None)
+    frame.write.options(**dictionaries, **options).parquet(scratch, "append", list(partition_by) or None)
+    return spark.read.schema(frame.schema).parquet(scratch)
+
+
+def materialize_in_turn(spark: SparkSession, frames: Iterable[DataFrame], schema: str) -> DataFrame:
+    """One scratch table of all ``frames``, each of which is written before the next is asked for."""
+    scratch = scratch_folder(spark)
+    for frame in frames:
+        frame.write.parquet(scratch, "append")
+    return spark.read.schema(schema).parquet(scratch)
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder on shared storage, which is removed when the application ends."""
+    scratch = fresh_folder(spark, "scratch")
     storage, location = locate(spark, scratch)
+    storage.mkdirs(location)
     storage.deleteOnExit(location)
     _scratch_tables.get([]).append((storage, location))
-    return spark.read.schema(frame.schema).parquet(scratch)
+    return scratch
 
 
 def store_and_release(build: Callable[[], DataFrame], store: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -111,9 +155,9 @@ class Successive:
     def __init__(self) -> None:
         self._previous: list[tuple[JavaObject, JavaObject]] = []
 
-    def store(self, frame: DataFrame) -> DataFrame:
+    def store(self, frame: DataFrame, **options: str | int) -> DataFrame:
         with _noting_scratch() as made:
-            stored = materialize_columnar(frame)
+            stored = materialize_columnar(frame, **options)
         _release(self._previous)
         self._previous = made
         return stored

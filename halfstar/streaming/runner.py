@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from halfstar.runtime import fixed_partitions, is_single_machine, materialize
+from halfstar.runtime import fixed_partitions, holding, is_single_machine, materialize
 from halfstar.sources.outputs import OutputFolder
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -45,7 +44,7 @@ class StreamJob:
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
         spark = self.stream.sparkSession
-        with _start_lock, _temporarily(spark, _state_settings(spark)):
+        with _start_lock, holding(spark, *_state_setting(spark)):
             return writer.option("checkpointLocation", self.output.path(f"checkpoints/{self.name}")).start()
 
     def catch_up(self) -> DataFrame:
@@ -69,22 +68,10 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     return feed.mapInArrow(thin_out, feed.schema).dropDuplicates(["event_id"])
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
+def _state_setting(spark: SparkSession) -> tuple[str, str | int]:
     """What a query's state needs. It keeps the settings that it first starts with."""
     if is_single_machine(spark):
         # Every partition commits its own files in every batch.
-        return {"spark.sql.shuffle.partitions": str(fixed_partitions(spark))}
+        return "spark.sql.shuffle.partitions", fixed_partitions(spark)
     # On a cluster the state soon outgrows the executors' heaps.
-    return {STATE_STORE_SETTING: spark.conf.get(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)}
-
-
-@contextmanager
-def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    with ExitStack() as restore:
-        for key, value in settings.items():
-            if (before := spark.conf.get(key, None)) is None:
-                restore.callback(spark.conf.unset, key)
-            else:
-                restore.callback(spark.conf.set, key, before)
-            spark.conf.set(key, value)
-        yield
+    return STATE_STORE_SETTING, spark.conf.get(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)

@@ -11,8 +11,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from halfstar.schemas import INPUT_TABLES
-
 TOLERANCE = 1e-9
 
 
@@ -28,11 +26,9 @@ def physical_plan(rows: DataFrame) -> str:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over views of the input tables in ``data_dir``."""
     with duckdb.connect(config={"temp_directory": ""}) as connection:
-        for table in INPUT_TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from contextlib import ExitStack
 from pathlib import Path
 from unittest.mock import MagicMock
 
@@ -9,8 +10,10 @@ from halfstar.runtime import (
     CHECKPOINT_SETTING,
     Successive,
     concurrently,
+    holding,
     materialize,
     materialize_columnar,
+    materialize_in_turn,
     path_exists,
     shared_folder,
     store_and_release,
@@ -62,3 +65,20 @@ def test_concurrent_actions_keep_their_order_and_raise_their_errors(spark):
     assert concurrently(spark, spark.range(5).count, spark.range(2).count) == [5, 2]
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, spark.range(5).count, lambda: 1 / 0)
+
+
+@pytest.mark.parametrize("own_value", [None, "7"])
+def test_overlapping_holds_leave_a_setting_as_it_was_found(spark, own_value):
+    session, setting = spark.newSession(), "spark.sql.files.maxRecordsPerFile"
+    if own_value:
+        session.conf.set(setting, own_value)
+    with ExitStack() as longer:
+        with holding(session, setting, 5):
+            longer.enter_context(holding(session, setting, 5))
+        assert session.conf.get(setting) == "5"
+    assert session.conf.get(setting, None) == own_value
+
+
+def test_frames_that_are_written_in_turn_make_one_table(spark):
+    assert materialize_in_turn(spark, map(spark.range, (2, 0, 3)), "id BIGINT").count() == 5
+    assert materialize_in_turn(spark, [], "id BIGINT").collect() == []
