@@ -19,9 +19,12 @@ JOBS = {
         jobs.simhash_components,
         jobs.embedding_components,
         jobs.nearest_embeddings,
+        jobs.hard_negatives,
+        jobs.benchmark_matches,
         jobs.source_mix,
         jobs.document_token_counts,
         jobs.packed_sequences,
+        jobs.streamed_sequences,
         jobs.compressed_token_index,
         jobs.sharded_documents,
     )

@@ -1,4 +1,4 @@
-"""Ready-made corpus jobs over a folder that holds ``documents``, ``labels`` and ``embeddings`` as Parquet."""
+"""Ready-made corpus jobs over a folder of ``documents``, ``labels``, ``embeddings`` and ``benchmark`` as Parquet."""
 
 from __future__ import annotations
 
@@ -7,40 +7,30 @@ from pyspark.sql import functions as F
 
 from halfstar.llm import toxicity
 from halfstar.llm.embedding_dedup import embedding_groups
+from halfstar.llm.hard_negatives import mine_hard_negatives
 from halfstar.llm.language import LanguageModel
+from halfstar.llm.lexical_search import LexicalIndex
 from halfstar.llm.mixing import mix_sources, word_count
 from halfstar.llm.neighbours import nearest_neighbours
+from halfstar.llm.online_packing import pack_online
 from halfstar.llm.packing import SEQUENCE_TOKENS, cut_pieces, pack_pieces
 from halfstar.llm.sharding import assign_shards, write_shards
 from halfstar.llm.simhash import simhash_groups
 from halfstar.llm.token_counts import count_tokens
 from halfstar.llm.token_files import write_token_files
 from halfstar.llm.tokens import ID_TYPE, read_tokenizer
+from halfstar.llm.workers import LARGE_ROWS
 from halfstar.runtime import fresh_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
 N_SHARDS = 64
 QUERY_ID_STEP = 50
 N_NEIGHBOURS = 5
+N_MATCHES = 50
 # The tokenizer files, and the id that ends a document with each.
 BYTE_TOKENIZER, BYTE_END_ID = "byte_bpe_50k.json", 2
 WORD_TOKENIZER, WORD_END_ID = "word_bpe_49k.json", 0
-
-NEAREST_EMBEDDINGS_SQL = f"""
-WITH usable AS (
-    SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
-    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
-      AND len(list_filter(embedding, lambda x: x != 0)) > 0
-), scored AS (
-    SELECT q.vec_id AS query_id, c.vec_id,
-           list_dot_product(q.vector, c.vector)
-               / (sqrt(list_dot_product(q.vector, q.vector)) * sqrt(list_dot_product(c.vector, c.vector))) AS score
-    FROM usable q JOIN usable c ON q.vec_id != c.vec_id
-    WHERE q.vec_id % {QUERY_ID_STEP} = 0
-)
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
-FROM scored QUALIFY rank <= {N_NEIGHBOURS}
-"""
+STREAM_END_ID = 2
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +81,7 @@ def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five nearest other embeddings for every id that is a multiple of 50."""
     embeddings = read_table(spark, data_dir, "embeddings")
-    return nearest_neighbours(embeddings.where(F.col("vec_id") % QUERY_ID_STEP == 0), embeddings, N_NEIGHBOURS)
+    return nearest_neighbours(embeddings.where(is_query()), embeddings, N_NEIGHBOURS)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,10 +99,36 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.selectExpr("doc_id", n_bytes, "n_tokens", f"n_tokens > {SEQUENCE_TOKENS} AS over_limit")
 
 
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mine three hard negatives for each of the five best positives of every id that is a multiple of 50."""
+    return mine_hard_negatives(read_table(spark, data_dir, "embeddings"), is_query())
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the documents for every benchmark item by BM25, and list the best 50."""
+    items = read_table(spark, data_dir, "benchmark").selectExpr("item_id AS query_id", "text")
+    index = LexicalIndex.build(read_table(spark, data_dir, "documents"))
+    return index.search(items, N_MATCHES).withColumnRenamed("query_id", "item_id")
+
+
+def streamed_sequences(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Pack the corpus in one pass into sequences of 4,096 tokens, written if a folder is given, and list the pieces."""
+    sequences = pack_online(read_table(spark, data_dir, "documents"), read_tokenizer(WORD_TOKENIZER), STREAM_END_ID)
+    if output_dir:
+        sequences.write.options(**LARGE_ROWS).parquet(output_dir)
+    own_ids = F.substring("ids", F.col("offset") * ID_TYPE.itemsize + 1, F.col("length") * ID_TYPE.itemsize)
+    pieces = sequences.select("sequence_id", "ids", F.inline("pieces")).withColumn("ids_crc32", F.crc32(own_ids))
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def is_query() -> Column:
+    return F.col("vec_id") % QUERY_ID_STEP == 0
+
+
 def is_held_out() -> Column:
     """A fixed third of the ids, from which no model learns, so that its accuracy can be measured on them."""
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from halfstar.llm.components import join_up, with_component_id, with_group
-from halfstar.llm.workers import apply_model, prepare_workers
+from halfstar.llm.workers import apply_model, prepare_workers, text_batches
 from halfstar.operators.joins import Lookup, attach
 from halfstar.runtime import materialize, materialize_and_measure
 
@@ -114,7 +114,8 @@ def close_links(fingerprints: DataFrame, radius: int = RADIUS, tile_rows: int =
 
 
 def _grouped(rows: DataFrame, radius: int) -> DataFrame:
-    stored = materialize(rows)
+    with text_batches(rows.sparkSession):
+        stored = materialize(rows)
     return with_group(stored, "fingerprint", materialize(close_links(stored, radius)))
 
 

@@ -25,7 +25,7 @@ from halfstar.llm.arrays import offsets_of
 from halfstar.llm.blocks import BLOCK_BYTES, row_slices
 from halfstar.llm.grammar import Grammar
 from halfstar.llm.tokens import Encoder, id_strings
-from halfstar.llm.workers import prepare_workers
+from halfstar.llm.workers import LARGE_ROWS, prepare_workers, text_batches
 from halfstar.runtime import small_frame
 
 SHARD_TOKENS = 1 << 20
@@ -33,8 +33,6 @@ SHARD_TOKENS = 1 << 20
 _SHARD = """start_in_part BIGINT, n_tokens BIGINT, first_id BIGINT, last_id BIGINT,
             doc_ids ARRAY<BIGINT>, doc_lengths ARRAY<BIGINT>, grammar BINARY"""
 _PARTS = "part INT, part_start BIGINT"
-# Rows are large, so the writer must look at their size after each one and not after each hundred.
-_LARGE_ROWS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}
 
 
 def write_token_files(
@@ -60,7 +58,8 @@ def write_token_files(
     rows = documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text", "spark_partition_id() AS origin")
     ordered = rows.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"), "origin").drop("origin")
     shards = ordered.mapInArrow(compress, _SHARD).withColumn("part", F.spark_partition_id())
-    shards.write.options(**_LARGE_ROWS).parquet(f"{folder}/shards")
+    with text_batches(spark):
+        shards.write.options(**LARGE_ROWS).parquet(f"{folder}/shards")
 
     files = TokenFiles(spark, folder)
     sizes = sorted(files.stored_shards().groupBy("part").agg(F.sum("n_tokens")).collect())

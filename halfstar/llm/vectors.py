@@ -17,12 +17,17 @@ from halfstar.llm.arrays import slices
 _VALUES_AT_ONCE = 1 << 18
 
 
-def has_direction(vector: Column | str) -> Column:
-    """Whether a vector is neither null nor zero, and has no null or non-finite component."""
+def largest_component(vector: Column | str) -> Column:
+    """The largest absolute value in a vector, or 0 if it is empty; null if it is null or holds null or NaN."""
     # The search gives null instead of false if a component is null.
     is_complete = ~F.array_contains(vector, F.lit(math.nan))
-    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
-    return F.coalesce(is_complete & (largest > 0) & (largest < math.inf), F.lit(False))
+    return F.when(is_complete, F.greatest(F.array_max(vector), -F.array_min(vector), F.lit(0.0)))
+
+
+def has_direction(vector: Column | str) -> Column:
+    """Whether a vector is neither null nor zero, and has no null or non-finite component."""
+    largest = largest_component(vector)
+    return F.coalesce((largest > 0) & (largest < math.inf), F.lit(False))
 
 
 def row_products(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:

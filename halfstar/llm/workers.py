@@ -5,37 +5,40 @@ from __future__ import annotations
 import io
 import threading
 import zipfile
-from collections.abc import Callable
-from contextlib import closing
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager, closing, contextmanager
 from pathlib import Path
 from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from halfstar.runtime import fresh_folder, locate
+from halfstar.runtime import fresh_folder, holding, locate
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 12 << 20
+# For Parquet tables of large rows: the writer must look at their size after each one and not after each hundred.
+LARGE_ROWS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}
+
+type Batches = Iterable[pa.RecordBatch]
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supply_lock = threading.Lock()
 
 
-def prepare_workers(spark: SparkSession) -> None:
-    """Supply the workers with this package and, unless the session has a size of its own, with smaller batches.
+def text_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Send the workers smaller batches for the actions in the block, unless the session has a size of its own.
 
     Spark's default batch suits narrow rows. One of texts is held several times over, on both sides of the socket.
     """
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
-    _ship_package(spark)
+    return holding(spark, BATCH_SETTING, spark.conf.get(BATCH_SETTING, str(BATCH_BYTES)))
 
 
-def _ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
     """Let the workers import this package, so that it need not be installed on the cluster."""
     context = spark.sparkContext
     with _supply_lock:
@@ -69,3 +72,19 @@ def apply_model[Model](
 
     # Spark would otherwise copy the call into each filter on its result, and so run it twice.
     return F.arrow_udf(over_batch, returns).asNondeterministic()(column)
+
+
+@contextmanager
+def mapped_with[Model](
+    model: Model, method: Callable[[Model, Batches], Batches], rows: DataFrame, returns: StructType | str
+) -> Iterator[DataFrame]:
+    """What ``method(model, batches)`` makes of each partition of ``rows``. The caller must bound the model's size.
+
+    The model is dropped from the cluster when the block ends, so the result must be stored within it.
+    """
+    spark = rows.sparkSession
+    prepare_workers(spark)
+    shared = spark.sparkContext.broadcast(model)
+    with text_batches(spark):
+        yield rows.mapInArrow(lambda batches: method(shared.value, batches), returns)
+    shared.destroy()

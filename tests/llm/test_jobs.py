@@ -5,14 +5,13 @@ from __future__ import annotations
 import zlib
 from concurrent.futures import ThreadPoolExecutor
 
-import duckdb
 import numpy as np
 import pandas as pd
 import pytest
 
 from halfstar.llm import __main__ as command_line
-from halfstar.llm import jobs
-from tests.compare import assert_same_rows
+from halfstar.llm import jobs, jobs_sql
+from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpus import library_ids
 from tests.llm.test_simhash import plain_fingerprint
 
@@ -92,10 +91,20 @@ def test_held_out_documents_are_classified_well(per_document, documents, sample_
     assert toxic > 2 * ordinary
 
 
-def test_nearest_embeddings_match_their_sql(results, sample_dir):
-    with duckdb.connect(config={"temp_directory": ""}) as connection:
-        connection.read_parquet(f"{sample_dir}/embeddings.parquet").create_view("embeddings")
-        assert_same_rows(results(jobs.nearest_embeddings), connection.sql(jobs.NEAREST_EMBEDDINGS_SQL).to_arrow_table())
+@pytest.mark.parametrize("job", [jobs.nearest_embeddings, jobs.hard_negatives, jobs.benchmark_matches])
+def test_searches_match_their_sql(results, sample_dir, job):
+    assert_same_rows(results(job), run_sql(getattr(jobs_sql, job.__name__.upper()), sample_dir))
+    assert len(results(job))
+
+
+def test_streamed_pieces_cover_the_ids_of_the_library(per_document, documents):
+    ids = {row.doc_id: [*library_ids(jobs.WORD_TOKENIZER, row.text), 2] for row in documents.itertuples()}
+    pieces = per_document(jobs.streamed_sequences).sort_values(["doc_id", "start"])
+    assert all(row.ids_crc32 == checksum(ids[row.doc_id][row.start :][: row.length]) for row in pieces.itertuples())
+    assert (pieces.groupby("doc_id").length.cumsum() == pieces.start + pieces.length).all()
+    assert pieces.groupby("doc_id").length.sum().to_dict() == {doc_id: len(own) for doc_id, own in ids.items()}
+    filled = np.sort(pieces.groupby("sequence_id").length.sum())
+    assert 4064 <= filled[1] and filled[-1] <= 4096
 
 
 def test_embedding_links_match_all_pairs(results, sample_dir):
