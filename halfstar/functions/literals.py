@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 Scalar = str | int | float
 
 
@@ -22,6 +25,12 @@ def sql_array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def is_among(column: str, values: Iterable[Scalar]) -> Column:
+    """Like ``isin``, which would make a call to the JVM for every value."""
+    listed = ", ".join(map(sql_literal, values))
+    return F.expr(f"`{column}` IN ({listed})" if listed else "false")
+
+
 def sql_lookup(key: str, mapping: Mapping[Scalar, Scalar], result_type: str) -> str:
     """SQL that translates the expression ``key`` through a small mapping, and gives null for other values."""
     cases = " ".join(f"WHEN {sql_literal(value)} THEN {sql_literal(mapping[value])}" for value in sorted(mapping))

@@ -20,7 +20,16 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from halfstar.runtime import concurrently, folder_bytes, fresh_folder, path_exists, read_text, small_frame, write_text
+from halfstar.runtime import (
+    concurrently,
+    folder_bytes,
+    fresh_folder,
+    list_names,
+    path_exists,
+    read_text,
+    small_frame,
+    write_text,
+)
 
 MAX_PARTS = 12
 
@@ -41,9 +50,10 @@ class Commit:
     parts: Sequence[Part] = ()
     last_batch: int = -1
     made_from: str | None = None
-    # Only for a bucketed table.
+    # Only for a table in buckets or slices.
     n_buckets: int | None = None
     columns: str | None = None
+    fingerprints: Sequence[tuple[int, str]] = ()
 
 
 class Table:
@@ -105,13 +115,23 @@ class Table:
     def path_of(self, part: Part) -> str:
         return f"{self.path}/{part.folder}"
 
+    def new_folder(self) -> str:
+        return f"{self.count_commits() + 1:06d}-{uuid.uuid4().hex[:8]}"
+
     def write_part(self, rows: DataFrame, partition_by: Sequence[str] = (), **options: str | int) -> Part:
         """Write a folder that counts for nothing until it is committed."""
-        folder = f"{self.count_commits() + 1:06d}-{uuid.uuid4().hex[:8]}"
+        folder = self.new_folder()
         rows.write.save(f"{self.path}/{folder}", self._format, partitionBy=list(partition_by) or None, **options)
         self.schema = rows.schema
         return Part(folder, folder_bytes(self.spark, f"{self.path}/{folder}"))
 
+    def write_buckets(self, rows: DataFrame, bucket: str, **options: str | int) -> Part:
+        """Like :meth:`write_part`, with a subfolder for each value of the integer column ``bucket``."""
+        part = self.write_part(rows, [bucket], **options)
+        names = list_names(self.spark, self.path_of(part))
+        buckets = sorted(int(name.partition("=")[2]) for name in names if name.startswith(bucket))
+        return replace(part, n_bytes=part.n_bytes // max(1, len(buckets)), buckets=buckets)
+
     def last_commit(self) -> Commit:
         if not self.exists():
             return Commit()

@@ -1,33 +1,55 @@
-"""Telling whether an input is still what an earlier run read."""
+"""Telling whether an input is still what an earlier run read.
+
+An input is known by its rows: by their number and the sum of their hashes, in one pass without a shuffle. Files say too
+little, since a filtered or altered DataFrame has the same ones, and too much, since a copied or compacted table has
+others. The order and the partitioning of the rows don't matter; their columns' names and types do.
+"""
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
+_EXACT_JSON = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 
-def source_version(rows: DataFrame) -> Column | None:
-    """A hash of the path, size and time of the file that each row comes from, if the rows come straight from files."""
-    try:
-        source = rows.metadataColumn("_metadata")
-    except AnalysisException:
-        return None
-    return F.xxhash64(source["file_path"], source["file_size"], source["file_modification_time"]).alias("version")
 
+def row_hash(rows: DataFrame, columns: Sequence[str] | None = None) -> Column:
+    """A hash of a row's ``columns``, by default all, of whatever type. Unlike Spark's, it tells where the nulls are."""
+    parts = []
+    for name in sorted(rows.columns if columns is None else columns):
+        column = F.col(f"`{name}`")
+        is_atomic = isinstance(rows.schema[name].dataType, AtomicType)
+        parts += [column if is_atomic else F.to_json(F.struct(column), _EXACT_JSON), column.isNull()]
+    return F.xxhash64(*parts)
 
-def input_digest(*inputs: DataFrame) -> str:
-    """A label that changes when a file of the inputs is added, removed or rewritten.
 
-    No column of a file is read. An input that doesn't come straight from files is judged by its rows.
-    """
+def fingerprint(rows: DataFrame, columns: Sequence[str] | None = None) -> Column:
+    """Aggregate: a label that changes when a row is added, removed or altered in these ``columns``."""
+    schema = sorted(f"{name} {kind}" for name, kind in rows.dtypes if columns is None or name in columns)
+    total = F.sum(row_hash(rows, columns).cast("decimal(28)"))
+    return F.md5(F.concat_ws(" ", F.lit(", ".join(schema)), F.count("*"), total))
 
-    def versions(number: int, rows: DataFrame) -> DataFrame:
-        version = source_version(rows)
-        found = rows.selectExpr("to_json(struct(*)) version") if version is None else rows.select(version).distinct()
-        return found.select(F.xxhash64(F.lit(number), "version").cast("decimal(20)").alias("hash"))
 
-    hashes = reduce(DataFrame.union, (versions(number, rows) for number, rows in enumerate(inputs)))
-    return hashes.selectExpr("md5(concat_ws(' ', count(*), sum(hash)))").first()[0]
+def input_digest(*inputs: DataFrame) -> str:
+    """One label for the rows of all ``inputs``."""
+    labels = (rows.agg(F.lit(number), fingerprint(rows)) for number, rows in enumerate(inputs))
+    in_order = " ".join(label for _, label in sorted(reduce(DataFrame.union, labels).collect()))
+    return hashlib.sha256(in_order.encode()).hexdigest()[:32]
+
+
+def source_file(rows: DataFrame) -> Column:
+    """The file that each row comes from. Rows that can't be traced to files all get the same name."""
+    try:
+        return rows.metadataColumn("_metadata")["file_path"].alias("source_file")
+    except AnalysisException:
+        return F.lit("").alias("source_file")

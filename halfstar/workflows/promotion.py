@@ -1,6 +1,6 @@
 """Retraining on what has arrived since, and putting the new model in place only if it does better.
 
-Every table notes which input it was made from. So a rerun on the same input writes nothing, a stopped run is taken up
+Every table notes which rows it was made from. So a rerun on the same input writes nothing, a stopped run is taken up
 where it was, and a run on new input makes each table anew. The current model is written last, and in one step.
 """
 

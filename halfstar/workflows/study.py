@@ -1,7 +1,7 @@
 """The whole study: ingest, split, tune on test, refit, and score once on validation.
 
 Each stage keeps its result as a table. Running the study again in the same folder takes up the finished stages
-from there. A folder therefore belongs to one input, and refuses input files that are new or have changed.
+from there. A folder therefore belongs to one input, and refuses any other rows.
 """
 
 from __future__ import annotations
@@ -54,7 +54,8 @@ def study_text_files(folder: str, output: OutputFolder) -> DataFrame:
     """Run or resume the study on a folder's ``ratings.dat`` and ``movies.dat``. Also counts the rejected lines."""
     spark = output.spark
     files = spark.read.format("binaryFile").load([f"{folder}/{name}" for name in (RATINGS_MEMBER, MOVIES_MEMBER)])
-    _claim(output, files)
+    # The order of the lines matters, which a digest of them would not show, so the files are known by their listing.
+    _claim(output, files.select("path", "length", "modificationTime"))
     result = _study_loaded(lambda: load_text_files(folder, output), output)
     return result.select(output.table(REJECTED_RATING_LINES).read().agg(F.count("*")).scalar().alias("n_rejected"), "*")
 
@@ -82,12 +83,12 @@ def validation_predictions(model: EffectsModel, splits: DataFrame) -> DataFrame:
 
 
 def _claim(output: OutputFolder, *inputs: DataFrame) -> None:
-    """Note which files the folder's study reads, so that a rerun on new or changed ones can't return a stale score."""
+    """Note which rows the folder's study reads, so that a rerun on others can't return a stale score."""
     digest, record = input_digest(*inputs), output.path(INPUTS)
     if not path_exists(output.spark, record):
         write_text(output.spark, record, digest)
     elif read_text(output.spark, record) != digest:
-        raise ValueError(f"{output.root} holds a study of other input files; choose a new output folder")
+        raise ValueError(f"{output.root} holds a study of other input files or rows; choose a new output folder")
 
 
 def _study_loaded(load: Callable[[], DataFrame], output: OutputFolder) -> DataFrame:
