@@ -18,10 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
 
+from halfstar.operators.bloom import possible_matches
 from halfstar.runtime import fixed_partitions, materialize, measuring, shuffle_partitions, small_frame
 
 BROADCAST_LIMIT_SETTING = "spark.halfstar.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+FILTER_LIMIT_SETTING = "spark.halfstar.bloomFilterLimitBytes"
+DEFAULT_FILTER_LIMIT = "256m"
 
 # Spark's threshold is compared with compressed file sizes, while a lookup is measured uncompressed.
 _USUAL_COMPRESSION = 8
@@ -83,6 +86,11 @@ class Lookup:
     def fits_broadcast(self) -> bool:
         return self.n_bytes <= broadcast_limit(self.rows.sparkSession)
 
+    @property
+    def null_keys(self) -> tuple[str, ...]:
+        """The keys that may be null."""
+        return self.keys if self.has_null_key else ()
+
     def select(self, *values: Column | str) -> Lookup:
         """Keep the keys and ``values``, which must be no wider than the measured columns."""
         return replace(self, rows=self.rows.select(*self.keys, *values))
@@ -111,18 +119,30 @@ def attach(facts: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
         joined = joined.drop(_SALT)
     for lookup in lookups:
         if lookup.fits_broadcast:
-            joined = _equi_join(joined, F.broadcast(lookup.rows), lookup.keys, lookup.has_null_key, how)
+            joined = equi_join(joined, F.broadcast(lookup.rows), lookup.keys, lookup.null_keys, how)
     return joined
 
 
+def screened(rows: DataFrame, sought: Lookup) -> DataFrame:
+    """The rows with a ``sought`` key and a few others, by a Bloom filter of no more than the session's limit."""
+    limit = _as_bytes(rows.sparkSession.conf.get(FILTER_LIMIT_SETTING, DEFAULT_FILTER_LIMIT))
+    return possible_matches(rows, sought.rows, sought.keys, sought.n_rows, limit)
+
+
+def matching_rows(rows: DataFrame, sought: Lookup) -> DataFrame:
+    """The few of many rows that have a ``sought`` key. If that needs a shuffle, only possible matches enter it."""
+    return attach(rows if sought.fits_broadcast else screened(rows, sought), sought.select(), how="left_semi")
+
+
 def anti_join(rows: DataFrame, other: DataFrame) -> DataFrame:
     """Keep the rows, with their copies, that equal no row of ``other`` in all the columns the two share.
 
-    ``other`` may be far larger: it is only filtered, and is not shuffled while ``rows`` fit a broadcast.
+    ``other`` may be far larger. It is filtered where it lies: by the rows themselves while they fit a broadcast, and
+    beyond that by a Bloom filter of them.
     """
     shared = [name for name in rows.columns if name in other.columns]
     sought = Lookup.of(rows.select(*shared).distinct(), *shared)
-    found = Lookup.of(attach(other.select(*shared), sought, how="left_semi").distinct(), *shared)
+    found = Lookup.of(matching_rows(other.select(*shared), sought).distinct(), *shared)
     return attach(rows, found, how="left_anti").select(*rows.columns)
 
 
@@ -135,6 +155,27 @@ def cluster_by(rows: DataFrame, keys: Sequence[str], facts: DataFrame) -> DataFr
     return salting.scatter(rows).repartition(fixed_partitions(rows.sparkSession), *salting.join_keys).drop(_SALT)
 
 
+def with_slice(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add a slice number, which is 0 for most keys and parts the rows of a hot key."""
+    salting = _Salting.plan(rows, tuple(keys))
+    scattered = rows.withColumn(_SALT, F.lit(0)) if salting.hot_keys is None else salting.scatter(rows)
+    return scattered.withColumnRenamed(_SALT, name)
+
+
+def shuffled_join_hint(partition_bytes: float) -> str:
+    """Hashing spares the sorts, but only if a partition of the hashed side fits in memory."""
+    return "shuffle_hash" if partition_bytes <= DEFAULT_BROADCAST_LIMIT else "merge"
+
+
+def equi_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], null_keys: Sequence[str], how: str) -> DataFrame:
+    """Join on ``keys``. In those that are also ``null_keys``, null matches null."""
+    if not null_keys:
+        return facts.join(table, list(keys), how)
+    renamed = {key: f"_other_{key}" for key in keys}
+    equalities = (f"`{key}` {'<=>' if key in null_keys else '='} `{other}`" for key, other in renamed.items())
+    return facts.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(equalities)), how).drop(*renamed.values())
+
+
 class RepeatedJoin:
     """Facts that an iterative job joins to one new lookup after another. Use it as a context manager.
 
@@ -202,10 +243,8 @@ class _Salting:
 
     def join(self, scattered: DataFrame, lookup: Lookup, how: str) -> DataFrame:
         copies = self._salted(lookup.rows, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
-        spark = copies.sparkSession
-        partition_fits_memory = lookup.n_bytes / shuffle_partitions(spark) <= DEFAULT_BROADCAST_LIMIT
-        hinted = copies.hint("shuffle_hash" if partition_fits_memory else "merge")
-        return _equi_join(scattered, hinted, self.join_keys, lookup.has_null_key, how)
+        hinted = copies.hint(shuffled_join_hint(lookup.n_bytes / shuffle_partitions(copies.sparkSession)))
+        return equi_join(scattered, hinted, self.join_keys, lookup.null_keys, how)
 
     def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
         if self.hot_keys is None:
@@ -242,14 +281,6 @@ def _needed_part(lookup: Lookup, facts: DataFrame, salting: _Salting | None) ->
     return Lookup.of(attach(lookup.rows, wanted, how="left_semi"), *lookup.keys) if wanted.fits_broadcast else lookup
 
 
-def _equi_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], match_nulls: bool, how: str) -> DataFrame:
-    if not match_nulls:
-        return facts.join(table, list(keys), how)
-    renamed = {key: f"_other_{key}" for key in keys}
-    condition = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
-    return facts.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
-
-
 def _as_bytes(size: str) -> int:
     """Read a size as Spark spells it: -1, 10485760b, 64m, 1GB."""
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower()).groups()

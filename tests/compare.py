@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
 TOLERANCE = 1e-9
@@ -23,6 +25,35 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def executed_nodes(rows: DataFrame) -> Iterator[JavaObject]:
+    """Compute ``rows``, and give the nodes of the plan as it ran."""
+    rows.toArrow()
+    waiting = [rows._jdf.queryExecution().executedPlan()]
+    while waiting:
+        yield (node := waiting.pop())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        else:
+            waiting += [node.children().apply(number) for number in range(node.children().size())]
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows computing ``rows`` takes from Parquet files."""
+    scans = (node for node in executed_nodes(rows) if node.nodeName().startswith("Scan parquet"))
+    return sum(node.metrics().apply("numOutputRows").value() for node in scans)
+
+
+def shuffles_of(rows: DataFrame) -> list[tuple[list[str], int]]:
+    """The columns and the number of rows of each shuffle that computing ``rows`` takes."""
+    return [
+        (list(node.schema().fieldNames()), node.metrics().apply("shuffleRecordsWritten").value())
+        for node in executed_nodes(rows)
+        if node.nodeName() == "Exchange"
+    ]
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over views of the input tables in ``data_dir``."""
     with duckdb.connect(config={"temp_directory": ""}) as connection:

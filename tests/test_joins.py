@@ -5,9 +5,18 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, RepeatedJoin, anti_join, attach, broadcast_limit
+from halfstar.operators.bloom import possible_matches
+from halfstar.operators.joins import (
+    BROADCAST_LIMIT_SETTING,
+    Lookup,
+    RepeatedJoin,
+    anti_join,
+    attach,
+    broadcast_limit,
+    matching_rows,
+)
 from halfstar.operators.ranking import top_rows, top_rows_per_group, with_position
-from tests.compare import bag, physical_plan
+from tests.compare import bag, physical_plan, shuffles_of
 
 
 @pytest.fixture
@@ -94,6 +103,30 @@ def test_anti_join_keeps_copies_and_matches_null_and_nan(frame, either_join):
     assert bag(anti_join(rows, other)) == {(3, 5, 2.0): 2}
 
 
+def test_beyond_a_broadcast_only_possible_matches_of_the_history_are_shuffled(spark, no_broadcast):
+    history = spark.range(300_000).selectExpr("IF(id % 3 = 0, 7, id) AS a", "double(IF(id % 3 = 0, 7, id) % 10) AS b")
+    rows = spark.range(-3000, 300_000, 100).selectExpr("int(id) AS a", "0D AS b")
+    matches = matching_rows(history, Lookup.of(rows, "a", "b"))
+    assert matches.count() == 2000 and max(n_rows for _, n_rows in shuffles_of(matches)) < 3100
+    assert bag(anti_join(rows, history)) == bag(rows.where("a < 0 OR a % 3 = 0"))
+
+
+@pytest.mark.parametrize(("max_bytes", "most_passing"), [(10**6, 0.003), (15_000, 0.05), (7000, 0.5), (0, 1)])
+def test_a_bloom_filter_loses_no_match_however_small_it_must_be(spark, max_bytes, most_passing):
+    passed = possible_matches(spark.range(110_000), spark.range(10_000), ["id"], 10_000, max_bytes)
+    n_matches, n_others = passed.selectExpr("count_if(id < 10000)", "count_if(id >= 10000)").first()
+    assert n_matches == 10_000 and most_passing / 10 <= n_others / 100_000 <= most_passing
+    assert "Exchange hashpartitioning" not in physical_plan(passed)
+
+
+def test_a_bloom_filter_passes_equal_values_that_are_spelt_differently(frame):
+    rows = frame([("01", 1, "A"), ("1", 2, "b")], "a STRING, b INT, c STRING")
+    sought = frame([(1, 1, "a")], "a INT, b BIGINT, c STRING")
+    rows, sought = (side.withColumn("c", F.collate("c", "UTF8_LCASE")) for side in (rows, sought))
+    assert possible_matches(rows, sought, ["a", "b", "c"], 1, 1000).collect() == [("01", 1, "A")]
+    assert possible_matches(rows, sought.limit(0), ["b"], 0, 1000).collect() == []
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize("adaptive", ["true", "false"])
 def test_fewer_rows_than_asked_for_are_numbered_across_partitions(spark, ansi, adaptive):
