@@ -1,30 +1,53 @@
-"""Tables with one row per key that are changed in small batches."""
+"""Tables with one row per key that are changed in small batches.
+
+Rows are stored in the order of a hash of their key, in short Parquet pages. A batch pushes its own hashes down to the
+scan, and Parquet's page statistics skip all else. So a merge reads about one page for each key and write, however large
+the table is and however the keys are scattered.
+"""
 
 from __future__ import annotations
 
+import operator
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import Lookup, attach
-from halfstar.runtime import fixed_partitions, list_names, small_frame
-from halfstar.sources.outputs import MAX_PARTS, Part, Table, parts_to_join
+from halfstar.functions.literals import is_among
+from halfstar.operators.joins import Lookup, matching_rows
+from halfstar.runtime import fixed_partitions, holding, small_frame
+from halfstar.sources.outputs import MAX_PARTS, Commit, Part, Table, parts_to_join
+
+PAGE_ROWS = 128
+# The hashes that are pushed down pass through the driver. A larger batch filters whole buckets instead.
+MAX_PUSHED_KEYS = 65_536
 
 _BUCKET = "key_bucket"
+_HASH = "key_hash"
+_HASH_BITS = 31
 _WRITE = "write_number"
 
+# Spark hands Parquet a longer list of values as a whole, and Parquet then skips pages only outside their range.
+_LIST_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
+_KEYS_PER_LIST = 128
+# Every file of a scan is tested against all the scan's hashes.
+_KEYS_PER_SCAN = 2048
+_LEAST_ROW_BYTES = 4
+
 type Histories = Mapping[int, Sequence[Part]]
 
 
 class KeyedTable:
     """A table keyed by non-null ``keys``. A batch stores only the rows it changes; the newest row of a key counts.
 
-    Rows lie in buckets by a hash of the first key, as many as there were shuffle partitions at the first write. A merge
-    reads only the buckets of its keys. A bucket that has gathered more than ``max_parts`` writes has its newer ones
-    joined; its bulk is rewritten only once the changes outweigh it.
+    Rows lie in buckets by ranges of their hash, as many as there were shuffle partitions at the first write. A bucket
+    that has gathered more than ``max_parts`` writes has its newer ones joined; its bulk is rewritten only once the
+    changes outweigh it.
     """
 
     def __init__(self, table: Table, keys: Sequence[str], max_parts: int = MAX_PARTS, n_buckets: int | None = None):
@@ -42,14 +65,19 @@ class KeyedTable:
         if not self.table.exists():
             return self.table.read_or_empty()
         stored = self.table.last_commit()
-        return self._newest_rows(_by_bucket(stored.parts), stored.columns)
+        return self._newest_rows(stored, _by_bucket(stored.parts))
+
+    def look_up(self, rows: DataFrame) -> Lookup:
+        """The stored rows of the keys that ``rows`` have. The table must exist."""
+        with self._stored_for(rows.select(*self.keys).dropna().distinct()) as (_, found):
+            return Lookup.of(found, *self.keys)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Replace or add ``rows``, one per key. Batch ids must rise: one that has been passed is ignored."""
         if batch_id is not None and self.table.has_batch(batch_id):
             return
         stored = self.table.last_commit()
-        columns = stored.columns or rows.schema.toNullable().toDDL()
+        stored = replace(stored, columns=stored.columns or rows.schema.toNullable().toDDL())
         parts = [*stored.parts, self._write(rows)]
         crowded = {
             bucket: history[-n_joined:]
@@ -57,66 +85,96 @@ class KeyedTable:
             if (n_joined := parts_to_join(history, self._max_parts))
         }
         if crowded:
-            parts = [*(_without(part, crowded) for part in parts), self._write(self._newest_rows(crowded, columns))]
+            parts = [*(_without(part, crowded) for part in parts), self._write(self._newest_rows(stored, crowded))]
         self.table.commit(
             parts=[part for part in parts if part.buckets],
             last_batch=stored.last_batch if batch_id is None else batch_id,
             n_buckets=stored.n_buckets or self._n_buckets,
-            columns=columns,
+            columns=stored.columns,
         )
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> None:
         """Upsert what ``combine`` makes of ``rows`` together with the stored rows of the same keys.
 
         ``combine`` must reduce any rows to one per key, and accept its own result. It runs on the batch first, so
-        that a key with many rows is a single one by the time it meets the table. The buckets that it touches are only
-        filtered, and are not shuffled while the batch fits a broadcast.
+        that a key with many rows is a single one by the time it meets the table.
         """
-        changed, stored = combine(rows), self.table.last_commit()
-        if stored.parts:
-            batch, seen = Lookup.with_totals(changed, self.keys, buckets=F.collect_set(self._bucket()))
-            histories = _by_bucket(stored.parts)
-            touched = {bucket: histories[bucket] for bucket in seen["buckets"]}
-            changed = combine(self._newest_rows(touched, stored.columns, batch).unionByName(batch.rows))
-        self.upsert(changed, batch_id)
+        if not self.table.last_commit().parts:
+            self.upsert(combine(rows), batch_id)
+            return
+        with self._stored_for(combine(rows)) as (batch, found):
+            self.upsert(combine(found.unionByName(batch)), batch_id)
 
     def add_totals(self, rows: DataFrame, batch_id: int) -> None:
         """Add the values of ``rows`` to the stored ones, once per ``batch_id``."""
         sums = [F.sum(name).alias(name) for name in rows.columns if name not in self.keys]
         self.merge(rows, lambda parts: parts.groupBy(*self.keys).agg(*sums), batch_id)
 
+    @contextmanager
+    def _stored_for(self, one_per_key: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """The batch, computed, and the table's rows of its keys. Pages are skipped for actions within the block."""
+        stored = self.table.last_commit()
+        batch, seen = Lookup.with_totals(one_per_key, self.keys, buckets=F.collect_set(self._bucket()))
+        histories = _by_bucket(stored.parts)
+        touched = {bucket: histories[bucket] for bucket in seen["buckets"]}
+        most_pages = sum(part.n_bytes for parts in touched.values() for part in parts) / (PAGE_ROWS * _LEAST_ROW_BYTES)
+        hashes = None
+        if 0 < batch.n_rows <= min(MAX_PUSHED_KEYS, most_pages):
+            hashes = sorted({hashed for (hashed,) in batch.rows.select(self._hash()).collect()})
+        with holding(self.table.spark, _LIST_SETTING, _KEYS_PER_LIST):
+            yield batch.rows, self._newest_rows(stored, touched, batch, hashes)
+
+    def _hash(self) -> Column:
+        """The keys are hashed as text, so that their types don't matter."""
+        hashed = F.xxhash64(*(F.col(key).cast("string") for key in self.keys))
+        return F.shiftrightunsigned(hashed, 64 - _HASH_BITS).cast("int")
+
     def _bucket(self) -> Column:
-        """The key is hashed as text, so that its type doesn't matter."""
         n_buckets = self.table.last_commit().n_buckets or self._n_buckets
-        return F.pmod(F.xxhash64(F.col(self.keys[0]).cast("string")), n_buckets)
+        return F.shiftright(self._hash().cast("bigint") * n_buckets, _HASH_BITS)
 
     def _write(self, rows: DataFrame) -> Part:
-        marked = rows.withColumns({_BUCKET: self._bucket(), _WRITE: F.lit(self.table.count_commits()).cast("bigint")})
-        part = self.table.write_part(marked.hint("rebalance", _BUCKET), [_BUCKET])
-        names = list_names(self.table.spark, self.table.path_of(part))
-        buckets = sorted(int(name.partition("=")[2]) for name in names if name.startswith(_BUCKET))
-        return replace(part, n_bytes=part.n_bytes // max(1, len(buckets)), buckets=buckets)
+        marks = {_HASH: self._hash(), _BUCKET: self._bucket(), _WRITE: F.lit(self.table.count_commits()).cast("bigint")}
+        ordered = rows.withColumns(marks).hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, _HASH)
+        return self.table.write_buckets(ordered, _BUCKET, **{"parquet.page.row.count.limit": PAGE_ROWS})
 
-    def _newest_rows(self, histories: Histories, columns: str, wanted: Lookup | None = None) -> DataFrame:
+    def _newest_rows(
+        self, stored: Commit, histories: Histories, wanted: Lookup | None = None, hashes: Sequence[int] | None = None
+    ) -> DataFrame:
         """The rows that count in these writes of each bucket, or only those with ``wanted`` keys."""
 
         def scan(which: slice) -> DataFrame:
-            buckets_in = defaultdict(list)
-            for bucket, history in histories.items():
-                for part in history[which]:
-                    buckets_in[self.table.path_of(part)].append(str(bucket))
-            globs = [f"{folder}/{_BUCKET}={{{','.join(buckets)}}}" for folder, buckets in buckets_in.items()]
-            spark, schema = self.table.spark, f"{columns}, {_WRITE} BIGINT"
-            rows = spark.read.schema(schema).parquet(*globs) if globs else small_frame(spark, [], schema)
-            return attach(rows, wanted.select(), how="left_semi") if wanted else rows
-
-        oldest = scan(slice(1)).drop(_WRITE)
+            chosen = {bucket: history[which] for bucket, history in histories.items()}
+            rows = self._pages(stored, chosen, hashes) if hashes else self._files(stored, chosen)
+            return (matching_rows(rows, wanted) if wanted else rows).drop(_HASH)
+
+        oldest = scan(slice(1))
+        columns = oldest.drop(_WRITE).columns
         if all(len(history) <= 1 for history in histories.values()):
-            return oldest
+            return oldest.select(*columns)
         changes = scan(slice(1, None))
-        values = [F.max_by(name, _WRITE).alias(name) for name in oldest.columns if name not in self.keys]
-        unchanged = oldest.join(changes.select(*self.keys), self.keys, "left_anti")
-        return unchanged.unionByName(changes.groupBy(*self.keys).agg(*values)).select(*oldest.columns)
+        values = [F.max_by(name, _WRITE).alias(name) for name in columns if name not in self.keys]
+        if wanted:
+            return oldest.unionByName(changes).groupBy(*self.keys).agg(*values).select(*columns)
+        unchanged = oldest.select(*columns).join(changes.select(*self.keys), self.keys, "left_anti")
+        return unchanged.unionByName(changes.groupBy(*self.keys).agg(*values)).select(*columns)
+
+    def _pages(self, stored: Commit, histories: Histories, ascending_hashes: Sequence[int]) -> DataFrame:
+        scans = []
+        for hashes in batched(ascending_hashes, _KEYS_PER_SCAN):
+            buckets = {hashed * stored.n_buckets >> _HASH_BITS for hashed in hashes}
+            is_wanted = reduce(operator.or_, (is_among(_HASH, some) for some in batched(hashes, _KEYS_PER_LIST)))
+            scans.append(self._files(stored, {bucket: histories[bucket] for bucket in buckets}).where(is_wanted))
+        return reduce(DataFrame.union, scans)
+
+    def _files(self, stored: Commit, histories: Histories) -> DataFrame:
+        buckets_in = defaultdict(list)
+        for bucket, history in histories.items():
+            for part in history:
+                buckets_in[self.table.path_of(part)].append(str(bucket))
+        globs = [f"{folder}/{_BUCKET}={{{','.join(buckets)}}}" for folder, buckets in buckets_in.items()]
+        spark, schema = self.table.spark, f"{stored.columns}, {_HASH} INT, {_WRITE} BIGINT"
+        return spark.read.schema(schema).parquet(*globs) if globs else small_frame(spark, [], schema)
 
 
 def _without(part: Part, rewritten: Histories) -> Part:

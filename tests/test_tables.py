@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from halfstar.plans import updating
 from halfstar.schemas import INPUT_TABLES, MOVIES, RATINGS
-from halfstar.sources import outputs
+from halfstar.sources import keyed, outputs
 from halfstar.sources.inputs import read_valid
-from halfstar.sources.keyed import KeyedTable
+from halfstar.sources.keyed import PAGE_ROWS, KeyedTable
 from halfstar.sources.outputs import MAX_PARTS, Part, parts_to_join
 from halfstar.workflows.maintenance import CurrentRatings, MovieCatalogue, MovieTotals
-from tests.compare import assert_same_rows, bag
+from tests.compare import assert_same_rows, bag, rows_scanned
 from tests.datasets import instant
 
 EVENTS = f"event_id BIGINT, {RATINGS}"
@@ -110,6 +110,54 @@ def test_a_small_merge_reads_and_rewrites_only_its_own_bucket(spark, frame, outp
     assert dict(totals.read().collect()) == dict.fromkeys(range(400), 1) | {7: 3}
 
 
+@pytest.fixture
+def scanned(monkeypatch) -> list[int]:
+    """The number of rows that each scan of a keyed table for a batch has read."""
+    counts, matching_rows = [], keyed.matching_rows
+
+    def counting(rows, sought):
+        counts.append(rows_scanned(rows))
+        return matching_rows(rows, sought)
+
+    monkeypatch.setattr(keyed, "matching_rows", counting)
+    return counts
+
+
+def test_a_merge_of_scattered_keys_reads_hardly_more_of_a_table_ten_times_as_large(spark, output, scanned):
+    for n_rows in (400_000, 4_000_000):
+        totals = KeyedTable(output.table(f"totals_{n_rows}"), ["key"], n_buckets=8)
+        totals.initialise(lambda: spark.range(n_rows).selectExpr("id AS key", "id AS n"))
+        batch = spark.range(0, n_rows, n_rows // 1000).selectExpr("id AS key", "1L AS n")
+        totals.add_totals(batch, 1)
+        assert dict(totals.read().groupBy(F.expr("n - key")).count().collect()) == {0: n_rows - 1000, 1: 1000}
+    small, large = scanned
+    assert 1000 <= large <= min(1.3 * small, 1000 * PAGE_ROWS)
+
+
+def test_skipped_pages_hide_no_write_of_any_key(spark, frame, output, scanned, monkeypatch, either_join):
+    def rows(ids, value):
+        return ids.selectExpr("concat('k', id % 7) AS name", "date_from_unix_date(int(id)) AS day", f"{value} AS value")
+
+    monkeypatch.setattr(keyed, "_KEYS_PER_SCAN", 150)
+    settings = spark.conf.getAll
+    table = KeyedTable(output.table("days"), ["name", "day"], n_buckets=3)
+    for step, value in ((1, "1"), (2, "2"), (3, "int(NULL)")):
+        table.upsert(rows(spark.range(0, 90_000, step), value))
+    asked = rows(spark.range(-401, 90_000, 401), 0)
+    found = table.look_up(asked.union(asked).union(frame([(None, None, 0)], asked.schema.toNullable())))
+    assert bag(found.rows) == bag(rows(spark.range(0, 90_000, 401), "IF(id % 3 = 0, NULL, 2 - id % 2)"))
+    assert sum(scanned) <= 3 * 226 * PAGE_ROWS and spark.conf.getAll == settings
+
+
+def test_a_batch_with_too_many_keys_to_push_down_gets_the_same_rows(spark, output, scanned, monkeypatch):
+    table = KeyedTable(output.table("numbers"), ["id"])
+    table.upsert(spark.range(50_000).selectExpr("id", "-id AS value"))
+    pushed_down = bag(table.look_up(spark.range(0, 50_000, 999)).rows)
+    monkeypatch.setattr(keyed, "MAX_PUSHED_KEYS", 10)
+    assert bag(table.look_up(spark.range(0, 50_000, 999)).rows) == pushed_down and len(pushed_down) == 51
+    assert scanned[0] < scanned[1] == 50_000 and table.look_up(spark.range(0)).n_rows == 0
+
+
 def test_an_upsert_can_set_a_value_to_null(frame, output):
     names = KeyedTable(output.table("names"), ["key"])
     for name in ("first", "second", None):
