@@ -107,7 +107,10 @@ class EffectsModel:
         Pass ``catalogue`` if the rows have ``ts`` but not yet their genres and age. The lookups in ``also`` are
         attached too, sharing any shuffle that the effects need.
         """
-        joined = attach_by_model_keys(rows, [*map(self.effects_of, self.terms), *also], catalogue)
+        return self.add_up(attach_by_model_keys(rows, [*map(self.effects_of, self.terms), *also], catalogue))
+
+    def add_up(self, joined: DataFrame) -> DataFrame:
+        """Complete the prediction of rows to which :meth:`effects_of` each term have been attached."""
         return joined.withColumn("global_mean", F.lit(self.mean).cast("double")).withColumns(
             {
                 "prediction": prediction(self.terms),

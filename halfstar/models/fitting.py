@@ -8,11 +8,15 @@ A term's own penalty only enters the division. So each pass stores row counts an
 all models that agree on the training rows and the earlier penalties share one sum. Coarse terms at the end share
 a single pass as well, which makes three passes for a four-term model and for 41 of them alike. No pass gathers a hot
 movie or user in one task: its rows are summed where they lie, or in salted slices.
+
+Once a table of effects outgrows the broadcast, the ratings are shuffled one last time, into buckets. All later passes
+and fits send the effects to them (see :mod:`halfstar.operators.buckets`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +31,8 @@ from halfstar.models.effects import (
     Term,
     attach_by_model_keys,
 )
+from halfstar.operators.buckets import BucketedRows
+from halfstar.operators.features import with_model_keys
 from halfstar.operators.joins import Lookup, attach, cluster_by
 
 # Beyond this, shuffling narrow rows and then summing is quicker than shuffling wide partial sums.
@@ -134,18 +140,20 @@ class EffectsFitter:
     """Fits models to one table of training rows, and reuses the passes that successive fits have in common.
 
     Every row must have a rating. Pass ``catalogue`` if the rows have ``ts`` but not yet their genres and age;
-    it is then joined only in the pass that needs it.
+    it is then joined only in the pass that needs it. Rows that are stored in buckets already are never shuffled.
     """
 
     def __init__(
         self,
-        rows: DataFrame,
+        rows: DataFrame | BucketedRows,
         terms: Iterable[Term] = TERMS,
         catalogue: Lookup | None = None,
         max_partial_bytes: int = MAX_PARTIAL_BYTES,
     ):
         self.terms = tuple(terms)
-        self._rows = rows
+        self._buckets, self._rows = (rows, rows.rows) if isinstance(rows, BucketedRows) else (None, rows)
+        if self._buckets and catalogue:
+            raise ValueError("Rows need their model keys before they are stored in buckets")
         self._catalogue = catalogue
         self._max_partial_bytes = max_partial_bytes
         self._training_sets: dict[str, TrainingSet] = {}
@@ -173,6 +181,23 @@ class EffectsFitter:
         training_sets = tuple(self._training_set(variant.trains_on) for variant in variants)
         return ModelGrid(self._rows.sparkSession, self.terms, variants, training_sets, tuple(fitted))
 
+    @contextmanager
+    def predicted(self, model: EffectsModel) -> Iterator[DataFrame]:
+        """The training rows with the model's predictions. Actions within the block use any buckets of the rows."""
+        with self._joined(list(map(model.effects_of, model.terms)), [term.key for term in model.terms]) as joined:
+            yield model.add_up(joined)
+
+    def _joined(self, lookups: Sequence[Lookup], used_keys: Iterable[str]) -> AbstractContextManager[DataFrame]:
+        if self._buckets is None and all(lookup.fits_broadcast for lookup in lookups):
+            catalogue = None if set(used_keys) <= set(self._rows.columns) else self._catalogue
+            return nullcontext(attach_by_model_keys(self._rows, lookups, catalogue))
+        if self._buckets is None:
+            # The last fine term has the widest totals, as they depend on the most penalties.
+            key = max(reversed(self.terms), key=lambda term: not term.coarse).key
+            keyed = with_model_keys(self._rows, self._catalogue) if self._catalogue else self._rows
+            self._buckets = BucketedRows.of(keyed, key)
+        return self._buckets.joined(*lookups)
+
     def _once(self, compute: Callable[..., _Totals], name: str, stems: tuple[Variant, ...], *inputs: object) -> _Totals:
         if (name, stems) not in self._known:
             self._known[name, stems] = compute(name, stems, *inputs)
@@ -183,19 +208,19 @@ class EffectsFitter:
     ) -> _Totals:
         """One pass over the ratings."""
         used_keys = {*keys, *(term.key for term in self.terms[: len(earlier)])}
-        catalogue = None if used_keys <= set(self._rows.columns) else self._catalogue
-        joined = attach_by_model_keys(self._rows, [totals.lookup for totals in earlier], catalogue)
-        if not earlier:
-            return self._total_first_term(name, stems, keys, joined)
-        if name != _CELLS and self._swells_too_much(stems, earlier):
-            joined = cluster_by(joined, keys, self._rows)
-        centred = {
-            condition: f"IF({condition}, rating - {sql_double(self._training_set(condition).mean)}, NULL)"
-            for condition in _conditions(stems)
-        }
-        counts = [f"count_if({condition})" for condition in centred]
-        sums = [f"sum({centred[stem.trains_on]} - {_sum_of_effects(stem, earlier)})" for stem in stems]
-        return _Totals(name, Lookup.of(_grouped(joined, name, keys, counts, sums), *keys), stems)
+        with self._joined([totals.lookup for totals in earlier], used_keys) as joined:
+            if not earlier:
+                return self._total_first_term(name, stems, keys, joined)
+            is_clustered = self._buckets is not None and [self._buckets.key] == list(keys)
+            if name != _CELLS and not is_clustered and self._swells_too_much(stems, earlier):
+                joined = cluster_by(joined, keys, self._rows)
+            centred = {
+                condition: f"IF({condition}, rating - {sql_double(self._training_set(condition).mean)}, NULL)"
+                for condition in _conditions(stems)
+            }
+            counts = [f"count_if({condition})" for condition in centred]
+            sums = [f"sum({centred[stem.trains_on]} - {_sum_of_effects(stem, earlier)})" for stem in stems]
+            return _Totals(name, Lookup.of(_grouped(joined, name, keys, counts, sums), *keys), stems)
 
     def _swells_too_much(self, stems: Sequence[Variant], earlier: Sequence[_Totals]) -> bool:
         """Most users have a row or two per task, so their partial sums for a whole grid outweigh the rows."""
