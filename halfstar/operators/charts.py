@@ -18,6 +18,7 @@ COARSE_BINS = 10
 FINE_BINS = 30
 MIN_USER_RATINGS = 100
 MIN_GENRES_RATINGS = 1000
+DAILY_SPAN = 0.1
 
 _DIMENSION_BINS = dict.fromkeys(("movie", "user", "genres"), FINE_BINS)
 _BOTH_SERIES = "stack(2, 'n_ratings', double(n_ratings), 'mean_rating', mean_rating) AS (series, y)"
@@ -80,6 +81,11 @@ def weekly_trend_lines(weekly: DataFrame) -> DataFrame:
     return smooth(weekly.selectExpr("unix_date(week) AS x", _BOTH_SERIES))
 
 
+def daily_trend_lines(daily: DataFrame) -> DataFrame:
+    """The same trends through single days, each fit over a tenth of them, so that shorter waves show."""
+    return smooth(daily.selectExpr("unix_date(day) AS x", _BOTH_SERIES), DAILY_SPAN)
+
+
 def age_trend_line(by_age: DataFrame) -> DataFrame:
     """The trend of the mean rating over the known ages."""
     return smooth(by_age.selectExpr("'mean_rating' AS series", "years_after_release AS x", "mean_rating AS y")).drop(

@@ -1,10 +1,18 @@
-"""Trend lines through aggregated series, by local quadratic regression (Cleveland and Devlin, 1988)."""
+"""Trend lines through series of any length, by local quadratic regression.
+
+Each local fit spans most of its series, and the band needs one at every observation. So a series is sorted into blocks,
+and each block gets a summary that can stand in for it exactly (see :mod:`halfstar.operators.local_fits`). A fit then
+needs the single observations of only three blocks: its target's own, and the two in which its window ends. With blocks
+of about the root of the series' length, that is also all that a task holds, and the shuffles stay linear.
+"""
 
 from __future__ import annotations
 
+import math
 import sys
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -12,7 +20,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.runtime import available_cores
+from halfstar.operators.joins import Lookup, attach
+from halfstar.operators.local_fits import SUMMARY_NODES, Masses, local_fits, summarise
+from halfstar.runtime import fixed_partitions, materialize, materialize_and_measure
 
 # Sends the task code below along with the job, so that executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -21,31 +31,38 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SPAN = 0.75
 N_POINTS = 80
 BAND_Z = 1.96
+# So few observations in all are not worth cutting up.
+ROWS_PER_TASK = 2048
 
-_WEIGHTS_PER_STEP = 250_000
 _MIN_DEGREES_OF_FREEDOM = 1e-9
 
+_SUMMARY = "nodes ARRAY<DOUBLE>, counts ARRAY<DOUBLE>, sums ARRAY<DOUBLE>"
+_BLOCKS = f"series STRING, size BIGINT, first DOUBLE, last DOUBLE, {_SUMMARY}, x ARRAY<DOUBLE>, y ARRAY<DOUBLE>"
+_TASK = ("start", "stop", "own", "left", "right")
+_OUTLINES = (
+    f"series STRING, block ARRAY<BIGINT>, size ARRAY<BIGINT>, first ARRAY<DOUBLE>, last ARRAY<DOUBLE>, {_SUMMARY}, "
+    + ", ".join(f"{name} ARRAY<BIGINT>" for name in _TASK)
+)
 _LOCAL_FITS = "series STRING, point INT, x DOUBLE, fit DOUBLE, norm DOUBLE, rss DOUBLE, freedom DOUBLE"
 
 
-def smooth(observations: DataFrame, span: float = SPAN, n_points: int = N_POINTS) -> DataFrame:
+def smooth(
+    observations: DataFrame, span: float = SPAN, n_points: int = N_POINTS, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """Smooth each ``series`` of ``(x, y)`` into ``(series, point, x, fit, lo, hi)`` at evenly spaced points.
 
-    The input is one row per week or age, not per rating: valid times span 7,102 weeks at most. The band needs a
-    local fit at every observation, which is quadratic work, so the fits are dealt out to tasks in chunks.
+    Observations without ``x`` or ``y`` are left out, and several may share an ``x``. A fit is null where fewer than
+    three different ``x`` have weight.
     """
-    n, n_partitions = F.size("observed").cast("bigint"), available_cores(observations.sparkSession)
-    n_chunks = F.least(F.ceil(n * (n + n_points) / _WEIGHTS_PER_STEP), F.lit(n_partitions))
-    fits = (
-        observations.selectExpr("series", "double(x) AS x", "double(y) AS y")
-        .dropna(subset=["x", "y"])
-        .groupBy("series")
-        .agg(F.sort_array(F.collect_list(F.struct("x", "y"))).alias("observed"))
-        .select("series", "observed.x", "observed.y", n_chunks.alias("n_chunks"))
-        .selectExpr("*", "explode(sequence(0, n_chunks - 1)) AS chunk")
-        .repartition(n_partitions, "series", "chunk")
-        .mapInPandas(partial(_fit_chunks, span=span, n_points=n_points), _LOCAL_FITS)
+    points, totals = materialize_and_measure(
+        observations.selectExpr("series", "double(x) AS x", "double(y) AS y").dropna(subset=["x", "y"]), n=F.count("*")
     )
+    smoother = _Smoother(span, n_points, block_rows=2 * math.isqrt(totals["n"]))
+    if totals["n"] > rows_per_task:
+        fits = _fits_by_blocks(points, smoother, totals["n"])
+    else:
+        fits = points.groupBy("series").applyInPandas(lambda series: smoother.fit_whole(series), _LOCAL_FITS)
+
     sigma = f"IF(sum(freedom) > {_MIN_DEGREES_OF_FREEDOM}, sqrt(sum(rss) / sum(freedom)), NULL)"
     lines = fits.groupBy("series").agg(
         F.expr(f"IF(bool_and(point IS NOT NULL OR fit IS NOT NULL), {sigma}, NULL) AS sigma"),
@@ -57,56 +74,130 @@ def smooth(observations: DataFrame, span: float = SPAN, n_points: int = N_POINTS
     )
 
 
-def _fit_chunks(batches: Iterable[pd.DataFrame], span: float, n_points: int) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for task in batch.itertuples():
-            share = np.arange(task.chunk, len(task.x) + n_points, task.n_chunks)
-            step = max(_WEIGHTS_PER_STEP // len(task.x), 1)
-            for start in range(0, len(share), step):
-                fits = _local_fits(task.x, task.y, share[start : start + step], span, n_points)
-                yield fits.assign(series=task.series)
+def _fits_by_blocks(points: DataFrame, smoother: _Smoother, n_observations: int) -> DataFrame:
+    n_partitions = min(fixed_partitions(points.sparkSession), math.ceil(n_observations / smoother.block_rows))
+    # The last key lets the range sort part the copies of one observation.
+    order = "series", "x", "y", "origin"
+    ranges = points.withColumn("origin", F.spark_partition_id()).repartitionByRange(n_partitions, *order)
+    cut = ranges.sortWithinPartitions(*order).mapInPandas(lambda rows: smoother.cut_blocks(rows), _BLOCKS)
+    blocks = materialize(cut.withColumn("block", F.monotonically_increasing_id()))
+    outlined = blocks.drop("x", "y").groupBy("series").applyInPandas(lambda rows: smoother.outline(rows), _OUTLINES)
+    outlines = Lookup.of(outlined, "series")
+
+    needs = (
+        outlines.rows.select("series", "block", F.inline(F.arrays_zip(*_TASK)))
+        .withColumn("number", F.explode(F.array_distinct(F.array("own", "left", "right"))))
+        .withColumn("block", F.expr("block[int(number)]"))
+    )
+    # The work is in the fits, not in the bytes, so small partitions must not be merged.
+    supplied = needs.join(blocks.select("block", "x", "y"), "block").repartition(n_partitions, "series", *_TASK)
+    tasks = supplied.groupBy("series", *_TASK).agg(F.collect_list(F.struct("number", "x", "y")).alias("known"))
+    described = attach(tasks, outlines.select("size", "first", "last", *Masses._fields))
+    return described.mapInPandas(lambda rows: smoother.fit_tasks(rows), _LOCAL_FITS)
+
+
+class _Outline:
+    """The ``size``, ``first`` and ``last`` x of a series' blocks, in order.
 
+    A window is ``n_nearest`` observations in a row, and is named by the rank of its first. It gives way to the next
+    when the target passes half way between the observation that it loses and the one that it gains.
+    """
 
-def _local_fits(x: np.ndarray, y: np.ndarray, index: np.ndarray, span: float, n_points: int) -> pd.DataFrame:
-    """Fit some of the targets: first come the observations, which give the noise level, then the line's points."""
-    targets = np.concatenate([x, np.linspace(x[0], x[-1], n_points)])[index]
-    weights = _linear_weights(x, targets, span)
-    fit, squared_norm = weights @ y, (weights**2).sum(axis=1)
-    on_line, own = index >= len(x), np.minimum(index, len(x) - 1)
-    leverage = weights[np.arange(len(index)), own]
+    def __init__(self, blocks: Mapping[str, np.ndarray], span: float):
+        self.size, self.first, self.last = (np.asarray(blocks[name]) for name in ("size", "first", "last"))
+        self.starts = self.size.cumsum() - self.size
+        self.n_nearest = max(1, int(min(span, 1) * self.size.sum()))
+        self.n_windows = self.size.sum() - self.n_nearest + 1
+
+    def block_of(self, rank: int) -> int:
+        return int(np.searchsorted(self.starts, rank, "right")) - 1
+
+    def takes_over_at(self, window: int, x_at: Callable[[int], float]) -> float:
+        """The target beyond which this window is better than the one before, given the x at each rank."""
+        if 0 < window < self.n_windows:
+            return (x_at(window - 1) + x_at(window + self.n_nearest - 1)) / 2
+        return math.inf if window else -math.inf
+
+    def tasks(self) -> Iterator[tuple[int, ...]]:
+        """Each run of windows that end in the same two blocks, with each block in which its targets may lie."""
+        cuts = np.concatenate([self.starts, self.starts - self.n_nearest + 1, [self.n_windows]])
+        reaches_to = np.append(self.first[1:], math.inf)
+        for start, stop in pairwise(np.unique(cuts.clip(0, self.n_windows))):
+            lowest = self.takes_over_at(start, lambda rank: self.first[self.block_of(rank)])
+            highest = self.takes_over_at(stop, lambda rank: self.last[self.block_of(rank)])
+            for own in np.flatnonzero((reaches_to > lowest) & (self.first <= highest)):
+                yield start, stop, own, self.block_of(start), self.block_of(start + self.n_nearest - 1)
+
+
+@dataclass(frozen=True)
+class _Smoother:
+    span: float
+    n_points: int
+    block_rows: int
+
+    def fit_whole(self, series: pd.DataFrame) -> pd.DataFrame:
+        x, y = series.x.to_numpy(), series.y.to_numpy()
+        line = pd.Series(np.linspace(x.min(), x.max(), self.n_points))
+        outline = _Outline({"size": [len(x)], "first": [x.min()], "last": [x.max()]}, self.span)
+        return _fitted(series.series.iloc[0], x, y, line, Masses.of(x, y), x, outline.n_nearest)
+
+    def cut_blocks(self, batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            blocks = []
+            for _, series in batch.groupby("series", dropna=False, sort=False):
+                n_blocks = math.ceil(len(series) / self.block_rows)
+                for x, y in np.array_split(series[["x", "y"]].to_numpy().T, n_blocks, axis=1):
+                    blocks.append((series.series.iloc[0], len(x), x[0], x[-1], *summarise(x, y), x, y))
+            yield pd.DataFrame(blocks)
+
+    def outline(self, blocks: pd.DataFrame) -> pd.DataFrame:
+        blocks = blocks.sort_values("block")
+        row = {name: np.hstack(blocks[name].to_numpy()) for name in blocks.columns.drop("series")}
+        tasks = np.array(list(_Outline(row, self.span).tasks())).T
+        return pd.DataFrame([{"series": blocks.series.iloc[0], **row, **dict(zip(_TASK, tasks))}])
+
+    def fit_tasks(self, batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (self._fit_task(task) for batch in batches for task in batch.to_dict("records"))
+
+    def _fit_task(self, task: dict) -> pd.DataFrame:
+        """Fit those observations and points of the line in the own block that this run of windows serves."""
+        outline = _Outline(task, self.span)
+        known = {block["number"]: np.array([block["x"], block["y"]]) for block in task["known"]}
+
+        def x_at(rank: int) -> float:
+            block = outline.block_of(rank)
+            place = rank - outline.starts[block]
+            return known[block][0][place] if block in known else (outline.last if place else outline.first)[block]
+
+        low, high = (outline.takes_over_at(task[end], x_at) for end in ("start", "stop"))
+        line = pd.Series(np.linspace(outline.first[0], outline.last[-1], self.n_points))
+        is_own = np.searchsorted(outline.first, line, "right") - 1 == task["own"]
+        line = line[is_own & line.between(low, high, "right")]
+        x, y = known[task["own"]]
+        is_served = (x > low) & (x <= high)
+
+        inner = np.setdiff1d(np.arange(task["left"], task["right"]), list(known))
+        summaries = Masses(*(task[name].reshape(-1, SUMMARY_NODES)[inner].ravel() for name in Masses._fields))
+        rim_x, rim_y = np.hstack(list(known.values()))
+        masses = Masses.united(summaries, Masses.of(rim_x, rim_y))
+        n_nearest = outline.n_nearest - outline.size[inner].sum()
+        return _fitted(task["series"], x[is_served], y[is_served], line, masses, rim_x, n_nearest)
+
+
+def _fitted(
+    series: str | None, x: np.ndarray, y: np.ndarray, line: pd.Series, masses: Masses, rim: np.ndarray, n_nearest: int
+) -> pd.DataFrame:
+    """The fits at some observations, which give the noise level, and at some numbered points of the line."""
+    targets, nothing = np.append(x, line), np.zeros(len(line))
+    fit, squared_norm, leverage = local_fits(targets, masses, rim, n_nearest)
     return pd.DataFrame(
         {
-            "point": pd.Series(index - len(x), dtype="Int32").where(on_line),
+            "series": series,
+            "point": pd.array([*[None] * len(x), *line.index], "Int32"),
             "x": targets,
             "fit": fit,
             "norm": np.sqrt(squared_norm),
-            "rss": np.where(on_line, 0.0, (y[own] - fit) ** 2),
-            "freedom": np.where(on_line, 0.0, 1 - 2 * leverage + squared_norm),
+            "rss": np.append((y - fit[: len(x)]) ** 2, nothing),
+            "freedom": np.append((1 - 2 * leverage + squared_norm)[: len(x)], nothing),
         }
     )
-
-
-def _linear_weights(x: np.ndarray, targets: np.ndarray, span: float) -> np.ndarray:
-    """One row per target: the coefficients of the observed values in its fit; NaN if the fit is undefined.
-
-    The quadratic is built from weighted orthogonal polynomials, which stay accurate when the observations lie in a
-    tight cluster far from the target, where normal equations would not.
-    """
-    n_nearest = min(int(span * len(x)), len(x))
-    distance = np.abs(x - targets[:, None])
-    bandwidth = np.partition(distance, max(n_nearest - 1, 0), axis=1)[:, [max(n_nearest - 1, 0)]]
-    with np.errstate(divide="ignore", invalid="ignore"):
-        kernel = np.where(distance < bandwidth, (1 - (distance / bandwidth) ** 3) ** 3, 0.0)
-        centre = (kernel @ x / kernel.sum(axis=1))[:, None]
-        weights, basis = np.zeros_like(kernel), []
-        for degree in range(3):
-            values, at_target = (x - centre) ** degree, (targets[:, None] - centre) ** degree
-            # The second sweep removes what rounding left of the earlier polynomials in the first.
-            for earlier, earlier_at_target in basis * 2:
-                overlap = (kernel * values * earlier).sum(axis=1, keepdims=True)
-                values, at_target = values - overlap * earlier, at_target - overlap * earlier_at_target
-            length = np.sqrt((kernel * values**2).sum(axis=1, keepdims=True))
-            basis.append((values / length, at_target / length))
-            weights += kernel * values * at_target / length**2
-    weights[(kernel > 0).sum(axis=1) < 3] = np.nan
-    return weights

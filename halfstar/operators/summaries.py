@@ -71,6 +71,11 @@ def weekly_stats(ratings: DataFrame) -> DataFrame:
     return rating_stats(ratings, nearest_sunday(utc_date(F.col("ts"))).alias("week"))
 
 
+def daily_stats(ratings: DataFrame) -> DataFrame:
+    """By the UTC day of the rating. Days without ratings are absent."""
+    return rating_stats(ratings, utc_date(F.col("ts")).alias("day"))
+
+
 def age_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """By the years from a movie's release to its rating. Unknown release years form one group."""
     yearly = rating_totals(ratings, "movie_id", rating_year(F.col("ts")).alias("rating_year"))

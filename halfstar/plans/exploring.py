@@ -93,6 +93,11 @@ def weekly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.weekly_trend_lines(weekly_rating_series(spark, data_dir))
 
 
+def daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finer trend lines, with 95% bands, of the daily number and mean of ratings."""
+    return charts.daily_trend_lines(summaries.daily_stats(read_valid(spark, data_dir)))
+
+
 def rating_age_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend line, with a 95% band, of the mean rating over the years since release."""
     return charts.age_trend_line(rating_age_series(spark, data_dir))

@@ -1,6 +1,6 @@
 """What the exploring jobs return, in DuckDB SQL."""
 
-from halfstar.plans.common_sql import FEATURED, HOLDOUT, SPLITS, VALID, WEEK, query
+from halfstar.plans.common_sql import FEATURED, HOLDOUT, RATING_DATE, SPLITS, VALID, WEEK, query
 from halfstar.plans.profiling_sql import sampled_cells
 
 _STATS = "count(*) AS n_ratings, avg(rating) AS mean_rating"
@@ -61,7 +61,7 @@ def _both_series(stats: str, x: str) -> str:
                FROM ({stats})"""
 
 
-def _trends(observations: str) -> str:
+def _trends(observations: str, span: float = 0.75) -> str:
     """Local quadratic fits by Cramer's rule. ``observations`` yields a series' name, ``x`` and ``y``."""
     moments = ", ".join(f"sum(w * u ** {power}) OVER target AS m{power}" for power in range(5))
     return f"""
@@ -71,10 +71,15 @@ def _trends(observations: str) -> str:
             FROM (SELECT series, min(x) AS first_x, max(x) AS last_x, unnest(range(80)) AS point
                   FROM observed GROUP BY series)
             UNION ALL SELECT series, -1, x FROM observed),
+        placed AS (
+            SELECT series, point, at_x, count(*) FILTER (x <= at_x) AS at_place,
+                   floor({span}::DOUBLE * count(*)) AS n_nearest
+            FROM targets JOIN observed USING (series) GROUP BY ALL),
         distances AS (
-            SELECT *, abs(x - at_x) AS d, row_number() OVER (target ORDER BY abs(x - at_x)) AS nearness,
-                   floor(0.75 * count(*) OVER target) AS n_nearest
-            FROM targets JOIN observed USING (series) WINDOW target AS (PARTITION BY series, point, at_x)),
+            SELECT *, abs(x - at_x) AS d, row_number() OVER (target ORDER BY abs(x - at_x)) AS nearness
+            FROM placed
+            JOIN (SELECT *, row_number() OVER (PARTITION BY series ORDER BY x) AS place FROM observed) USING (series)
+            WHERE abs(place - at_place) <= n_nearest WINDOW target AS (PARTITION BY series, point, at_x)),
         weighted AS (
             SELECT *, IF(d < h, (1 - (d / h) ** 3) ** 3, 0) AS w, IF(d < h, (x - at_x) / h, 0) AS u
             FROM (SELECT *, max(d) FILTER (nearness = n_nearest) OVER (PARTITION BY series, point, at_x) AS h
@@ -101,6 +106,11 @@ def _weekly_trends(source: str) -> str:
     return _trends(_both_series(_weekly_stats(source), "(week - DATE '1970-01-01')::DOUBLE"))
 
 
+def _daily_trends(source: str) -> str:
+    stats = f"SELECT {RATING_DATE} AS day, {_STATS} FROM {source} GROUP BY day"
+    return _trends(_both_series(stats, "(day - DATE '1970-01-01')::DOUBLE"), span=0.1)
+
+
 def _age_trend(source: str) -> str:
     known = f"SELECT * FROM ({_age_stats(source)}) WHERE years_after_release IS NOT NULL"
     return _trends(f"SELECT 'mean_rating', years_after_release::DOUBLE, mean_rating FROM ({known})")
@@ -185,5 +195,6 @@ _TRAINING_POINTS = """
 TRAINING_DIAGNOSTIC_HISTOGRAMS = query(SPLITS, f"SELECT * FROM ({_histograms(_TRAINING_POINTS, 'chart')})")
 
 WEEKLY_TRENDS = query(VALID, f"SELECT * FROM ({_weekly_trends('valid')})")
+DAILY_TRENDS = query(VALID, f"SELECT * FROM ({_daily_trends('valid')})")
 
 RATING_AGE_TREND = query(FEATURED, f"SELECT * EXCLUDE (series) FROM ({_age_trend('featured')})")

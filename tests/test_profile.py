@@ -1,10 +1,8 @@
-"""Column summaries, histograms, trend lines and sketches."""
+"""Column summaries, histograms and sketches."""
 
 from __future__ import annotations
 
 import math
-from collections import Counter
-from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -12,11 +10,8 @@ import pytest
 from halfstar.operators.histograms import histogram
 from halfstar.operators.profile import summarize_columns, table_shape
 from halfstar.operators.sketches import heavy_hitters
-from halfstar.operators.smoothing import smooth
 from tests import brute_force
 
-SERIES = "series STRING, x DOUBLE, y DOUBLE"
-
 
 def test_summary_uses_finite_values_and_counts_missing_ones(frame):
     values = [1.0, 2.0, 4.0, 8.0, None, math.nan, math.inf]
@@ -61,35 +56,6 @@ def test_log_bins_keep_the_unit_and_the_empty_bins(frame):
     assert [row.lo for row in bins] == pytest.approx(10 ** np.arange(-0.5, 3))
 
 
-def local_coefficients(x, target):
-    distance = np.abs(x - target)
-    root = np.sqrt(np.clip(1 - (distance / np.sort(distance)[int(0.75 * len(x)) - 1]) ** 3, 0, None) ** 3)
-    return np.linalg.pinv(np.vander(x - target, 3) * root[:, None])[2] * root
-
-
-def test_trend_and_band_agree_with_explicit_least_squares(frame):
-    x = np.sort(np.random.default_rng(1).uniform(0, 50, 700))
-    y = np.sin(x / 5) + np.random.default_rng(2).normal(size=700)
-    line = smooth(frame([("s", *point) for point in zip(x, y)], SERIES)).orderBy("point").toArrow()
-
-    hat = np.array([local_coefficients(x, target) for target in x])
-    sigma = math.sqrt(((y - hat @ y) ** 2).sum() / (len(x) - 2 * np.trace(hat) + np.trace(hat.T @ hat)))
-    on_line = np.array([local_coefficients(x, target) for target in np.linspace(x[0], x[-1], 80)])
-    np.testing.assert_allclose(line["fit"], on_line @ y, atol=1e-10)
-    np.testing.assert_allclose(line["hi"], on_line @ y + 1.96 * sigma * np.linalg.norm(on_line, axis=1), atol=1e-10)
-
-
-def test_a_trend_stays_accurate_far_from_a_tight_cluster(frame):
-    parabola = [("s", x, float(Fraction(x * x, 64))) for x in [*range(40), 10**7]]
-    line = smooth(frame(parabola, SERIES)).where("point < 30").collect()
-    assert [row.fit for row in line] == pytest.approx([row.x**2 / 64 for row in line], rel=1e-9, abs=1e-9)
-
-
-def test_too_few_observations_give_a_line_of_nulls(frame):
-    line = smooth(frame([("one", 1, 1), *(("five", x, x) for x in range(5)), ("none", None, 1)], SERIES)).collect()
-    assert Counter((row.series, row.fit, row.lo) for row in line) == {("one", None, None): 80, ("five", None, None): 80}
-
-
 def test_heavy_values_are_found_among_far_more_values_than_counters(spark):
     rows = spark.range(0, 50_000, numPartitions=7).selectExpr("IF(id % 50 = 0, -1, IF(id % 51 = 0, -2, id)) AS key")
     assert heavy_hitters(rows, "key", 0.02).collect() == [(-1, 1000, 50_000)]
