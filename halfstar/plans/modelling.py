@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.models import content, tuning
-from halfstar.models.effects import NO_PENALTIES, EffectsModel
+from halfstar.models import content, diagnostics, tuning
+from halfstar.models.effects import NO_PENALTIES, STANDARD_PENALTIES, USER, EffectsModel
 from halfstar.models.evaluation import validation_score
 from halfstar.models.fitting import EffectsFitter, fit_effects
 from halfstar.models.least_squares import fit_joint_effects
+from halfstar.models.point_in_time import with_prior_effects
+from halfstar.operators.buckets import BucketedRows
 from halfstar.operators.features import catalogue_of, with_model_keys
 from halfstar.operators.splits import rows_of
 from halfstar.plans.common import read_catalogue, split_history, standard_model
 from halfstar.runtime import materialize_columnar, store_and_release
 from halfstar.sources.inputs import read_input, read_valid
 from halfstar.sources.outputs import OutputFolder
+from halfstar.sources.versions import input_digest
 from halfstar.workflows import study
 
 
@@ -83,6 +86,30 @@ def regularized_effects(spark: SparkSession, data_dir: str, output_dir: str | No
     return model.saved_and_reloaded(OutputFolder(spark, output_dir).table(study.MODEL)).to_frame().drop("penalty")
 
 
+def effect_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the four effects are independent, as the model assumes, and how much of the variance each carries."""
+    fitter = EffectsFitter(read_valid(spark, data_dir), catalogue=read_catalogue(spark, data_dir))
+    return diagnostics.term_covariances(fitter, fitter.fit_one(STANDARD_PENALTIES))
+
+
+def user_fit_from_buckets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep the history in buckets by user, fit it there without a shuffle, and tell how well each user is modelled."""
+    ratings, movies = read_valid(spark, data_dir), read_input(spark, data_dir, "movies")
+    keyed = with_model_keys(ratings, read_catalogue(spark, data_dir))
+    table = OutputFolder(spark, output_dir).table("ratings_by_user")
+    fitter = EffectsFitter(BucketedRows.read_or_build(table, keyed, USER.key, input_digest(ratings, movies)))
+    return diagnostics.fit_by_level(fitter, fitter.fit_one(STANDARD_PENALTIES), USER)
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a training table free of hindsight: each rating with the mean and the effects known just before it."""
+    output = OutputFolder(spark, output_dir)
+    return store_and_release(
+        lambda: with_prior_effects(read_valid(spark, data_dir, all_cores=True)),
+        lambda rows: output.publish("point_in_time_features", rows),
+    )
+
+
 def joint_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movie and user effects fitted together by penalised least squares, which one pass each only approximates."""
     return fit_joint_effects(read_valid(spark, data_dir))

@@ -6,6 +6,7 @@ from halfstar.plans.common_sql import (
     KEYS,
     SPLITS,
     STANDARD_MODEL,
+    VALID,
     model,
     query,
     rmse,
@@ -115,3 +116,41 @@ USER_TAG_INTERACTIONS = query(
     """SELECT user_id, tag, count(*) AS n_ratings, sum(residual) / (count(*) + 4.75) AS effect"""
     f" FROM (SELECT *, unnest({DISTINCT_TAGS}) AS tag FROM standard_left4) GROUP BY user_id, tag",
 )
+
+_TERM_VALUES = {**{term: f"{term}_effect" for term in KEYS}, "residual": "rating - prediction"}
+
+EFFECT_DEPENDENCE = query(
+    STANDARD_MODEL,
+    scored("scored", "standard", "featured"),
+    " UNION ALL ".join(
+        f"""SELECT '{a}' AS term_a, '{b}' AS term_b, count(*) AS n_ratings, covar_pop({x}, {y}) AS covariance,
+                   IF(least(var_pop({x}), var_pop({y})) >= 1e-12, corr({x}, {y}), NULL) AS correlation,
+                   IF(min(rating) < max(rating), covariance / var_pop(rating), NULL) AS variance_share
+            FROM scored HAVING count(*) > 0"""
+        for a, x in _TERM_VALUES.items()
+        for b, y in _TERM_VALUES.items()
+    ),
+)
+
+USER_FIT_FROM_BUCKETS = query(
+    STANDARD_MODEL,
+    scored("scored", "standard", "featured"),
+    f"""SELECT user_id, count(*) AS n_ratings, any_value(user_effect) AS effect,
+               avg(rating - prediction) AS mean_residual, {rmse("prediction")} AS rmse,
+               {rmse("mean + movie_effect + genres_effect + age_effect")} AS rmse_without_effect
+        FROM scored GROUP BY user_id""",
+)
+
+_EARLIER = "ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+POINT_IN_TIME_FEATURES = query(
+    VALID,
+    f"""by_movie AS (
+        SELECT *, avg(rating) OVER ({_EARLIER}) AS prior_mean, count(*) OVER movie AS n_movie_ratings,
+               coalesce((sum(rating) OVER movie - n_movie_ratings * prior_mean) / (n_movie_ratings + 2.25), 0)
+                   AS movie_effect
+        FROM valid WINDOW movie AS (PARTITION BY movie_id {_EARLIER}))""",
+    f"""SELECT * EXCLUDE (movie_effect), count(*) OVER rater AS n_user_ratings, movie_effect,
+               coalesce(sum(rating - prior_mean - movie_effect) OVER rater, 0) / (n_user_ratings + 4.75) AS user_effect
+        FROM by_movie WINDOW rater AS (PARTITION BY user_id {_EARLIER})""",
+)

@@ -3,19 +3,48 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from halfstar.operators.joins import anti_join
+from halfstar.runtime import materialize
+from halfstar.schemas import RATING_COLUMNS
 from halfstar.sources.inputs import read_input, read_valid
 from halfstar.sources.outputs import OutputFolder
 from halfstar.workflows import promotion
-from halfstar.workflows.maintenance import CurrentRatings, MovieCatalogue, MovieTotals
+from halfstar.workflows.maintenance import (
+    CurrentRatings,
+    MovieCatalogue,
+    MovieTotals,
+    RatingFeatures,
+    compare_with_history,
+)
 
 
 def upsert_latest_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed into the table of each user's current ratings, which starts from the history."""
-    current = CurrentRatings(OutputFolder(spark, output_dir).table("current_ratings"))
-    current.start_from(read_valid(spark, data_dir))
-    current.merge(read_valid(spark, data_dir, "rating_feed"))
-    return current.read()
+    return _current_ratings(spark, data_dir, output_dir).read()
+
+
+def current_ratings_of_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Look up for every request whether its user has rated the movie already, which makes a prediction needless."""
+    answered = _current_ratings(spark, data_dir, output_dir).attach_to(read_input(spark, data_dir, "score_requests"))
+    return answered.select("request_id", "user_id", "movie_id", "current_rating", "rated_at")
+
+
+def feed_rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each valid event whether it revises a rating of the history, and by how many stars."""
+    return compare_with_history(_valid_events(spark, data_dir), read_valid(spark, data_dir))
+
+
+def backfill_rating_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Add the feed's new ratings to the monthly feature table, rebuilding only the months that they fall into."""
+    history, movies = read_valid(spark, data_dir), read_input(spark, data_dir, "movies")
+    features = RatingFeatures(OutputFolder(spark, output_dir).table("monthly_features"))
+    features.start_from(history, movies)
+    arrivals = anti_join(_valid_events(spark, data_dir), history).drop("event_id")
+    actions = features.refresh(history.union(arrivals), movies)
+    measures = F.count("*").alias("n_ratings"), F.avg("years_after_release").alias("mean_age")
+    return actions.join(features.read().groupBy("rating_month").agg(*measures), "rating_month", "left")
 
 
 def merge_movie_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -38,3 +67,14 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, output_dir: str | No
     """Refit with the feed and the corrected catalogue, and deploy the result if it predicts the latest month better."""
     tables = (read_input(spark, data_dir, name) for name in ("ratings", "movies", "rating_feed", "movie_updates"))
     return promotion.retrain_and_promote(*tables, OutputFolder(spark, output_dir))
+
+
+def _valid_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(read_valid(spark, data_dir, "rating_feed").select("event_id", *RATING_COLUMNS).distinct())
+
+
+def _current_ratings(spark: SparkSession, data_dir: str, output_dir: str | None) -> CurrentRatings:
+    current = CurrentRatings(OutputFolder(spark, output_dir).table("current_ratings"))
+    current.start_from(read_valid(spark, data_dir))
+    current.merge(read_valid(spark, data_dir, "rating_feed"))
+    return current

@@ -1,6 +1,7 @@
 """What the updating jobs return, in DuckDB SQL."""
 
 from halfstar.plans.common_sql import (
+    RATING_DATE,
     STANDARD_MODEL,
     VALID,
     VALID_EVENTS,
@@ -23,6 +24,35 @@ UPSERT_LATEST_RATINGS = query(
        QUALIFY row_number() OVER (pair ORDER BY ts DESC, event_id DESC NULLS LAST, rating DESC) = 1""",
 )
 
+CURRENT_RATINGS_OF_REQUESTS = f"""
+    SELECT request_id, user_id, movie_id, rating AS current_rating, current.ts AS rated_at
+    FROM score_requests LEFT JOIN ({UPSERT_LATEST_RATINGS}) current USING (user_id, movie_id)"""
+
+FEED_RATING_CHANGES = query(
+    VALID,
+    VALID_EVENTS,
+    """SELECT event_id, user_id, movie_id, e.rating, e.ts, count(h.ts) AS n_history,
+              first(h.rating ORDER BY h.ts DESC, h.rating DESC) AS history_rating, e.rating - history_rating AS change
+       FROM valid_events e LEFT JOIN valid h USING (user_id, movie_id)
+       GROUP BY event_id, user_id, movie_id, e.rating, e.ts""",
+)
+
+BACKFILL_RATING_FEATURES = query(
+    VALID,
+    VALID_EVENTS,
+    catalogue(),
+    """everything AS (
+        SELECT *, false AS is_new FROM valid
+        UNION ALL
+        SELECT user_id, movie_id, rating, ts, true
+        FROM valid_events ANTI JOIN valid USING (user_id, movie_id, rating, ts))""",
+    featured("featured", "everything"),
+    f"""SELECT strftime({RATING_DATE}, '%Y%m')::BIGINT AS rating_month,
+               CASE WHEN bool_and(is_new) THEN 'added' WHEN bool_or(is_new) THEN 'rebuilt' ELSE 'kept' END AS action,
+               count(*) AS n_ratings, avg(years_after_release) AS mean_age
+        FROM featured GROUP BY rating_month""",
+)
+
 MERGE_MOVIE_UPDATES = query(
     """latest AS (
         SELECT * FROM movie_updates

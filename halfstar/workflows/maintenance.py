@@ -8,13 +8,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.dates import utc_date_of_instant
+from halfstar.functions.dates import utc_date, utc_date_of_instant
 from halfstar.functions.scoring import shrunk_effect
 from halfstar.models.effects import MOVIE, STANDARD_PENALTIES
+from halfstar.operators.features import catalogue_of, derive_features
+from halfstar.operators.joins import Lookup, attach, screened
 from halfstar.operators.summaries import add_up, rating_totals
 from halfstar.runtime import materialize_and_measure
+from halfstar.schemas import RATING_COLUMNS
 from halfstar.sources.keyed import KeyedTable
 from halfstar.sources.outputs import Table
+from halfstar.sources.sliced import SlicedTable
+from halfstar.sources.versions import input_digest
 
 _MOVIE_STATE = ("updated_at", "update_id", "withdrawn", "title", "genres")
 
@@ -30,18 +35,8 @@ class CurrentRatings:
         self._stored = KeyedTable(table, ["user_id", "movie_id"])
 
     def start_from(self, valid_history: DataFrame) -> None:
-        # Time and half stars fit one integer, whose maximum Spark finds by hashing; a struct would need a sort.
-        latest = valid_history.groupBy("user_id", "movie_id").agg(F.expr("max(ts * 16 + int(rating * 2)) AS packed"))
-        self._stored.initialise(
-            lambda: latest.selectExpr(
-                "user_id",
-                "movie_id",
-                "packed % 16 / 2 AS rating",
-                "packed DIV 16 AS ts",
-                "bigint(NULL) AS event_id",
-                "true AS in_history",
-            )
-        )
+        origin = "bigint(NULL) AS event_id", "true AS in_history"
+        self._stored.initialise(lambda: _latest_ratings(valid_history).selectExpr(*RATING_COLUMNS, *origin))
 
     def merge(self, valid_events: DataFrame) -> None:
         rows = valid_events.selectExpr("user_id", "movie_id", "rating", "ts", "event_id", "false AS in_history")
@@ -52,6 +47,11 @@ class CurrentRatings:
         outcome = "CASE WHEN NOT in_history THEN 'inserted' WHEN event_id IS NULL THEN 'kept' ELSE 'updated' END"
         return self._stored.read().selectExpr("user_id", "movie_id", "rating", "ts", f"{outcome} AS outcome")
 
+    def attach_to(self, rows: DataFrame) -> DataFrame:
+        """Add the ``current_rating`` of each row's user and movie, if any, and its ``rated_at``."""
+        found = self._stored.look_up(rows).select("rating", "ts")
+        return attach(rows, found.renamed(rating="current_rating", ts="rated_at"))
+
     @staticmethod
     def _winners(rows: DataFrame) -> DataFrame:
         return (
@@ -61,6 +61,43 @@ class CurrentRatings:
         )
 
 
+def compare_with_history(valid_events: DataFrame, valid_history: DataFrame) -> DataFrame:
+    """Add how often the history has each event's user and movie, its latest rating of them, and the ``change`` since.
+
+    The history is screened for the events' pairs where it lies, so hardly any other row of it is shuffled.
+    """
+    pairs = Lookup.of(valid_events.select("user_id", "movie_id").distinct(), "user_id", "movie_id")
+    latest = _latest_ratings(screened(valid_history, pairs))
+    known = latest.selectExpr(*pairs.keys, "n_ratings AS n_history", "rating AS history_rating")
+    compared = attach(valid_events, Lookup.of(known, *pairs.keys)).fillna({"n_history": 0})
+    added = "n_history", "history_rating", "rating - history_rating AS change"
+    return compared.selectExpr(*valid_events.columns, *added)
+
+
+class RatingFeatures:
+    """The ratings with their movie and time features, by ``rating_month``. Late ratings rebuild only their months."""
+
+    def __init__(self, table: Table):
+        self._stored = SlicedTable(table, "rating_month")
+
+    def start_from(self, valid_history: DataFrame, movies: DataFrame) -> None:
+        if not self._stored.table.exists():
+            self.refresh(valid_history, movies)
+
+    def refresh(self, valid_ratings: DataFrame, movies: DataFrame) -> DataFrame:
+        """Make the table that of all these ratings, and tell each month's ``action``. Other movies rebuild it all."""
+        date = utc_date(F.col("ts"))
+        dated = valid_ratings.select(*RATING_COLUMNS, (100 * F.year(date) + F.month(date)).alias("rating_month"))
+
+        def derive(rows: DataFrame) -> DataFrame:
+            return derive_features(rows, catalogue_of(movies, "title", "genres", "release_year"))
+
+        return self._stored.refresh(dated, derive, input_digest(movies))
+
+    def read(self) -> DataFrame:
+        return self._stored.read()
+
+
 class MovieCatalogue:
     """The catalogue under a flow of updates, of which each movie's latest counts, in whatever order they come.
 
@@ -145,6 +182,13 @@ class MovieTotals:
         self._stored.upsert(totals)
 
 
+def _latest_ratings(valid_history: DataFrame) -> DataFrame:
+    # Time and half stars fit one integer, whose maximum Spark finds by hashing; a struct would need a sort.
+    packed = F.expr("max(ts * 16 + int(rating * 2)) AS packed")
+    latest = valid_history.groupBy("user_id", "movie_id").agg(packed, F.count("*").alias("n_ratings"))
+    return latest.selectExpr("user_id", "movie_id", "packed % 16 / 2 AS rating", "packed DIV 16 AS ts", "n_ratings")
+
+
 def _before_any_update(movies: DataFrame) -> DataFrame:
     never = "CAST(NULL AS TIMESTAMP) AS updated_at", "bigint(NULL) AS update_id", "false AS withdrawn"
     return movies.selectExpr("movie_id", *never, "title", "genres")
