@@ -16,17 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import slices
+from halfstar.llm.arrays import as_lists, as_matrix, slices
 from halfstar.llm.query_blocks import Leaders, query_blocks
-from halfstar.llm.segments import (
-    SEGMENT_LENGTHS,
-    Summaries,
-    as_lists,
-    as_matrix,
-    common_width,
-    summarise,
-    summary_columns,
-)
+from halfstar.llm.segments import SEGMENT_LENGTHS, Summaries, common_width, summarise, summary_columns
 from halfstar.llm.vectors import largest_component, row_products
 from halfstar.llm.workers import Batches, mapped_with, prepare_workers
 from halfstar.operators.ranking import top_rows_per_group

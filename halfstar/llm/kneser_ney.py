@@ -1,156 +1,196 @@
 """Two interpolated Kneser-Ney models, one of toxic and one of ordinary text.
 
-A word's probability is its discounted count, backed off to a five-gram model of its spelling, which covers inflections
-and misspellings that were never seen. Each class has counts of its own for words and five-grams. Below these, both back
-off to the same continuation counts, taken from all the examples, so a rare expression is equally likely under both.
+Each class keeps all its own counts of words. What it discounts goes to continuation counts that both classes share: in
+how many classes a word occurs. So a rare word is about equally likely under both. From there a word backs off to a
+five-gram model of its spelling, which covers inflections that were never seen. That is built alike, of each class's own
+five-grams over shared continuation counts of the shorter n-grams.
 
-For the same reason a class keeps its own count only for a telling expression, which toxic texts use far more often and
-not by chance. The toxic examples are few, and the chance differences of thousands of harmless words would otherwise
-drown the few that matter. Other five-grams share their counts, and other words are left to the backoff.
+The models are estimated several times at once: from all examples, and without each fold of them in turn.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.literals import sql_array, sql_double
 from halfstar.llm.arrays import distinct, find
-from halfstar.llm.words import ORDER, SYMBOL_BITS, WORD_LEVEL, last_symbols, word_blocks
-from halfstar.llm.workers import prepare_workers
+from halfstar.llm.word_model import Budget, Entries, WordModel
+from halfstar.llm.words import LEVEL_SHIFT, ORDER, SYMBOL_BITS, WORD_LEVEL, Words, last_symbols, word_blocks
+from halfstar.llm.workers import Batches, prepare_workers, text_batches
 from halfstar.runtime import materialize_columnar, measuring
 
 DISCOUNT = 0.75
-# A telling expression is this many times as frequent in toxic text, by a likelihood-ratio statistic of at least this.
-MIN_RATIO = 6
-MIN_WORD_EVIDENCE = 12
-# One text can add to a five-gram through many words, so chance goes further.
-MIN_GRAM_EVIDENCE = 20
-MAX_NGRAMS = 1_000_000
+N_FOLDS = 4
+# Estimate number n leaves out fold n, and this one leaves out nothing.
+ALL_EXAMPLES = N_FOLDS
 
 _CLASSES = ("toxic", "ordinary")
+_BY_FOLD = [f"{name}_in_{fold}" for fold in range(N_FOLDS) for name in _CLASSES]
+_ESTIMATES = range(N_FOLDS + 1)
+_COUNTS = [f"{name}_{estimate}" for estimate in _ESTIMATES for name in _CLASSES]
+_IS_SEEN = [f"int(toxic_{estimate} + ordinary_{estimate} > 0)" for estimate in _ESTIMATES]
 
 
 @dataclass(frozen=True)
-class _Level:
-    """The n-grams of one length. Each array of probabilities has a column per class, and a last row for the unseen."""
+class ClassModels:
+    """Stored ``entries`` with a number for each estimate and class, and the totals of their words.
+
+    A word's number is its count, and an n-gram's the probability that it keeps. A context has the key of its n-grams
+    with 0 for the last symbol, and its number is the probability that they leave to the backoff.
+    """
 
-    grams: np.ndarray
-    discounted: np.ndarray
-    context_shift: int
-    contexts: np.ndarray
-    backoff_weights: np.ndarray
+    entries: DataFrame
+    n_words: np.ndarray
+    n_different: np.ndarray
+    n_in_either: np.ndarray
 
     @classmethod
-    def of(cls, table: pa.Table, level: int) -> _Level:
-        table = table.filter(pc.field("level") == level).sort_by("gram")
-        grams, discounted = table["gram"].to_numpy(), np.column_stack([table[name].to_numpy() for name in _CLASSES])
-        # All words share one empty context.
-        shift = SYMBOL_BITS * (ORDER if level == WORD_LEVEL else 1)
-        contexts, starts = np.unique(grams >> shift, return_index=True)
-        left_over = 1 - np.add.reduceat(discounted, starts)
-        return cls(grams, np.vstack([discounted, [0, 0]]), shift, contexts, np.vstack([left_over, [1, 1]]))
+    def fit(cls, examples: DataFrame, budget: Budget = Budget()) -> ClassModels:
+        """Estimate from all ``(text, is_toxic, fold)``. A word counts once per text, however long that is."""
+        prepare_workers(examples.sparkSession)
+        count = partial(_count_expressions, block_bytes=budget.block_bytes)
+        found = examples.mapInArrow(count, ", ".join(f"{name} BIGINT" for name in ("key", *_BY_FOLD)))
+        sums = (
+            F.expr(" + ".join(f"sum({name}_in_{fold})" for fold in range(N_FOLDS) if fold != estimate))
+            for estimate in _ESTIMATES
+            for name in _CLASSES
+        )
+        counts = found.groupBy("key").agg(*sums).toDF("key", *_COUNTS)
+        counts = counts.withColumn("used", F.expr(" + ".join(_COUNTS[-2:])))
 
-    def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The probability that each n-gram gets from its count, and the weight of the next lower level."""
-        contexts = grams >> self.context_shift
-        return self.discounted[find(self.grams, grams)], self.backoff_weights[find(self.contexts, contexts)]
+        is_word = f"shiftright(key, {LEVEL_SHIFT}) = {WORD_LEVEL}"
+        summands = [*_COUNTS, *(f"int({name} > 0)" for name in _COUNTS), *_IS_SEEN]
+        totals = sql_array(f"coalesce(sum(IF({is_word}, {summand}, 0)), 0)" for summand in summands)
+        counts, measured = measuring(counts, totals=F.expr(totals))
+        with text_batches(examples.sparkSession):
+            counts = materialize_columnar(counts)
+        n_words, n_different = np.reshape(measured.get["totals"][: 2 * len(_COUNTS)], (2, -1, len(_CLASSES)))
 
+        words = counts.where(is_word).selectExpr("key", f"{_numbers(_COUNTS)} AS numbers", "used")
+        spelling = materialize_columnar(_spelling_entries(counts.where(f"NOT {is_word}"), n_words))
+        return cls(words.union(spelling), n_words, n_different, np.array(measured.get["totals"][2 * len(_COUNTS) :]))
 
-@dataclass(frozen=True)
-class ClassModels:
-    spelling: list[_Level]
-    vocabulary: _Level
+    def margins(self, estimates: range, toxic_shares: Sequence[float], budget: Budget = Budget()) -> WordModel:
+        """A model whose values for a word are 1, and then its margin for each of these estimates and shares."""
+        chosen = F.slice("numbers", 1 + len(_CLASSES) * estimates.start, len(_CLASSES) * len(estimates))
+        totals = (totals[estimates] for totals in (self.n_words, self.n_different, self.n_in_either[:, None]))
+        scorer = Margins(*totals, tuple(toxic_shares), 1 + len(estimates) * len(toxic_shares))
+        return WordModel.of(self.entries.withColumn("numbers", chosen), scorer, budget)
 
-    @classmethod
-    def fit(cls, examples: DataFrame, max_ngrams: int = MAX_NGRAMS) -> ClassModels:
-        """Estimate from all ``(text, is_toxic)`` examples, and keep ``max_ngrams``: the telling, then the frequent.
 
-        A word counts once per text, or per block of a very long one, so that no text can make it common alone. The
-        probability of the n-grams that aren't kept goes to the backoff.
-        """
-        prepare_workers(examples.sparkSession)
-        found = examples.mapInArrow(_count_expressions, "level INT, gram BIGINT, toxic BIGINT, ordinary BIGINT")
-        counts, n_words = measuring(
-            found.groupBy("level", "gram").sum(*_CLASSES).toDF(*found.columns),
-            **{name: F.expr(f"1 + coalesce(sum(IF(level = {WORD_LEVEL}, {name}, 0)), 0)") for name in _CLASSES},
-        )
-        counts = materialize_columnar(counts)
-        all_words = sum(n_words.get.values())
-
-        own = _class_counts(counts, n_words.get["toxic"] / all_words)
-        words = own.where(f"level = {WORD_LEVEL} AND toxic != ordinary")
-        grams = own.where(f"level = {ORDER}").union(_continuation_counts(counts.where(f"level = {ORDER}")))
-        # A context has no more continuations than there are symbols, so these windows are small.
-        context = Window.partitionBy("level", F.shiftright("gram", SYMBOL_BITS))
-        estimates = _discounted(words, dict.fromkeys(_CLASSES, F.lit(all_words))).union(
-            _discounted(grams, {name: F.sum(name).over(context) for name in _CLASSES})
-        )
-        table = estimates.orderBy("is_shared", F.desc("n"), "level", "gram").limit(max_ngrams).toArrow()
-        return cls([_Level.of(table, level) for level in range(1, ORDER + 1)], _Level.of(table, WORD_LEVEL))
-
-    def spelling_probabilities(self, windows: np.ndarray) -> np.ndarray:
-        """The toxic and the ordinary probability of each window's last symbol, given those before it."""
-        probabilities = np.full((len(windows), len(_CLASSES)), 0.5**SYMBOL_BITS)
-        for length, level in enumerate(self.spelling, start=1):
-            discounted, weights = level.look_up(last_symbols(windows, length))
-            probabilities = discounted + weights * probabilities
+@dataclass(frozen=True)
+class Margins:
+    """A word's log-likelihood in a toxic text less that in an ordinary one.
+
+    Most words of a toxic text are ordinary, and are far better known from the many ordinary examples. So a toxic text
+    is taken to draw only a share of its words from the toxic model, and the others from the ordinary one.
+    """
+
+    n_words: np.ndarray
+    n_different: np.ndarray
+    n_in_either: np.ndarray
+    toxic_shares: tuple[float, ...]
+    n_values: int
+
+    def lacking(self, words: Words, entries: Entries) -> tuple[np.ndarray, np.ndarray]:
+        keys = np.array([keys for level in range(1, ORDER + 1) for keys in _gram_and_context(words.windows, level)])
+        is_absent, is_unknown = entries.find(keys.ravel()).reshape(keys.shape) < 0, entries.find(words.keys) < 0
+        is_open = is_unknown | (words.sum_by_word(is_absent.sum(axis=0)) > 0)
+        return is_open, np.append(words.keys[is_unknown], keys[is_absent])
+
+    def values(self, words: Words, entries: Entries) -> Iterator[np.ndarray]:
+        yield np.ones(len(words.lengths))
+        counts = self._numbers(entries, words.keys, 0)
+        spelt = words.sum_by_word(np.log(self.spelling_probabilities(words.windows, entries)))
+        n_classes, n_in_classes = (counts > 0).sum(axis=2, keepdims=True), self.n_different.sum(axis=1, keepdims=True)
+        shared = _interpolated(n_classes, n_in_classes, self.n_in_either, spelt)
+        toxic, ordinary = _interpolated(counts, self.n_words, self.n_different, shared).T
+        for log_ratio in toxic - ordinary:
+            for share in self.toxic_shares:
+                yield np.logaddexp(np.log(share) + log_ratio, np.log1p(-share)) if share < 1 else log_ratio
+
+    def spelling_probabilities(self, windows: np.ndarray, entries: Entries) -> np.ndarray:
+        """By estimate and class, the probability of each window's last symbol, given those before it."""
+        probabilities = 1 / ((1 << SYMBOL_BITS) - 1)
+        for level in range(1, ORDER + 1):
+            grams, contexts = _gram_and_context(windows, level)
+            probabilities = self._numbers(entries, grams, 0) + self._numbers(entries, contexts, 1) * probabilities
         return probabilities
 
-    def margins(self, texts: pa.Array) -> pa.Array:
-        """The toxic minus the ordinary log-likelihood of each text, per symbol. It is null without a word."""
-        totals, n_symbols = np.zeros((2, len(texts)))
-        for words in word_blocks(texts):
-            discounted, weights = self.vocabulary.look_up(words.hashes)
-            spelt = np.log(weights) + words.sum_by_word(np.log(self.spelling_probabilities(words.windows)))
-            counted = np.log(discounted, out=np.full_like(discounted, -np.inf), where=discounted > 0)
-            toxic, ordinary = np.logaddexp(counted, spelt).T
-            words.add_by_text(totals, toxic - ordinary)
-            words.add_by_text(n_symbols, words.lengths)
-        return pa.array(totals / np.maximum(n_symbols, 1), mask=n_symbols == 0)
-
-
-def _class_counts(counts: DataFrame, toxic_share: float) -> DataFrame:
-    """Each class's count of words and five-grams. Its own count is scaled to all the examples, as a shared one is."""
-    pooled = F.col("toxic") + F.col("ordinary")
-    own = {"toxic": F.col("toxic") / toxic_share, "ordinary": F.col("ordinary") / (1 - toxic_share)}
-    evidence = 2 * sum(F.coalesce(F.col(name) * F.log(own[name] / pooled), F.lit(0)) for name in _CLASSES)
-    needed = F.when(F.col("level") == WORD_LEVEL, MIN_WORD_EVIDENCE).otherwise(MIN_GRAM_EVIDENCE)
-    is_telling = (own["toxic"] > MIN_RATIO * own["ordinary"]) & (evidence >= needed)
-    # A class that lacks an n-gram still passes its discount to the backoff, or every strange word would look toxic.
-    counted = {name: F.when(is_telling, F.greatest(own[name], F.lit(DISCOUNT))).otherwise(pooled) for name in own}
-    return counts.withColumns(counted)
+    def _numbers(self, entries: Entries, keys: np.ndarray, default: float) -> np.ndarray:
+        rows, numbers = entries.find(keys), np.full((len(keys), *self.n_words.shape), float(default))
+        numbers[rows >= 0] = entries.matrix("numbers", self.n_words.shape).take(rows[rows >= 0], axis=0)
+        return numbers
 
 
-def _continuation_counts(longest: DataFrame) -> DataFrame:
-    """For each shorter n-gram, the number of different symbols that precede it in either class."""
+def _interpolated(counts: np.ndarray, total: np.ndarray, n_different: np.ndarray, backoff: np.ndarray) -> np.ndarray:
+    """Log probabilities from discounted counts and from the ``backoff``'s, which alone count without any."""
+    with np.errstate(divide="ignore"):
+        kept = np.log(np.maximum(counts - DISCOUNT, 0))
+    return np.logaddexp(kept, np.log(np.where(total, DISCOUNT * n_different, 1)) + backoff) - np.log(total.clip(1))
+
+
+def _gram_and_context(windows: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    grams = level << LEVEL_SHIFT | last_symbols(windows, level)
+    return grams, grams >> SYMBOL_BITS << SYMBOL_BITS
+
 
-    def last(length: str) -> Column:
-        return F.expr(f"gram & (shiftleft(1L, {SYMBOL_BITS} * ({length})) - 1) AS gram")
+def _numbers(items: Sequence[str]) -> str:
+    return f"CAST({sql_array(items)} AS ARRAY<FLOAT>)"
 
-    endings = longest.selectExpr("gram", f"explode(sequence(1, {ORDER - 1})) AS level")
-    counted = endings.select("level", last("level + 1")).distinct().groupBy("level", last("level")).count()
-    return counted.select("level", "gram", *(F.col("count").cast("double").alias(name) for name in _CLASSES))
 
+def _spelling_entries(longest: DataFrame, n_words: np.ndarray) -> DataFrame:
+    """A class's discount of five-grams grows with its size, or any strange word would favour the smaller class."""
+    relative_sizes = n_words.clip(1) / n_words.clip(1).min(axis=1, keepdims=True)
+    is_longest = f"shiftright(key, {LEVEL_SHIFT}) = {ORDER}"
+    discounts = [f"{DISCOUNT}D * IF({is_longest}, {sql_double(size)}, 1)" for size in relative_sizes.ravel()]
+    # A context has no more continuations than there are symbols, so these windows are small.
+    within = "OVER (PARTITION BY context)"
+    kept, left = [], []
+    for count, discount in zip(_COUNTS, discounts):
+        kept.append(f"coalesce(try_divide(greatest({count} - {discount}, 0), sum({count}) {within}), 0)")
+        left.append(f"coalesce(try_divide(sum(least({count}, {discount})) {within}, sum({count}) {within}), 1)")
+    grams = longest.unionByName(_continuation_counts(longest))
+    both = grams.withColumn("context", F.col("key").bitwiseAND(-1 << SYMBOL_BITS)).selectExpr(
+        f"struct(key, {_numbers(kept)} AS numbers, used) AS gram",
+        f"struct(context AS key, {_numbers(left)} AS numbers, sum(used) {within} AS used) AS context",
+        f"key = min(key) {within} AS is_first",
+    )
+    return both.selectExpr("inline(IF(is_first, array(gram, context), array(gram)))")
+
+
+def _continuation_counts(longest: DataFrame) -> DataFrame:
+    """For each shorter n-gram, the number of different symbols that precede it in either class."""
+
+    def ending(length: str) -> Column:
+        return F.expr(f"shiftleft(level, {LEVEL_SHIFT}) | key & (shiftleft(1L, {SYMBOL_BITS} * int({length})) - 1) key")
 
-def _discounted(counts: DataFrame, totals: dict[str, Column]) -> DataFrame:
-    shares = {name: (F.col(name) - DISCOUNT) / total for name, total in totals.items()}
-    return counts.withColumns({"n": F.col("toxic"), "is_shared": F.expr("toxic = ordinary"), **shares})
+    used = F.sum("used").alias("used")
+    seen = (F.expr(f"max({is_seen}) AS seen_{estimate}") for estimate, is_seen in enumerate(_IS_SEEN))
+    endings = longest.withColumn("level", F.expr(f"explode(sequence(1L, {ORDER - 1}))"))
+    preceded = endings.groupBy("level", ending("level + 1")).agg(used, *seen)
+    shared = (F.expr(f"sum(seen_{estimate}) AS {name}_{estimate}") for estimate in _ESTIMATES for name in _CLASSES)
+    return preceded.groupBy(ending("level")).agg(used, *shared)
 
 
-def _count_expressions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_expressions(batches: Batches, block_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        is_toxic = batch["is_toxic"].to_numpy(zero_copy_only=False)
-        for words in word_blocks(batch["text"]):
+        cell_of = len(_CLASSES) * batch["fold"].to_numpy() + ~batch["is_toxic"].to_numpy(zero_copy_only=False)
+        last_rows, counted = None, np.zeros(0, np.int64)
+        for words in word_blocks(batch["text"], block_bytes):
             text, word = np.divmod(distinct(words.text_of << 32 | words.word_of), 1 << 32)
-            in_toxic = is_toxic[words.rows][text]
-            per_word = [np.bincount(word[among], minlength=len(words.lengths)) for among in (in_toxic, ~in_toxic)]
-            toxic, ordinary = (np.append(counts, words.count_windows(counts)) for counts in per_word)
-            levels = np.repeat(np.int32([WORD_LEVEL, ORDER]), [len(words.lengths), len(words.windows)])
-            grams = np.append(words.hashes, words.windows)
-            yield pa.record_batch({"level": levels, "gram": grams, "toxic": toxic, "ordinary": ordinary})
+            # The blocks of one long text share their rows.
+            earlier, last_rows = counted if words.rows == last_rows else counted[:0], words.rows
+            is_new, counted = find(earlier, words.keys)[word] < 0, distinct(np.append(earlier, words.keys))
+            cells, word = cell_of[words.rows][text[is_new]], word[is_new]
+            per_word = (np.bincount(word[cells == cell], minlength=len(words.keys)) for cell in range(len(_BY_FOLD)))
+            columns = [np.append(counts, words.count_windows(counts)) for counts in per_word]
+            keys = np.append(words.keys, ORDER << LEVEL_SHIFT | words.windows)
+            yield pa.record_batch([keys, *columns], ["key", *_BY_FOLD])

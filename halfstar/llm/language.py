@@ -2,13 +2,14 @@
 
 A word that any language is known to use is scored by its log frequency in each. Another word is scored by the mean over
 its known five-grams, or if it has none by its four-grams, and so on down to single letters. A text gets the language
-with the highest total.
+with the highest total. Every count is kept (see :mod:`halfstar.llm.word_model`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,134 +17,149 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import find
-from halfstar.llm.words import ORDER, SYMBOL_BITS, WORD_END, WORD_LEVEL, Words, last_symbols, word_blocks
-from halfstar.llm.workers import apply_model, prepare_workers
-from halfstar.operators.joins import Lookup, attach
+from halfstar.functions.literals import sql_lookup
+from halfstar.llm.word_model import Budget, Entries, WordModel, without_texts
+from halfstar.llm.words import LEVEL_SHIFT, ORDER, SYMBOL_BITS, WORD_END, Words, last_symbols, word_blocks
+from halfstar.llm.workers import Batches, prepare_workers, text_batches
 from halfstar.runtime import materialize_columnar
 
 UNDETERMINED = "und"
-MAX_FEATURES = 2_000_000
+MAX_LANGUAGES = 2000
 MIN_SCORE = 0.5
-
-# A feature is an n-gram or the hash of a word, with its level in the bits above.
-_LEVEL_SHIFT = ORDER * SYMBOL_BITS
-_PREDICTION = "STRUCT<lang_pred: STRING, score: DOUBLE>"
+# A feature that a language lacks counts as half an occurrence, among this many more than the largest language has.
+UNSEEN_MARGIN = 100_000
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each language, which of the ``features`` it has, and the log of how much more often than an unseen one."""
+    """The ``languages``, those with more examples first, and every count of a word or n-gram in any of them."""
 
     languages: list[str]
-    features: np.ndarray
-    profiles: list[tuple[np.ndarray, np.ndarray]]
+    counts: WordModel
 
     @classmethod
-    def fit(cls, examples: DataFrame, max_features: int = MAX_FEATURES) -> LanguageModel:
-        """Count the words and n-grams of every whole ``text`` that has a ``lang``. Repeated rows count each time.
+    def fit(cls, examples: DataFrame, budget: Budget = Budget()) -> LanguageModel:
+        """Count the words and n-grams of every whole ``text`` that has a ``lang``, however long it is.
 
-        The model keeps the features whose share of their language and level is so large that there can't be more than
-        ``max_features`` of them, which bounds its size. Allow some hundred thousand per language.
+        Repeated rows count each time, and a null or empty text adds nothing. An empty table teaches no language.
         """
-        prepare_workers(examples.sparkSession)
+        spark = examples.sparkSession
+        prepare_workers(spark)
         labelled = examples.selectExpr("string(lang) AS lang", "string(text) AS text").where("lang IS NOT NULL")
         by_size = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-        languages = [row.lang for row in by_size.take(max_features // WORD_LEVEL + 1)]
-        if (least_share := len(languages) * WORD_LEVEL / max_features) > 1:
-            raise ValueError(f"There are too many languages for {max_features} features")
-
-        found = labelled.mapInArrow(_count_features, "lang STRING, feature BIGINT, n BIGINT")
-        counts = materialize_columnar(found.groupBy("lang", "feature").agg(F.sum("n").alias("n")))
-        counts = counts.withColumn("level", F.shiftright("feature", _LEVEL_SHIFT))
-        totals = Lookup.of(counts.groupBy("lang", "level").agg(F.sum("n").alias("total")), "lang", "level")
-        shares = attach(counts, totals).selectExpr("lang", "feature", "n / total AS share")
-        kept = shares.where(F.col("share") >= least_share).toArrow()
-
-        features, places = np.unique(kept["feature"].to_numpy(), return_inverse=True)
-        gains = np.log(2 * kept["share"].to_numpy() / least_share).astype(np.float32)
-        owners = pc.index_in(kept["lang"], pa.array(languages, pa.string())).to_numpy()
-        profiles = [(places[owners == number], gains[owners == number]) for number in range(len(languages))]
-        return cls(languages, features, profiles)
-
-    def identify(self, documents: DataFrame) -> DataFrame:
-        """Add ``lang_pred`` and a ``score`` from 0 to 1, from the whole ``text`` alone and without a shuffle.
+        languages = [row.lang for row in by_size.take(MAX_LANGUAGES + 1)]
+        if len(languages) > MAX_LANGUAGES:
+            raise ValueError(f"There are more than {MAX_LANGUAGES} languages")
+
+        number = sql_lookup("lang", {language: number for number, language in enumerate(languages)}, "SMALLINT")
+        count = partial(_count_features, block_bytes=budget.block_bytes)
+        found = labelled.withColumn("lang", F.expr(number)).mapInArrow(count, "lang SMALLINT, key BIGINT, n BIGINT")
+        sums = found.groupBy("lang", "key").agg(F.sum("n").alias("n"))
+        lists = F.collect_list(F.struct("lang", "n")).alias("own"), F.sum("n").alias("used")
+        # Gathering before the shuffle would only cost: a key has a row for each of its languages, and usually one.
+        by_key = sums.repartition("key").groupBy("key").agg(*lists).select("key", "own.lang", "own.n", "used")
+        with text_batches(spark):
+            stored = materialize_columnar(by_key)
+
+        totals = np.ones((ORDER + 2, len(languages)))
+        entries = stored.select(F.shiftright("key", LEVEL_SHIFT).alias("level"), F.inline(F.arrays_zip("lang", "n")))
+        for level, language, total in entries.groupBy("level", "lang").sum("n").collect():
+            totals[level, language] = total
+        return cls(languages, WordModel.of(stored, _Evidence(totals, len(languages) + 2), budget))
+
+    def identify(self, documents: DataFrame, keep: Sequence[str] = ("*",)) -> DataFrame:
+        """The columns to ``keep``, with ``lang_pred`` and a ``score`` from 0 to 1 from the whole ``text`` alone.
 
         The score is the winner's probability times the share of the words of which anything is known. A text that is
         null or has no letter is ``und`` with score 0, and so is every text if no language was learnt. A tie, as for a
-        text in an unknown script, goes to the language with the most examples. Every row is kept, repeated or not,
-        with its other columns; an earlier ``lang_pred`` or ``score`` is replaced.
+        text in an unknown script, goes to the language with the most examples. Every row is returned, repeated or not,
+        and an empty table gives none; an earlier ``lang_pred`` or ``score`` is replaced. The kept columns are stored,
+        and shuffled if the model is large, so leave the text out of them unless it is needed.
         """
-        prediction = apply_model(documents.sparkSession, self, LanguageModel.predict, F.col("text"), _PREDICTION)
-        others = documents.drop("lang_pred", "score")
-        return others.select(F.struct("*").alias("row"), prediction.alias("new")).select("row.*", "new.*")
+        has_letter = F.coalesce(F.col("text").rlike(r"\p{L}") & F.lit(bool(self.languages)), F.lit(False))
+        totals = self.counts.totals(documents, F.struct(F.struct(*keep).alias("kept"), has_letter.alias("has_letter")))
+        n_words, n_known, evidence = F.col("totals")[0], F.col("totals")[1], F.slice("totals", 3, len(self.languages))
+        judged = totals.withColumns({"evidence": evidence, "most": F.array_max(evidence)})
+        # The words of a text are not independent, so certainty is let grow only with the root of their number.
+        odds = F.expr("aggregate(evidence, 0D, (sum, own) -> sum + exp((own - most) / sqrt(greatest(totals[1], 1))))")
+        place = F.expr("int(array_position(evidence, most))")
+        winner = F.element_at(F.lit([*self.languages, UNDETERMINED]), place)
+        added = {
+            "lang_pred": F.when(F.col("row.has_letter"), winner).otherwise(UNDETERMINED),
+            "score": F.when(F.col("row.has_letter"), n_known / F.greatest(n_words, F.lit(1)) / odds).otherwise(0.0),
+        }
+        rows = judged.select("row.kept.*", *(column.alias(f"_{name}") for name, column in added.items()))
+        return rows.drop(*added).withColumnsRenamed({f"_{name}": name for name in added})
 
     def keep_recognised(self, documents: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
         """The rows, unchanged, that score ``min_score`` or more. Without languages, those that have a letter."""
         if not self.languages:
             return documents.where(F.col("text").rlike(r"\p{L}"))
-        prediction = apply_model(documents.sparkSession, self, LanguageModel.predict, F.col("text"), _PREDICTION)
-        return documents.where(prediction["score"] >= min_score)
-
-    def predict(self, texts: pa.Array) -> pa.StructArray:
-        evidence = np.zeros((max(1, len(self.languages)), len(texts)))
-        n_words, n_known = np.zeros((2, len(texts)))
-        for words in word_blocks(texts):
-            owners, features = self._back_off(words)
-            n_features = np.bincount(owners, minlength=len(words.lengths))
-            words.add_by_text(n_words, np.ones(len(n_features)))
-            words.add_by_text(n_known, n_features > 0)
-            for total, (places, known_gains) in zip(evidence, self.profiles):
-                gains = np.zeros(len(self.features), np.float32)
-                gains[places] = known_gains
-                per_word = np.bincount(owners, gains[features], len(n_features)) / np.maximum(n_features, 1)
-                words.add_by_text(total, per_word)
+        is_unclear = F.col("score") < min_score
+        return without_texts(documents, lambda texts: self.identify(texts, ["text_key"]).where(is_unclear))
 
-        # The words of a text are not independent, so certainty is let grow only with the root of their number.
-        odds = np.exp((evidence - evidence.max(axis=0)) / np.sqrt(np.maximum(n_known, 1)))
-        scores = n_known / np.maximum(n_words, 1) / odds.sum(axis=0)
-        has_letter = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
-        winners = np.where(has_letter, evidence.argmax(axis=0), len(self.languages))
-        names = pa.array([*self.languages, UNDETERMINED]).take(winners)
-        return pa.StructArray.from_arrays([names, scores * has_letter], ["lang_pred", "score"])
-
-    def _back_off(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a distinct word and a known feature, at the highest level at which the word has any."""
-        whole = find(self.features, _word_features(words))
-        is_open = whole < 0
-        owners, features = [np.flatnonzero(~is_open)], [whole[~is_open]]
-        word_at, window_at = np.repeat(np.arange(len(whole)), words.lengths), words.window_of
-        for level in range(ORDER, 0, -1):
-            word_at, window_at = word_at[is_open[word_at]], window_at[is_open[word_at]]
-            if not len(word_at):
-                break
-            grams = find(self.features, _gram_features(words.windows, level))[window_at]
-            owners.append(word_at[grams >= 0])
-            features.append(grams[grams >= 0])
-            is_open[owners[-1]] = False
-        return np.concatenate(owners), np.concatenate(features)
-
-
-def _word_features(words: Words) -> np.ndarray:
-    return WORD_LEVEL << _LEVEL_SHIFT | words.hashes
+
+@dataclass(frozen=True)
+class _Evidence:
+    """A word's values: 1, whether anything is known of it, and in each language its log odds over an unseen one."""
+
+    totals: np.ndarray
+    n_values: int
+
+    def lacking(self, words: Words, entries: Entries) -> tuple[np.ndarray, np.ndarray]:
+        is_open = entries.find(words.keys) < 0
+        windows = words.windows[words.count_windows(is_open) > 0]
+        grams = np.concatenate([_gram_features(windows, level) for level in range(1, ORDER + 1)])
+        return is_open, np.append(words.keys[is_open], grams[(grams >= 0) & (entries.find(grams) < 0)])
+
+    def values(self, words: Words, entries: Entries) -> Iterator[np.ndarray]:
+        owners, rows, levels = _back_off(words, entries)
+        n_features = np.bincount(owners, minlength=len(words.lengths))
+        yield np.ones(len(n_features))
+        yield n_features > 0
+
+        (languages, n_languages), (counts, _) = entries.lists("lang", rows), entries.lists("n", rows)
+        unseen = 0.5 / (self.totals.max(axis=1, keepdims=True, initial=0) + UNSEEN_MARGIN)
+        gains = np.log(counts / (self.totals * unseen)[np.repeat(levels, n_languages), languages])
+        owners, order = np.repeat(owners, n_languages), np.argsort(languages, kind="stable")
+        for own in np.split(order, np.bincount(languages, minlength=self.totals.shape[1]).cumsum())[:-1]:
+            yield np.bincount(owners[own], gains[own], len(n_features)) / np.maximum(n_features, 1)
+
+
+def _back_off(words: Words, entries: Entries) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A distinct word, the row of a known feature and its level: for each word the highest at which it has any."""
+    whole = entries.find(words.keys)
+    is_open = whole < 0
+    owners, rows = [np.flatnonzero(~is_open)], [whole[~is_open]]
+    word_at, window_at = np.repeat(np.arange(len(whole)), words.lengths), words.window_of
+    for level in range(ORDER, 0, -1):
+        word_at, window_at = word_at[is_open[word_at]], window_at[is_open[word_at]]
+        if not len(word_at):
+            break
+        grams = entries.find(_gram_features(words.windows, level))[window_at]
+        owners.append(word_at[grams >= 0])
+        rows.append(grams[grams >= 0])
+        is_open[owners[-1]] = False
+    levels = np.repeat(ORDER + 1 - np.arange(len(rows)), list(map(len, rows)))
+    return np.concatenate(owners), np.concatenate(rows), levels
 
 
 def _gram_features(windows: np.ndarray, level: int) -> np.ndarray:
     """The n-gram that ends each window, or -1 where that has no letter or reaches further back than the word's edge."""
     grams = last_symbols(windows, level)
     is_gram = last_symbols(grams >> SYMBOL_BITS * (level - 2), 1) > 0 if level > 1 else grams != WORD_END
-    return np.where(is_gram, level << _LEVEL_SHIFT | grams, -1)
+    return np.where(is_gram, level << LEVEL_SHIFT | grams, -1)
 
 
-def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_features(batches: Batches, block_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in batch["lang"].unique():
-            for words in word_blocks(batch["text"].filter(pc.equal(batch["lang"], language))):
+            for words in word_blocks(batch["text"].filter(pc.equal(batch["lang"], language)), block_bytes):
                 per_word = np.bincount(words.word_of)
                 per_window = words.count_windows(per_word)
                 grams = [_gram_features(words.windows, level) for level in range(1, ORDER + 1)]
-                features = np.concatenate([_word_features(words), *grams])
+                features = np.concatenate([words.keys, *grams])
                 found = pa.table({"feature": features, "n": np.concatenate([per_word, *[per_window] * ORDER])})
                 sums = found.filter(features >= 0).group_by("feature", use_threads=False).aggregate([("n", "sum")])
-                counts = {"lang": pa.repeat(language, len(sums)), "feature": sums["feature"], "n": sums["n_sum"]}
+                counts = {"lang": pa.repeat(language, len(sums)), "key": sums["feature"], "n": sums["n_sum"]}
                 yield from pa.table(counts).to_batches()

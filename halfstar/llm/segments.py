@@ -12,7 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+
+from halfstar.llm.arrays import as_lists, as_matrix
 
 SEGMENT_LENGTHS = (32, 8, 2)
 
@@ -41,18 +42,6 @@ def summarise(values: np.ndarray, segment_lengths: Sequence[int]) -> dict[str, p
     return columns
 
 
-def as_lists(matrix: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
-
-
-def as_matrix(lists: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
-    """Shorter lists are continued with zeros."""
-    lengths = pc.list_value_length(lists).to_numpy()
-    matrix = np.zeros((len(lists), lengths.max(initial=1)), kind)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(lists)
-    return matrix
-
-
 def common_width(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Both matrices without the columns that one of them lacks, and that would only meet zeros."""
     return left[:, : right.shape[1]], right[:, : left.shape[1]]

@@ -2,89 +2,106 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.kneser_ney import MAX_NGRAMS, ClassModels
+from halfstar.llm.kneser_ney import ALL_EXAMPLES, N_FOLDS, ClassModels
 from halfstar.llm.sampling import bounded_sample
-from halfstar.llm.workers import apply_model
-from halfstar.runtime import materialize_and_measure, materialize_columnar
+from halfstar.llm.word_model import Budget, WordModel, without_texts
+from halfstar.runtime import Successive, materialize_and_measure, store_and_release
 
 THRESHOLD = 0.7
 MAX_EXAMPLES = 1_000_000
+# The shares of a toxic text's words that may be taken to come from the toxic model. The examples decide among them.
+TOXIC_SHARES = (1.0, 0.1, 0.01, 0.003, 0.001, 0.0003)
 
-# Beyond this many nats per symbol from the usual, margins are compressed, lest a few very short texts bend the curve.
-_MARGIN_SCALE = 0.004
-_CALIBRATION_DIGITS = 4
+_CALIBRATION_DIGITS = 2
 _NEWTON_STEPS = 50
+_SETTLED = 1e-6
 _RIDGE = 1e-3
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two language models (see :mod:`halfstar.llm.kneser_ney`) and a logistic curve over their margin."""
+    """Two language models (see :mod:`halfstar.llm.kneser_ney`) and a logistic curve over their margin per word."""
 
-    models: ClassModels
-    usual_margin: float
+    margins: WordModel
+    toxic_share: float
     intercept: float
     slope: float
 
     @classmethod
     def fit(
-        cls, documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_ngrams: int = MAX_NGRAMS
+        cls,
+        documents: DataFrame,
+        labels: DataFrame,
+        max_examples: int = MAX_EXAMPLES,
+        toxic_shares: Sequence[float] = TOXIC_SHARES,
+        budget: Budget = Budget(),
     ) -> ToxicityModel:
         """Learn from the whole texts that ``(doc_id, toxic)`` labels with 0 or 1, or a sample of ``max_examples`` ids.
 
-        That bound lets the labels be broadcast, so no text is shuffled. Other labels and null ids are ignored, and an
-        id with both labels is toxic. Without a toxic example that has words, nothing scores above a half.
+        That bound lets the labels be broadcast, so no text is shuffled. The curve and the toxic share are fitted out of
+        fold: each example is scored by models that have counted neither it nor a copy of it. Other labels and null ids
+        are ignored, and an id with both labels is toxic. Without a toxic example that has words, as with empty tables,
+        nothing scores above a half.
         """
-        spark = documents.sparkSession
         usable = labels.select("doc_id", F.col("toxic").try_cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
         labelled = usable.groupBy("doc_id").agg((F.max("toxic") == 1).alias("is_toxic"))
         labelled, totals = materialize_and_measure(labelled, n_ids=F.count("*"))
         chosen = bounded_sample(labelled, totals["n_ids"], max_examples, "doc_id", "toxicity")
-        texts = documents.selectExpr("doc_id", "string(text) AS text")
-        examples = materialize_columnar(texts.join(F.broadcast(chosen), "doc_id").drop("doc_id"))
-
-        models = ClassModels.fit(examples, max_ngrams)
-        margin = apply_model(spark, models, ClassModels.margins, F.col("text"), "DOUBLE")
-        # A margin is at most some tens of nats, which bounds the number of rounded ones.
-        rounded = examples.select(F.round(margin, _CALIBRATION_DIGITS).alias("margin"), "is_toxic").dropna()
-        histogram = sorted(rounded.groupBy("margin", "is_toxic").count().collect())
-        margins, is_toxic, counts = np.array(histogram, float).reshape(-1, 3).T
-        usual = _median(margins, counts * (1 - is_toxic))
-        return cls(models, usual, *_calibrate(np.arcsinh((margins - usual) / _MARGIN_SCALE), is_toxic, counts))
-
-    def score(self, documents: DataFrame) -> DataFrame:
-        """Add ``score``, the probability that the whole ``text`` is toxic, without a shuffle.
-
-        A text without words, null included, scores 0, and equal texts score the same. Every row is kept, repeated or
-        not, with its other columns; an earlier ``score`` is replaced.
+        texts = documents.selectExpr("doc_id", "string(text) AS text").join(F.broadcast(chosen), "doc_id")
+        scratch = Successive()
+        examples = scratch.store(texts.select("text", "is_toxic", F.pmod(F.xxhash64("text"), N_FOLDS).alias("fold")))
+
+        models = ClassModels.fit(examples, budget)
+        out_of_fold = models.margins(range(N_FOLDS), toxic_shares, budget)
+        histogram = store_and_release(lambda: _levels(out_of_fold, examples, toxic_shares), scratch.store).collect()
+        tried, *columns = np.array(sorted(histogram), float).reshape(-1, 4).T
+        curves = {share: _calibrate(*(column[tried == share] for column in columns)) for share in toxic_shares}
+        share = min(curves, key=curves.get)
+        return cls(models.margins(range(ALL_EXAMPLES, ALL_EXAMPLES + 1), [share], budget), share, *curves[share][1:])
+
+    def score(self, documents: DataFrame, keep: Sequence[str] = ("*",)) -> DataFrame:
+        """The columns to ``keep``, with ``score``, the probability that the whole ``text`` is toxic.
+
+        A text without words, null included, scores 0, and equal texts score the same. Every row is returned, repeated
+        or not, and an empty table gives none; an earlier ``score`` is replaced. The kept columns are stored, and
+        shuffled if the model is large, so leave the text out of them unless it is needed.
         """
-        return documents.withColumn("score", self._score_column(documents))
+        logit = self.intercept + self.slope * _level(F.col("totals")[1], self.toxic_share)
+        score = F.coalesce(1 / (1 + F.exp(-logit)), F.lit(0.0))
+        totals = self.margins.totals(documents, F.struct(*keep))
+        return totals.select(F.col("row").withField("score", score).alias("row")).select("row.*")
 
     def keep_harmless(self, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows, unchanged, that score below ``threshold``."""
-        return documents.where(self._score_column(documents) < threshold)
+        is_toxic = F.col("score") >= threshold
+        return without_texts(documents, lambda texts: self.score(texts, ["text_key"]).where(is_toxic))
 
-    def predict(self, texts: pa.Array) -> pa.Array:
-        excess = self.models.margins(texts).to_numpy(zero_copy_only=False) - self.usual_margin
-        return pa.array(np.nan_to_num(_logistic(self.intercept + self.slope * np.arcsinh(excess / _MARGIN_SCALE))))
 
-    def _score_column(self, documents: DataFrame) -> Column:
-        return apply_model(documents.sparkSession, self, ToxicityModel.predict, F.col("text"), "DOUBLE")
+def _level(margin: Column, toxic_share: float) -> Column:
+    """The margin per word, or null without words. Large ones are compressed, lest a few short texts bend the curve."""
+    return F.asinh(F.try_divide(margin, F.col("totals")[0]) / toxic_share)
 
 
-def _median(ascending: np.ndarray, counts: np.ndarray) -> float:
-    return float(ascending[np.searchsorted(np.cumsum(counts), counts.sum() / 2)]) if len(ascending) else 0.0
+def _levels(out_of_fold: WordModel, examples: DataFrame, toxic_shares: Sequence[float]) -> DataFrame:
+    """``(share, level, is_toxic, count)``. A level is at most some tens, which bounds the number of rounded ones."""
+    levels = []
+    for place, share in enumerate(toxic_shares, start=1):
+        level = _level(F.get("totals", (F.col("row.fold") * len(toxic_shares) + place).cast("int")), share)
+        levels.append(F.struct(F.lit(share).alias("share"), F.round(level, _CALIBRATION_DIGITS).alias("level")))
+    totals = out_of_fold.totals(examples, F.struct("fold", "is_toxic"))
+    scored = totals.select(F.inline(F.array(levels)), "row.is_toxic").dropna()
+    return scored.groupBy("share", "level", "is_toxic").count()
 
 
 def _calibrate(levels: np.ndarray, is_toxic: np.ndarray, counts: np.ndarray) -> list[float]:
-    """Intercept and slope by Platt's method (1999), whose softened targets keep them finite for separate classes."""
+    """Loss, intercept and slope by Platt's method (1999), whose softened targets keep them finite in any case."""
     n_toxic, n_ordinary = counts @ is_toxic, counts @ (1 - is_toxic)
     targets = np.where(is_toxic, (n_toxic + 1) / (n_toxic + 2), 1 / (n_ordinary + 2))
     design = np.column_stack([np.ones_like(levels), levels])
@@ -99,8 +116,10 @@ def _calibrate(levels: np.ndarray, is_toxic: np.ndarray, counts: np.ndarray) ->
         gradient = design.T @ (counts * (fitted - targets)) + _RIDGE * weights
         curvature = (design.T * counts * fitted * (1 - fitted)) @ design + _RIDGE * np.eye(2)
         step = np.linalg.solve(curvature, gradient)
+        if np.abs(step).max() < _SETTLED:
+            break
         weights = min((weights - step / 2**halvings for halvings in range(20)), key=loss)
-    return weights.tolist()
+    return [loss(weights), *weights.tolist()]
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:

@@ -5,20 +5,26 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from halfstar.llm.arrays import offsets_of, ranges
-from halfstar.llm.blocks import BLOCK_BYTES, TextBlock, bytes_of, strings_at, text_blocks
+from halfstar.llm.blocks import BLOCK_BYTES, bytes_of, strings_at, text_blocks
 
 # A window is the last five symbols of a word so far, the latest in the lowest bits. Before the word they are 0.
 ORDER = 5
 SYMBOL_BITS = 12
 # An n-gram is on level n, and a whole word above them all.
 WORD_LEVEL = ORDER + 1
+# A model's key is an n-gram or the hash of a word, with its level in the bits above.
+LEVEL_SHIFT = ORDER * SYMBOL_BITS
 WORD_END = ord(" ")
+# A longer run of letters counts as several words, in texts of any size, which bounds what a word costs.
+MAX_LETTERS = 64
+WORD_BLOCK_BYTES = BLOCK_BYTES // 2
 
 # Latin, Greek, Cyrillic, Hebrew and Arabic letters are their own symbols. All others share the upper half.
 _OWN_SYMBOLS = 1 << (SYMBOL_BITS - 1)
@@ -27,9 +33,17 @@ _ASCII_FOLDING = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else WORD_END
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def word_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES // 2) -> Iterator[Words]:
-    """The words of all ``texts``, a block at a time."""
-    return map(Words.of, text_blocks(texts, block_bytes, split_words=True))
+def word_blocks(texts: pa.Array, block_bytes: int = WORD_BLOCK_BYTES) -> Iterator[Words]:
+    """The words of all ``texts``, a block at a time. One that a block would cut is carried over to the next."""
+    carried = b""
+    for block, following in pairwise(chain(text_blocks(texts, block_bytes, split_words=True), [None])):
+        data, offsets = bytes_of(pc.utf8_lower(pc.replace_substring_regex(block.texts, _WIDE_SEPARATOR, " ")))
+        folded, carried = carried + data.tobytes().translate(_ASCII_FOLDING), b""
+        if following and following.rows == block.rows:
+            last_run = folded[folded.rfind(WORD_END) + 1 :].decode()
+            carried = last_run[len(last_run) // MAX_LETTERS * MAX_LETTERS :].encode()
+        offsets[-1] = len(folded) - len(carried)
+        yield Words.of(block.rows, strings_at(folded, offsets))
 
 
 def last_symbols(windows: np.ndarray, n_symbols: int | np.ndarray) -> np.ndarray:
@@ -40,29 +54,35 @@ def last_symbols(windows: np.ndarray, n_symbols: int | np.ndarray) -> np.ndarray
 class Words:
     """The lower-case runs of letters and marks in some ``rows`` of a batch.
 
-    Each occurrence has its text in ``text_of`` and its distinct word in ``word_of``. A distinct word has ``lengths``
-    symbols, its end included; for each of them in turn ``window_of`` points into the distinct ``windows``.
+    Each occurrence has its text in ``text_of`` and its place among the distinct ``spellings`` in ``word_of``. A
+    distinct word has ``lengths`` symbols, its end included; for each of them in turn ``window_of`` points into the
+    distinct ``windows``.
     """
 
     rows: slice
     text_of: np.ndarray
     word_of: np.ndarray
+    spellings: pa.Array
     lengths: np.ndarray
     window_of: np.ndarray
     windows: np.ndarray
 
     @classmethod
-    def of(cls, block: TextBlock) -> Words:
-        data, offsets = bytes_of(pc.utf8_lower(pc.replace_substring_regex(block.texts, _WIDE_SEPARATOR, " ")))
-        folded = strings_at(data.tobytes().translate(_ASCII_FOLDING), offsets)
-        split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(folded))
-        # A text without words is split into one empty string, which is given the first number and then left out.
+    def of(cls, rows: slice, folded: pa.Array) -> Words:
+        """From texts that hold only letters, marks and spaces."""
+        split = pc.ascii_split_whitespace(folded)
+        text_of = pc.list_parent_indices(split).to_numpy()
+        if (is_long := pc.greater(pc.binary_length(split.values), MAX_LETTERS)).true_count:
+            parted = pc.replace_substring_regex(split.values.filter(is_long), f"(.{{{MAX_LETTERS}}})", r"\1 ")
+            split = pc.ascii_split_whitespace(pc.replace_with_mask(split.values, is_long, parted))
+            text_of = text_of[pc.list_parent_indices(split).to_numpy()]
+        # Splitting leaves empty strings, which are given the first number and then left out.
         coded = pa.chunked_array([pa.array([""], pa.large_string()), split.values]).dictionary_encode()
         word_of = np.concatenate([chunk.indices for chunk in coded.chunks])[1:] - 1
-        text_of = pc.list_parent_indices(split).to_numpy()
-        lengths, windows = _spell(coded.chunks[-1].dictionary[1:])
+        spellings = coded.chunks[-1].dictionary[1:]
+        lengths, windows = _spell(spellings)
         text_of, word_of = text_of[word_of >= 0], word_of[word_of >= 0]
-        return cls(block.rows, text_of, word_of, lengths, np.array(windows.indices), np.array(windows.dictionary))
+        return cls(rows, text_of, word_of, spellings, lengths, np.array(windows.indices), np.array(windows.dictionary))
 
     @cached_property
     def starts(self) -> np.ndarray:
@@ -70,10 +90,11 @@ class Words:
         return offsets_of(self.lengths)[:-1]
 
     @cached_property
-    def hashes(self) -> np.ndarray:
-        """A hash of each distinct word, of as many bits as a window has."""
+    def keys(self) -> np.ndarray:
+        """The key of each distinct word."""
         mixed = self.windows.view(np.uint64) * _ODD_MULTIPLIER
-        return last_symbols(self.sum_by_word((mixed ^ mixed >> 29) * _ODD_MULTIPLIER >> 4).view(np.int64), ORDER)
+        hashes = self.sum_by_word((mixed ^ mixed >> 29) * _ODD_MULTIPLIER >> 4).view(np.int64)
+        return WORD_LEVEL << LEVEL_SHIFT | last_symbols(hashes, ORDER)
 
     def sum_by_word(self, per_window: np.ndarray) -> np.ndarray:
         return np.add.reduceat(per_window.take(self.window_of, axis=0), self.starts)

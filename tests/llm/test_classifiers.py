@@ -5,21 +5,33 @@ from __future__ import annotations
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from halfstar.llm.kneser_ney import N_FOLDS, ClassModels
 from halfstar.llm.language import LanguageModel
 from halfstar.llm.toxicity import THRESHOLD, ToxicityModel
-from halfstar.llm.words import SYMBOL_BITS, word_blocks
+from halfstar.llm.word_model import Budget
+from halfstar.llm.words import MAX_LETTERS, SYMBOL_BITS, word_blocks
 from halfstar.runtime import small_frame
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, TEXTS, insulting, prose
 
 LABELLED = "lang STRING, text STRING"
 LABELS = "doc_id BIGINT, toxic INT"
 EXAMPLES = [(lang, prose(random.Random(seed), lang)) for seed, lang in enumerate([*SYLLABLES] * 4 + ["bb"])]
+TINY = Budget(head_bytes=20_000, lot_bytes=20_000, block_bytes=2000)
+LONG_TEXTS = ["kaki,Bergen;" * 700, "ka" * 3000 + " ki", prose(random.Random(0), "cc", 900)]
+
+
+def judged(judge, frame, texts: list[str | None]) -> list:
+    """What a model adds to each of the texts, in their order."""
+    rows = sorted(judge(frame(enumerate(texts), TEXTS), ["doc_id"]).collect())
+    return [row[1] if len(row) == 2 else row[1:] for row in rows]
 
 
 @pytest.fixture(scope="module")
@@ -29,12 +41,17 @@ def languages(spark):
 
 @pytest.fixture(scope="module")
 def toxicity(spark):
+    return learn_toxicity(spark, Budget())
+
+
+def learn_toxicity(spark, budget: Budget) -> ToxicityModel:
     draw = random.Random(3)
     texts = [prose(draw, draw.choice([*SYLLABLES]), draw.randint(20, 150)) for _ in range(400)]
     rows = [(number, text if number % 8 else insulting(draw, text)) for number, text in enumerate(texts)]
     labels = [(number, int(number % 8 == 0)) for number in range(403)] + [(0, 0), (1, None), (2, 7), (None, 1)]
     documents = small_frame(spark, [*rows, rows[0], (400, None), (401, ""), (None, "ka")], TEXTS)
-    return ToxicityModel.fit(documents.selectExpr("*", "1 AS is_toxic"), small_frame(spark, labels, LABELS), 300)
+    clashing = documents.selectExpr("*", "1 AS is_toxic", "2 AS fold")
+    return ToxicityModel.fit(clashing, small_frame(spark, labels, LABELS), 300, budget=budget)
 
 
 def features_by_level(word: str) -> list[list[str]]:
@@ -52,8 +69,9 @@ def plain_language_score(text: str) -> tuple[str, float]:
     for word in words:
         for level, features in enumerate(features_by_level(word)):
             if known := [feature for feature in features if any(feature in own[level] for own in counts.values())]:
+                unseen = 0.5 / (max(own[level].total() for own in counts.values()) + 100_000)
                 for lang, own in counts.items():
-                    shares = [own[level][feature] / own[level].total() or 4.5e-6 for feature in known]
+                    shares = [own[level][feature] / own[level].total() or unseen for feature in known]
                     totals[lang] += np.log(shares).mean()
                 n_known += 1
                 break
@@ -61,6 +79,49 @@ def plain_language_score(text: str) -> tuple[str, float]:
     return winner, n_known / len(words) / sum(math.exp((total - best) / n_known**0.5) for total in totals.values())
 
 
+class PlainKneserNey:
+    """The two models of ``(text, is_toxic)`` examples, by the textbook's recursion over dictionaries."""
+
+    def __init__(self, examples: list[tuple]):
+        self.words = {True: Counter(), False: Counter()}
+        self.followers = defaultdict(Counter)
+        for text, is_toxic, *_ in examples:
+            for word in set(self.split(text)):
+                self.words[is_toxic][word] += 1
+                for gram in self.five_grams(word):
+                    self.followers[is_toxic, gram[:-1]][gram[-1]] += 1
+        self.n_classes = Counter([*self.words[True], *self.words[False]])
+        for gram in {gram[at:] for word in self.n_classes for gram in self.five_grams(word) for at in range(4)}:
+            self.followers["shared", gram[1:-1]][gram[-1]] += 1
+        self.probability = cache(self.probability)
+
+    @staticmethod
+    def split(text: str) -> list[str]:
+        return re.findall(r"[^\W\d_]{1,64}", text.lower())
+
+    @staticmethod
+    def five_grams(word: str) -> list[str]:
+        return [f"^^^^{word} "[at : at + 5] for at in range(len(word) + 1)]
+
+    @staticmethod
+    def interpolated(counts: Counter, seen: str, backoff: float, discount: float = 0.75) -> float:
+        given_up = sum(min(n, discount) for n in counts.values())
+        return (max(counts[seen] - discount, 0) + given_up * backoff) / counts.total() if counts else backoff
+
+    def probability(self, word: str, is_toxic: bool) -> float:
+        spelt, size = 1.0, self.words[is_toxic].total() / min(own.total() for own in self.words.values())
+        for gram in self.five_grams(word):
+            shared = 1 / 4095
+            for at in (4, 3, 2, 1):
+                shared = self.interpolated(self.followers["shared", gram[at:-1]], gram[-1], shared)
+            spelt *= self.interpolated(self.followers[is_toxic, gram[:-1]], gram[-1], shared, 0.75 * size)
+        return self.interpolated(self.words[is_toxic], word, self.interpolated(self.n_classes, word, spelt))
+
+    def margin(self, text: str, share: float) -> float:
+        ratios = (self.probability(word, True) / self.probability(word, False) for word in self.split(text))
+        return sum(math.log(1 - share + share * ratio) for ratio in ratios)
+
+
 def test_words_are_lower_case_runs_of_letters():
     (words,) = word_blocks(pa.array([None, "", "Éa—éa, 12 B!", "…", "b"]))
     assert (words.text_of.tolist(), words.word_of.tolist()) == ([2, 2, 2, 4], [0, 0, 1, 1])
@@ -68,65 +129,115 @@ def test_words_are_lower_case_runs_of_letters():
 
 
 def test_a_text_without_white_space_is_still_taken_in_bounded_blocks():
-    n_letters = [(words.lengths - 1).sum() for words in word_blocks(pa.array(["語" * 1000]), block_bytes=50)]
-    assert sum(n_letters) == 1000 and max(n_letters) < 40
+    blocks = word_blocks(pa.array(["語" * 1000]), block_bytes=50)
+    n_letters = [(words.lengths - 1)[words.word_of].sum() for words in blocks]
+    assert sum(n_letters) == 1000 and max(n_letters) < 40 + MAX_LETTERS
+
+
+@pytest.mark.parametrize("block_bytes", [7, 100, 10**6])
+def test_the_words_of_a_text_do_not_depend_on_its_blocks(block_bytes):
+    texts, found = ["é" * 129 + "1x", "Bergen;да—" * 30, None, "a" * 64 + " b"], [[], [], [], []]
+    for words in word_blocks(pa.array(texts), block_bytes):
+        for text, word in zip(words.text_of, words.spellings.take(words.word_of).to_pylist()):
+            found[words.rows.start + text].append(word)
+    assert found == [PlainKneserNey.split(text or "") for text in texts]
 
 
-@pytest.mark.parametrize("text", ["Ka ber", "kakitomu bergenschung", "xten xte", "eee ttt", "да ka 日本"])
-def test_language_scores_back_off_as_in_plain_python(languages, text):
-    winner, score = plain_language_score(text)
-    found = languages.predict(pa.array([text]))[0].as_py()
-    assert found == {"lang_pred": winner, "score": pytest.approx(score, abs=1e-5)}
+def test_language_scores_back_off_as_in_plain_python(languages, frame):
+    texts = ["Ka ber", "kakitomu bergenschung", "xten xte", "eee ttt", "да ka 日本"]
+    expected = [(winner, pytest.approx(score, abs=1e-7)) for winner, score in map(plain_language_score, texts)]
+    assert judged(languages.identify, frame, texts) == expected
 
 
-def test_unseen_and_very_long_texts_get_their_language(languages):
+def test_unseen_and_very_long_texts_get_their_language(languages, frame):
     texts = [prose(random.Random(99), lang, 8) for lang in SYLLABLES]
-    found = languages.predict(pa.array([*texts, texts[0] + f" {texts[2]}" * 40_000]))
-    assert found.field("lang_pred").to_pylist() == [*SYLLABLES, "cc"] and min(found.field("score").to_pylist()) > 0.9
+    winners, scores = zip(*judged(languages.identify, frame, [*texts, texts[0] + f" {texts[2]}" * 40_000]))
+    assert winners == (*SYLLABLES, "cc") and min(scores) > 0.9
 
 
 def test_odd_rows_get_a_defined_language(languages, frame):
     rows = [(1, None), (1, ""), (None, "12 \N{COMBINING ACUTE ACCENT}"), (2, "日本語"), (3, "kaki to"), (3, "kaki to")]
     documents = frame(rows, TEXTS).selectExpr("*", "'old' AS score", "1 AS row")
     found = languages.identify(documents).select("lang_pred", "score", "row").collect()
-    assert found == [*[("und", 0, 1)] * 3, ("bb", 0, 1), *[("aa", pytest.approx(1, abs=0.01), 1)] * 2]
+    assert sorted(found)[::-1] == [*[("und", 0, 1)] * 3, ("bb", 0, 1), *[("aa", pytest.approx(1, abs=0.01), 1)] * 2]
     assert languages.keep_recognised(documents).collect() == [(3, "kaki to", "old", 1)] * 2
 
 
 def test_without_examples_no_language_is_known_and_nothing_is_toxic(frame):
     documents, nothing = frame([(1, "kaki"), (2, "12")], TEXTS), frame([], TEXTS)
     unlearned = LanguageModel.fit(frame([], LABELLED))
-    assert unlearned.identify(documents).collect() == [(1, "kaki", "und", 0), (2, "12", "und", 0)]
+    assert sorted(unlearned.identify(documents).collect()) == [(1, "kaki", "und", 0), (2, "12", "und", 0)]
     assert unlearned.keep_recognised(documents).collect() == [(1, "kaki")]
     innocent = ToxicityModel.fit(nothing, frame([], LABELS))
     assert innocent.keep_harmless(documents).count() == 2
     assert innocent.score(nothing).collect() == unlearned.identify(nothing).collect() == []
 
 
-def test_the_language_model_stays_within_its_bound(frame):
-    assert 0 < len(LanguageModel.fit(frame(EXAMPLES, LABELLED), max_features=400).features) <= 400
+def test_a_hundred_languages_score_the_same_with_a_tiny_head_lots_and_blocks(frame):
+    draw = random.Random(6)
+    alphabets = [draw.sample("abcdefghijklmnopqrstuvwxyzäöüабвгд", 6) for _ in range(100)]
+    texts = [" ".join("".join(draw.choices(own, k=draw.randint(2, 7))) for _ in range(30)) for own in alphabets * 2]
+    examples = frame([*zip(map(str, range(100)), texts), *(("long", text) for text in LONG_TEXTS)], LABELLED)
+    whole, split = LanguageModel.fit(examples), LanguageModel.fit(examples, TINY)
+    assert 0 < 50 * len(split.counts.head.table) < split.counts.entries.n_rows == len(whole.counts.head.table)
+    found = judged(split.identify, frame, texts[100:] + LONG_TEXTS + ODD_TEXTS)
+    assert found == judged(whole.identify, frame, texts[100:] + LONG_TEXTS + ODD_TEXTS)
+    assert sum(winner == str(number) for number, (winner, _) in enumerate(found)) >= 98
 
 
-def test_unseen_texts_are_toxic_exactly_if_they_insult(toxicity):
+def test_toxicity_is_the_same_with_a_tiny_head_lots_and_blocks(spark, toxicity, frame):
+    split, texts = learn_toxicity(spark, TINY), [*LONG_TEXTS, *ODD_TEXTS, "zorblax kakitomu", "grimfuxes ber"]
+    assert 0 < 10 * len(split.margins.head.table) < split.margins.entries.n_rows == len(toxicity.margins.head.table)
+    assert judged(split.score, frame, texts) == judged(toxicity.score, frame, texts)
+
+
+def test_margins_with_and_without_each_fold_match_plain_kneser_ney(frame):
+    draw = random.Random(7)
+    texts = [prose(draw, draw.choice([*SYLLABLES]), 25) for _ in range(40)] + LONG_TEXTS
+    examples = [(text if n % 5 else insulting(draw, text), n % 5 == 0, n % N_FOLDS) for n, text in enumerate(texts)]
+    models = ClassModels.fit(frame(examples, "text STRING, is_toxic BOOLEAN, fold BIGINT"), TINY)
+    asked = [examples[0][0], examples[1][0], "zorblaxes kakitomu qq", prose(draw, "bb", 400)]
+    totals = models.margins(range(N_FOLDS + 1), [1, 0.01], TINY).totals(frame(enumerate(asked), TEXTS), F.col("doc_id"))
+    plain = [PlainKneserNey([example for example in examples if example[2] != fold]) for fold in range(N_FOLDS + 1)]
+    for text, (_, (n_words, *margins)) in zip(asked, sorted(totals.collect()), strict=True):
+        assert n_words == len(text.split())
+        assert margins == pytest.approx([own.margin(text, share) for own in plain for share in (1, 0.01)], abs=1e-4)
+
+
+def test_unseen_texts_are_toxic_exactly_if_they_insult(toxicity, frame):
     draw = random.Random(4)
     clean = [prose(draw, lang, draw.randint(5, 120)) for lang in [*SYLLABLES] * 20]
     toxic = [insulting(draw, text) for text in clean] + [f"{clean[0]} zorblaxes grimfuxing plonkwitty"]
     toxic.append(clean[1] + f" {toxic[0]}" * 20_000)
-    assert max(toxicity.predict(pa.array(clean)).to_pylist()) < 0.1
-    assert min(toxicity.predict(pa.array(toxic)).to_pylist()) >= THRESHOLD
+    assert max(judged(toxicity.score, frame, clean)) < 0.1
+    assert min(judged(toxicity.score, frame, toxic)) >= THRESHOLD
+
+
+def test_labels_that_say_nothing_of_the_texts_flag_no_unseen_text(frame):
+    draw = random.Random(8)
+    texts = [prose(draw, "bb", 40) for _ in range(300)]
+    labels = frame([(number, int(number % 4 == 0)) for number in range(200)], LABELS)
+    assert max(judged(ToxicityModel.fit(frame(enumerate(texts), TEXTS), labels).score, frame, texts[200:])) < 0.5
 
 
 def test_both_spelling_models_are_distributions_in_any_context(toxicity):
     for window in next(word_blocks(pa.array(["zorblax kakit qq"]))).windows:
-        continuations = window >> SYMBOL_BITS << SYMBOL_BITS | np.arange(1 << SYMBOL_BITS)
-        probabilities = toxicity.models.spelling_probabilities(continuations)
+        continuations = window >> SYMBOL_BITS << SYMBOL_BITS | np.arange(1, 1 << SYMBOL_BITS)
+        probabilities = toxicity.margins.scorer.spelling_probabilities(continuations, toxicity.margins.head)
         assert probabilities.min() > 0
-        np.testing.assert_allclose(probabilities.sum(axis=0), 1)
+        np.testing.assert_allclose(probabilities.sum(axis=0), 1, atol=1e-6)
+
+
+def test_a_score_just_on_a_threshold_is_recognised_and_is_toxic(languages, toxicity, frame):
+    documents = frame([(1, "kaki ber zorblax")], TEXTS)
+    certainty, harm = languages.identify(documents).first().score, toxicity.score(documents).first().score
+    assert [languages.keep_recognised(documents, at).count() for at in (certainty, certainty + 1e-12)] == [1, 0]
+    assert [toxicity.keep_harmless(documents, at).count() for at in (harm, harm + 1e-12)] == [0, 1]
 
 
 def test_odd_rows_get_a_defined_toxicity(toxicity, frame):
     rows = [(None, text) for text in [*ODD_TEXTS, "zorblax", "zorblax"]]
     documents = frame(rows, TEXTS).selectExpr("*", "'old' AS score")
-    scores = [row.score for row in toxicity.score(documents).collect()]
+    scores = [row.score for row in sorted(toxicity.score(documents).collect(), key=lambda row: rows.index(row[:2]))]
     assert scores[:3] == [0, 0, 0] and 0 <= min(scores) and THRESHOLD < scores[-1] == scores[-2] <= 1
     assert toxicity.keep_harmless(documents).collect() == [(*row, "old") for row in rows[:-2]]
