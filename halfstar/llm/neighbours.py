@@ -1,26 +1,29 @@
 """Nearest neighbours by a block matrix join over 8-bit codes.
 
-Every block of queries meets every block of candidates in one task. There the product of two tiles of codes estimates
-all their cosines, to within a bound that follows from the rounding errors. Only the pairs that this bound can't rule
-out are recomputed in double precision and offered to the query's heap. So the result is the exact one.
+Every vector is quantised once and stored. The queries then pass over the candidates in bounded blocks (see
+:mod:`halfstar.llm.query_blocks`). The product of two tiles of codes estimates all their cosines, to within a bound that
+follows from the rounding errors. Only the pairs that this bound can't rule out are recomputed in double precision and
+offered to the query's heap, which a task keeps across all its tiles. So the result is the exact one.
 """
 
 from __future__ import annotations
 
 import heapq
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import slices
+from halfstar.llm.arrays import as_lists, as_matrix, slices
+from halfstar.llm.query_blocks import query_blocks
 from halfstar.llm.vectors import Vectors, has_direction
-from halfstar.llm.workers import prepare_workers
+from halfstar.llm.workers import Batches, mapped_with, prepare_workers
 from halfstar.operators.ranking import top_rows_per_group
-from halfstar.runtime import available_cores, fixed_partitions, materialize_and_measure
+from halfstar.runtime import materialize_and_measure, materialize_in_turn
 
 BLOCK_VALUES = 1 << 21
 TILE_SHAPE = (256, 4096)
@@ -28,7 +31,8 @@ TILE_SHAPE = (256, 4096)
 _LARGEST_CODE = 127
 # Covers the rounding of the single-precision steps around the exact product of the codes.
 _SLACK = 1e-5
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_CODES = "codes ARRAY<TINYINT>, scale FLOAT, error FLOAT"
+_FOUND = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
 
 
 def nearest_neighbours(
@@ -42,31 +46,34 @@ def nearest_neighbours(
 
     Both tables have ``(vec_id, embedding)``, and a query never finds its own id. Ties go to the smaller id. A row takes
     no part if its id is null, or its vector is null or zero or has a null or non-finite component. Of rows that share
-    an id, the one with the smallest vector stands for all. Shorter vectors are continued with zeros. Other columns
-    are ignored, and if either table is empty so is the result. A block holds about ``block_values`` components.
+    an id, the one with the smallest vector stands for all. Shorter vectors are continued with zeros. Other columns are
+    ignored, and if either table is empty so is the result. A block of queries holds about ``block_values`` components.
     """
     spark = queries.sparkSession
     prepare_workers(spark)
-    (queries, n_queries, query_size), (candidates, n_candidates, size) = _usable(queries), _usable(candidates)
+    (queries, n_queries, query_size), (candidates, _, size) = _usable(queries), _usable(candidates)
     dimension = max(query_size, size)
-    n_rows = max(1, math.ceil(n_queries * dimension / block_values))
-    to_fill_cores = min(math.ceil(available_cores(spark) / n_rows), n_candidates // tile_shape[1])
-    n_columns = max(1, math.ceil(n_candidates * dimension / block_values), to_fill_cores)
 
-    def dealt(rows: DataFrame, own: str, n_own: int, across: str, n_across: int) -> DataFrame:
-        copied = rows.withColumn(across, F.explode(F.sequence(F.lit(0), F.lit(n_across - 1))))
-        placed = copied.withColumn(own, F.pmod(F.xxhash64("vec_id"), n_own).cast("int"))
-        # The work is in the products, not in the bytes, so small partitions must not be merged.
-        return placed.repartition(max(fixed_partitions(spark), n_rows, n_columns), "block_row", "block_column")
+    def search(block: pa.Table, batches: Batches) -> Iterator[pa.RecordBatch]:
+        return _search(block, batches, k, dimension, tile_shape)
 
-    def search(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
-        return _search_blocks(query_block, candidate_block, k, dimension, tile_shape)
+    def nearest_by_block() -> Iterator[DataFrame]:
+        for block in query_blocks(queries, "vec_id", n_queries * dimension, block_values):
+            with mapped_with(block, search, candidates, _FOUND) as found:
+                best = top_rows_per_group(found, ["query_id"], k, F.desc("score"), "vec_id")
+                yield best.withColumnRenamed("position", "rank")
 
-    asking = dealt(queries, "block_row", n_rows, "block_column", n_columns).groupBy("block_row", "block_column")
-    offered = dealt(candidates, "block_column", n_columns, "block_row", n_rows).groupBy("block_row", "block_column")
-    found = asking.cogroup(offered).applyInArrow(search, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
-    best = top_rows_per_group(found, ["query_id"], k, F.desc("score"), "vec_id")
-    return best.selectExpr("query_id", "position AS rank", "vec_id", "score")
+    return materialize_in_turn(spark, nearest_by_block(), "query_id BIGINT, rank INT, vec_id BIGINT, score DOUBLE")
+
+
+def quantised(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """The ``(vec_id, embedding)`` rows with the ``codes``, ``scale`` and ``error`` of a :class:`Tile`."""
+    vectors = Vectors.of(rows["embedding"], pc.max(rows["embedding"].value_lengths()).as_py())
+    directions = vectors.values / vectors.norms[:, None]
+    scales = (np.abs(directions).max(axis=1) / _LARGEST_CODE).astype(np.float32)
+    codes = np.rint(directions / scales[:, None]).astype(np.int8)
+    errors = np.linalg.norm(directions - codes * scales[:, None], axis=1).astype(np.float32)
+    return rows.append_column("codes", as_lists(codes)).append_column("scale", scales).append_column("error", errors)
 
 
 @dataclass(frozen=True)
@@ -80,13 +87,11 @@ class Tile:
     errors: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.Table, dimension: int) -> Tile:
-        vectors = Vectors.of(rows["embedding"], dimension)
-        directions = vectors.values / vectors.norms[:, None]
-        scales = (np.abs(directions).max(axis=1) / _LARGEST_CODE).astype(np.float32)
-        codes = np.rint(directions / scales[:, None]).astype(np.int8)
-        errors = np.linalg.norm(directions - codes * scales[:, None], axis=1).astype(np.float32)
-        return cls(rows["vec_id"].to_numpy(), vectors, codes, scales, errors)
+    def of(cls, rows: pa.Table | pa.RecordBatch, dimension: int) -> Tile:
+        ids, scales, errors = (rows[name].to_numpy() for name in ("vec_id", "scale", "error"))
+        codes = as_matrix(rows["codes"], np.int8)
+        codes = np.pad(codes, [(0, 0), (0, dimension - codes.shape[1])])
+        return cls(ids, Vectors.of(rows["embedding"], dimension), codes, scales, errors)
 
     def estimate(self, other: Tile) -> tuple[np.ndarray, np.ndarray]:
         """The estimated cosines, and for each row the most by which any of them can be wrong (Cauchy-Schwarz)."""
@@ -100,26 +105,23 @@ class Tile:
 
 def _usable(rows: DataFrame) -> tuple[DataFrame, int, int]:
     valid = rows.selectExpr("bigint(vec_id) AS vec_id", "embedding").dropna().where(has_direction("embedding"))
-    stored, totals = materialize_and_measure(
-        valid.groupBy("vec_id").agg(F.min("embedding").alias("embedding")),
-        n_rows=F.count("*"),
-        dimension=F.max(F.array_size("embedding")),
-    )
+    one_per_id = valid.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    coded = one_per_id.mapInArrow(lambda batches: map(quantised, batches), f"{one_per_id.schema.toDDL()}, {_CODES}")
+    stored, totals = materialize_and_measure(coded, n_rows=F.count("*"), dimension=F.max(F.array_size("embedding")))
     return stored, totals["n_rows"], totals["dimension"] or 1
 
 
-def _search_blocks(queries: pa.Table, candidates: pa.Table, k: int, dimension: int, shape: tuple[int, int]) -> pa.Table:
-    candidate_tiles = [Tile.of(candidates[rows], dimension) for rows in slices(len(candidates), shape[1])]
-    found = [_FOUND.empty_table()]
-    for rows in slices(len(queries), shape[0]):
-        tile = Tile.of(queries[rows], dimension)
-        heaps: list[list[tuple[float, int]]] = [[] for _ in tile.ids]
-        for other in candidate_tiles:
-            _offer(tile, other, heaps, k)
-        best = [(query, -minus_id, score) for query, heap in zip(tile.ids.tolist(), heaps) for score, minus_id in heap]
-        if best:
-            found.append(pa.table(list(zip(*best)), _FOUND))
-    return pa.concat_tables(found)
+def _search(
+    queries: pa.Table, batches: Batches, k: int, dimension: int, shape: tuple[int, int]
+) -> Iterator[pa.RecordBatch]:
+    tiles = {rows: Tile.of(queries[rows], dimension) for rows in slices(len(queries), shape[0])}
+    heaps: list[list[tuple[float, int]]] = [[] for _ in range(len(queries))]
+    for candidates in (Tile.of(batch[rows], dimension) for batch in batches for rows in slices(len(batch), shape[1])):
+        for rows, tile in tiles.items():
+            _offer(tile, candidates, heaps[rows], k)
+    query_ids = queries["vec_id"].to_pylist()
+    if best := [(query, -minus_id, score) for query, heap in zip(query_ids, heaps) for score, minus_id in heap]:
+        yield pa.record_batch(list(zip(*best)), ["query_id", "vec_id", "score"])
 
 
 def _offer(queries: Tile, candidates: Tile, heaps: list[list[tuple[float, int]]], k: int) -> None:
