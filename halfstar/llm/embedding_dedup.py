@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,26 +12,32 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import slices
 from halfstar.llm.components import with_component_id, with_group
-from halfstar.llm.graph_index import GraphSettings, Points, range_search
+from halfstar.llm.graph_index import GraphSettings, range_search
+from halfstar.llm.points import IDENTITY, Points, with_identity
 from halfstar.llm.vectors import Vectors, has_direction
-from halfstar.llm.workers import prepare_workers
+from halfstar.llm.workers import Batches, mapped_with, prepare_workers
 from halfstar.operators.joins import Lookup, attach
-from halfstar.runtime import materialize, materialize_and_measure
+from halfstar.runtime import materialize
 
 THRESHOLD = 0.95
 MIN_RECALL = 0.95
 AUDIT_ROWS = 2048
+# Where links are rare, the audit's sample grows to hold about so many linked vectors, within a bound on its size.
+AUDITED_LINKED_ROWS = 50
+MAX_AUDIT_VALUES = 1 << 22
 MAX_ATTEMPTS = 4
 
-_AUDIT_TILE_ROWS = 1024
+_AUDIT_PRODUCTS = 1 << 21
+# More than a cosine can be off in single precision.
+_SLACK = 1e-4
 
 
 @dataclass(frozen=True)
 class EmbeddingGroups:
-    """``rows`` are ``(vec_id, n_links, component_id, kept)``; ``recall`` is what the audit measured."""
+    """``rows`` are ``(vec_id, n_links, component_id, kept)``; ``recall`` is the audit's, or None if it saw no link."""
 
     rows: DataFrame
-    recall: float
+    recall: float | None
 
 
 def embedding_groups(
@@ -43,9 +49,10 @@ def embedding_groups(
 ) -> EmbeddingGroups:
     """Link the ``(vec_id, embedding)`` rows whose cosine is ``threshold`` or more, and keep each group's smallest id.
 
-    Every vector is indexed and sought (see :mod:`halfstar.llm.graph_index`), and every link is verified in double
-    precision. A sample of ``audit_rows`` vectors is compared with all others. While the search has found less than
-    ``min_recall`` of their links it is repeated with wider settings, and in the end it fails rather than fall short.
+    Every vector is indexed and sought (see :mod:`halfstar.llm.graph_index`), and every link is proven by bounds or
+    verified in double precision. A sample of ``audit_rows`` vectors or more is compared with all others. While the
+    search has found less than ``min_recall`` of their links it is repeated with wider settings, and in the end it fails
+    rather than fall short.
 
     A vector that is null or zero, or has a null or non-finite component, links with nothing. Shorter vectors are
     continued with zeros. Equal vectors are sought once and all link with each other. Repeated rows are each returned,
@@ -53,59 +60,50 @@ def embedding_groups(
     Other columns are ignored, and an empty table gives no rows.
     """
     prepare_workers(embeddings.sparkSession)
-    rows = embeddings.select("vec_id", F.when(has_direction("embedding"), F.col("embedding")).alias("embedding"))
-    points = _distinct_points(rows)
-    expected = _true_link_counts(points, threshold, audit_rows)
+    usable = embeddings.select("vec_id", F.when(has_direction("embedding"), F.col("embedding")).alias("embedding"))
+    rows = with_identity(usable)
+    points = Points.of(rows.where("embedding IS NOT NULL"))
     for _ in range(MAX_ATTEMPTS):
         found = materialize(range_search(points, threshold, settings))
         link_counts = Lookup.of(found.groupBy("node").agg(F.sum("n_found").alias("n_found")), "node")
-        if (recall := _recall(expected, link_counts)) >= min_recall:
+        enough_rows = AUDITED_LINKED_ROWS * points.n_rows // (link_counts.n_rows or 1)
+        n_audited = max(audit_rows, min(enough_rows, MAX_AUDIT_VALUES // points.dimension))
+        recall = _recall(_true_link_counts(points, threshold, n_audited), link_counts)
+        if recall is None or recall >= min_recall:
             break
         settings = settings.widened()
     else:
         raise RuntimeError(f"The search found only {recall:.0%} of the audited links")
 
     n_links = F.expr("n_copies - 1 + coalesce(n_found, 0) AS n_links")
-    linked = attach(points.rows, link_counts).select("embedding", "node", n_links).where("n_links > 0")
+    linked = attach(points.rows, link_counts).select(*IDENTITY, "node", n_links).where("n_links > 0")
     groups = with_group(linked, "node", found.select("node", "other")).drop("node")
-    grouped = materialize(attach(rows, Lookup.of(groups, "embedding")).drop("embedding").fillna({"n_links": 0}))
-    labelled = with_component_id(grouped, "vec_id").withColumn("kept", F.expr("vec_id <=> component_id"))
+    grouped = attach(rows.drop("embedding"), Lookup.of(groups, *IDENTITY)).drop(*IDENTITY).fillna({"n_links": 0})
+    labelled = with_component_id(materialize(grouped), "vec_id").withColumn("kept", F.expr("vec_id <=> component_id"))
     return EmbeddingGroups(labelled.select("vec_id", "n_links", "component_id", "kept"), recall)
 
 
-def _distinct_points(rows: DataFrame) -> Points:
-    copies = rows.where("embedding IS NOT NULL").groupBy("embedding").agg(F.count("*").alias("n_copies"))
-    stored, totals = materialize_and_measure(
-        copies.withColumn("node", F.monotonically_increasing_id()),
-        n_rows=F.count("*"),
-        dimension=F.max(F.array_size("embedding")),
-    )
-    return Points(stored, totals["n_rows"], totals["dimension"] or 1)
-
-
 def _true_link_counts(points: Points, threshold: float, audit_rows: int) -> DataFrame:
-    """``(node, n_true)`` by brute force, for those of a sample that have links."""
+    """``(node, n_true)`` by brute force over the original vectors, for those of a sample that have links."""
     dimension = points.dimension
-    sample = points.sample(audit_rows, "audit")
-    audited = sample["node"].to_numpy(), Vectors.of(sample["embedding"], dimension)
-    shared = points.rows.sparkSession.sparkContext.broadcast(audited)
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes, vectors = shared.value
-        n_true = np.zeros(len(nodes), np.int64)
-        for tile in (batch[part] for batch in batches for part in slices(len(batch), _AUDIT_TILE_ROWS)):
-            others = Vectors.of(tile["embedding"], dimension)
-            cosines = vectors.values @ others.values.T / np.outer(vectors.norms, others.norms)
-            mine, theirs = np.nonzero(cosines >= threshold)
-            is_other = nodes[mine] != tile["node"].to_numpy()[theirs]
-            np.add.at(n_true, mine, tile["n_copies"].to_numpy()[theirs] * is_other)
-        yield pa.record_batch({"node": nodes, "n_true": n_true}).filter(n_true > 0)
-
-    partial_counts = points.rows.mapInArrow(count, "node BIGINT, n_true BIGINT")
-    return materialize(partial_counts.groupBy("node").agg(F.sum("n_true").alias("n_true")))
-
-
-def _recall(expected: DataFrame, link_counts: Lookup) -> float:
+    sample = points.with_vectors(points.sample(audit_rows, "audit")).toArrow()
+
+    def count(audited: pa.Table, batches: Batches) -> Iterator[pa.RecordBatch]:
+        vectors, n_close = Vectors.of(audited["embedding"], dimension), np.zeros(len(audited), np.int64)
+        for batch in batches:
+            for part in slices(len(batch), 1 + _AUDIT_PRODUCTS // len(audited)):
+                others = Vectors.of(batch["embedding"][part], dimension)
+                mine = np.flatnonzero((others.directions @ vectors.directions.T).max(axis=0) >= threshold - _SLACK)
+                cosines = vectors.values[mine] @ others.values.T / np.outer(vectors.norms[mine], others.norms)
+                n_close[mine] += (cosines >= threshold).sum(axis=1)
+        yield from audited.drop_columns("embedding").append_column("n", [n_close]).filter(n_close > 0).to_batches()
+
+    with mapped_with(sample, count, points.source, "node BIGINT, n_copies BIGINT, n BIGINT") as partial_counts:
+        totals = partial_counts.groupBy("node").agg(F.expr("sum(n) - max(n_copies) AS n_true"))
+        return materialize(totals.where("n_true > 0"))
+
+
+def _recall(expected: DataFrame, link_counts: Lookup) -> float | None:
     """The share of links found, or the mean share per vector if that is lower, as large groups would hide small."""
     compared = attach(expected, link_counts).selectExpr("n_true", "least(coalesce(n_found, 0), n_true) AS n_found")
-    return compared.selectExpr("coalesce(least(sum(n_found) / sum(n_true), avg(n_found / n_true)), 1D)").first()[0]
+    return compared.selectExpr("least(sum(n_found) / sum(n_true), avg(n_found / n_true))").first()[0]

@@ -4,6 +4,9 @@ Each vector joins its few nearest clusters, and a crowded cluster is cut into se
 robust-pruned graph, and a vector's adjacency lists from all its shards are united. Where such a list leads out of a
 cluster to a vector within range, that vector is taken into the cluster for the search, so the search crosses the
 border. Each vector is then sought in every shard of its clusters, which leaves nothing out of a crowded one.
+
+The graph is made of the vectors' codes (see :mod:`halfstar.llm.points`). Large groups of near copies are indexed as
+balls instead, since a search would visit every pair of them (see :mod:`halfstar.llm.crowds`).
 """
 
 from __future__ import annotations
@@ -14,23 +17,22 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import distinct, offsets_of, slices
 from halfstar.llm.clusters import Clusters
 from halfstar.llm.components import join_up
+from halfstar.llm.crowds import PLACES, Crowds
 from halfstar.llm.flat_graph import Graph, pruned_edges
-from halfstar.llm.sampling import bounded_sample
+from halfstar.llm.points import Points, angles
 from halfstar.llm.vectors import Vectors, row_products
 from halfstar.llm.workers import apply_model
 from halfstar.operators.joins import Lookup, attach
-from halfstar.runtime import fixed_partitions, materialize
+from halfstar.runtime import fixed_partitions, materialize, materialize_and_measure
 
 _ROWS_PER_CENTROID = 32
 _QUERIES_AT_ONCE = 256
-# More than a cosine can be off in single precision.
-_SLACK = 1e-4
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,8 @@ class GraphSettings:
     """Clusters hold ``cluster_rows`` on average.
 
     They are fitted on a sample of about ``sample_values`` components at most. Their model, which is broadcast, has no
-    more than twice ``max_centroids`` vectors.
+    more than twice ``max_centroids`` vectors. The centres of ``max_crowds`` are broadcast too; any further crowds stay
+    in the graph.
     """
 
     overlap: int = 3
@@ -46,6 +49,7 @@ class GraphSettings:
     shard_rows: int = 3072
     sample_values: int = 1 << 23
     max_centroids: int = 4096
+    max_crowds: int = 4096
     degree: int = 12
     alpha: float = 1.2
     # A vector that is in the graph starts at itself too. One from another shard has only the medoid, and needs more.
@@ -57,35 +61,32 @@ class GraphSettings:
         return replace(self, **doubled)
 
 
-@dataclass(frozen=True)
-class Points:
-    """A stored table of distinct vectors, ``(node, embedding, n_copies)``, with its size."""
-
-    rows: DataFrame
-    n_rows: int
-    dimension: int
-
-    def sample(self, size: int, purpose: str) -> pa.Table:
-        chosen = bounded_sample(self.rows, self.n_rows, size, "embedding", purpose)
-        return chosen.withColumn("order", F.xxhash64("embedding")).toArrow().sort_by("order")
-
-
 def range_search(points: Points, threshold: float, settings: GraphSettings) -> DataFrame:
     """``(node, n_found, other)``, in several rows for a node that has links.
 
-    Its ``n_found`` add up to the number of other vectors, copies included, that were found and verified to have a
+    Its ``n_found`` add up to the number of other vectors, copies included, that were found and proven to have a
     cosine of ``threshold`` or more with it. The ``other`` nodes connect the nodes as all those pairs would.
     """
+    spark, clusters = points.rows.sparkSession, _nearest_clusters(points, threshold, settings)
+    crowds = Crowds.find(points, clusters[0], threshold, settings.max_crowds)
+    clustered = points.rows.select("node", "code", "error", "n_copies", clusters.alias("clusters"))
+    if not len(crowds.centres):
+        return _search_graph(points, materialize(clustered), threshold, settings)
+    places = apply_model(spark, crowds, Crowds.places, F.struct("code", "error"), PLACES)
+    placed = materialize(clustered.withColumn("places", places))
+    others = placed.where("NOT array_contains(places.is_member, true)").drop("places")
+    return _search_graph(points, others, threshold, settings).union(crowds.links(points, placed, settings.shard_rows))
+
+
+def _search_graph(points: Points, clustered: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
     dimension = points.dimension
 
     def build(shard: pa.Table) -> pa.Table:
-        return _build_shard(shard.sort_by("order"), dimension, threshold, settings)
+        return _build_shard(_in_order(shard), dimension, threshold, settings)
 
     def search(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        ordered = rows.sort_by([("shard", "ascending"), ("order", "ascending")])
-        return _search_shard(ordered, *(part.as_py() for part in key), dimension, threshold, settings)
+        return _search_shard(_in_order(rows), *(part.as_py() for part in key), dimension, threshold, settings)
 
-    clustered = materialize(_with_clusters(points, threshold, settings))
     sizes = clustered.select(F.explode("clusters").alias("cluster")).groupBy("cluster").count()
     n_shards = sizes.select("cluster", F.ceil(F.col("count") / settings.shard_rows).alias("n_shards"))
     crowded = Lookup.of(n_shards.where("n_shards > 1"), "cluster")
@@ -100,26 +101,35 @@ def range_search(points: Points, threshold: float, settings: GraphSettings) -> D
     members = _in_shards(graph.drop("hosts"), crowded)
     meetings = members.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
     cells = meetings.withColumns({"searched": F.least("shard", "met"), "asking": F.greatest("shard", "met")})
-    return _spread(cells.drop("met", "n_shards"), "cluster", "searched", "asking").applyInArrow(
-        search, "node BIGINT, n_found BIGINT, other BIGINT"
+    searches = _spread(cells.drop("met", "n_shards"), "cluster", "searched", "asking")
+    found, totals = materialize_and_measure(
+        searches.applyInArrow(search, "node BIGINT, n_found BIGINT, other BIGINT"),
+        n_doubtful=F.count_if(F.isnull("n_found")),
     )
+    if not totals["n_doubtful"]:
+        return found
+    return found.dropna().union(points.verified(found.where("n_found IS NULL").drop("n_found"), threshold))
 
 
-def _with_clusters(points: Points, threshold: float, settings: GraphSettings) -> DataFrame:
-    """Add ``clusters``, nearest first."""
+def _nearest_clusters(points: Points, threshold: float, settings: GraphSettings) -> Column:
     n_clusters = max(1, math.ceil(settings.overlap * points.n_rows / settings.cluster_rows))
     n_clusters = min(n_clusters, settings.max_centroids**2)
     n_centroids = min(n_clusters, settings.max_centroids)
     n_sampled = max(n_centroids, min(_ROWS_PER_CENTROID * n_centroids, settings.sample_values // points.dimension))
-    sample = Vectors.of(points.sample(n_sampled, "clusters")["embedding"], points.dimension).directions
+    sampled = points.sample(n_sampled, "clusters").select("hash", "code").toArrow().sort_by("hash")
+    sample = Vectors.of(sampled["code"], points.dimension).directions
     model = Clusters.fit(sample, n_centroids, n_clusters, settings.overlap, threshold)
-    clusters = apply_model(points.rows.sparkSession, model, Clusters.assign, F.col("embedding"), "ARRAY<INT>")
-    return points.rows.withColumn("clusters", clusters)
+    return apply_model(points.rows.sparkSession, model, Clusters.assign, F.col("code"), "ARRAY<INT>")
 
 
 def _in_shards(nodes: DataFrame, crowded: Lookup) -> DataFrame:
     members = attach(nodes.withColumn("cluster", F.explode("clusters")), crowded).fillna({"n_shards": 1})
-    return members.withColumn("order", F.xxhash64("embedding")).withColumn("shard", F.pmod("order", "n_shards"))
+    return members.withColumn("shard", F.pmod(F.xxhash64("code", "error"), "n_shards"))
+
+
+def _in_order(rows: pa.Table) -> pa.Table:
+    """By shard, and then by the codes' errors, which are as good as random and the same in every run."""
+    return rows.sort_by([("shard", "ascending"), ("error", "ascending"), ("node", "ascending")])
 
 
 def _spread(rows: DataFrame, *keys: str) -> GroupedData:
@@ -129,12 +139,12 @@ def _spread(rows: DataFrame, *keys: str) -> GroupedData:
 
 def _build_shard(shard: pa.Table, dimension: int, threshold: float, settings: GraphSettings) -> pa.Table:
     """Each node's adjacency list, and a row with the ``host`` for each cluster that a node is taken into."""
-    nodes, points = shard["node"].to_numpy(), Vectors.of(shard["embedding"], dimension).directions
+    nodes, points = shard["node"].to_numpy(), Vectors.of(shard["code"], dimension).directions
     sources, targets = pruned_edges(points, settings.degree, settings.alpha)
     lists = pa.ListArray.from_arrays(offsets_of(np.bincount(sources, minlength=len(nodes))), nodes[targets])
 
     clusters = _padded(shard["clusters"])
-    in_range = row_products(points, sources, points, targets) >= threshold - _SLACK
+    in_range = row_products(points, sources, points, targets) >= _least_cosine(shard, threshold)
     leads_out = in_range & (clusters[targets] != clusters[sources, :1]).all(axis=1)
     guests, hosts = np.divmod(distinct(targets[leads_out] << 32 | clusters[sources[leads_out], 0]), 1 << 32)
     tables = {"node": nodes, "neighbours": lists}, {"node": nodes[guests], "host": hosts.astype(np.int32)}
@@ -144,9 +154,12 @@ def _build_shard(shard: pa.Table, dimension: int, threshold: float, settings: Gr
 def _search_shard(
     rows: pa.Table, cluster: int, searched: int, asking: int, dimension: int, threshold: float, settings: GraphSettings
 ) -> pa.Table:
-    """Seek the vectors of one shard of a cluster in the graph of the same or an earlier one, whose rows come first."""
-    nodes, n_copies, shards = (rows[name].to_numpy() for name in ("node", "n_copies", "shard"))
-    vectors = Vectors.of(rows["embedding"], dimension)
+    """Seek the vectors of one shard of a cluster in the graph of the same or an earlier one, whose rows come first.
+
+    A pair that the codes leave in doubt is returned without ``n_found``.
+    """
+    nodes, n_copies, shards, errors = (rows[name].to_numpy() for name in ("node", "n_copies", "shard", "error"))
+    vectors, least_cosine = Vectors.of(rows["code"], dimension), _least_cosine(rows, threshold)
     queries, n_searched = np.flatnonzero(shards == asking), np.count_nonzero(shards == searched)
     is_hit = np.zeros((len(queries), n_searched), bool)
     if is_hit.size:
@@ -156,15 +169,15 @@ def _search_shard(
         for part in slices(len(queries), _QUERIES_AT_ONCE):
             # Vectors within range may be joined only through some a little beyond it.
             query, node, cosines = graph.search(
-                vectors.directions[queries[part]], entries[part], beam, reach=2 * threshold - 1 - _SLACK
+                vectors.directions[queries[part]], entries[part], beam, reach=min(2 * threshold - 1, least_cosine)
             )
-            is_hit[part][query, node] = cosines >= threshold - _SLACK
+            is_hit[part][query, node] = cosines >= least_cosine
     if searched == asking:
         is_hit = np.tril(is_hit | is_hit.T, -1)
 
     clusters = _padded(rows["clusters"])
     is_earlier = (clusters >= 0) & (clusters < cluster)
-    n_found, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    n_found, roots, doubtful = np.zeros(len(nodes), np.int64), np.arange(len(nodes)), []
     for part in slices(len(queries), _QUERIES_AT_ONCE):
         query, node = np.nonzero(is_hit[part])
         query = queries[part][query]
@@ -172,11 +185,19 @@ def _search_shard(
         for column in np.flatnonzero(is_earlier.any(axis=0)):
             is_own = ~(is_earlier[query, column] & (clusters[query, column, None] == clusters[node]).any(axis=1))
             query, node = query[is_own], node[is_own]
-        is_link = vectors.cosines(query, vectors, node) >= threshold
+        room, error = angles(threshold) - angles(vectors.cosines(query, vectors, node)), errors[query] + errors[node]
+        is_link, is_doubtful = room > error, np.abs(room) <= error
+        doubtful.append(pa.table({"node": nodes[query[is_doubtful]], "other": nodes[node[is_doubtful]]}))
         query, node = query[is_link], node[is_link]
         np.add.at(n_found, np.append(query, node), n_copies[np.append(node, query)])
         join_up(roots, query, node)
-    return pa.table({"node": nodes, "n_found": n_found, "other": nodes[roots]}).filter(n_found > 0)
+    proven = pa.table({"node": nodes, "n_found": n_found, "other": nodes[roots]}).filter(n_found > 0)
+    return pa.concat_tables([proven, *doubtful], promote_options="default").combine_chunks()
+
+
+def _least_cosine(rows: pa.Table, threshold: float) -> float:
+    """No two of these codes with a smaller cosine can stand for a link."""
+    return math.cos(min(math.acos(threshold) + 2 * pc.max(rows["error"]).as_py(), math.pi))
 
 
 def _graph_within(rows: pa.Table, points: np.ndarray) -> Graph:

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from halfstar.llm import embedding_dedup
+from halfstar.llm import embedding_dedup, graph_index, jobs, neighbours
 from halfstar.llm.clusters import Clusters
 from halfstar.llm.embedding_dedup import embedding_groups
 from halfstar.llm.flat_graph import Graph, pruned_edges
 from halfstar.llm.graph_index import GraphSettings
-from halfstar.llm.neighbours import Tile, nearest_neighbours
-from tests.compare import bag
+from halfstar.llm.neighbours import Tile, nearest_neighbours, quantised
+from tests.compare import bag, shuffles_of
 from tests.llm.corpus import EMBEDDINGS, UNUSABLE_VECTORS, smallest_reachable
 
 
@@ -39,7 +40,7 @@ def vectors() -> np.ndarray:
 
 def test_the_error_bound_of_the_codes_holds(vectors):
     skewed = vectors * np.geomspace(1e-3, 1e3, 24, dtype=np.float32)
-    tile = Tile.of(pa.table({"vec_id": range(len(skewed)), "embedding": list(skewed)}), 24)
+    tile = Tile.of(quantised(pa.record_batch({"vec_id": range(len(skewed)), "embedding": list(skewed)})), 24)
     estimates, bounds = tile.estimate(tile)
     directions = unit(skewed.astype(float))
     assert tile.codes.dtype == np.int8 and (np.abs(estimates - directions @ directions.T) <= bounds[:, None]).all()
@@ -57,6 +58,20 @@ def test_neighbours_are_exact_across_blocks_and_tiles(frame, vectors):
     np.testing.assert_allclose(sorted(found.collect()), expected, rtol=0, atol=1e-14)
 
 
+def test_however_many_blocks_there_are_only_the_best_of_each_task_are_shuffled(frame, vectors, monkeypatch):
+    shuffles, top_rows = [], neighbours.top_rows_per_group
+
+    def watched(*arguments):
+        shuffles.extend(shuffles_of(top_rows(*arguments)))
+        return top_rows(*arguments)
+
+    monkeypatch.setattr(neighbours, "top_rows_per_group", watched)
+    rows = frame(enumerate(vectors.tolist()), EMBEDDINGS)
+    nearest_neighbours(rows.where("vec_id < 90"), rows, 5, block_values=24 * 30)
+    assert [columns for columns, _ in shuffles] == [["query_id", "vec_id", "score"]] * 3
+    assert sum(n_rows for _, n_rows in shuffles) <= 90 * 5 * 3
+
+
 def test_odd_rows_take_no_part_in_a_search(frame):
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (2, [5.0]), (1, [2.0, 0.0]), (3, [-1e-40, 0.0]), (None, [1.0, 0.0])]
     rows = frame([*usable, *enumerate(UNUSABLE_VECTORS, start=10)], EMBEDDINGS).selectExpr("*", "1 score", "2 rank")
@@ -99,6 +114,38 @@ def test_groups_are_nearly_complete_and_hold_no_false_link(frame, vectors):
     assert (kept == (ids == components)).all() and groups.recall > 0.98
 
 
+def test_crowds_of_any_tightness_have_exact_links_and_stay_out_of_the_graph(spark, frame, tmp_path, monkeypatch):
+    random = np.random.default_rng(3)
+    centre, loners = random.normal(size=32), random.normal(size=(300, 32))
+    nearby, far = centre + 0.4 * random.normal(size=32), random.normal(size=32)
+    spreads = [(centre, 0.01, 700), (centre, 0.3, 60), (nearby, 0.1, 400), (far, 0.2, 500)]
+    vectors = np.vstack([loners, *(at + spread * random.normal(size=(n, 32)) for at, spread, n in spreads)])
+    vectors = np.vstack([vectors, vectors[::40]]).astype(np.float32)
+    frame(enumerate(vectors.tolist()), EMBEDDINGS).write.parquet(str(tmp_path / "embeddings.parquet"))
+    monkeypatch.setattr(graph_index, "_search_graph", search := Mock(wraps=graph_index._search_graph))
+
+    ids, n_links, components, _, recall = np.array(sorted(jobs.embedding_components(spark, str(tmp_path)).collect())).T
+    is_linked = all_cosines(vectors) >= 0.95
+    assert (n_links == is_linked.sum(axis=1)).all() and (components == smallest_reachable(ids, is_linked)).all()
+    assert search.call_args.args[1].count() < 400 and set(recall) == {1}
+
+
+def test_a_tight_crowd_is_counted_without_comparing_any_two_members(spark, monkeypatch):
+    no_audit = spark.range(0).selectExpr("id AS node", "id AS n_true")
+    monkeypatch.setattr(embedding_dedup, "_true_link_counts", lambda *_: no_audit)
+    monkeypatch.delattr(embedding_dedup.Points, "with_vectors")
+    crowd = spark.range(30_000).selectExpr("id AS vec_id", "array(1, 2 + id / 1e6, 3 - id % 7 / 100) AS embedding")
+    groups = embedding_groups(crowd.selectExpr("vec_id", "CAST(embedding AS ARRAY<DOUBLE>)")).rows
+    assert groups.groupBy("n_links", "component_id").count().collect() == [(29_999, 0, 30_000)]
+
+
+def test_an_audit_grows_until_it_meets_links_and_reports_nothing_without_any(frame):
+    loners = np.random.default_rng(4).normal(size=(600, 24))
+    assert embedding_groups(frame(enumerate(loners.tolist()), EMBEDDINGS)).recall is None
+    one_pair = np.vstack([loners, loners[:1] + 0.05])
+    assert embedding_groups(frame(enumerate(one_pair.tolist()), EMBEDDINGS), audit_rows=4).recall == 1
+
+
 def test_a_search_that_fails_its_audit_is_widened_or_refused(frame, vectors, monkeypatch):
     rows, poor = frame(enumerate(vectors.tolist()), EMBEDDINGS), GraphSettings(overlap=1, cluster_rows=20)
     assert embedding_groups(rows, settings=poor, min_recall=0.995).recall >= 0.995
