@@ -13,7 +13,7 @@ from halfstar.llm.lexical_search import LexicalIndex
 from halfstar.llm.mixing import mix_sources, word_count
 from halfstar.llm.neighbours import nearest_neighbours
 from halfstar.llm.online_packing import pack_online
-from halfstar.llm.packing import SEQUENCE_TOKENS, cut_pieces, pack_pieces
+from halfstar.llm.packing import SEQUENCE_TOKENS, cut_pieces, pack_pieces, pack_sequences
 from halfstar.llm.sharding import assign_shards, write_shards
 from halfstar.llm.simhash import simhash_groups
 from halfstar.llm.token_counts import count_tokens
@@ -63,7 +63,7 @@ def sharded_documents(spark: SparkSession, data_dir: str, output_dir: str | None
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, having learnt from those that are not held out."""
     documents = read_table(spark, data_dir, "documents")
-    identified = learn_languages(documents).identify(documents.select("doc_id", "text"))
+    identified = learn_languages(documents).identify(documents, ["doc_id"])
     return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 
@@ -73,9 +73,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the embeddings whose cosine is 0.95 or more, and tell the recall that the audit measured."""
+    """Group the embeddings whose cosine is 0.95 or more, and tell the recall that the audit measured, if any."""
     groups = embedding_groups(read_table(spark, data_dir, "embeddings"))
-    return groups.rows.withColumn("audited_recall", F.lit(groups.recall))
+    return groups.rows.withColumn("audited_recall", F.lit(groups.recall).cast("double"))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, having learnt from the labels that are not held out."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    scored = learn_toxicity(documents, read_table(spark, data_dir, "labels")).score(documents)
+    scored = learn_toxicity(documents, read_table(spark, data_dir, "labels")).score(documents, ["doc_id"])
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
@@ -148,5 +148,9 @@ def plan_mix(documents: DataFrame) -> DataFrame:
 
 def packing_layout(documents: DataFrame) -> DataFrame:
     """Each piece's place in a sequence. A checksum stands for its ids, so that these are not shuffled."""
-    pieces = cut_pieces(documents, read_tokenizer(WORD_TOKENIZER), WORD_END_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack_pieces(cut_pieces(documents, read_tokenizer(WORD_TOKENIZER), WORD_END_ID).drop("ids"))
+
+
+def training_sequences(documents: DataFrame) -> DataFrame:
+    """The ids of the sequences that :func:`packing_layout` describes."""
+    return pack_sequences(cut_pieces(documents, read_tokenizer(WORD_TOKENIZER), WORD_END_ID))

@@ -7,30 +7,37 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from halfstar.llm.arrays import offsets_of, ranges
+from halfstar.llm.arrays import offsets_of, ranges, slices
 from halfstar.llm.blocks import BLOCK_BYTES, row_slices
 from halfstar.llm.complements import pack_lengths
 from halfstar.llm.tokens import Encoder, id_strings
-from halfstar.llm.workers import prepare_workers
+from halfstar.llm.workers import prepare_workers, text_batches
+from halfstar.operators.joins import Lookup, attach
 from halfstar.runtime import materialize_and_measure
+from halfstar.sources.versions import row_hash
 
 SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 20_000
 
 _PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
+_SEQUENCES = "sequence_id BIGINT, doc_ids ARRAY<BIGINT>, offsets ARRAY<BIGINT>, ids BINARY"
 _SEQUENCE_BITS = 32
+_SEQUENCES_PER_BATCH = 512
+_COPIES_PER_RUN = 16
+_COPIES_PER_ROW = 1 << 20
 
 
 def cut_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Encode each whole ``text``, append ``end_id``, and cut it after every ``capacity`` ids.
 
-    Returns ``(doc_id, piece, start, length, ids)``, with the ids as little-endian unsigned 32-bit integers. A null or
-    empty text is one piece of only the end id, and a very long one is as many pieces as it takes. Every row gives its
-    own pieces, also if its id is null or repeated. Other columns are ignored.
+    Returns ``(doc_id, piece, start, length, ids, ids_crc32)``, with the ids as little-endian unsigned 32-bit integers.
+    A null or empty text is one piece of only the end id, and a very long one is as many pieces as it takes. Every row
+    gives its own pieces, also if its id is null or repeated. Other columns are ignored.
     """
     spark = documents.sparkSession
     prepare_workers(spark)
@@ -53,50 +60,89 @@ def cut_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: int
                     }
                 )
 
-    return documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text").mapInArrow(cut, _PIECES)
+    pieces = documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text").mapInArrow(cut, _PIECES)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: int = GROUP_PIECES) -> DataFrame:
-    """Give each ``(doc_id, piece, length)`` row a ``sequence_id`` and an ``offset``, gapless from 0.
+    """Give each ``(doc_id, piece, length)`` row a ``sequence_id``, an ``offset``, gapless from 0, and a ``copy``.
+
+    The pieces are dealt by a hash into groups of about ``group_pieces``, so each group has the corpus's mix of lengths
+    and is packed on its own (see :mod:`halfstar.llm.complements`). Within a group, equal lengths are placed in the
+    order of their ids. Repeated rows are each placed, and are numbered from 0 in ``copy``. The layout depends on the
+    rows alone, not on their order or partitioning. Other columns travel along, so drop ``ids`` first if only the layout
+    is wanted; earlier columns of the three names are replaced. No pieces give no rows. A length that is null or not
+    from 1 to ``capacity`` is an error.
+    """
+    added = "sequence_id", "offset", "copy"
+    pieces = pieces.drop(*added)
+
+    def pack(group: pa.Table) -> pa.Table:
+        rows, *layout = _lay_out(group, capacity)
+        placed = pa.Table.from_struct_array(group["row"].take(rows))
+        return pa.table([*placed.columns, *layout], [*placed.column_names, *added])
+
+    packed = StructType([*pieces.schema, *StructType.fromDDL(", ".join(f"{name} BIGINT" for name in added))])
+    return _groups(pieces, capacity, group_pieces).applyInArrow(pack, packed)
+
+
+def pack_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: int = GROUP_PIECES) -> DataFrame:
+    """``(sequence_id, doc_ids, offsets, ids)`` in the layout of :func:`pack_pieces`, shuffling the ids once."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = pa.Table.from_batches(batches).combine_chunks()
+        rows, sequence_ids, offsets, _ = _lay_out(group, capacity)
+        starts = np.append(np.flatnonzero(offsets == 0), len(rows))
+        for part in slices(len(starts) - 1, _SEQUENCES_PER_BATCH):
+            within = slice(starts[part.start], starts[part.stop])
+            placed, bounds = group["row"].chunk(0).take(rows[within]), starts[part.start : part.stop + 1] - within.start
+            columns = placed.field("doc_id").cast(pa.int64()), offsets[within], placed.field("ids")
+            *lists, ids = (pa.ListArray.from_arrays(bounds, column) for column in columns)
+            names = ["sequence_id", "doc_ids", "offsets", "ids"]
+            yield pa.record_batch([sequence_ids[starts[part]], *lists, pc.binary_join(ids, b"")], names)
+
+    return _groups(pieces.drop("sequence_id", "offset", "copy"), capacity, group_pieces).applyInArrow(pack, _SEQUENCES)
 
-    The pieces are dealt at random into groups of about ``group_pieces``, whatever their ids, so each group has the
-    corpus's mix of lengths and is packed on its own (see :mod:`halfstar.llm.complements`). Equal lengths are placed
-    in the order of their ids, and repeated rows are each placed. Other columns travel along, so drop ``ids`` first if
-    only the layout is wanted; an earlier ``sequence_id`` or ``offset`` is replaced. No pieces give no rows. A length
-    that is null or not from 1 to ``capacity`` is an error.
+
+def _groups(pieces: DataFrame, capacity: int, group_pieces: int) -> GroupedData:
+    """Each ``row`` stands for a run of ``n_copies`` from ``first_copy`` on.
+
+    A few copies meet in one group to be numbered. Those of a row that has many are counted instead, and dealt out in
+    runs.
     """
     prepare_workers(pieces.sparkSession)
-    pieces = pieces.drop("sequence_id", "offset")
-    numbered, totals = materialize_and_measure(
-        pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("serial")),
-        n_pieces=F.count("*"),
-        n_fitting=F.count_if(F.col("row.length").between(1, capacity)),
-    )
+    identity = row_hash(pieces, pieces.drop("ids").columns).alias("identity")
+    with text_batches(pieces.sparkSession):
+        stored, totals = materialize_and_measure(
+            pieces.select(F.struct("*").alias("row"), identity),
+            n_pieces=F.count("*"),
+            n_fitting=F.count_if(F.col("row.length").between(1, capacity)),
+        )
     if totals["n_fitting"] < totals["n_pieces"]:
         raise ValueError(f"Every piece must have a length from 1 to {capacity}")
-    n_groups = max(1, math.ceil(totals["n_pieces"] / group_pieces))
 
-    def pack(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        rows = pa.Table.from_struct_array(group["row"]).sort_by([("doc_id", "ascending"), ("piece", "ascending")])
-        bins, offsets = pack_lengths(rows["length"].to_numpy(), capacity)
-        sequence_ids = key[0].as_py() << _SEQUENCE_BITS | bins
-        return rows.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
-
-    packed = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
-    dealt = numbered.select("row", F.pmod(F.xxhash64("serial"), n_groups).alias("lot"))
-    return dealt.groupBy("lot").applyInArrow(pack, packed)
-
-
-def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Join packed pieces that carry their ``ids``: ``(sequence_id, doc_ids, offsets, ids)``, in the order of offset."""
-    in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    return (
-        packed.groupBy("sequence_id")
-        .agg(in_order.alias("pieces"))
-        .select(
-            "sequence_id",
-            F.col("pieces.doc_id").alias("doc_ids"),
-            F.col("pieces.offset").alias("offsets"),
-            F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)).alias("ids"),
-        )
-    )
+    runs = stored.selectExpr("*", "0L AS first_copy", "1L AS n_copies")
+    hot = Lookup.of(stored.groupBy("identity").count().where(F.col("count") > _COPIES_PER_RUN), "identity").select()
+    if hot.n_rows:
+        counted = attach(stored, hot, how="left_semi").groupBy("row", "identity").count()
+        stretches = counted.selectExpr("*", f"explode(sequence(0, count - 1, {_COPIES_PER_ROW})) AS stretch")
+        firsts = f"sequence(stretch, least(stretch + {_COPIES_PER_ROW}, count) - 1, {_COPIES_PER_RUN})"
+        cut = stretches.repartition("identity", "stretch").selectExpr("*", f"explode({firsts}) AS first_copy")
+        long_runs = cut.selectExpr("row", "identity", "first_copy", f"least({_COPIES_PER_RUN}, count - first_copy)")
+        runs = attach(runs, hot, how="left_anti").select(*runs.columns).union(long_runs)
+    n_groups = max(1, math.ceil(totals["n_pieces"] / group_pieces))
+    return runs.withColumn("lot", F.pmod(F.xxhash64("identity", "first_copy"), n_groups)).groupBy("lot")
+
+
+def _lay_out(group: pa.Table, capacity: int) -> tuple[np.ndarray, ...]:
+    """For each piece in the order of the sequences: its row of the group, its sequence, its offset and its copy."""
+    columns = {name: pc.struct_field(group["row"], name) for name in ("doc_id", "piece", "length")}
+    columns |= {name: group[name] for name in ("identity", "first_copy")}
+    order = pc.sort_indices(pa.table(columns), [(name, "ascending") for name in columns]).to_numpy()
+    rows = np.repeat(order, group["n_copies"].to_numpy()[order])
+    lengths, identities, firsts = (columns[name].to_numpy()[rows] for name in ("length", "identity", "first_copy"))
+    run_starts = np.flatnonzero(np.append(True, (identities[1:] != identities[:-1]) | (firsts[1:] != firsts[:-1])))
+    copies = ranges(firsts[run_starts], np.diff(run_starts, append=len(rows)))
+    bins, offsets = pack_lengths(lengths, capacity)
+    in_turn = np.lexsort((offsets, bins))
+    return rows[in_turn], group["lot"][0].as_py() << _SEQUENCE_BITS | bins[in_turn], offsets[in_turn], copies[in_turn]

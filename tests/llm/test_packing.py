@@ -11,8 +11,9 @@ from hypothesis import strategies as st
 
 from halfstar.llm.complements import SumIndex, pack_lengths
 from halfstar.llm.jobs import WORD_TOKENIZER
-from halfstar.llm.packing import assemble_sequences, cut_pieces, pack_pieces
+from halfstar.llm.packing import cut_pieces, pack_pieces, pack_sequences
 from halfstar.llm.tokens import read_tokenizer
+from tests.compare import bag
 from tests.llm.corpus import ODD_TEXTS, TEXTS, library_ids, prose, unpacked
 
 PIECES = "doc_id BIGINT, piece INT, length BIGINT"
@@ -58,18 +59,31 @@ def test_sequences_hold_every_id_of_every_row(frame):
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), *[(50, prose(random.Random(0), n_words=21))] * 30]
     documents = frame(rows, TEXTS).selectExpr("*", "'clash' AS piece", "0 AS ids")
     pieces = cut_pieces(documents, read_tokenizer(WORD_TOKENIZER), 0, capacity=32)
-    packed = pack_pieces(pieces.selectExpr("*", "'old' AS offset", "7 AS row", "8 AS lot"), 32, group_pieces=60)
+    pieces = pieces.selectExpr("*", "'old' AS offset", "7 AS row", "8 AS lot", "9 AS copy")
+    packed = pack_pieces(pieces, 32, group_pieces=60)
     expected = Counter()
     for doc_id, text in rows:
         ids = [*library_ids(WORD_TOKENIZER, text), 0]
         expected.update((doc_id, at // 32, at, *ids[at : at + 32]) for at in range(0, len(ids), 32))
 
-    sequences = {row.sequence_id: unpacked(row.ids) for row in assemble_sequences(packed).collect()}
+    sequences = {row.sequence_id: unpacked(row.ids) for row in pack_sequences(pieces, 32, 60).collect()}
     places = [(row, sequences[row.sequence_id][row.offset :][: row.length]) for row in packed.collect()]
     assert Counter((row.doc_id, row.piece, row.start, *ids) for row, ids in places) == expected
     assert max(map(len, sequences.values())) == 32 and {(row.row, row.lot) for row, _ in places} == {(7, 8)}
 
 
+def test_copies_are_numbered_and_the_layout_ignores_the_partitioning(frame):
+    draw = random.Random(1)
+    rows = [(doc_id, 0, draw.randint(1, 32)) for doc_id in range(400)]
+    rows += rows[:50] * 2 + rows[50:51] * 250
+    shuffled = (frame(draw.sample(rows, len(rows)), PIECES).repartition(n_partitions) for n_partitions in (1, 5))
+    layouts = [bag(pack_pieces(pieces, 32, group_pieces=100)) for pieces in shuffled]
+    assert layouts[0] == layouts[1]
+    numbered = [(*row, copy) for row, n_copies in Counter(rows).items() for copy in range(n_copies)]
+    assert sorted((*row[:3], row[-1]) for row in layouts[0].elements()) == sorted(numbered)
+    assert len({row[3] >> 32 for row in layouts[0] if row[0] == 50}) > 4
+
+
 def test_no_documents_give_no_pieces(frame):
     assert pack_pieces(cut_pieces(frame([], TEXTS), read_tokenizer(WORD_TOKENIZER), 0)).collect() == []
 

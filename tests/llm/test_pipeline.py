@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import random
+import zlib
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 
 import corpus_pipeline
 from halfstar.llm.jobs import WORD_TOKENIZER
+from halfstar.sources.outputs import OutputFolder
 from tests.compare import bag
 from tests.llm.corpus import DOCUMENTS, SYLLABLES, insulting, library_ids, prose
 
@@ -21,10 +24,17 @@ def run_stages(spark, frame, tmp_path):
         documents = frame(rows, DOCUMENTS).selectExpr("*", *CLASHING)
         documents.write.parquet(str(tmp_path / "documents.parquet"))
         frame(labels, "doc_id BIGINT, toxic INT").write.parquet(str(tmp_path / "labels.parquet"))
-        pieces = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "stages"))
-        stages = [spark.read.parquet(str(tmp_path / "stages" / name)) for name, _ in corpus_pipeline.STAGES[:-1]]
-        assert all(stage.dtypes == documents.dtypes for stage in stages)
-        return *(bag(stage.select("doc_id", "text", "lang", "source")) for stage in stages), pieces.collect()
+        output, settings = OutputFolder(spark, tmp_path / "stages"), spark.conf.getAll
+        pieces = corpus_pipeline.run(spark, str(tmp_path), output.root).collect()
+        stages = [output.table(name).read() for name, _ in corpus_pipeline.STAGES[:-1]]
+        assert all(stage.dtypes == documents.dtypes for stage in stages) and spark.conf.getAll == settings
+
+        ids = dict(output.table(corpus_pipeline.SEQUENCES).read().select("sequence_id", "ids").collect())
+        assert sum(map(len, ids.values())) == 4 * sum(piece.length for piece in pieces)
+        for piece in pieces:
+            assert zlib.crc32(ids[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]) == piece.ids_crc32
+        assert len({(piece.doc_id, piece.piece, piece["copy"]) for piece in pieces}) == len(pieces)
+        return *(bag(stage.select("doc_id", "text", "lang", "source")) for stage in stages), pieces
 
     return run
 
@@ -55,3 +65,28 @@ def test_each_stage_removes_what_it_should_and_nothing_else(run_stages, either_j
 
 def test_an_empty_corpus_passes_through_every_stage(run_stages):
     assert not any(run_stages([], []))
+
+
+def test_the_later_stages_take_null_empty_and_very_long_texts_too(spark, frame, tmp_path):
+    rows = [(1, None, None, None), (2, "", "aa", "web"), (3, "ka " * 900_000, "aa", "web")]
+    frame([(1, 1), (2, 0), (3, 0)], "doc_id BIGINT, toxic INT").write.parquet(str(tmp_path / "labels.parquet"))
+    harmless, distinct, mixed, pieces = (
+        stage(spark, frame(rows, DOCUMENTS), str(tmp_path)) for _, stage in corpus_pipeline.STAGES[1:]
+    )
+    assert (bag(harmless), bag(distinct), bag(mixed)) == (Counter(rows), Counter(rows[::2]), Counter(rows[1:]))
+    assert dict(pieces.groupBy("doc_id").sum("length").collect()) == {1: 1, 2: 1, 3: 900_001}
+
+
+def test_a_second_run_takes_up_the_finished_stages_of_the_same_input_only(spark, frame, tmp_path, monkeypatch):
+    def run_after_adding(text):
+        frame([(1, text, "aa", "web")] * bool(text), DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet", "append")
+        return corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/stages").count()
+
+    frame([], "doc_id BIGINT, toxic INT").write.parquet(f"{tmp_path}/labels.parquet")
+    first, last = Mock(side_effect=lambda _, docs, __: docs), Mock(side_effect=InterruptedError)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("last", last)])
+    with pytest.raises(InterruptedError):
+        run_after_adding("one")
+    last.side_effect = corpus_pipeline.pack
+    assert [run_after_adding(None), run_after_adding(None), first.call_count, last.call_count] == [1, 1, 1, 2]
+    assert [run_after_adding("two"), first.call_count] == [2, 2]
