@@ -23,8 +23,9 @@ def assign_shards(rows: DataFrame, key: str, shards: Iterable[int], n_slots: int
     """Add each row's ``slot``, a hash of its ``key``, and the ``shard`` that owns the slot. No row is shuffled.
 
     A key is hashed as text, so its type doesn't matter. Rows with equal keys, null among them, get the same shard. All
-    rows and other columns are kept, whatever they hold; an earlier ``slot`` or ``shard`` is replaced. Keep ``n_slots``
-    when the shards change, and have it a hundred times their number or more.
+    rows and other columns are kept, whatever they hold and however long, and an empty table gives none; an earlier
+    ``slot`` or ``shard`` is replaced. Keep ``n_slots`` when the shards change, and have it a hundred times their number
+    or more.
     """
     owners = F.from_json(F.lit(json.dumps(fill_slots(shards, n_slots))), "ARRAY<INT>")
     table = rows.sparkSession.range(1, numPartitions=1).select(F.posexplode(owners).alias("slot", "shard"))

@@ -21,8 +21,9 @@ def count_tokens(documents: DataFrame, tokenizer: str) -> DataFrame:
     """Add ``n_tokens``, the number of tokens in the whole ``text``, in one pass without a shuffle.
 
     ``tokenizer`` is the JSON definition of a BPE tokenizer over lower-case words. No special token is added, but one
-    that stands in a text counts as one. A null or empty text has 0 tokens, and a very long one is counted a block at
-    a time. Every row is kept, repeated or not, with its other columns; an earlier ``n_tokens`` is replaced.
+    that stands in a text counts as one. A null or empty text has 0 tokens, and a very long one is counted a block at a
+    time. Every row is kept, repeated or not, with its other columns, and an empty table gives none; an earlier
+    ``n_tokens`` is replaced.
     """
     counts = apply_model(documents.sparkSession, TokenCounter(tokenizer), TokenCounter.count, F.col("text"), "BIGINT")
     return documents.withColumn("n_tokens", counts)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -27,6 +28,31 @@ def test_the_flight_keeps_both_totals_and_each_chance_on_average(spread, most_ro
     np.testing.assert_allclose(flights.mean(axis=0), start, atol=0.1)
 
 
+def test_the_landing_decides_all_and_balances_nearly_as_well_as_any_rounding():
+    random = np.random.default_rng(2)
+    roundings, excesses = np.array(list(product((0, 1), repeat=8))), []
+    for _ in range(100):
+        sizes, start = np.sort(random.lognormal(5, 1, 10).round()), np.append([0, 1], random.uniform(0.1, 0.9, 8))
+        cube.land(chances := start.copy(), sizes, np.ones(10), random)
+        assert chances[:2].tolist() == [0, 1] and set(chances) == {0, 1}
+        least_miss = np.abs((roundings - start[2:]) @ sizes[2:]).min()
+        excesses.append((abs((chances - start) @ sizes) - least_miss) / sizes.mean())
+    assert max(excesses) < 0.1 and np.mean(excesses) < 0.02
+
+
+@pytest.mark.parametrize("seed", [0, 1])
+def test_targets_are_those_of_resharing_the_excess_again_and_again(frame, seed):
+    sizes = np.random.default_rng(seed).lognormal(7, 2.5, 14).astype(int)
+    weights = np.resize([5.0, 2.0, 1.0], 14)
+    targets = sizes.sum() * weights / weights.sum()
+    while (is_over := targets > 3 * sizes).any():
+        excess, targets[is_over], weights[is_over] = (targets - 3 * sizes)[is_over].sum(), 3 * sizes[is_over], 0
+        targets += excess * weights / weights.sum()
+    rows = [(number, source, int(sizes[number])) for number, source in enumerate([*"BZabcdefghzéя", None])]
+    mix = mix_sources(frame(rows, SIZED), F.col("n_tokens"), (5, 2, 1))
+    np.testing.assert_allclose(mix.toArrow().sort_by("doc_id")["target"], targets)
+
+
 def test_sources_meet_their_targets_however_the_rows_are_dealt(frame):
     shares = {"Z": 30, "a": 2000, "b": 300, "é": 120, None: 250}
     sources = [source for source, n_documents in shares.items() for _ in range(n_documents)]

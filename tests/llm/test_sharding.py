@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import hashlib
 from collections import Counter
 
 import pytest
@@ -17,6 +18,18 @@ def test_shards_get_equal_shares_and_keep_their_slots_when_one_leaves():
     assert fill_slots([3, 1, 2, 1], 101) == fill_slots([1, 2, 3], 101)
 
 
+@pytest.mark.parametrize(("shards", "n_slots"), [(range(5), 101), ([9, 2, 40], 7), (range(13), 13)])
+def test_the_table_is_that_of_taking_turns_through_whole_lists_of_preferences(shards, n_slots):
+    wishes, owners = {}, {}
+    for shard in sorted(shards):
+        number = int(hashlib.sha256(str(shard).encode()).hexdigest(), 16)
+        wishes[shard] = [(number + turn * (1 + number // n_slots % (n_slots - 1))) % n_slots for turn in range(n_slots)]
+        assert sorted(wishes[shard]) == list(range(n_slots))
+    for shard in (list(wishes) * n_slots)[:n_slots]:
+        owners[[slot for slot in wishes[shard] if slot not in owners][0]] = shard
+    assert fill_slots(shards, n_slots) == [owners[slot] for slot in range(n_slots)]
+
+
 @pytest.mark.parametrize(("shards", "n_slots"), [([1], 100), ([1], 1), ([], 7), (range(8), 7), ([1], 2**31 - 1)])
 def test_a_table_that_cannot_be_filled_is_refused(shards, n_slots):
     with pytest.raises(ValueError, match="slot"):
@@ -24,7 +37,7 @@ def test_a_table_that_cannot_be_filled_is_refused(shards, n_slots):
 
 
 def test_every_row_gets_the_owner_of_its_slot_without_python_or_a_shuffle(frame):
-    rows = [(number % 9 or None, text, "old", "old") for number, text in enumerate(ODD_TEXTS * 2)]
+    rows = [(number % 9 or None, text, "old", "old") for number, text in enumerate([*ODD_TEXTS * 2, "long " * 10**6])]
     placed = assign_shards(frame(rows, f"{TEXTS}, slot STRING, shard STRING"), "doc_id", range(5), 101)
 
     def slot(doc_id):
