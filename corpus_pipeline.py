@@ -7,18 +7,25 @@ the longest text in full, and gives no rows for an empty table.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.llm import jobs
 from halfstar.llm.mixing import apply_mix, word_count
 from halfstar.llm.simhash import drop_near_duplicates
-from halfstar.runtime import fresh_folder
+from halfstar.llm.workers import LARGE_ROWS
+from halfstar.sources.outputs import OutputFolder
+from halfstar.sources.versions import input_digest
+
+SEQUENCES = "sequences"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or are not clearly in one of the corpus's languages.
 
-    Only the text decides, so repeated rows share their fate, and a null in another column doesn't matter.
+    A text just on the least score stays, whichever language wins a tie. Only the text decides, so
+    repeated rows share their fate, and a null in another column doesn't matter.
     """
     return jobs.learn_languages(docs).keep_recognised(docs)
 
@@ -43,14 +50,16 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each row from none to three times, under its own id, so that the sources get their shares.
 
     Null is a source of its own, a null or empty text weighs nothing, and repeated rows are taken equally often.
+    Between documents of equal size a hash of the id decides, so every run takes the same.
     """
     return apply_mix(docs, word_count("text"), jobs.plan_mix(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay every row out in sequences of 2,048 tokens. A document that the mix repeats is placed each time.
+    """Lay every row out in sequences of 2,048 tokens. A repeated document is placed once for each ``copy``.
 
-    A null or empty text is only its end id, a null id is placed like any other, and equal lengths go by id.
+    A null or empty text is only its end id, and a null id is placed like any other. A hash deals the pieces into
+    groups, and within a group equal lengths go by id.
     """
     return jobs.packing_layout(docs)
 
@@ -65,11 +74,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, writing each one's result to a new subfolder and reading it for the next."""
-    folder = output_dir or fresh_folder(spark, "corpus")
-    docs = jobs.read_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``, and return the layout of the sequences.
+
+    Each stage's result is written as a table of its name and read for the next, and the packed ids as ``sequences``. A
+    second run into the same folder takes up the tables that were finished, unless the documents or labels have changed.
+    """
+    output, docs = OutputFolder(spark, output_dir), jobs.read_table(spark, sf_dir, "documents")
+    made_from = input_digest(docs, jobs.read_table(spark, sf_dir, "labels")) if output_dir else None
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        given, docs = docs, output.table(name).read_or_build(partial(stage, spark, docs, sf_dir), made_from=made_from)
+    if not output.table(SEQUENCES).holds(made_from):
+        output.table(SEQUENCES).replace(jobs.training_sequences(given), made_from=made_from, **LARGE_ROWS)
     return docs
