@@ -8,7 +8,7 @@ import math
 import re
 import zipfile
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -104,6 +104,21 @@ class Experiment:
         return math.sqrt(np.nanmean(self.residuals(penalties) ** 2))
 
 
+def fitted(train: Sequence[Featured], penalties: Sequence[float]) -> Callable[[Featured], float]:
+    """The prediction of the model of ``train`` for any row. An unseen value adds nothing."""
+    mean, effects = np.mean([row.rating for row in train]), {}
+
+    def predict(row: Featured) -> float:
+        return mean + sum(effects.get((key, getattr(row, key)), 0) for key in KEYS)
+
+    for key, penalty in zip(KEYS, penalties):
+        residuals = defaultdict(list)
+        for row in train:
+            residuals[key, getattr(row, key)].append(row.rating - predict(row))
+        effects |= {level: sum(own) / (len(own) + penalty) for level, own in residuals.items()}
+    return predict
+
+
 def unzipped(content: bytes | None) -> dict[str, bytes] | None:
     try:
         archive = zipfile.ZipFile(io.BytesIO(content or b""))

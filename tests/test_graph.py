@@ -9,8 +9,9 @@ from unittest.mock import patch
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from halfstar.operators import core
+from halfstar.operators import core, similarity
 from halfstar.operators.core import dense_core
 from halfstar.operators.graph import connected_components
 from halfstar.operators.similarity import Neighbourhood, nearest_movies, nearest_rated_movies, neighbour_candidates
@@ -84,6 +85,28 @@ def test_neighbours_are_exact_with_hot_movies_and_users_who_rate_everything(fram
     np.testing.assert_allclose(sorted(found.collect()), expected, atol=1e-12)
 
 
+def hot_ratings() -> pd.DataFrame:
+    """Most movies have too many raters for a task, and six users rate them all."""
+    draw = np.random.default_rng(5)
+    is_rated = draw.random((400, 30)) < np.where(np.arange(30) < 24, 0.5, 0.05)
+    users, movies = np.nonzero(is_rated | (np.arange(400) < 6)[:, None])
+    return pd.DataFrame({"user_id": users, "movie_id": movies, "rating": draw.integers(1, 11, len(users)) / 2})
+
+
+def test_hot_movies_meet_exactly_in_tasks_of_bounded_work(frame, monkeypatch):
+    work, hot_tasks = [], similarity._Product._hot_tasks
+
+    def measured(product, anchors):
+        tasks, tiles = hot_tasks(product, anchors)
+        work.extend(row[-1] for row in tasks.agg(F.expr("sum(array_size(own) * array_size(others))")).collect())
+        return tasks, tiles
+
+    monkeypatch.setattr(similarity._Product, "_hot_tasks", measured)
+    found = nearest_movies(frame(hot_ratings().itertuples(index=False), f"{PAIRS}, rating DOUBLE"), SMALL_TASKS)
+    np.testing.assert_allclose(sorted(found.collect()), all_pairs_neighbours(hot_ratings(), SMALL_TASKS), atol=1e-12)
+    assert len(work) > 50 and max(work) < 2 * SMALL_TASKS.products_per_task
+
+
 def test_only_the_best_pairs_leave_the_tasks(frame):
     ratings, settings = skewed_ratings(4), replace(SMALL_TASKS, min_common=5, n_neighbours=2)
     n_pairs = len(all_pairs_neighbours(ratings, replace(settings, n_neighbours=60)))
@@ -92,8 +115,9 @@ def test_only_the_best_pairs_leave_the_tasks(frame):
     assert candidates.count() <= 2 * (58 + 2 * 8) + 2 < n_pairs / 10
 
 
-def test_each_question_gets_the_most_similar_movies_that_its_user_rated(frame, no_broadcast):
-    ratings = pd.concat([skewed_ratings(1), pd.DataFrame({"user_id": [500], "movie_id": [1], "rating": [2.0]})])
+@pytest.mark.parametrize("ratings", [skewed_ratings(1), hot_ratings()], ids=["two_hot_movies", "mostly_hot"])
+def test_each_question_gets_the_most_similar_movies_that_its_user_rated(frame, no_broadcast, ratings):
+    ratings = pd.concat([ratings, pd.DataFrame({"user_id": [500], "movie_id": [1], "rating": [2.0]})])
     asked = list(product([-1, 0, 1, 2, 500, 999], [0, 1, 2, 3, 999]))
     rows = frame(ratings.itertuples(index=False), f"{PAIRS}, rating DOUBLE").selectExpr("*", "rating - 3 AS residual")
     found = nearest_rated_movies(rows, frame(asked * 2, PAIRS), replace(SMALL_TASKS, n_neighbours=3))

@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 
 from halfstar.models.factorization import FactorModel
 from halfstar.models.tuning import NoTestRowsError
+from halfstar.operators.similarity import Neighbourhood
 from halfstar.plans import loading_sql, profiling_sql, scoring_sql
 from halfstar.plans.common import read_catalogue
 from halfstar.plans.registry import all_jobs
@@ -29,6 +30,7 @@ from tests import brute_force
 from tests.compare import assert_same_rows, bag, physical_plan, run_sql
 from tests.conftest import NO_BROADCAST
 from tests.datasets import read_rows
+from tests.test_graph import all_pairs_neighbours
 
 JOBS = all_jobs()
 STATEMENTS = {
@@ -40,6 +42,7 @@ NEED_ROWS = {
     **dict.fromkeys(["tuned_final_model", "final_validation_score", "ratings_to_final_score"], NoTestRowsError),
     "retrain_and_promote": promotion.NoRatingsError,
 }
+PENALTIES = (2.25, 4.75, 4.75, 5.0)
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 # The odd tables also take the joins that very large inputs would take, and run without ANSI mode.
@@ -192,7 +195,7 @@ def test_no_much_rated_movie_is_missed(runs):
 
 
 def test_the_penalty_search_follows_separate_fits(runs):
-    path = [(2.25, 4.75, 4.75, 5.0)]
+    path = [PENALTIES]
     if runs.tables == "empty":
         assert runs.rows("per_effect_penalty_search") == [(0, *path[0], None)]
         return
@@ -289,3 +292,50 @@ def test_every_user_gets_a_full_list_of_unrated_movies(runs):
     assert lists.keys() <= rated.keys()
     for user_id, seen in rated.items():
         assert lists[user_id] <= offered - seen and len(lists[user_id]) == min(10, len(offered - seen))
+
+
+def test_hit_rates_agree_with_plain_python(runs):
+    history, rated, liked = brute_force.featured(runs.valid, runs.movies), defaultdict(set), defaultdict(set)
+    if not history:
+        assert {row[2:] for row in runs.rows("recommendation_hit_rates")} == {(0, 0, None, None, None, 0)}
+        return
+    for row in history:
+        rated[row.user_id].add(row.movie_id)
+    counts, predict = Counter(row.movie_id for row in history), brute_force.fitted(history, PENALTIES)
+    offered, latest = counts.keys() & {movie[0] for movie in runs.movies}, max(row.ts for row in history)
+    offers = brute_force.featured([(None, movie_id, None, latest) for movie_id in offered], runs.movies)
+    for user, movie, rating, _ in brute_force.valid([row[1:] for row in read_rows(runs.data_dir, "probe_ratings")]):
+        if rating >= 4 and user in rated and movie in offered - rated[user]:
+            liked[user].add(movie)
+
+    expected = []
+    for method, merit in (("effects", {row.movie_id: round(predict(row), 9) for row in offers}), ("popular", counts)):
+        ranked = sorted(offered, key=lambda movie: (-merit[movie], movie))
+        lists = {user: [movie for movie in ranked if movie not in rated[user]] for user in rated}
+        for k in range(1, 11):
+            hits, n_liked = np.array([(len(own & set(lists[user][:k])), len(own)) for user, own in liked.items()]).T
+            rates = map(pytest.approx, np.mean([hits / k, hits / n_liked, hits > 0], axis=1))
+            n_shown = len({movie for own in lists.values() for movie in own[:k]})
+            expected.append((method, k, len(liked), hits.sum(), *rates, n_shown))
+    assert sorted(runs.rows("recommendation_hit_rates")) == expected
+
+
+def test_neighbourhood_predictions_agree_with_plain_python(runs):
+    history, residuals, alike = brute_force.featured(runs.valid, runs.movies), defaultdict(list), defaultdict(list)
+    if not history:
+        assert runs.rows("neighbourhood_predictions") == []
+        return
+    predict, ratings = brute_force.fitted(history, PENALTIES), pd.DataFrame(runs.valid, columns=RATING_COLUMNS)
+    for row in history:
+        residuals[row[:2]].append(row.rating - predict(row))
+    for movie, _, other, _, similarity in all_pairs_neighbours(ratings, Neighbourhood(n_neighbours=len(runs.movies))):
+        alike[movie] += [(other, similarity)] * int(round(similarity, 9) > 0)
+
+    probe = {row[0]: row[1:] for row in read_rows(runs.data_dir, "probe_ratings") if brute_force.valid([row[1:]])}
+    expected = []
+    for probe_id, row in zip(probe, brute_force.featured(probe.values(), runs.movies)):
+        rated = [(weight, own) for other, weight in alike[row.movie_id] if (own := residuals[row.user_id, other])][:10]
+        correction = sum(weight * np.mean(own) for weight, own in rated) / (sum(weight for weight, _ in rated) + 0.5)
+        expected.append((probe_id, row.rating, predict(row), len(rated), predict(row) + correction))
+    np.testing.assert_allclose(sorted(runs.rows("neighbourhood_predictions")), sorted(expected), atol=1e-9)
+    assert any(row[3] for row in expected)
