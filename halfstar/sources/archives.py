@@ -40,6 +40,8 @@ _BLOCKS = pa.schema(
     ]
 )
 _BLOCKS_PER_BATCH = 64
+# Stands for all members that are only checked. No member has this name.
+_OTHER_MEMBERS = "/"
 
 
 def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
@@ -67,14 +69,16 @@ def unpack_archives(
     ``archives`` have an ``archive_id``, a ``file_name``, and either their ``zip_bytes`` or a ``uri``. Lines are
     ``(archive_id, member, line_no, line_text)``; where an archive has several members of one path, the numbers run on
     through all of them. Unreadable archives are ``(archive_id, file_name, reason)`` and give no lines. Python only
-    inflates, once, streaming each member out in blocks of whole lines. The blocks are dealt over the cluster, so
-    cutting and parsing one huge archive is shared by all executors.
+    inflates, once, streaming each member out in blocks of whole lines; the named members of a file each get a task. The
+    blocks are dealt over the cluster, so cutting and parsing one huge archive is shared by all executors.
     """
     n_partitions = fixed_partitions(archives.sparkSession)
+    names = [*members, _OTHER_MEMBERS]
     if "zip_bytes" in archives.columns:
-        sources = archives.select("archive_id", "file_name", "zip_bytes")
+        sources = archives.select("archive_id", "file_name", "zip_bytes", F.lit(names).alias("share"))
     else:
-        sources = archives.select("archive_id", "file_name", "uri").repartition(n_partitions)
+        share = F.explode(F.lit([*([name] for name in names[:-2]), names[-2:]])).alias("share")
+        sources = archives.select("archive_id", "file_name", "uri", share).repartition(n_partitions)
     inflate = partial(_inflate_batches, members=frozenset(members), block_chars=block_chars)
     inflated = sources.mapInArrow(inflate, from_arrow_schema(_BLOCKS))
     blocks, found = materialize_and_measure(
@@ -103,9 +107,9 @@ def _inflate_batches(
 ) -> Iterator[pa.RecordBatch]:
     pending = []
     for batch in batches:
-        for archive_id, file_name, content in zip(*batch.columns):
+        for archive_id, file_name, content, share in zip(*batch.columns):
             source = {"archive_id": archive_id.as_py(), "file_name": file_name.as_py()}
-            for block in _archive_blocks(content.as_py(), members, block_chars):
+            for block in _archive_blocks(content.as_py(), members, share.as_py(), block_chars):
                 pending.append(source | block)
                 if len(pending) == _BLOCKS_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(pending, _BLOCKS)
@@ -114,15 +118,17 @@ def _inflate_batches(
         yield pa.RecordBatch.from_pylist(pending, _BLOCKS)
 
 
-def _archive_blocks(source: bytes | str | None, members: Collection[str], block_chars: int) -> Iterator[dict]:
-    """The blocks of an archive's bytes or URI, ending with a ``reason`` if it turns out to be damaged."""
+def _archive_blocks(
+    source: bytes | str | None, members: Collection[str], share: Collection[str], block_chars: int
+) -> Iterator[dict]:
+    """The blocks of a share of an archive's bytes or URI, ending with a ``reason`` if it turns out to be damaged."""
     with io.BufferedReader(_StoredFile(source), block_chars) if isinstance(source, str) else io.BytesIO(source) as file:
         if not file.read(1):
             yield {"reason": "empty file"}
             return
         try:
             with zipfile.ZipFile(file) as archive:
-                yield from _member_blocks(archive, members, block_chars)
+                yield from _member_blocks(archive, members, share, block_chars)
         except (MemoryError, StorageError):
             raise
         except Exception as error:
@@ -130,12 +136,16 @@ def _archive_blocks(source: bytes | str | None, members: Collection[str], block_
             yield {"reason": f"{type(error).__name__}: {error}"}
 
 
-def _member_blocks(archive: zipfile.ZipFile, members: Collection[str], block_chars: int) -> Iterator[dict]:
+def _member_blocks(
+    archive: zipfile.ZipFile, members: Collection[str], share: Collection[str], block_chars: int
+) -> Iterator[dict]:
     n_lines = Counter()
     for entry in archive.infolist():
-        path = entry.filename
+        path, name = entry.filename, entry.filename.rpartition("/")[2]
+        if (name if name in members else _OTHER_MEMBERS) not in share:
+            continue
         with archive.open(entry) as content:
-            if path.rpartition("/")[2] not in members:
+            if name not in members:
                 # Reading a member to its end checks it.
                 while content.read(block_chars):
                     pass
