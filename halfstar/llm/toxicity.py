@@ -18,6 +18,8 @@ THRESHOLD = 0.7
 MAX_EXAMPLES = 1_000_000
 # The shares of a toxic text's words that may be taken to come from the toxic model. The examples decide among them.
 TOXIC_SHARES = (1.0, 0.1, 0.01, 0.003, 0.001, 0.0003)
+# Every text is taken to have so many more words that say nothing, so that one strange word can't condemn a short one.
+NEUTRAL_WORDS = 100
 
 _CALIBRATION_DIGITS = 2
 _NEWTON_STEPS = 50
@@ -85,8 +87,9 @@ class ToxicityModel:
 
 
 def _level(margin: Column, toxic_share: float) -> Column:
-    """The margin per word, or null without words. Large ones are compressed, lest a few short texts bend the curve."""
-    return F.asinh(F.try_divide(margin, F.col("totals")[0]) / toxic_share)
+    """The margin per word, or null without words. Large ones are compressed, lest a few texts bend the curve."""
+    n_words = F.col("totals")[0]
+    return F.when(n_words > 0, F.asinh(margin / (n_words + NEUTRAL_WORDS) / toxic_share))
 
 
 def _levels(out_of_fold: WordModel, examples: DataFrame, toxic_shares: Sequence[float]) -> DataFrame:
