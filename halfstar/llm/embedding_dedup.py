@@ -24,7 +24,7 @@ MIN_RECALL = 0.95
 AUDIT_ROWS = 2048
 # Where links are rare, the audit's sample grows to hold about so many linked vectors, within a bound on its size.
 AUDITED_LINKED_ROWS = 50
-MAX_AUDIT_VALUES = 1 << 22
+MAX_AUDIT_VALUES = 1 << 20
 MAX_ATTEMPTS = 4
 
 _AUDIT_PRODUCTS = 1 << 21
