@@ -28,7 +28,7 @@ from halfstar.runtime import materialize_columnar, measuring
 WINDOW_TOKENS = 4096
 OPEN_WINDOWS = 64
 MAX_PADDING = 1 / 128
-WINDOWS_PER_MERGE = 2048
+WINDOWS_PER_MERGE = 128
 
 _SEQUENCES_PER_BATCH = 256
 _PIECE = pa.struct([(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "offset")])
@@ -79,8 +79,9 @@ def pack_online(
         counted, totals = measuring(windows.withColumn("sequence_id", serial), n_open=F.count_if("is_open"))
         stored = materialize_columnar(counted, **LARGE_ROWS)
     n_merges = max(1, math.ceil(totals.get["n_open"] / windows_per_merge))
-    leftovers = stored.where("is_open").withColumn("lot", F.pmod(F.xxhash64("sequence_id"), n_merges))
-    merged = leftovers.groupBy("lot").applyInArrow(merge, schema).withColumn("sequence_id", serial + 1)
+    leftovers = stored.where("is_open").withColumn("lot", F.pmod(F.xxhash64("sequence_id"), n_merges).cast("int"))
+    lots = leftovers.repartitionById(n_merges, "lot").groupBy("lot")
+    merged = lots.applyInArrow(merge, schema).withColumn("sequence_id", serial + 1)
     sequences = stored.where("NOT is_open").union(materialize_columnar(merged, **LARGE_ROWS))
 
     length = F.expr("element_at(pieces, -1).offset + element_at(pieces, -1).length")
