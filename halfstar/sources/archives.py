@@ -87,7 +87,7 @@ def unpack_archives(
     unreadable = blocks.where(F.isnotnull("reason")).select("archive_id", "file_name", "reason")
     if found["n_unreadable"]:
         # Damage may show only at the end of an archive, when its first blocks have long been passed on.
-        damaged = Lookup.of(unreadable, "archive_id")
+        damaged = Lookup.of(unreadable.dropDuplicates(["archive_id"]), "archive_id")
         blocks, unreadable = attach(blocks, damaged.select(), how="left_anti"), damaged.rows
     lines = (
         blocks.select("*", F.posexplode(F.split("text", "\n")).alias("offset", "line_text"))
