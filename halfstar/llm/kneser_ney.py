@@ -13,6 +13,8 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,19 @@ _COUNTS = [f"{name}_{estimate}" for estimate in _ESTIMATES for name in _CLASSES]
 _IS_SEEN = [f"int(toxic_{estimate} + ordinary_{estimate} > 0)" for estimate in _ESTIMATES]
 
 
+class Comparison(NamedTuple):
+    """How the two models are compared.
+
+    Most words of a toxic text are ordinary, and are far better known from the many ordinary examples. So a toxic text
+    is taken to draw only ``toxic_share`` of its words from the toxic model, and the others from the ordinary one.
+    Without ``shares_words`` a word backs off straight to its spelling, so that even one example of it tells; that suits
+    very few examples.
+    """
+
+    toxic_share: float
+    shares_words: bool
+
+
 @dataclass(frozen=True)
 class ClassModels:
     """Stored ``entries`` with a number for each estimate and class, and the totals of their words.
@@ -77,26 +92,22 @@ class ClassModels:
         spelling = materialize_columnar(_spelling_entries(counts.where(f"NOT {is_word}"), n_words))
         return cls(words.union(spelling), n_words, n_different, np.array(measured.get["totals"][2 * len(_COUNTS) :]))
 
-    def margins(self, estimates: range, toxic_shares: Sequence[float], budget: Budget = Budget()) -> WordModel:
-        """A model whose values for a word are 1, and then its margin for each of these estimates and shares."""
+    def margins(self, estimates: range, comparisons: Sequence[Comparison], budget: Budget = Budget()) -> WordModel:
+        """A model whose values for a word are 1, and then its margin for each of these estimates and comparisons."""
         chosen = F.slice("numbers", 1 + len(_CLASSES) * estimates.start, len(_CLASSES) * len(estimates))
         totals = (totals[estimates] for totals in (self.n_words, self.n_different, self.n_in_either[:, None]))
-        scorer = Margins(*totals, tuple(toxic_shares), 1 + len(estimates) * len(toxic_shares))
+        scorer = Margins(*totals, tuple(comparisons), 1 + len(estimates) * len(comparisons))
         return WordModel.of(self.entries.withColumn("numbers", chosen), scorer, budget)
 
 
 @dataclass(frozen=True)
 class Margins:
-    """A word's log-likelihood in a toxic text less that in an ordinary one.
-
-    Most words of a toxic text are ordinary, and are far better known from the many ordinary examples. So a toxic text
-    is taken to draw only a share of its words from the toxic model, and the others from the ordinary one.
-    """
+    """A word's log-likelihood in a toxic text less that in an ordinary one."""
 
     n_words: np.ndarray
     n_different: np.ndarray
     n_in_either: np.ndarray
-    toxic_shares: tuple[float, ...]
+    comparisons: tuple[Comparison, ...]
     n_values: int
 
     def lacking(self, words: Words, entries: Entries) -> tuple[np.ndarray, np.ndarray]:
@@ -110,11 +121,13 @@ class Margins:
         counts = self._numbers(entries, words.keys, 0)
         spelt = words.sum_by_word(np.log(self.spelling_probabilities(words.windows, entries)))
         n_classes, n_in_classes = (counts > 0).sum(axis=2, keepdims=True), self.n_different.sum(axis=1, keepdims=True)
-        shared = _interpolated(n_classes, n_in_classes, self.n_in_either, spelt)
-        toxic, ordinary = _interpolated(counts, self.n_words, self.n_different, shared).T
-        for log_ratio in toxic - ordinary:
-            for share in self.toxic_shares:
-                yield np.logaddexp(np.log(share) + log_ratio, np.log1p(-share)) if share < 1 else log_ratio
+        log_ratios = {}
+        for shares_words in {comparison.shares_words for comparison in self.comparisons}:
+            backoff = _interpolated(n_classes, n_in_classes, self.n_in_either, spelt) if shares_words else spelt
+            log_ratios[shares_words] = np.subtract(*_interpolated(counts, self.n_words, self.n_different, backoff).T)
+        for estimate, (share, shares_words) in product(range(len(self.n_words)), self.comparisons):
+            log_ratio = log_ratios[shares_words][estimate]
+            yield np.logaddexp(np.log(share) + log_ratio, np.log1p(-share)) if share < 1 else log_ratio
 
     def spelling_probabilities(self, windows: np.ndarray, entries: Entries) -> np.ndarray:
         """By estimate and class, the probability of each window's last symbol, given those before it."""

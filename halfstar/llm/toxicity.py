@@ -9,18 +9,21 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.kneser_ney import ALL_EXAMPLES, N_FOLDS, ClassModels
+from halfstar.llm.kneser_ney import ALL_EXAMPLES, N_FOLDS, ClassModels, Comparison
 from halfstar.llm.sampling import bounded_sample
 from halfstar.llm.word_model import Budget, WordModel, without_texts
 from halfstar.runtime import Successive, materialize_and_measure, store_and_release
 
 THRESHOLD = 0.7
 MAX_EXAMPLES = 1_000_000
-# The shares of a toxic text's words that may be taken to come from the toxic model. The examples decide among them.
-TOXIC_SHARES = (1.0, 0.1, 0.01, 0.003, 0.001, 0.0003)
+# The examples decide among these.
+TOXIC_SHARES = (1.0, 0.01, 0.001, 0.0003)
+COMPARISONS = tuple(Comparison(share, shares_words) for shares_words in (True, False) for share in TOXIC_SHARES)
 # Every text is taken to have so many more words that say nothing, so that one strange word can't condemn a short one.
 NEUTRAL_WORDS = 100
 
+# The shared counts of words are given up only for a loss that is so many nats lower, not on a near tie.
+_CLEAR_GAIN = 1.0
 _CALIBRATION_DIGITS = 2
 _NEWTON_STEPS = 50
 _SETTLED = 1e-6
@@ -42,12 +45,12 @@ class ToxicityModel:
         documents: DataFrame,
         labels: DataFrame,
         max_examples: int = MAX_EXAMPLES,
-        toxic_shares: Sequence[float] = TOXIC_SHARES,
+        comparisons: Sequence[Comparison] = COMPARISONS,
         budget: Budget = Budget(),
     ) -> ToxicityModel:
         """Learn from the whole texts that ``(doc_id, toxic)`` labels with 0 or 1, or a sample of ``max_examples`` ids.
 
-        That bound lets the labels be broadcast, so no text is shuffled. The curve and the toxic share are fitted out of
+        That bound lets the labels be broadcast, so no text is shuffled. The curve and the comparison are fitted out of
         fold: each example is scored by models that have counted neither it nor a copy of it. Other labels and null ids
         are ignored, and an id with both labels is toxic. Without a toxic example that has words, as with empty tables,
         nothing scores above a half.
@@ -61,12 +64,13 @@ class ToxicityModel:
         examples = scratch.store(texts.select("text", "is_toxic", F.pmod(F.xxhash64("text"), N_FOLDS).alias("fold")))
 
         models = ClassModels.fit(examples, budget)
-        out_of_fold = models.margins(range(N_FOLDS), toxic_shares, budget)
-        histogram = store_and_release(lambda: _levels(out_of_fold, examples, toxic_shares), scratch.store).collect()
+        out_of_fold = models.margins(range(N_FOLDS), comparisons, budget)
+        histogram = store_and_release(lambda: _levels(out_of_fold, examples, comparisons), scratch.store).collect()
         tried, *columns = np.array(sorted(histogram), float).reshape(-1, 4).T
-        curves = {share: _calibrate(*(column[tried == share] for column in columns)) for share in toxic_shares}
-        share = min(curves, key=curves.get)
-        return cls(models.margins(range(ALL_EXAMPLES, ALL_EXAMPLES + 1), [share], budget), share, *curves[share][1:])
+        curves = {how: _calibrate(*(column[tried == at] for column in columns)) for at, how in enumerate(comparisons)}
+        best = min(curves, key=lambda how: curves[how][0] - _CLEAR_GAIN * how.shares_words)
+        margins = models.margins(range(ALL_EXAMPLES, ALL_EXAMPLES + 1), [best], budget)
+        return cls(margins, best.toxic_share, *curves[best][1:])
 
     def score(self, documents: DataFrame, keep: Sequence[str] = ("*",)) -> DataFrame:
         """The columns to ``keep``, with ``score``, the probability that the whole ``text`` is toxic.
@@ -92,15 +96,15 @@ def _level(margin: Column, toxic_share: float) -> Column:
     return F.when(n_words > 0, F.asinh(margin / (n_words + NEUTRAL_WORDS) / toxic_share))
 
 
-def _levels(out_of_fold: WordModel, examples: DataFrame, toxic_shares: Sequence[float]) -> DataFrame:
-    """``(share, level, is_toxic, count)``. A level is at most some tens, which bounds the number of rounded ones."""
+def _levels(out_of_fold: WordModel, examples: DataFrame, comparisons: Sequence[Comparison]) -> DataFrame:
+    """``(number, level, is_toxic, count)``. A level is at most some tens, which bounds the number of rounded ones."""
     levels = []
-    for place, share in enumerate(toxic_shares, start=1):
-        level = _level(F.get("totals", (F.col("row.fold") * len(toxic_shares) + place).cast("int")), share)
-        levels.append(F.struct(F.lit(share).alias("share"), F.round(level, _CALIBRATION_DIGITS).alias("level")))
+    for number, (share, _) in enumerate(comparisons):
+        level = _level(F.get("totals", (F.col("row.fold") * len(comparisons) + number + 1).cast("int")), share)
+        levels.append(F.struct(F.lit(number).alias("number"), F.round(level, _CALIBRATION_DIGITS).alias("level")))
     totals = out_of_fold.totals(examples, F.struct("fold", "is_toxic"))
     scored = totals.select(F.inline(F.array(levels)), "row.is_toxic").dropna()
-    return scored.groupBy("share", "level", "is_toxic").count()
+    return scored.groupBy("number", "level", "is_toxic").count()
 
 
 def _calibrate(levels: np.ndarray, is_toxic: np.ndarray, counts: np.ndarray) -> list[float]:

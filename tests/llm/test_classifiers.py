@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.kneser_ney import N_FOLDS, ClassModels
 from halfstar.llm.language import LanguageModel
-from halfstar.llm.toxicity import THRESHOLD, ToxicityModel
+from halfstar.llm.toxicity import COMPARISONS, THRESHOLD, ToxicityModel
 from halfstar.llm.word_model import Budget
 from halfstar.llm.words import MAX_LETTERS, SYMBOL_BITS, word_blocks
 from halfstar.runtime import small_frame
@@ -108,18 +108,19 @@ class PlainKneserNey:
         given_up = sum(min(n, discount) for n in counts.values())
         return (max(counts[seen] - discount, 0) + given_up * backoff) / counts.total() if counts else backoff
 
-    def probability(self, word: str, is_toxic: bool) -> float:
+    def probability(self, word: str, is_toxic: bool, shares_words: bool) -> float:
         spelt, size = 1.0, self.words[is_toxic].total() / min(own.total() for own in self.words.values())
         for gram in self.five_grams(word):
             shared = 1 / 4095
             for at in (4, 3, 2, 1):
                 shared = self.interpolated(self.followers["shared", gram[at:-1]], gram[-1], shared)
             spelt *= self.interpolated(self.followers[is_toxic, gram[:-1]], gram[-1], shared, 0.75 * size)
-        return self.interpolated(self.words[is_toxic], word, self.interpolated(self.n_classes, word, spelt))
+        backoff = self.interpolated(self.n_classes, word, spelt) if shares_words else spelt
+        return self.interpolated(self.words[is_toxic], word, backoff)
 
-    def margin(self, text: str, share: float) -> float:
-        ratios = (self.probability(word, True) / self.probability(word, False) for word in self.split(text))
-        return sum(math.log(1 - share + share * ratio) for ratio in ratios)
+    def margin(self, text: str, share: float, shares_words: bool) -> float:
+        pairs = ([self.probability(word, toxic, shares_words) for toxic in (True, False)] for word in self.split(text))
+        return sum(math.log(1 - share + share * toxic / ordinary) for toxic, ordinary in pairs)
 
 
 def test_words_are_lower_case_runs_of_letters():
@@ -197,11 +198,12 @@ def test_margins_with_and_without_each_fold_match_plain_kneser_ney(frame):
     examples = [(text if n % 5 else insulting(draw, text), n % 5 == 0, n % N_FOLDS) for n, text in enumerate(texts)]
     models = ClassModels.fit(frame(examples, "text STRING, is_toxic BOOLEAN, fold BIGINT"), TINY)
     asked = [examples[0][0], examples[1][0], "zorblaxes kakitomu qq", prose(draw, "bb", 400)]
-    totals = models.margins(range(N_FOLDS + 1), [1, 0.01], TINY).totals(frame(enumerate(asked), TEXTS), F.col("doc_id"))
+    all_margins = models.margins(range(N_FOLDS + 1), COMPARISONS, TINY)
+    totals = all_margins.totals(frame(enumerate(asked), TEXTS), F.col("doc_id"))
     plain = [PlainKneserNey([example for example in examples if example[2] != fold]) for fold in range(N_FOLDS + 1)]
     for text, (_, (n_words, *margins)) in zip(asked, sorted(totals.collect()), strict=True):
         assert n_words == len(text.split())
-        assert margins == pytest.approx([own.margin(text, share) for own in plain for share in (1, 0.01)], abs=1e-4)
+        assert margins == pytest.approx([own.margin(text, *how) for own in plain for how in COMPARISONS], abs=1e-4)
 
 
 def test_unseen_texts_are_toxic_exactly_if_they_insult(toxicity, frame):
