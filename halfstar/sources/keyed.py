@@ -61,6 +61,21 @@ class KeyedTable:
         if not self.table.exists():
             self.upsert(build())
 
+    def rebase(self, rows: DataFrame, base_columns: Sequence[str], made_from: str) -> None:
+        """Like :meth:`initialise`, but a table that was made from other input takes over the new ``base_columns``.
+
+        They become null for a key that the new rows lack. The other columns keep what merges have put there, and only
+        the keys that differ are written.
+        """
+        if self.table.holds(made_from):
+            return
+        if self.table.exists():
+            both = rows.alias("new").join(self.read().alias("old"), self.keys, "full")
+            is_same = F.expr(" AND ".join(f"new.`{name}` <=> old.`{name}`" for name in base_columns))
+            values = (f"{'new' if name in base_columns else 'old'}.`{name}`" for name in rows.drop(*self.keys).columns)
+            rows = both.where(~is_same).select(*self.keys, *values)
+        self._store(rows, made_from=made_from)
+
     def read(self) -> DataFrame:
         if not self.table.exists():
             return self.table.read_or_empty()
@@ -74,24 +89,10 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Replace or add ``rows``, one per key. Batch ids must rise: one that has been passed is ignored."""
-        if batch_id is not None and self.table.has_batch(batch_id):
-            return
-        stored = self.table.last_commit()
-        stored = replace(stored, columns=stored.columns or rows.schema.toNullable().toDDL())
-        parts = [*stored.parts, self._write(rows)]
-        crowded = {
-            bucket: history[-n_joined:]
-            for bucket, history in _by_bucket(parts).items()
-            if (n_joined := parts_to_join(history, self._max_parts))
-        }
-        if crowded:
-            parts = [*(_without(part, crowded) for part in parts), self._write(self._newest_rows(stored, crowded))]
-        self.table.commit(
-            parts=[part for part in parts if part.buckets],
-            last_batch=stored.last_batch if batch_id is None else batch_id,
-            n_buckets=stored.n_buckets or self._n_buckets,
-            columns=stored.columns,
-        )
+        if batch_id is None:
+            self._store(rows)
+        elif not self.table.has_batch(batch_id):
+            self._store(rows, last_batch=batch_id)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> None:
         """Upsert what ``combine`` makes of ``rows`` together with the stored rows of the same keys.
@@ -110,6 +111,25 @@ class KeyedTable:
         sums = [F.sum(name).alias(name) for name in rows.columns if name not in self.keys]
         self.merge(rows, lambda parts: parts.groupBy(*self.keys).agg(*sums), batch_id)
 
+    def _store(self, rows: DataFrame, **noted: int | str) -> None:
+        """Write ``rows``, and commit them together with the ``noted`` fields."""
+        stored = self.table.last_commit()
+        stored = replace(stored, columns=stored.columns or rows.schema.toNullable().toDDL())
+        parts = [*stored.parts, self._write(rows)]
+        crowded = {
+            bucket: history[-n_joined:]
+            for bucket, history in _by_bucket(parts).items()
+            if (n_joined := parts_to_join(history, self._max_parts))
+        }
+        if crowded:
+            parts = [*(_without(part, crowded) for part in parts), self._write(self._newest_rows(stored, crowded))]
+        self.table.commit(
+            parts=[part for part in parts if part.buckets],
+            n_buckets=stored.n_buckets or self._n_buckets,
+            columns=stored.columns,
+            **noted,
+        )
+
     @contextmanager
     def _stored_for(self, one_per_key: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
         """The batch, computed, and the table's rows of its keys. Pages are skipped for actions within the block."""

@@ -1,10 +1,12 @@
 """Stored tables that are brought up to date from batches of changes instead of being rebuilt.
 
-``start_from`` fills a new table and leaves an existing one alone, so a job can call it on every run.
+``start_from`` fills a new table and never undoes a merge, so a job can call it on every run.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from halfstar.sources.sliced import SlicedTable
 from halfstar.sources.versions import input_digest
 
 _MOVIE_STATE = ("updated_at", "update_id", "withdrawn", "title", "genres")
+_AS_LISTED = ("is_listed", "listed_title", "listed_genres")
+_OF_HISTORY = ("history_rating", "history_ts")
 
 
 class CurrentRatings:
@@ -29,37 +33,48 @@ class CurrentRatings:
 
     The greatest ``ts`` wins. At equal times an event beats the history, then the greater ``event_id`` wins, then
     the higher rating. As that is a maximum, neither the order of merges nor repeating one matters.
+
+    A pair keeps the history's latest rating beside the feed's, so the history can be corrected without the old events.
     """
 
     def __init__(self, table: Table):
         self._stored = KeyedTable(table, ["user_id", "movie_id"])
 
     def start_from(self, valid_history: DataFrame) -> None:
-        origin = "bigint(NULL) AS event_id", "true AS in_history"
-        self._stored.initialise(lambda: _latest_ratings(valid_history).selectExpr(*RATING_COLUMNS, *origin))
+        """Make this the history. Where it has gained, lost or altered rows since the last run, the table follows."""
+        history = valid_history.select(*RATING_COLUMNS)
+        own = "user_id", "movie_id", "rating AS history_rating", "ts AS history_ts"
+        no_event = "double(NULL) AS rating", "bigint(NULL) AS ts", "bigint(NULL) AS event_id"
+        self._stored.rebase(_latest_ratings(history).selectExpr(*own, *no_event), _OF_HISTORY, input_digest(history))
 
     def merge(self, valid_events: DataFrame) -> None:
-        rows = valid_events.selectExpr("user_id", "movie_id", "rating", "ts", "event_id", "false AS in_history")
-        self._stored.merge(rows, self._winners)
+        no_history = "double(NULL) AS history_rating", "bigint(NULL) AS history_ts"
+        self._stored.merge(valid_events.selectExpr(*RATING_COLUMNS, "event_id", *no_history), self._latest_events)
 
     def read(self) -> DataFrame:
         """The ratings, with the ``outcome`` of all merges so far: inserted, updated or kept."""
-        outcome = "CASE WHEN NOT in_history THEN 'inserted' WHEN event_id IS NULL THEN 'kept' ELSE 'updated' END"
-        return self._stored.read().selectExpr("user_id", "movie_id", "rating", "ts", f"{outcome} AS outcome")
+        return self._stored.read().select("user_id", "movie_id", *self._winner()).where("ts IS NOT NULL")
 
     def attach_to(self, rows: DataFrame) -> DataFrame:
         """Add the ``current_rating`` of each row's user and movie, if any, and its ``rated_at``."""
-        found = self._stored.look_up(rows).select("rating", "ts")
+        found = self._stored.look_up(rows).select(*self._winner()).select("rating", "ts")
         return attach(rows, found.renamed(rating="current_rating", ts="rated_at"))
 
     @staticmethod
-    def _winners(rows: DataFrame) -> DataFrame:
+    def _latest_events(rows: DataFrame) -> DataFrame:
         return (
             rows.groupBy("user_id", "movie_id")
-            .agg(F.expr("max(struct(ts, event_id, rating)) AS won"), F.bool_or("in_history").alias("in_history"))
-            .select("user_id", "movie_id", "won.rating", "won.ts", "won.event_id", "in_history")
+            .agg(F.expr("max(struct(ts, event_id, rating)) AS latest"), *_carried(_OF_HISTORY))
+            .select("user_id", "movie_id", *_OF_HISTORY, "latest.rating", "latest.ts", "latest.event_id")
         )
 
+    @staticmethod
+    def _winner() -> list[Column]:
+        event_wins = "ts >= coalesce(history_ts, ts)"
+        outcome = f"CASE WHEN history_ts IS NULL THEN 'inserted' WHEN {event_wins} THEN 'updated' ELSE 'kept' END"
+        values = (F.expr(f"IF({event_wins}, {name}, history_{name}) AS {name}") for name in ("rating", "ts"))
+        return [*values, F.expr(f"{outcome} AS outcome")]
+
 
 def compare_with_history(valid_events: DataFrame, valid_history: DataFrame) -> DataFrame:
     """Add how often the history has each event's user and movie, its latest rating of them, and the ``change`` since.
@@ -102,19 +117,29 @@ class MovieCatalogue:
     """The catalogue under a flow of updates, of which each movie's latest counts, in whatever order they come.
 
     A withdrawn movie stays in storage with the time of its withdrawal, so that an older update can't revive it.
+    Each movie is also kept as it was listed, so the list can be corrected without the old updates.
     """
 
     def __init__(self, table: Table):
         self._stored = KeyedTable(table, ["movie_id"])
 
     def start_from(self, movies: DataFrame) -> None:
-        self._stored.initialise(lambda: _before_any_update(movies))
+        """Make these the listed movies. Where they have changed since the last run, the table follows."""
+        listed = movies.select("movie_id", "title", "genres")
+        as_listed = dict(zip(_AS_LISTED, (F.lit(True), F.col("title"), F.col("genres"))))
+        no_update = dict.fromkeys(["title", "genres"], F.lit(None).cast("string"))
+        rows = _before_any_update(listed).withColumns(as_listed).withColumns(no_update)
+        self._stored.rebase(rows, _AS_LISTED, input_digest(listed))
 
     def merge(self, updates: DataFrame) -> None:
-        self._stored.merge(updates, _latest_states)
+        unlisted = "boolean(NULL) AS is_listed", "string(NULL) AS listed_title", "string(NULL) AS listed_genres"
+        rows = updates.selectExpr("movie_id", *_MOVIE_STATE, *unlisted)
+        self._stored.merge(rows, lambda states: _latest_states(states, _AS_LISTED))
 
     def read(self) -> DataFrame:
-        return self._stored.read().where(~F.col("withdrawn")).select("movie_id", "title", "genres", "update_id")
+        texts = (f"IF(update_id IS NULL, listed_{name}, {name}) AS {name}" for name in ("title", "genres"))
+        present = self._stored.read().where("IF(update_id IS NULL, is_listed, NOT withdrawn)")
+        return present.selectExpr("movie_id", *texts, "update_id")
 
 
 def updated_movies(movies: DataFrame, updates: DataFrame) -> DataFrame:
@@ -141,7 +166,13 @@ class MovieTotals:
         self._stored = KeyedTable(table, ["movie_id", "batch"])
 
     def start_from(self, valid_history: DataFrame) -> None:
-        self._stored.initialise(lambda: rating_totals(valid_history, "movie_id", F.lit(self._HISTORY).alias("batch")))
+        """A table that exists doesn't look at the history again; :meth:`replace_history` takes in a corrected one."""
+        if not self._stored.table.exists():
+            self.replace_history(valid_history)
+
+    def replace_history(self, valid_history: DataFrame) -> None:
+        """Make this the history, and keep the batches."""
+        self._put(rating_totals(valid_history, "movie_id", F.lit(self._HISTORY).alias("batch")), self._HISTORY)
 
     def add_batch(self, valid_ratings: DataFrame, name: str) -> None:
         """Make these the ratings of the batch ``name``."""
@@ -194,5 +225,11 @@ def _before_any_update(movies: DataFrame) -> DataFrame:
     return movies.selectExpr("movie_id", *never, "title", "genres")
 
 
-def _latest_states(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("movie_id").agg(F.max(F.struct(*_MOVIE_STATE)).alias("state")).select("movie_id", "state.*")
+def _latest_states(rows: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    latest = rows.groupBy("movie_id").agg(F.max(F.struct(*_MOVIE_STATE)).alias("state"), *_carried(carried))
+    return latest.select("movie_id", "state.*", *carried)
+
+
+def _carried(columns: Sequence[str]) -> list[Column]:
+    """Aggregates: the columns that only the stored row of a key has, and that are null in a batch."""
+    return [F.max(name).alias(name) for name in columns]
