@@ -151,10 +151,16 @@ class EffectsModel:
         return cls(table.spark, summary["mean"], summary["n_ratings"], tuple(fitted))
 
     @classmethod
-    def load_or_fit(cls, table: Table, fit: Callable[[], EffectsModel], terms: Sequence[Term] = TERMS) -> EffectsModel:
-        """Load the saved model, first fitting and saving it if there is none. A resumed job thus keeps its model."""
+    def load_or_fit(
+        cls, table: Table, fit: Callable[[], EffectsModel], terms: Sequence[Term] = TERMS, made_from: str | None = None
+    ) -> EffectsModel:
+        """Load the saved model, first fitting and saving it if there is none. A resumed job thus keeps its model.
+
+        One that was made from other input is refused, as what the job has scored with it would not match a refit.
+        """
+        table.refuse_other_input(made_from)
         if not table.exists():
-            fit().save(table)
+            fit().save(table, made_from)
         return cls.load(table, terms)
 
     def saved_and_reloaded(self, table: Table) -> EffectsModel:

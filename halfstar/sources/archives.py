@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import io
 import sys
 import zipfile
@@ -59,6 +60,20 @@ def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
     return materialize(names.join(details, same_file, "left").drop("file_path"))
 
 
+def archive_checksums(archives: DataFrame) -> DataFrame:
+    """``(archive_id, file_name, checksum)``: the SHA-256 of each archive's bytes, which a task streams if need be."""
+
+    def of_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            checksums = pa.array(map(_file_checksum, batch["uri"].to_pylist()), pa.string())
+            yield batch.drop_columns("uri").append_column("checksum", checksums)
+
+    if "zip_bytes" in archives.columns:
+        return archives.select("archive_id", "file_name", F.sha2("zip_bytes", 256).alias("checksum"))
+    files = archives.select("archive_id", "file_name", "uri").repartition(fixed_partitions(archives.sparkSession))
+    return files.mapInArrow(of_files, "archive_id BIGINT, file_name STRING, checksum STRING")
+
+
 def unpack_archives(
     archives: DataFrame,
     members: Collection[str] = (RATINGS_MEMBER, MOVIES_MEMBER),
@@ -102,6 +117,11 @@ def is_member(name: str) -> Column:
     return F.substring_index("member", "/", -1) == name
 
 
+def _file_checksum(uri: str) -> str:
+    with _StoredFile(uri) as file:
+        return hashlib.file_digest(file, "sha256").hexdigest()
+
+
 def _inflate_batches(
     batches: Iterable[pa.RecordBatch], members: Collection[str], block_chars: int
 ) -> Iterator[pa.RecordBatch]:

@@ -34,6 +34,13 @@ from halfstar.runtime import (
 MAX_PARTS = 12
 
 
+class OtherInputError(ValueError):
+    """What an earlier run has stored was made from other input, and can't be brought in line with this one."""
+
+    def __init__(self, path: str):
+        super().__init__(f"{path} was made from other input files or rows; choose a new output folder")
+
+
 @dataclass(frozen=True)
 class Part:
     """The folder of one write. Of a bucketed table only ``buckets`` still count, and ``n_bytes`` is per bucket."""
@@ -96,16 +103,21 @@ class Table:
     def holds(self, made_from: str | None) -> bool:
         return self.exists() and self.last_commit().made_from == made_from
 
+    def refuse_other_input(self, made_from: str | None) -> None:
+        if self.exists() and not self.holds(made_from):
+            raise OtherInputError(self.path)
+
     def has_batch(self, batch_id: int) -> bool:
         return batch_id <= self.last_commit().last_batch
 
-    def add_batch(self, rows: DataFrame, batch_id: int, max_parts: int = MAX_PARTS) -> None:
+    def add_batch(self, rows: DataFrame, batch_id: int, max_parts: int = MAX_PARTS, **options: str | int) -> None:
         """Add ``rows``, unless this batch or a later one has been added. Small parts are joined now and then."""
         if self.has_batch(batch_id):
             return
-        parts = [*self.last_commit().parts, self.write_part(rows)]
+        parts = [*self.last_commit().parts, self.write_part(rows, **options)]
         if n_joined := parts_to_join(parts, max_parts):
-            parts[-n_joined:] = [self.write_part(self._read_folders(list(map(self.path_of, parts[-n_joined:]))))]
+            newest = self._read_folders(list(map(self.path_of, parts[-n_joined:])))
+            parts[-n_joined:] = [self.write_part(newest, **options)]
         self.commit(parts=parts, last_batch=batch_id)
 
     def current_folders(self) -> list[str]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.features import enrich
@@ -38,11 +38,17 @@ def load_text_exports(rating_lines: DataFrame, movie_lines: DataFrame, output: O
 
 def load_text_files(folder: str, output: OutputFolder) -> DataFrame:
     """Load a folder's unpacked ``ratings.dat`` and ``movies.dat``. Of several lines for one movie, the last counts."""
-    rating_lines = read_lines(output.spark, f"{folder}/{RATINGS_MEMBER}")
-    movie_lines = read_ordered_lines(output.spark, f"{folder}/{MOVIES_MEMBER}")
+    rating_lines, movie_lines = _lines_in(output.spark, folder)
     return _load(rating_lines, movie_lines, output, source_id="file_name", line_order=["place"], quarantined={})
 
 
+def text_file_contents(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """All that loading the folder depends on: the lines of both files, and the catalogue that their order gives."""
+    rating_lines, movie_lines = _lines_in(spark, folder)
+    catalogue = last_line_per_movie(movie_lines, ["place"])
+    return [rating_lines.select("line_text"), movie_lines.select("line_text"), catalogue]
+
+
 def load_archives(archives: DataFrame, output: OutputFolder) -> DataFrame:
     """Load zip exports. Movies are pooled across archives, and the line from the greatest ``archive_id`` counts."""
     lines, unreadable = unpack_archives(archives)
@@ -71,6 +77,10 @@ def last_line_per_movie(movie_lines: DataFrame, line_order: Sequence[str]) -> Da
     )
 
 
+def _lines_in(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return read_lines(spark, f"{folder}/{RATINGS_MEMBER}"), read_ordered_lines(spark, f"{folder}/{MOVIES_MEMBER}")
+
+
 def _load_members(lines: DataFrame, output: OutputFolder, source_id: str, quarantined: dict) -> DataFrame:
     rating_lines, movie_lines = lines.where(is_member(RATINGS_MEMBER)), lines.where(is_member(MOVIES_MEMBER))
     return _load(rating_lines, movie_lines, output, source_id, ["archive_id", "member", "line_no"], quarantined)

@@ -20,8 +20,8 @@ from halfstar.operators.features import model_catalogue, with_model_keys
 from halfstar.operators.splits import SetAside, rows_of, split_three_ways
 from halfstar.runtime import concurrently, path_exists, read_text, store_and_release, write_text
 from halfstar.schemas import RATING_COLUMNS, RATINGS
-from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER
-from halfstar.sources.outputs import OutputFolder
+from halfstar.sources.archives import archive_checksums
+from halfstar.sources.outputs import OtherInputError, OutputFolder
 from halfstar.sources.versions import input_digest
 from halfstar.workflows.ingest import (
     ENRICHED_RATINGS,
@@ -30,6 +30,7 @@ from halfstar.workflows.ingest import (
     REJECTED_RATING_LINES,
     load_archives,
     load_text_files,
+    text_file_contents,
 )
 
 INPUTS = "study_inputs.txt"
@@ -46,16 +47,13 @@ SPLITS_SCHEMA = f"{RATINGS}, genres STRING, years_after_release INT, split STRIN
 
 def study_archives(archives: DataFrame, output: OutputFolder) -> DataFrame:
     """Run or resume the study on zip exports, and return its one-row result."""
-    _claim(output, archives)
+    _claim(output, archive_checksums(archives))
     return _study_loaded(lambda: load_archives(archives, output), output)
 
 
 def study_text_files(folder: str, output: OutputFolder) -> DataFrame:
     """Run or resume the study on a folder's ``ratings.dat`` and ``movies.dat``. Also counts the rejected lines."""
-    spark = output.spark
-    files = spark.read.format("binaryFile").load([f"{folder}/{name}" for name in (RATINGS_MEMBER, MOVIES_MEMBER)])
-    # The order of the lines matters, which a digest of them would not show, so the files are known by their listing.
-    _claim(output, files.select("path", "length", "modificationTime"))
+    _claim(output, *text_file_contents(output.spark, folder))
     result = _study_loaded(lambda: load_text_files(folder, output), output)
     return result.select(output.table(REJECTED_RATING_LINES).read().agg(F.count("*")).scalar().alias("n_rejected"), "*")
 
@@ -88,7 +86,7 @@ def _claim(output: OutputFolder, *inputs: DataFrame) -> None:
     if not path_exists(output.spark, record):
         write_text(output.spark, record, digest)
     elif read_text(output.spark, record) != digest:
-        raise ValueError(f"{output.root} holds a study of other input files or rows; choose a new output folder")
+        raise OtherInputError(output.root)
 
 
 def _study_loaded(load: Callable[[], DataFrame], output: OutputFolder) -> DataFrame:

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from halfstar.plans import streams, updating_sql
+from halfstar.sources.archives import read_archive_files
 from halfstar.sources.inputs import read_input, read_valid
-from halfstar.sources.outputs import OutputFolder
+from halfstar.sources.keyed import KeyedTable
+from halfstar.sources.outputs import OtherInputError, OutputFolder
 from halfstar.sources.sliced import SlicedTable
 from halfstar.sources.versions import input_digest
+from halfstar.streaming.jobs import track_user_effects
 from halfstar.streaming.sources import replay_rows
 from halfstar.workflows import promotion, study
-from halfstar.workflows.maintenance import RatingFeatures
-from tests.compare import assert_same_rows, bag
-from tests.datasets import instant
+from halfstar.workflows.maintenance import CurrentRatings, MovieCatalogue, MovieTotals, RatingFeatures
+from tests.compare import assert_same_rows, bag, run_sql
+from tests.datasets import instant, write_rows, write_tables, zipped
 from tests.test_tables import failing
 
 UNTIL_FEBRUARY = "received_at < TIMESTAMP '2024-03-01 00:00:00Z'"
@@ -121,3 +126,99 @@ def test_a_late_rating_rewrites_only_its_month_of_the_features(spark, odd_dir, f
     assert {path.parent.name for path in set(Path(output.root).rglob("*.parquet")) - files} == {"slice=201707"}
     fresh.start_from(late, movies)
     assert bag(features.read()) == bag(fresh.read())
+
+
+def spoilt_history(spark, data_dir):
+    """Made up for the test: some users are missing, some ratings are wrong or too recent, and some pairs surplus."""
+    history = read_valid(spark, data_dir)
+    wrong = "IF(user_id % 3 = 1, 0.5D, rating) AS rating", "IF(movie_id % 2 = 1, 4000000000, ts) AS ts"
+    surplus = history.where("user_id % 5 = 0").withColumn("movie_id", F.lit(-9).cast("bigint"))
+    return history.where("user_id % 3 != 0").selectExpr("user_id", "movie_id", *wrong).unionByName(surplus)
+
+
+def test_a_new_base_rewrites_only_the_keys_that_differ_and_never_by_half(spark, frame, output):
+    columns, table = "key INT, base STRING, merged INT", KeyedTable(output.table("keyed"), ["key"])
+    table.rebase(frame([(key, "old", None) for key in range(50)], columns), ["base"], "first")
+    table.upsert(frame([(0, "old", 10), (1, "old", 11), (2, "old", 12)], columns))
+    second = frame([(1, "new", None), *((key, "old", None) for key in range(2, 51))], columns)
+    with pytest.raises(Exception, match="stopped by the test"):
+        table.rebase(failing(second), ["base"], "second")
+    assert table.table.holds("first")
+    for rows in (second, failing(second)):
+        table.rebase(rows, ["base"], "second")
+    written = spark.read.parquet(table.table.current_folders()[-1]).select("key", "base", "merged")
+    assert bag(written) == Counter([(0, None, 10), (1, "new", 11), (50, "old", None)])
+    untouched = Counter([(2, "old", 12), *((key, "old", None) for key in range(3, 50))])
+    assert bag(table.read()) == bag(written) + untouched
+
+
+def test_current_ratings_follow_a_corrected_history_without_the_old_events(spark, odd_dir, output):
+    current = CurrentRatings(output.table("current"))
+    current.start_from(spoilt_history(spark, odd_dir))
+    current.merge(read_valid(spark, odd_dir, "rating_feed"))
+    surplus = current.read().where("movie_id = -9").select("user_id", "movie_id")
+    current.start_from(read_valid(spark, odd_dir))
+    assert_same_rows(current.read().toArrow(), run_sql(updating_sql.UPSERT_LATEST_RATINGS, odd_dir))
+    assert set(bag(current.attach_to(surplus).select("current_rating", "rated_at"))) == {(None, None)}
+
+
+def test_the_catalogue_follows_a_corrected_list_without_the_old_updates(spark, odd_dir, frame, output):
+    catalogue, movies = MovieCatalogue(output.table("catalogue")), read_input(spark, odd_dir, "movies")
+    swapped = movies.where("movie_id % 3 != 0").selectExpr("movie_id", "genres AS title", "title AS genres")
+    catalogue.start_from(swapped.union(frame([(-9, "Surplus", None)], swapped.schema)))
+    catalogue.merge(read_input(spark, odd_dir, "movie_updates"))
+    catalogue.start_from(movies)
+    assert_same_rows(catalogue.read().toArrow(), run_sql(updating_sql.MERGE_MOVIE_UPDATES, odd_dir))
+
+
+def test_movie_totals_take_a_corrected_history_and_keep_their_batches(spark, odd_dir, output):
+    totals = MovieTotals(output.table("totals"))
+    totals.start_from(spoilt_history(spark, odd_dir))
+    totals.add_batch(read_valid(spark, odd_dir, "rating_feed").distinct(), "feed")
+    totals.replace_history(read_valid(spark, odd_dir))
+    assert_same_rows(totals.effects().toArrow(), run_sql(updating_sql.REFRESH_MOVIE_EFFECTS, odd_dir))
+
+
+def test_streams_with_a_frozen_model_refuse_another_history(spark, tmp_path, output):
+    data_dir = write_tables(tmp_path / "tables", {"ratings": [(user, 1, 4.0, 1_500_000_000) for user in (1, 2)]})
+    history, feed = read_valid(spark, data_dir), read_input(spark, data_dir, "rating_feed")
+    for same in (history, history.repartition(2)):
+        track_user_effects(feed, same, output)
+    with pytest.raises(OtherInputError):
+        track_user_effects(feed, history.where("user_id = 1"), output)
+
+    for _ in range(2):
+        streams.stream_score_requests(spark, data_dir, output.root)
+    write_rows(Path(data_dir, "ratings.parquet"), "ratings", [(1, 1, 5.0, 1_500_000_000)])
+    with pytest.raises(OtherInputError):
+        streams.stream_score_requests(spark, data_dir, output.root)
+
+
+@pytest.mark.parametrize("is_zipped", [False, True])
+def test_a_study_knows_files_by_their_contents_and_not_their_place_size_or_date(
+    spark, tmp_path, output, monkeypatch, is_zipped
+):
+    def study_files(folder, files, modified_at):
+        folder.mkdir(exist_ok=True)
+        for name, content in files.items():
+            (folder / name).write_bytes(content)
+            os.utime(folder / name, (modified_at, modified_at))
+        if is_zipped:
+            return study.study_archives(read_archive_files(spark, folder), output)
+        return study.study_text_files(str(folder), output)
+
+    def export(stars, titles):
+        members = {"ratings.dat": f"1::1::{stars}::9\n", "movies.dat": "".join(f"1::{title}::A\n" for title in titles)}
+        return {"all.zip": zipped(members)} if is_zipped else {name: text.encode() for name, text in members.items()}
+
+    def begin(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(study, "_study_loaded", begin)
+    first = export(4, "XY")
+    for folder, modified_at in (("original", 1000), ("copy", 2000)):
+        with pytest.raises(InterruptedError):
+            study_files(tmp_path / folder, first, modified_at)
+    for altered in (export(5, "XY"), export(4, "YX")):
+        with pytest.raises(OtherInputError):
+            study_files(tmp_path / "original", altered, 1000)
