@@ -16,7 +16,7 @@ from string import ascii_lowercase, ascii_uppercase
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import offsets_of, ranges, slices
@@ -26,6 +26,7 @@ from halfstar.llm.query_blocks import Leaders, query_blocks
 from halfstar.llm.workers import LARGE_ROWS, Batches, mapped_with, prepare_workers, text_batches
 from halfstar.operators.ranking import top_rows_per_group
 from halfstar.runtime import Successive, materialize_and_measure, materialize_columnar, materialize_in_turn, measuring
+from halfstar.sources.outputs import MAX_PARTS, Table
 
 # A term is a run of ASCII letters and digits and of anything beyond ASCII. Only A to Z are made lower case.
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -79,15 +80,8 @@ class LexicalIndex:
         row without an id takes no part. Every repeated row is a document of its own. Other columns are ignored, and an
         empty table gives an index in which nothing is found.
         """
-        spark = documents.sparkSession
-        prepare_workers(spark)
-        texts = documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text").dropna()
-        segments, totals = measuring(
-            texts.mapInArrow(partial(_segments, segment_bytes=segment_bytes), _SEGMENT),
-            n_documents=F.sum(F.array_size(F.array_remove("doc_lengths", 0))),
-            n_terms=F.sum(F.expr("aggregate(doc_lengths, 0L, (total, n) -> total + n)")),
-        )
-        with text_batches(spark):
+        segments, totals = measuring(_indexed(documents, segment_bytes), **_corpus_size())
+        with text_batches(documents.sparkSession):
             stored = materialize_columnar(segments, **LARGE_ROWS)
         return cls(stored, totals.get["n_documents"] or 0, totals.get["n_terms"] or 0)
 
@@ -131,6 +125,32 @@ class LexicalIndex:
         return counts
 
 
+class StoredIndex:
+    """An index in a folder, which outlasts the session and grows by batches of documents.
+
+    Segments hold counts and no scores. So a new batch is indexed without a look at the others, and a search still gives
+    exactly what an index built of all documents at once would.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, segment_bytes: int = SEGMENT_BYTES, max_parts: int = MAX_PARTS):
+        self._table = Table(spark, path, _SEGMENT)
+        self._segment_bytes, self._max_parts = segment_bytes, max_parts
+
+    def add(self, documents: DataFrame, batch_id: int) -> None:
+        """Index more documents as :meth:`LexicalIndex.build` does, all of them or none.
+
+        Batch ids rise from 0, and one that has been passed is ignored, so a job that was stopped can start over.
+        """
+        segments = _indexed(documents, self._segment_bytes)
+        with text_batches(documents.sparkSession):
+            self._table.add_batch(segments, batch_id, self._max_parts, **LARGE_ROWS)
+
+    def open(self) -> LexicalIndex:
+        """The index of the batches so far, which later ones don't change. It is empty before the first."""
+        segments = self._table.read_or_empty()
+        return LexicalIndex(segments, *(total or 0 for total in segments.agg(*_corpus_size().values()).first()))
+
+
 @dataclass(frozen=True)
 class _QueryBlock:
     """Queries over a ``vocabulary`` that is numbered from the commonest term on.
@@ -196,6 +216,19 @@ class _QueryBlock:
         yield pa.record_batch({"query_id": self.query_ids.take(queries), "doc_id": doc_ids, "score": scores})
 
 
+def _indexed(documents: DataFrame, segment_bytes: int) -> DataFrame:
+    prepare_workers(documents.sparkSession)
+    texts = documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text").dropna()
+    return texts.mapInArrow(partial(_segments, segment_bytes=segment_bytes), _SEGMENT)
+
+
+def _corpus_size() -> dict[str, Column]:
+    return {
+        "n_documents": F.sum(F.array_size(F.array_remove("doc_lengths", 0))),
+        "n_terms": F.sum(F.expr("aggregate(doc_lengths, 0L, (total, n) -> total + n)")),
+    }
+
+
 def _segments(batches: Batches, segment_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in (batch[part] for batch in batches for part in slices(len(batch), MAX_SEGMENT_DOCS)):
         for rows in row_slices(batch["text"], segment_bytes):

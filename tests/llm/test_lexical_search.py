@@ -11,14 +11,16 @@ from itertools import pairwise
 from unittest.mock import patch
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from halfstar.llm.arrays import offsets_of
-from halfstar.llm.lexical_search import LexicalIndex, Weighting
+from halfstar.llm.lexical_search import LexicalIndex, StoredIndex, Weighting
 from halfstar.llm.max_score import DOC_TYPE, ImpactSegment, Lists, intersect, prefix_bounds
 from tests.compare import bag
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, TEXTS, prose
+from tests.test_tables import failing
 
 QUERIES = "query_id BIGINT, text STRING"
 
@@ -107,3 +109,21 @@ def test_odd_documents_and_queries_get_a_defined_result(frame):
 def test_nothing_is_found_in_a_corpus_without_terms(frame):
     for documents in ([], [(1, None), (2, " ... ")]):
         assert LexicalIndex.build(frame(documents, TEXTS)).search(frame([(1, "one")], QUERIES), 5).collect() == []
+
+
+def test_an_index_that_grows_by_batches_ranks_like_one_built_at_once(spark, frame, output):
+    def reopened() -> StoredIndex:
+        return StoredIndex(spark, output.path("index"), segment_bytes=4000, max_parts=2)
+
+    draw = random.Random(3)
+    documents = list(enumerate([*(prose(draw, lang, 3 * n) for lang in SYLLABLES for n in range(1, 25)), None, ""]))
+    queries = list(enumerate(prose(draw, lang, 6) for lang in SYLLABLES))
+    assert reopened().open().n_documents == 0
+    reopened().add(frame(documents[:20], TEXTS), 0)
+    early = reopened().open()
+    with pytest.raises(Exception, match="stopped by the test"):
+        reopened().add(failing(frame(documents[20:30], TEXTS)), 1)
+    for batch_id, batch in ((0, documents[:20]), (1, documents[20:30]), (2, []), (3, documents[30:])):
+        reopened().add(frame(batch, TEXTS), batch_id)
+    for index, indexed in ((early, documents[:20]), (reopened().open(), documents)):
+        assert bag(index.search(frame(queries, QUERIES), 9)) == plain_search(indexed, queries, 9) != {}
