@@ -21,6 +21,7 @@ from halfstar.llm.query_blocks import Leaders, query_blocks
 from halfstar.llm.segments import SEGMENT_LENGTHS, Summaries, common_width, summarise, summary_columns
 from halfstar.llm.vectors import largest_component, row_products
 from halfstar.llm.workers import Batches, mapped_with, prepare_workers
+from halfstar.operators.joins import Lookup, attach, matching_rows
 from halfstar.operators.ranking import top_rows_per_group
 from halfstar.runtime import materialize_and_measure, materialize_in_turn
 
@@ -28,6 +29,7 @@ BLOCK_VALUES = 1 << 20
 TILE_SHAPE = (128, 1024)
 
 _SCORE_LIMIT = 1 << 62
+_ROLES = ("anchor", "positive", "negative")
 _FOUND = "anchor_id BIGINT, positive_id BIGINT, positive_score BIGINT, vec_id BIGINT, score BIGINT"
 _MINED = (
     "anchor_id BIGINT, positive_id BIGINT, rank INT, negative_id BIGINT, positive_score BIGINT, negative_score BIGINT"
@@ -87,15 +89,35 @@ def mine_hard_negatives(
     return materialize_in_turn(embeddings.sparkSession, negatives_by_block(), _MINED)
 
 
+def with_vectors(mined: DataFrame, embeddings: DataFrame, mining: Mining = Mining()) -> DataFrame:
+    """Triplets to train on: each mined row with the original vectors of its ``anchor``, ``positive`` and ``negative``.
+
+    An id stands for the same row as in the mining, and one that took no part gets null. Only the vectors that are
+    needed leave their place, and a negative that serves very many anchors crowds no task.
+    """
+    ids = F.explode(F.array(*(f"{role}_id" for role in _ROLES)))
+    needed = Lookup.of(mined.select(ids.alias("vec_id")).distinct(), "vec_id")
+    theirs = matching_rows(embeddings.selectExpr("bigint(vec_id) AS vec_id", "label", "embedding"), needed)
+    vectors = Lookup.of(_one_per_id(theirs, F.lit(False), mining.scale).select("vec_id", "row.embedding"), "vec_id")
+    triplets = mined.drop(*_ROLES)
+    by_role = (vectors.renamed(vec_id=f"{role}_id", embedding=role) for role in _ROLES)
+    return attach(triplets, *by_role).select(*triplets.columns, *_ROLES)
+
+
+def _one_per_id(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFrame:
+    """``(vec_id, row)`` for the rows that take part."""
+    own_score = F.pow(largest_component("embedding") * scale + 1, 2) * F.array_size("embedding")
+    row = F.struct("label", "embedding", F.coalesce(is_anchor, F.lit(False)).alias("is_anchor"))
+    usable = embeddings.dropna(subset=["vec_id", "label"]).where(own_score < _SCORE_LIMIT)
+    return usable.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.min(row).alias("row"))
+
+
 def _summarised(
     embeddings: DataFrame, is_anchor: Column, scale: int, segment_lengths: Sequence[int]
 ) -> tuple[DataFrame, int | None]:
     """The stored table of the rows that take part, and a bound on the number of their anchors' components."""
     prepare_workers(embeddings.sparkSession)
-    own_score = F.pow(largest_component("embedding") * scale + 1, 2) * F.array_size("embedding")
-    row = F.struct("label", "embedding", F.coalesce(is_anchor, F.lit(False)).alias("is_anchor"))
-    usable = embeddings.dropna(subset=["vec_id", "label"]).where(own_score < _SCORE_LIMIT)
-    one_per_id = usable.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.min(row).alias("row"))
+    one_per_id = _one_per_id(embeddings, is_anchor, scale)
 
     def add_summaries(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from halfstar.llm import toxicity
 from halfstar.llm.embedding_dedup import embedding_groups
-from halfstar.llm.hard_negatives import mine_hard_negatives
+from halfstar.llm.hard_negatives import mine_hard_negatives, with_vectors
 from halfstar.llm.language import LanguageModel
-from halfstar.llm.lexical_search import LexicalIndex
+from halfstar.llm.lexical_search import LexicalIndex, StoredIndex
 from halfstar.llm.mixing import mix_sources, word_count
 from halfstar.llm.neighbours import nearest_neighbours
-from halfstar.llm.online_packing import pack_online
+from halfstar.llm.online_packing import model_inputs, pack_online
 from halfstar.llm.packing import SEQUENCE_TOKENS, cut_pieces, pack_pieces, pack_sequences
 from halfstar.llm.sharding import assign_shards, write_shards
 from halfstar.llm.simhash import simhash_groups
@@ -21,6 +21,7 @@ from halfstar.llm.token_files import write_token_files
 from halfstar.llm.tokens import ID_TYPE, read_tokenizer
 from halfstar.llm.workers import LARGE_ROWS
 from halfstar.runtime import fresh_folder
+from halfstar.sources.versions import input_digest
 
 SOURCE_WEIGHTS = (5, 2, 1)
 N_SHARDS = 64
@@ -99,15 +100,20 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.selectExpr("doc_id", n_bytes, "n_tokens", f"n_tokens > {SEQUENCE_TOKENS} AS over_limit")
 
 
-def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mine three hard negatives for each of the five best positives of every id that is a multiple of 50."""
-    return mine_hard_negatives(read_table(spark, data_dir, "embeddings"), is_query())
+def hard_negatives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Mine three hard negatives for the five best positives of ids that are multiples of 50; a folder gets triplets."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    mined = mine_hard_negatives(embeddings, is_query())
+    if output_dir:
+        with_vectors(mined, embeddings).write.parquet(output_dir)
+    return mined
 
 
-def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the documents for every benchmark item by BM25, and list the best 50."""
+def benchmark_matches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """List the best 50 documents for every benchmark item by BM25; a folder keeps the index for later runs."""
     items = read_table(spark, data_dir, "benchmark").selectExpr("item_id AS query_id", "text")
-    index = LexicalIndex.build(read_table(spark, data_dir, "documents"))
+    documents = read_table(spark, data_dir, "documents")
+    index = kept_index(documents, output_dir) if output_dir else LexicalIndex.build(documents)
     return index.search(items, N_MATCHES).withColumnRenamed("query_id", "item_id")
 
 
@@ -115,7 +121,7 @@ def streamed_sequences(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Pack the corpus in one pass into sequences of 4,096 tokens, written if a folder is given, and list the pieces."""
     sequences = pack_online(read_table(spark, data_dir, "documents"), read_tokenizer(WORD_TOKENIZER), STREAM_END_ID)
     if output_dir:
-        sequences.write.options(**LARGE_ROWS).parquet(output_dir)
+        model_inputs(sequences, STREAM_END_ID).write.options(**LARGE_ROWS).parquet(output_dir)
     own_ids = F.substring("ids", F.col("offset") * ID_TYPE.itemsize + 1, F.col("length") * ID_TYPE.itemsize)
     pieces = sequences.select("sequence_id", "ids", F.inline("pieces")).withColumn("ids_crc32", F.crc32(own_ids))
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
@@ -142,6 +148,13 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame) -> toxicity.Toxicity
     return toxicity.ToxicityModel.fit(documents, labels.where(~is_held_out()))
 
 
+def kept_index(documents: DataFrame, folder: str) -> LexicalIndex:
+    """The index that an earlier run has made of just these documents, or else a new one beside it."""
+    stored = StoredIndex(documents.sparkSession, f"{folder}/index-{input_digest(documents.select('doc_id', 'text'))}")
+    stored.add(documents, batch_id=0)
+    return stored.open()
+
+
 def plan_mix(documents: DataFrame) -> DataFrame:
     return mix_sources(documents, word_count("text"), SOURCE_WEIGHTS)
 

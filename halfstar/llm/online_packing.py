@@ -15,14 +15,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from halfstar.llm.arrays import offsets_of
+from halfstar.llm.arrays import offsets_of, ranges, slices
 from halfstar.llm.blocks import BLOCK_BYTES, row_slices
 from halfstar.llm.tokens import ID_TYPE, Encoder
-from halfstar.llm.workers import LARGE_ROWS, Batches, mapped_with
+from halfstar.llm.workers import LARGE_ROWS, Batches, mapped_with, prepare_workers
 from halfstar.runtime import materialize_columnar, measuring
 
 WINDOW_TOKENS = 4096
@@ -33,6 +34,7 @@ WINDOWS_PER_MERGE = 128
 _SEQUENCES_PER_BATCH = 256
 _PIECE = pa.struct([(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "offset")])
 _WINDOWS = pa.schema({"is_open": pa.bool_(), "pieces": pa.list_(_PIECE), "ids": pa.binary()})
+_MODEL_INPUTS = ("input_ids", "position_ids", "segment_ids")
 
 
 def pack_online(
@@ -89,6 +91,32 @@ def pack_online(
     return sequences.select("sequence_id", "pieces", "ids", padding.alias("padding"))
 
 
+def model_inputs(sequences: DataFrame, pad_id: int) -> DataFrame:
+    """The sequences of :func:`pack_online`, padded: ``(sequence_id, input_ids, position_ids, segment_ids)``.
+
+    Positions start from 0 in each piece, and segments number the pieces from 1, so that a model can keep its attention
+    within a document. Padding has ``pad_id``, position 0 and segment 0. Nothing is shuffled.
+    """
+
+    def pad(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[part] for batch in batches for part in slices(len(batch), _SEQUENCES_PER_BATCH)):
+            n_pieces, lengths = pc.list_value_length(rows["length"]).to_numpy(), rows["length"].flatten().to_numpy()
+            n_ids = pc.binary_length(rows["ids"]).to_numpy() // ID_TYPE.itemsize
+            offsets = offsets_of(n_ids + rows["padding"].to_numpy())
+            inputs = np.repeat(np.array([[pad_id], [0], [0]], np.int32), offsets[-1], axis=1)
+            inputs[:, ranges(offsets[:-1], n_ids)] = (
+                np.frombuffer(b"".join(rows["ids"].to_pylist()), ID_TYPE),
+                ranges(np.zeros_like(lengths), lengths),
+                np.repeat(ranges(np.ones_like(n_pieces), n_pieces), lengths),
+            )
+            lists = (pa.ListArray.from_arrays(offsets, values) for values in inputs)
+            yield pa.record_batch([rows["sequence_id"], *lists], ["sequence_id", *_MODEL_INPUTS])
+
+    prepare_workers(sequences.sparkSession)
+    schema = ", ".join(["sequence_id BIGINT", *(f"{name} ARRAY<INT>" for name in _MODEL_INPUTS)])
+    return sequences.select("sequence_id", "pieces.length", "ids", "padding").mapInArrow(pad, schema)
+
+
 class Piece(NamedTuple):
     """The ``ids`` of a document from ``start`` on."""
 

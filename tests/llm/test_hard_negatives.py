@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from halfstar.llm.hard_negatives import Mining, mine_hard_negatives
+from halfstar.llm.hard_negatives import Mining, mine_hard_negatives, with_vectors
 from halfstar.llm.query_blocks import Leaders
 from halfstar.llm.segments import SEGMENT_LENGTHS, Summaries, summarise
 from tests.llm.corpus import EMBEDDINGS
@@ -96,3 +96,13 @@ def test_odd_rows_get_a_defined_part(frame):
 def test_without_rows_or_positives_nothing_is_mined(frame):
     for rows in ([], [(0, [1.0], 1), (1, [0.75], 2)]):
         assert mine_hard_negatives(frame(rows, LABELLED), F.lit(True)).collect() == []
+
+
+def test_triplets_carry_the_vectors_that_were_scored(frame, either_join):
+    vectors = {0: [1.0, 0.25], 1: [2.0], 2: [1.5, 0.0], 3: []}
+    passed_over = [(2, [0.5], 9), (2, [math.nan], 0), (1, [0.0], None), (None, [1.0], 1), (0, vectors[0], 1)]
+    embeddings = frame([*((own, vector, 1) for own, vector in vectors.items()), *passed_over], LABELLED)
+    ids = [(0, 1, 2), (0, 1, 2), (1, 0, 2), (3, 0, 7)]
+    mined = frame(ids, "anchor_id BIGINT, positive_id BIGINT, negative_id BIGINT").selectExpr("*", "'clash' AS anchor")
+    assert sorted(with_vectors(mined, embeddings).collect()) == [(*own, *map(vectors.get, own)) for own in ids]
+    assert with_vectors(frame([], mined.schema), frame([], LABELLED)).collect() == []

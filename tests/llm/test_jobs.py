@@ -119,3 +119,22 @@ def test_the_command_line_writes_the_result(spark, sample_dir, documents, tmp_pa
     arguments = command_line.parse_arguments(["document_token_counts", sample_dir, "--output", str(tmp_path)])
     command_line.execute(spark, arguments)
     assert len(pd.read_parquet(tmp_path / "result")) == len(documents)
+
+
+def test_with_a_folder_the_jobs_keep_triplets_model_inputs_and_a_reusable_index(spark, sample_dir, tmp_path):
+    mined = jobs.hard_negatives(spark, sample_dir, str(tmp_path / "triplets"))
+    triplets = pd.read_parquet(tmp_path / "triplets")
+    anchors, negatives = (np.floor(256.0 * np.stack(triplets[role])) for role in ("anchor", "negative"))
+    assert (anchors * negatives).sum(axis=1).tolist() == triplets.negative_score.tolist()
+    assert len(triplets) == mined.count()
+
+    pieces = jobs.streamed_sequences(spark, sample_dir, str(tmp_path / "inputs")).toPandas()
+    segments = pd.read_parquet(tmp_path / "inputs").segment_ids
+    assert (sum(map(max, segments)), sum(map(np.count_nonzero, segments))) == (len(pieces), pieces.length.sum())
+
+    files = []
+    for _ in range(2):
+        matches = jobs.benchmark_matches(spark, sample_dir, str(tmp_path / "search"))
+        assert_same_rows(matches.toArrow(), run_sql(jobs_sql.BENCHMARK_MATCHES, sample_dir))
+        files.append(set((tmp_path / "search").rglob("*.parquet")))
+    assert files[0] == files[1] != set()

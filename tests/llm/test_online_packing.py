@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from halfstar.llm.jobs import WORD_TOKENIZER
-from halfstar.llm.online_packing import Piece, Windows, pack_online
+from halfstar.llm.online_packing import Piece, Windows, model_inputs, pack_online
 from halfstar.llm.tokens import read_tokenizer
 from tests.llm.corpus import ODD_TEXTS, TEXTS, library_ids, prose, unpacked
 
@@ -92,3 +92,16 @@ def test_sequences_hold_every_id_of_every_row(frame, windows_per_merge):
 def test_a_last_sequence_is_padded_unless_its_length_is_a_power_of_two(frame, n_texts, paddings):
     packed = pack_online(frame([(1, None)] * n_texts, TEXTS), read_tokenizer(WORD_TOKENIZER), 2)
     assert [sequence.padding for sequence in packed.collect()] == paddings
+
+
+def test_model_inputs_are_padded_and_keep_the_pieces_apart(frame):
+    draw = random.Random(4)
+    rows = list(enumerate([None, "", *(prose(draw, n_words=draw.randint(1, 30)) for _ in range(300))]))
+    packed = pack_online(frame(rows, TEXTS).coalesce(1), read_tokenizer(WORD_TOKENIZER), 2, 24, 2, max_padding=1)
+    expected = {}
+    for sequence_id, pieces, ids, padding in packed.collect():
+        places = [(at, number) for number, piece in enumerate(pieces, start=1) for at in range(piece.length)]
+        expected[sequence_id] = [[*unpacked(ids), *[-1] * padding], *map(list, zip(*places, *[(0, 0)] * padding))]
+    assert {sequence_id: inputs for sequence_id, *inputs in model_inputs(packed, -1).collect()} == expected
+    assert {16, 24} <= {len(ids) for ids, _, _ in expected.values()} <= {1, 2, 4, 8, 16, 24} and len(expected) > 256
+    assert model_inputs(packed.limit(0), -1).collect() == []
