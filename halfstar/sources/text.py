@@ -21,6 +21,7 @@ _INTEGER = r"[ \t]*[0-9]{1,18}[ \t]*"
 _DECIMAL = r"[ \t]*[0-9]+(?:\.[0-9]+)?[ \t]*"
 _RATING_LINE = FIELD_SEPARATOR.join([_INTEGER, _INTEGER, _DECIMAL, _INTEGER])
 _BLANK = r"[ \t]*"
+_ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
 def lines_of(text_files: DataFrame) -> DataFrame:
@@ -52,7 +53,9 @@ def as_text_rows(lines: DataFrame) -> DataFrame:
     # Readers swallow one byte order mark at the start of a file, so a line that begins with one needs two.
     starts_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
     mark = F.when(F.col("starts_file") & text.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK).otherwise("")
-    return lines.withColumn("starts_file", starts_file).select(F.concat(mark, text).alias("value"))
+    # This keeps the partitions. Without it Spark marks a table in memory as a whole, and splits it only afterwards.
+    in_tasks = lines.coalesce(_ANY_NUMBER_OF_PARTITIONS)
+    return in_tasks.withColumn("starts_file", starts_file).select(F.concat(mark, text).alias("value"))
 
 
 def parse_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

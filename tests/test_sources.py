@@ -46,7 +46,7 @@ def test_movie_lines_without_an_id_are_unusable(frame):
 
 def test_exported_lines_read_back_unchanged(spark, frame, output):
     marked = "\N{ZERO WIDTH NO-BREAK SPACE}1::x"
-    texts = [marked, marked, "", ' "quoted", \\ ', "🎞" * 5000, "a\N{LINE SEPARATOR}b", ""]
+    texts = [marked, marked, "", ' "quoted", \\ ', "🎞" * 5000, "a\N{LINE SEPARATOR}b", "", *[marked] * 7]
     lines = frame(zip(texts), "line_text STRING")
     assert bag(read_lines(spark, export_lines(lines, output.path("files"))).select("line_text")) == bag(lines)
 
