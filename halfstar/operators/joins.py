@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
 
 from halfstar.operators.bloom import possible_matches
+from halfstar.operators.periods import in_periods_of
 from halfstar.runtime import fixed_partitions, materialize, measuring, shuffle_partitions, small_frame
 
 BROADCAST_LIMIT_SETTING = "spark.halfstar.broadcastLimitBytes"
@@ -134,15 +135,17 @@ def matching_rows(rows: DataFrame, sought: Lookup) -> DataFrame:
     return attach(rows if sought.fits_broadcast else screened(rows, sought), sought.select(), how="left_semi")
 
 
-def anti_join(rows: DataFrame, other: DataFrame) -> DataFrame:
+def anti_join(rows: DataFrame, other: DataFrame, time: str | None = None) -> DataFrame:
     """Keep the rows, with their copies, that equal no row of ``other`` in all the columns the two share.
 
     ``other`` may be far larger. It is filtered where it lies: by the rows themselves while they fit a broadcast, and
-    beyond that by a Bloom filter of them.
+    beyond that by a Bloom filter of them. If it is stored roughly in the order of a shared column of epoch seconds,
+    name that as ``time``, and only the periods of the rows are read.
     """
     shared = [name for name in rows.columns if name in other.columns]
     sought = Lookup.of(rows.select(*shared).distinct(), *shared)
-    found = Lookup.of(matching_rows(other.select(*shared), sought).distinct(), *shared)
+    nearby = other if time is None else other.where(in_periods_of(sought.rows, time))
+    found = Lookup.of(matching_rows(nearby.select(*shared), sought).distinct(), *shared)
     return attach(rows, found, how="left_anti").select(*rows.columns)
 
 

@@ -86,7 +86,7 @@ def covered_probe_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_rows_not_in_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered rows, copies included, that the raw history doesn't hold yet."""
     feed = read_input(spark, data_dir, "rating_feed").drop("received_at")
-    return anti_join(feed, read_input(spark, data_dir, "ratings"))
+    return anti_join(feed, read_input(spark, data_dir, "ratings"), time="ts")
 
 
 def repair_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ def backfill_rating_features(spark: SparkSession, data_dir: str, output_dir: str
     history, movies = read_valid(spark, data_dir), read_input(spark, data_dir, "movies")
     features = RatingFeatures(OutputFolder(spark, output_dir).table("monthly_features"))
     features.start_from(history, movies)
-    arrivals = anti_join(_valid_events(spark, data_dir), history).drop("event_id")
+    arrivals = anti_join(_valid_events(spark, data_dir), history, time="ts").drop("event_id")
     actions = features.refresh(history.union(arrivals), movies)
     measures = F.count("*").alias("n_ratings"), F.avg("years_after_release").alias("mean_age")
     return actions.join(features.read().groupBy("rating_month").agg(*measures), "rating_month", "left")
