@@ -193,14 +193,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [path.rpartition("/")[2] for path in _as_strings(spark, paths)]
 
 
-def input_files(frame: DataFrame) -> list[str]:
-    """The URIs of the files behind ``frame``, including the empty ones, which Spark lists but never opens."""
-    return _as_strings(frame.sparkSession, frame._jdf.inputFiles())
+def input_files(frame: DataFrame) -> DataFrame:
+    """The ``uri`` of each file behind ``frame``, including the empty ones, which Spark lists but never opens.
+
+    Spark's own listing becomes the table, without passing through Python.
+    """
+    spark = frame.sparkSession
+    uris = _as_sequence(spark, frame._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
+
+
+def _as_sequence(spark: SparkSession, array: JavaObject) -> JavaObject:
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(array).toSeq()
 
 
 def _as_strings(spark: SparkSession, array: JavaObject) -> list[str]:
     """The items cross from the JVM as one string, however many they are."""
-    return getattr(spark._jvm, "scala.Predef").genericWrapArray(array).mkString("\n").splitlines()
+    return _as_sequence(spark, array).mkString("\n").splitlines()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -9,7 +9,6 @@ import zipfile
 from collections import Counter
 from collections.abc import Collection, Iterable, Iterator
 from functools import partial
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -19,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.operators.joins import Lookup, attach
-from halfstar.runtime import fixed_partitions, input_files, materialize, materialize_and_measure, small_frame
+from halfstar.operators.ranking import with_position
+from halfstar.runtime import fixed_partitions, input_files, materialize_and_measure
 
 # Sends the task code below along with the job, so that executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -52,12 +52,13 @@ def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
     movie. Nothing is read yet: a task streams each file from its ``uri``, so it may be of any size.
     """
     files = spark.read.format("binaryFile").load(str(path))
-    uris = sorted(input_files(files), key=unquote)
-    listed = [(number, unquote(uri.rpartition("/")[2]), uri) for number, uri in enumerate(uris, start=1)]
-    names = small_frame(spark, listed, "archive_id BIGINT, file_name STRING, uri STRING")
     details = files.selectExpr("_metadata.file_path", "length", "modificationTime AS modified_at")
     same_file = F.parse_url("uri", F.lit("PATH")) == F.parse_url("file_path", F.lit("PATH"))
-    return materialize(names.join(details, same_file, "left").drop("file_path"))
+    # In a path, unlike in a query string, a plus sign stands for itself.
+    plain_path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    numbered = with_position(input_files(files).join(details, same_file, "left"), plain_path)
+    file_name = F.substring_index(plain_path, "/", -1).alias("file_name")
+    return numbered.select(F.col("position").alias("archive_id"), file_name, "uri", "length", "modified_at")
 
 
 def archive_checksums(archives: DataFrame) -> DataFrame:

@@ -87,6 +87,14 @@ def test_zip_files_are_loaded_from_a_folder(spark, tmp_path, output):
     assert bag(output.table(ingest.UNREADABLE_ARCHIVES).read().select("file_name")) == {("c.zip",): 1, ("d.zip",): 1}
 
 
+def test_zip_files_are_numbered_by_their_plain_names(spark, tmp_path):
+    names = ["a+b.zip", "a b.zip", "a!b.zip", "a%20b.zip", "Z.zip", *(f"{number}.zip" for number in range(40))]
+    for length, name in enumerate(names):
+        (tmp_path / name).write_bytes(bytes(length))
+    listed = read_archive_files(spark, tmp_path).select("archive_id", "file_name", "length").collect()
+    assert sorted(listed) == [(number, name, names.index(name) or None) for number, name in enumerate(sorted(names), 1)]
+
+
 def test_an_archive_may_exceed_four_gigabytes(tmp_path, output):
     with (tmp_path / "huge.zip").open("wb") as file:
         # The gap takes no room on disk.
