@@ -130,9 +130,11 @@ class Table:
     def new_folder(self) -> str:
         return f"{self.count_commits() + 1:06d}-{uuid.uuid4().hex[:8]}"
 
-    def write_part(self, rows: DataFrame, partition_by: Sequence[str] = (), **options: str | int) -> Part:
-        """Write a folder that counts for nothing until it is committed."""
-        folder = self.new_folder()
+    def write_part(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), folder: str | None = None, **options: str | int
+    ) -> Part:
+        """Write a new folder that counts for nothing until it is committed."""
+        folder = folder or self.new_folder()
         rows.write.save(f"{self.path}/{folder}", self._format, partitionBy=list(partition_by) or None, **options)
         self.schema = rows.schema
         return Part(folder, folder_bytes(self.spark, f"{self.path}/{folder}"))

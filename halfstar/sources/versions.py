@@ -42,9 +42,17 @@ def fingerprint(rows: DataFrame, columns: Sequence[str] | None = None) -> Column
 
 def input_digest(*inputs: DataFrame) -> str:
     """One label for the rows of all ``inputs``."""
+    return digest_of(*fingerprints(*inputs))
+
+
+def fingerprints(*inputs: DataFrame) -> list[str]:
+    """Each input's fingerprint, from one job. A table that depends on only some is labelled by the digest of those."""
     labels = (rows.agg(F.lit(number), fingerprint(rows)) for number, rows in enumerate(inputs))
-    in_order = " ".join(label for _, label in sorted(reduce(DataFrame.union, labels).collect()))
-    return hashlib.sha256(in_order.encode()).hexdigest()[:32]
+    return [label for _, label in sorted(reduce(DataFrame.union, labels).collect())]
+
+
+def digest_of(*labels: str) -> str:
+    return hashlib.sha256(" ".join(labels).encode()).hexdigest()[:32]
 
 
 def source_file(rows: DataFrame) -> Column:

@@ -1,7 +1,8 @@
 """Retraining on what has arrived since, and putting the new model in place only if it does better.
 
 Every table notes which rows it was made from. So a rerun on the same input writes nothing, a stopped run is taken up
-where it was, and a run on new input makes each table anew. The current model is written last, and in one step.
+where it was, and a run on new input makes anew just the tables that depend on it: a longer feed doesn't refit the
+deployed model. The current model is written last, and in one step.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from halfstar.operators.joins import Lookup
 from halfstar.runtime import materialize_and_measure, small_frame
 from halfstar.schemas import RATING_COLUMNS
 from halfstar.sources.outputs import OutputFolder
-from halfstar.sources.versions import input_digest
+from halfstar.sources.versions import digest_of, fingerprints
 from halfstar.workflows.maintenance import month_received, updated_movies
 
 DEPLOYED, RETRAINED = "deployed", "retrained"
@@ -45,13 +46,15 @@ def retrain_and_promote(
     The feed's latest month of receipt is kept from both and judges them. Both are saved below ``models``, and the one
     with the lower error becomes ``current_model``; the deployed one stays on a tie, or if there is nothing to judge by.
     """
-    digest = input_digest(ratings, movies, feed, updates)
     history = ratings.where(is_valid_rating()).select(*RATING_COLUMNS)
+    of_history, of_movies, *of_changes = fingerprints(history, movies, feed, updates)
+    digest = digest_of(of_history, of_movies, *of_changes)
+    made_from = {DEPLOYED: digest_of(of_history, of_movies), RETRAINED: digest}
 
     def saved(name: str, rows: DataFrame, catalogue: Callable[[], Lookup]) -> EffectsModel:
         table = output.table(f"models/{name}")
-        if not table.holds(digest):
-            fit_effects(rows, STANDARD_PENALTIES, catalogue()).save(table, digest)
+        if not table.holds(made_from[name]):
+            fit_effects(rows, STANDARD_PENALTIES, catalogue()).save(table, made_from[name])
         return EffectsModel.load(table)
 
     def compare() -> DataFrame:
@@ -66,8 +69,8 @@ def retrain_and_promote(
         return small_frame(output.spark, rows, _COMPARISON_SCHEMA).coalesce(1)
 
     comparison = output.table(COMPARISON).read_or_build(compare, made_from=digest)
-    winner = output.table(f"models/{comparison.where('is_current').first().model}")
-    output.table(CURRENT_MODEL).read_or_build(winner.read, ["term"], digest)
+    winner = comparison.where("is_current").first().model
+    output.table(CURRENT_MODEL).read_or_build(output.table(f"models/{winner}").read, ["term"], made_from[winner])
     return comparison
 
 

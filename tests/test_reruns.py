@@ -4,20 +4,23 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from fnmatch import fnmatch
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.plans import streams, updating_sql
+from halfstar.models.effects import EffectsModel
+from halfstar.plans import streams, streams_sql, updating_sql
+from halfstar.schemas import RATINGS
 from halfstar.sources.archives import read_archive_files
 from halfstar.sources.inputs import read_input, read_valid
 from halfstar.sources.keyed import KeyedTable
 from halfstar.sources.outputs import OtherInputError, OutputFolder
 from halfstar.sources.sliced import SlicedTable
 from halfstar.sources.versions import input_digest
-from halfstar.streaming.jobs import track_user_effects
-from halfstar.streaming.sources import replay_rows
+from halfstar.streaming.jobs import track_user_effects, track_weeks
+from halfstar.streaming.sources import glob_of, replay_rows
 from halfstar.workflows import promotion, study
 from halfstar.workflows.maintenance import CurrentRatings, MovieCatalogue, MovieTotals, RatingFeatures
 from tests.compare import assert_same_rows, bag, run_sql
@@ -65,6 +68,15 @@ def test_retraining_on_a_filtered_and_then_the_whole_feed_equals_a_fresh_run(spa
     )
     assert_same_rows(resumed, fresh)
     assert max(early["n_fit"].to_pylist()) < max(fresh["n_fit"].to_pylist())
+    assert [output.table(f"models/{name}").count_commits() for name in ("deployed", "retrained")] == [1, 2]
+
+
+def test_the_deployed_model_is_refitted_for_another_valid_history_alone(spark, empty_dir, frame, output):
+    others = [read_input(spark, empty_dir, name) for name in ("movies", "rating_feed", "movie_updates")]
+    for stars, n_fits, mean in (([4.0], 1, 4.0), ([4.0, 99.0], 1, 4.0), ([2.0], 2, 2.0)):
+        promotion.retrain_and_promote(frame([(1, 1, own, 9) for own in stars], RATINGS), *others, output)
+        assert output.table("models/deployed").count_commits() == n_fits
+        assert EffectsModel.load(output.table(promotion.CURRENT_MODEL)).mean == mean
 
 
 def test_a_study_refuses_a_filtered_or_altered_table(spark, odd_dir, output, monkeypatch):
@@ -90,6 +102,23 @@ def test_a_replay_lands_what_a_wider_filter_adds_and_refuses_altered_rows(spark,
             replay_rows(rows, output.table("landing"))
 
 
+def test_the_glob_of_thousands_of_landings_is_short_and_matches_no_other_folder():
+    landed = {f"{number:06d}-{int(number == 1500)}" for number in range(1, 3001)}
+    patterns = glob_of(landed).strip("{}").split(",")
+    names = [*landed, "001500-0", "003001-0", "000007-1", "_commits"]
+    assert {name for name in names if any(fnmatch(name, pattern) for pattern in patterns)} == landed
+    assert len(patterns) < 60
+
+
+def test_a_replay_passes_over_files_that_a_stopped_run_wrote_but_never_committed(spark, odd_dir, output, monkeypatch):
+    feed, landing = read_input(spark, odd_dir, "rating_feed"), output.table("landing")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(landing, "commit", lambda **_: 1 / 0)
+        replay_rows(feed.withColumn("event_id", F.xxhash64("event_id")), landing)
+    weeks = track_weeks(replay_rows(feed, landing), output).catch_up()
+    assert_same_rows(weeks.toArrow(), run_sql(streams_sql.STREAM_WEEKLY_SERIES, odd_dir))
+
+
 def test_a_refresh_rebuilds_exactly_the_slices_that_changed_and_never_by_half(frame, output):
     derived_from = []
 
