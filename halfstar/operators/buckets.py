@@ -2,16 +2,17 @@
 
 The rows stay and the lookups travel. One on the bucket key goes straight to its key's bucket. One on any other key
 follows a routing table, which tells in which buckets each value occurs, so a movie with a third of the ratings is sent
-once to each bucket. A hot value of the bucket key is itself spread over several buckets.
+once to each bucket. A hot value of the bucket key is itself spread over several buckets. Rows that come later get
+buckets of the same layout beside the first, so they too are shuffled once, and alone.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,51 +29,73 @@ _TRIES_PER_BUCKET = 32
 
 
 class BucketedRows:
-    """A Parquet table in ``n_buckets`` of Spark's buckets, in which the rows of a ``key`` lie together."""
+    """Parquet tables in the same ``n_buckets`` of Spark's buckets, in which the rows of a ``key`` lie together."""
 
-    def __init__(self, spark: SparkSession, folder: str, columns: str, key: str, n_buckets: int):
+    def __init__(self, tables: Sequence[DataFrame], key: str, n_buckets: int):
         self.key = key
         self.n_buckets = n_buckets
-        self._spark = spark
-        self._labelled = _read_buckets(spark, folder, f"{columns}, {_LABEL} BIGINT", n_buckets)
+        self._spark = tables[0].sparkSession
+        self._tables = tables
         self._routes: dict[tuple[str, ...], tuple[DataFrame, int]] = {}
         self._deliveries: dict[DataFrame, DataFrame] = {}
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, folder: str | None = None) -> BucketedRows:
-        """Shuffle ``rows`` once, into as many buckets as there are shuffle partitions; by default as scratch."""
+    def of(cls, rows: DataFrame, key: str, folder: str | None = None, n_buckets: int | None = None) -> BucketedRows:
+        """Shuffle ``rows`` once; by default as scratch, and into as many buckets as there are shuffle partitions."""
         spark = rows.sparkSession
-        folder, n_buckets = folder or scratch_folder(spark), fixed_partitions(spark)
+        folder, n_buckets = folder or scratch_folder(spark), n_buckets or fixed_partitions(spark)
         label = _label(spark, n_buckets, F.col(key), F.col(_LABEL))
         _write_buckets(with_slice(rows, [key], _LABEL).withColumn(_LABEL, label), folder, n_buckets)
-        return cls(spark, folder, rows.schema.toNullable().toDDL(), key, n_buckets)
+        return cls._read(spark, folder, rows.schema.toNullable().toDDL(), key, n_buckets)
 
     @classmethod
-    def read_or_build(cls, table: Table, rows: DataFrame, key: str, made_from: str) -> BucketedRows:
+    def read_or_build(
+        cls, table: Table, rows: DataFrame, key: str, made_from: str, n_buckets: int | None = None
+    ) -> BucketedRows:
         """The buckets that any earlier run has made of this input in ``table``, or else new ones."""
-        if not table.holds(label := f"{made_from} by {key}"):
+        label, stored = f"{made_from} by {key}", table.last_commit()
+        if stored.made_from != label or n_buckets not in (None, stored.n_buckets):
             part = Part(table.new_folder(), 0)
-            built = cls.of(rows, key, table.path_of(part))
+            built = cls.of(rows, key, table.path_of(part), n_buckets)
             parts = [Part(part.folder, folder_bytes(table.spark, table.path_of(part)))]
             table.commit(parts=parts, made_from=label, n_buckets=built.n_buckets, columns=built.rows.schema.toDDL())
             return built
-        stored = table.last_commit()
-        return cls(table.spark, *table.current_folders(), stored.columns, key, stored.n_buckets)
+        return cls._read(table.spark, *table.current_folders(), stored.columns, key, stored.n_buckets)
+
+    def extended(self, table: Table, rows: DataFrame, made_from: str) -> BucketedRows:
+        """These rows and more of the same columns, which are kept in ``table`` as by :meth:`read_or_build`.
+
+        The earlier rows are neither read nor written for this.
+        """
+        alike = rows.to(self.rows.schema.toNullable())
+        added = self.read_or_build(table, alike, self.key, made_from, self.n_buckets)
+        return BucketedRows([*self._tables, *added._tables], self.key, self.n_buckets)
 
     @property
     def rows(self) -> DataFrame:
-        return self._labelled.drop(_LABEL)
+        return reduce(DataFrame.union, (table.drop(_LABEL) for table in self._tables))
 
     @contextmanager
     def joined(self, *lookups: Lookup) -> Iterator[DataFrame]:
         """The left join of the rows with each lookup. Actions within the block don't shuffle the rows."""
-        rows = self._labelled
+        tables = self._tables
         for lookup in lookups:
             if not lookup.fits_broadcast:
                 delivered = self._at_home(lookup) if lookup.keys == (self.key,) else self._routed(lookup)
-                rows = equi_join(rows, delivered, [_LABEL, *lookup.keys], lookup.null_keys, "left")
+                keys = [_LABEL, *lookup.keys]
+                tables = [equi_join(table, delivered, keys, lookup.null_keys, "left") for table in tables]
+        rows = reduce(DataFrame.union, (table.drop(_LABEL) for table in tables))
         with holding(self._spark, _ALL_KEYS_SETTING, "false"):
-            yield attach(rows.drop(_LABEL), *(lookup for lookup in lookups if lookup.fits_broadcast))
+            yield attach(rows, *(lookup for lookup in lookups if lookup.fits_broadcast))
+
+    @classmethod
+    def _read(cls, spark: SparkSession, folder: str, columns: str, key: str, n_buckets: int) -> BucketedRows:
+        return cls([_read_buckets(spark, folder, f"{columns}, {_LABEL} BIGINT", n_buckets)], key, n_buckets)
+
+    def _visits(self, keys: Sequence[str], which: Column | str = "true") -> DataFrame:
+        """Each bucket with each value of ``keys`` that it holds, once. A table finds its own without a shuffle."""
+        own = (table.where(which).select(_LABEL, *keys).distinct() for table in self._tables)
+        return reduce(DataFrame.union, own).distinct()
 
     def _at_home(self, lookup: Lookup) -> DataFrame:
         copies = lookup.rows.withColumn(_LABEL, self._home)
@@ -83,8 +106,7 @@ class BucketedRows:
     def _routed(self, lookup: Lookup) -> DataFrame:
         """It is stored in the same buckets, so that a later pass with the same lookup has nothing left to shuffle."""
         if lookup.keys not in self._routes:
-            visits = self._labelled.select(_LABEL, *lookup.keys).distinct()
-            routes, totals = materialize_and_measure(visits, n_routes=F.count("*"))
+            routes, totals = materialize_and_measure(self._visits(lookup.keys), n_routes=F.count("*"))
             self._routes[lookup.keys] = routes, totals["n_routes"]
         routes, n_routes = self._routes[lookup.keys]
         if lookup.rows not in self._deliveries:
@@ -97,13 +119,13 @@ class BucketedRows:
 
     @cached_property
     def _home(self) -> Column:
-        own_type = self._labelled.schema[self.key].dataType
+        own_type = self.rows.schema[self.key].dataType
         return _label(self._spark, self.n_buckets, F.col(self.key).try_cast(own_type), F.lit(0))
 
     @cached_property
     def _strays(self) -> DataFrame | None:
         """The further buckets of hot keys. There are at most a few for each bucket, so they can be broadcast."""
-        away = self._labelled.where(F.col(_LABEL) != self._home).select(_LABEL, self.key).distinct()
+        away = self._visits([self.key], F.col(_LABEL) != self._home)
         strays, totals = materialize_and_measure(away, n_strays=F.count("*"))
         return F.broadcast(strays) if totals["n_strays"] else None
 

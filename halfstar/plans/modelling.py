@@ -15,9 +15,10 @@ from halfstar.operators.features import catalogue_of, with_model_keys
 from halfstar.operators.splits import rows_of
 from halfstar.plans.common import read_catalogue, split_history, standard_model
 from halfstar.runtime import materialize_columnar, store_and_release
+from halfstar.schemas import RATING_COLUMNS
 from halfstar.sources.inputs import read_input, read_valid
 from halfstar.sources.outputs import OutputFolder
-from halfstar.sources.versions import input_digest
+from halfstar.sources.versions import digest_of, fingerprints, input_digest
 from halfstar.workflows import study
 
 
@@ -101,6 +102,20 @@ def user_fit_from_buckets(spark: SparkSession, data_dir: str, output_dir: str |
     return diagnostics.fit_by_level(fitter, fitter.fit_one(STANDARD_PENALTIES), USER)
 
 
+def refit_with_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Refit and save the model with the feed's ratings, which alone are shuffled once the history is in buckets."""
+    output, catalogue = OutputFolder(spark, output_dir), read_catalogue(spark, data_dir)
+    history = read_valid(spark, data_dir)
+    events = read_valid(spark, data_dir, "rating_feed").select("event_id", *RATING_COLUMNS)
+    of_history, of_events, of_movies = fingerprints(history, events, read_input(spark, data_dir, "movies"))
+    earlier, later = (with_model_keys(rows, catalogue) for rows in (history, events.distinct().drop("event_id")))
+    by_user = output.table("ratings_by_user")
+    kept = BucketedRows.read_or_build(by_user, earlier, USER.key, digest_of(of_history, of_movies))
+    both = kept.extended(output.table("events_by_user"), later, digest_of(of_events, of_movies))
+    model = EffectsFitter(both).fit_one(STANDARD_PENALTIES)
+    return model.saved_and_reloaded(output.table("refitted_model")).to_frame()
+
+
 def point_in_time_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a training table free of hindsight: each rating with the mean and the effects known just before it."""
     output = OutputFolder(spark, output_dir)

@@ -7,6 +7,9 @@ from halfstar.plans.common_sql import (
     SPLITS,
     STANDARD_MODEL,
     VALID,
+    VALID_EVENTS,
+    catalogue,
+    featured,
     model,
     query,
     rmse,
@@ -111,6 +114,16 @@ PLAIN_EFFECTS = query(
 
 REGULARIZED_EFFECTS = query(STANDARD_MODEL, f"SELECT * EXCLUDE (penalty) FROM ({_model_rows('standard', 'featured')})")
 
+REFIT_WITH_FEED = query(
+    VALID,
+    VALID_EVENTS,
+    catalogue(),
+    "everything AS (SELECT * FROM valid UNION ALL SELECT user_id, movie_id, rating, ts FROM valid_events)",
+    featured("featured", "everything"),
+    model("refitted", "featured"),
+    _model_rows("refitted", "featured"),
+)
+
 USER_TAG_INTERACTIONS = query(
     STANDARD_MODEL,
     """SELECT user_id, tag, count(*) AS n_ratings, sum(residual) / (count(*) + 4.75) AS effect"""

@@ -87,3 +87,24 @@ def test_stored_buckets_serve_later_sessions_until_their_input_changes(spark, la
     assert set(Path(output.root).rglob("*.parquet")) == files
     fewer = ratings_in(large).where("ts < 5")
     assert bag(BucketedRows.read_or_build(output.table("by_user"), fewer, "user_id", "second").rows) == bag(fewer)
+
+
+def test_later_rows_join_the_buckets_and_leave_the_earlier_ones_untouched(spark, large, output):
+    def extended(later, made_from):
+        kept = BucketedRows.read_or_build(output.table("history"), ratings.limit(0), "user_id", "history")
+        return kept.extended(output.table("later"), later, made_from)
+
+    ratings, is_later = ratings_in(large), "ts >= 70000 OR user_id <=> 11 OR movie_id = 3"
+    BucketedRows.read_or_build(output.table("history"), ratings.where(f"NOT ({is_later})"), "user_id", "history")
+    output.spark = large
+    large.conf.set("spark.sql.shuffle.partitions", "2")
+    assert extended(ratings.limit(0), "none yet").rows.count() == ratings.where(f"NOT ({is_later})").count()
+    both = extended(ratings.where(is_later).withColumn("user_id", F.col("user_id").cast("int")), "all")
+    assert output.table("history").count_commits() == 1
+
+    lookups = [Lookup.of(ratings.groupBy(key).count().toDF(key, f"of_{key}"), key) for key in ("user_id", "movie_id")]
+    with both.joined(*lookups) as joined:
+        assert not [columns for columns, _ in shuffles_of(joined) if "rating" in columns]
+        assert_same_rows(joined.toArrow(), attach(ratings, *lookups).select(*joined.columns).toArrow())
+    expected = fit_effects(ratings_in(spark), STANDARD_PENALTIES).to_frame().toArrow()
+    assert_same_rows(EffectsFitter(both).fit_one(STANDARD_PENALTIES).to_frame().toArrow(), expected)
