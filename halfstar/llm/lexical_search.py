@@ -24,9 +24,10 @@ from halfstar.llm.blocks import row_slices, strings_at, text_blocks
 from halfstar.llm.max_score import DOC_TYPE, MAX_SEGMENT_DOCS, ImpactSegment, Lists, intersect
 from halfstar.llm.query_blocks import Leaders, query_blocks
 from halfstar.llm.workers import LARGE_ROWS, Batches, mapped_with, prepare_workers, text_batches
+from halfstar.operators.joins import Lookup, attach, matching_rows
 from halfstar.operators.ranking import top_rows_per_group
 from halfstar.runtime import Successive, materialize_and_measure, materialize_columnar, materialize_in_turn, measuring
-from halfstar.sources.outputs import MAX_PARTS, Table
+from halfstar.sources.outputs import MAX_PARTS, Part, Table
 
 # A term is a run of ASCII letters and digits and of anything beyond ASCII. Only A to Z are made lower case.
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -41,6 +42,8 @@ _BYTES_PER_QUERY_TERM = 16
 _SEGMENT = "doc_ids ARRAY<BIGINT>, doc_lengths ARRAY<BIGINT>, terms STRING, n_docs BINARY, docs BINARY, counts BINARY"
 _IMPACTS = "doc_ids ARRAY<BIGINT>, terms BINARY, pairs BINARY"
 _FOUND = "query_id BIGINT, doc_id BIGINT, score BIGINT"
+# What tells the segments of one folder apart.
+_PLACE = ("file_name", "row_index")
 
 
 @dataclass(frozen=True)
@@ -126,7 +129,7 @@ class LexicalIndex:
 
 
 class StoredIndex:
-    """An index in a folder, which outlasts the session and grows by batches of documents.
+    """An index in a folder, which outlasts the session, and gains and loses documents in batches.
 
     Segments hold counts and no scores. So a new batch is indexed without a look at the others, and a search still gives
     exactly what an index built of all documents at once would.
@@ -145,11 +148,36 @@ class StoredIndex:
         with text_batches(documents.sparkSession):
             self._table.add_batch(segments, batch_id, self._max_parts, **LARGE_ROWS)
 
+    def remove(self, unwanted: DataFrame, batch_id: int) -> None:
+        """Take out every document that has an ``unwanted`` ``doc_id``, all of them or none, without needing its text.
+
+        Afterwards the index ranks as if it had never held them, and an id can be added anew. Null, repeated and unknown
+        ids and other columns do no harm, and an empty table changes nothing. Batch ids are shared with :meth:`add`.
+        Only the folders that hold such a document are written again.
+        """
+        if not self._table.has_batch(batch_id):
+            ids = Lookup.of(unwanted.selectExpr("bigint(doc_id) AS doc_id").dropna().distinct(), "doc_id")
+            parts = [self._without(part, ids) for part in self._table.last_commit().parts]
+            self._table.commit(parts=parts or [self._table.write_part(self.open().segments)], last_batch=batch_id)
+
     def open(self) -> LexicalIndex:
         """The index of the batches so far, which later ones don't change. It is empty before the first."""
         segments = self._table.read_or_empty()
         return LexicalIndex(segments, *(total or 0 for total in segments.agg(*_corpus_size().values()).first()))
 
+    def _without(self, part: Part, ids: Lookup) -> Part:
+        """Only the segments' ids are searched, and a segment's list of hits is no longer than its own."""
+        spark = self._table.spark
+        stored = spark.read.schema(_SEGMENT).parquet(self._table.path_of(part))
+        segments = stored.select("*", *(f"_metadata.{name}" for name in _PLACE))
+        held = matching_rows(segments.select(*_PLACE, F.explode("doc_ids").alias("doc_id")), ids)
+        hits = Lookup.of(held.groupBy(*_PLACE).agg(F.collect_set("doc_id").alias("unwanted")), *_PLACE)
+        if not hits.n_rows:
+            return part
+        prepare_workers(spark)
+        with text_batches(spark):
+            return self._table.write_part(attach(segments, hits).mapInArrow(_purged, _SEGMENT), **LARGE_ROWS)
+
 
 @dataclass(frozen=True)
 class _QueryBlock:
@@ -232,18 +260,40 @@ def _corpus_size() -> dict[str, Column]:
 def _segments(batches: Batches, segment_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in (batch[part] for batch in batches for part in slices(len(batch), MAX_SEGMENT_DOCS)):
         for rows in row_slices(batch["text"], segment_bytes):
-            vocabulary, term, doc, count = _postings(batch["text"][rows], segment_bytes // _BLOCKS_PER_SEGMENT)
+            vocabulary, *postings = _postings(batch["text"][rows], segment_bytes // _BLOCKS_PER_SEGMENT)
             if len(vocabulary):
-                yield pa.record_batch(
-                    {
-                        "doc_ids": _one_list(batch["doc_id"][rows]),
-                        "doc_lengths": _one_list(np.bincount(doc, count, rows.stop - rows.start).astype(np.int64)),
-                        "terms": pc.binary_join(_one_list(vocabulary.cast(pa.string())), " "),
-                        "n_docs": [np.bincount(term).astype(_COUNT_TYPE).tobytes()],
-                        "docs": [doc.astype(DOC_TYPE).tobytes()],
-                        "counts": [count.astype(_COUNT_TYPE).tobytes()],
-                    }
-                )
+                yield _segment(batch["doc_id"][rows], vocabulary, *postings)
+
+
+def _purged(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Each segment without its ``unwanted`` documents, and without the terms that only they had."""
+    for batch in batches:
+        yield batch.filter(batch["unwanted"].is_null()).drop_columns([*_PLACE, "unwanted"])
+        for segment in _each_row([batch.filter(batch["unwanted"].is_valid())]):
+            doc_ids = segment["doc_ids"].values.to_numpy()
+            stays = ~np.isin(doc_ids, segment["unwanted"].values.to_numpy())
+            n_docs, count = (np.frombuffer(segment[name].as_buffer(), _COUNT_TYPE) for name in ("n_docs", "counts"))
+            doc = np.frombuffer(segment["docs"].as_buffer(), DOC_TYPE)
+            kept = stays[doc]
+            used, term = np.unique(np.repeat(np.arange(len(n_docs)), n_docs)[kept], return_inverse=True)
+            if len(used):
+                vocabulary = pc.split_pattern(segment["terms"], " ").values.take(used)
+                yield _segment(doc_ids[stays], vocabulary, term, stays.cumsum()[doc[kept]] - 1, count[kept])
+
+
+def _segment(
+    doc_ids: pa.Array | np.ndarray, vocabulary: pa.Array, term: np.ndarray, doc: np.ndarray, count: np.ndarray
+) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "doc_ids": _one_list(doc_ids),
+            "doc_lengths": _one_list(np.bincount(doc, count, len(doc_ids)).astype(np.int64)),
+            "terms": pc.binary_join(_one_list(vocabulary.cast(pa.string())), " "),
+            "n_docs": [np.bincount(term).astype(_COUNT_TYPE).tobytes()],
+            "docs": [doc.astype(DOC_TYPE).tobytes()],
+            "counts": [count.astype(_COUNT_TYPE).tobytes()],
+        }
+    )
 
 
 def _postings(texts: pa.Array, block_bytes: int) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:

@@ -127,3 +127,30 @@ def test_an_index_that_grows_by_batches_ranks_like_one_built_at_once(spark, fram
         reopened().add(frame(batch, TEXTS), batch_id)
     for index, indexed in ((early, documents[:20]), (reopened().open(), documents)):
         assert bag(index.search(frame(queries, QUERIES), 9)) == plain_search(indexed, queries, 9) != {}
+
+
+def test_an_index_that_loses_documents_ranks_as_if_it_had_never_held_them(spark, frame, output, either_join):
+    def ids(*doc_ids):
+        return frame(zip(doc_ids), "doc_id BIGINT").selectExpr("*", "1 AS unwanted", "2 AS row_index")
+
+    draw = random.Random(5)
+    old = [*enumerate(prose(draw, lang, 4 * n) for lang in SYLLABLES for n in range(1, 16)), (7, "again"), (500, None)]
+    new = [(600, "singular words"), (601, prose(draw, n_words=2000)), (602, "")]
+    queries = list(enumerate([*(prose(draw, lang, 6) for lang in SYLLABLES), "again singular words"]))
+    index, table = StoredIndex(spark, output.path("index"), segment_bytes=1500), output.table("index")
+    index.remove(ids(1), 0)
+    index.add(frame(old, TEXTS), 1)
+    index.add(frame(new, TEXTS), 2)
+    folders = table.current_folders()
+    with pytest.raises(Exception, match="stopped by the test"):
+        index.remove(failing(ids(1)), 3)
+
+    gone = [*range(0, 60, 7), *range(20, 30), 500]
+    index.remove(ids(*gone, 7, None, -5), 3)
+    index.remove(ids(1), 3)
+    assert [now == before for now, before in zip(table.current_folders(), folders)] == [True, False, True]
+    index.remove(ids(600, 601), 4)
+    assert index.open().segments.where("terms LIKE '%singular%'").isEmpty()
+    index.add(frame([(7, "words again")], TEXTS), 5)
+    left = [*(row for row in old if row[0] not in gone), (7, "words again")]
+    assert bag(index.open().search(frame(queries, QUERIES), 9)) == plain_search(left, queries, 9) != {}
