@@ -123,3 +123,12 @@ def test_common_keys_are_broadcast_only_as_far_as_they_fit(large, common_width):
     with BucketedRows.of(rows, "user_id").joined(lookup) as joined:
         assert ("BroadcastHashJoin" in physical_plan(joined)) == (common_width == 1)
         assert_same_rows(joined.toArrow(), attach(rows, lookup).select(*joined.columns).toArrow())
+
+
+def test_a_search_by_factors_leaves_no_shuffled_lists_behind(spark, shuffle_bytes_left):
+    ratings, catalogue = ratings_in(spark), catalogue_in(spark)
+    model = fit_factors(fit_effects(ratings, catalogue=catalogue), ratings, catalogue, FactorSettings(n_sweeps=1))
+    shuffle_bytes_left()
+    lists = recommend_by_factors(model, ratings, catalogue, 1_400_000_000)
+    assert shuffle_bytes_left() < 50_000
+    assert lists.count() == 10 * 999
