@@ -132,3 +132,14 @@ def test_a_search_by_factors_leaves_no_shuffled_lists_behind(spark, shuffle_byte
     lists = recommend_by_factors(model, ratings, catalogue, 1_400_000_000)
     assert shuffle_bytes_left() < 50_000
     assert lists.count() == 10 * 999
+
+
+@pytest.mark.parametrize("first_id", [0, 2**40])
+def test_neighbours_are_found_in_waves_that_leave_no_copies_behind(spark, frame, shuffle_bytes_left, first_id):
+    ratings = skewed_ratings(12).eval(f"movie_id = movie_id + {first_id}")
+    rows = frame(ratings.itertuples(index=False), f"{PAIRS}, rating DOUBLE")
+    shuffle_bytes_left()
+    with patch.object(type(rows), "mapInArrow", autospec=True, side_effect=type(rows).mapInArrow) as waves:
+        found = nearest_movies(rows, SMALL_TASKS)
+    assert shuffle_bytes_left() == 0 and waves.call_count > 1
+    np.testing.assert_allclose(sorted(found.collect()), all_pairs_neighbours(ratings, SMALL_TASKS), rtol=0, atol=1e-12)
