@@ -143,3 +143,10 @@ def test_neighbours_are_found_in_waves_that_leave_no_copies_behind(spark, frame,
         found = nearest_movies(rows, SMALL_TASKS)
     assert shuffle_bytes_left() == 0 and waves.call_count > 1
     np.testing.assert_allclose(sorted(found.collect()), all_pairs_neighbours(ratings, SMALL_TASKS), rtol=0, atol=1e-12)
+
+
+def test_all_folds_share_one_shuffle_of_the_ratings(times_shuffled):
+    def errors(ratings, catalogue):
+        return tuning.cross_validate(ratings, n_folds=2, grid=tuning.PENALTY_GRID[:9], catalogue=catalogue)
+
+    assert times_shuffled(errors) == 1
