@@ -150,3 +150,12 @@ def test_all_folds_share_one_shuffle_of_the_ratings(times_shuffled):
         return tuning.cross_validate(ratings, n_folds=2, grid=tuning.PENALTY_GRID[:9], catalogue=catalogue)
 
     assert times_shuffled(errors) == 1
+
+
+def test_residuals_for_neighbours_are_made_where_the_ratings_lie(times_shuffled, shuffles):
+    def predictions(ratings, catalogue):
+        history = fitter_of(ratings, catalogue=catalogue)
+        return predict_from_neighbours(fit_effects(history), history, catalogue, ratings.where("ts < 1263900000"))
+
+    times_shuffled(predictions)
+    assert not [columns for columns, n_rows in shuffles if n_rows > N_RATINGS / 2 and "genres" in columns]
