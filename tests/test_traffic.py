@@ -159,3 +159,7 @@ def test_residuals_for_neighbours_are_made_where_the_ratings_lie(times_shuffled,
 
     times_shuffled(predictions)
     assert not [columns for columns, n_rows in shuffles if n_rows > N_RATINGS / 2 and "genres" in columns]
+
+
+def test_a_large_catalogue_comes_to_the_ratings(times_shuffled):
+    assert times_shuffled(lambda ratings, catalogue: fit_effects(ratings, catalogue=catalogue).to_frame()) == 1
