@@ -1,8 +1,9 @@
 """Comparing models that fit the same terms in different orders.
 
 All orders advance together. A *stem* is the beginning of an order, and a term's effect after a stem follows from
-the stem's residuals summed by the term's key. Each pass sums the residuals of all stems up to some length by all
-keys at once, so it takes only as many passes as the longest order has terms.
+the stem's residuals summed by the term's key. Each pass sums the residuals of all stems of one length, so it takes
+only as many passes as the longest order has terms. The ratings are stored once by user, and the users' effects stay
+with them.
 """
 
 from __future__ import annotations
@@ -14,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.literals import sql_array, sql_double, sql_literal
-from halfstar.models.effects import STANDARD_PENALTIES, Term
+from halfstar.models.effects import STANDARD_PENALTIES, Term, joined_by_model_keys, last_fine_term, model_columns
+from halfstar.operators.buckets import BYTES_PER_TOTAL, Layout, arranged
 from halfstar.operators.grouping import lookups_by_each
-from halfstar.operators.joins import Lookup, attach
-from halfstar.runtime import materialize_columnar, measuring
+from halfstar.operators.joins import Lookup
+from halfstar.runtime import materialize, releasing_shuffles
 
 Order = tuple[Term, ...]
 
@@ -28,50 +30,87 @@ def orders_and_omissions(terms: Sequence[Term]) -> list[Order]:
 
 
 def compare_orders(
-    train: DataFrame, test: DataFrame, orders: Sequence[Order], penalties: Mapping[Term, float] = STANDARD_PENALTIES
+    train: DataFrame,
+    test: DataFrame,
+    orders: Sequence[Order],
+    penalties: Mapping[Term, float] = STANDARD_PENALTIES,
+    catalogue: Lookup | None = None,
 ) -> DataFrame:
-    """The test error ``(effect_order, n_terms, rmse)`` of each order. Unseen values add nothing."""
-    rows, overall = measuring(train.select(*(term.key for term in penalties), "rating"), mean=F.avg("rating"))
-    rows = materialize_columnar(rows)
-    centred = F.expr(f"rating - {sql_double(overall.get['mean'])}")
-    stems = sorted(dict.fromkeys(order[:depth] for order in orders for depth in range(len(order))), key=len)
-
-    tables: list[Lookup] = []
-    for length in range(max(map(len, orders))):
-        known = attach(rows.withColumn("centred", centred), *tables)
-        tables = _effects_after(known, [stem for stem in stems if len(stem) <= length], penalties)
+    """The test error ``(effect_order, n_terms, rmse)`` of each order. Unseen values add nothing.
 
+    Pass ``catalogue`` if the rows have ``ts`` but not yet their genres and age.
+    """
+    terms, keys = tuple(penalties), [term.key for term in penalties]
+    n_ratings, mean = train.agg(F.count("*"), F.avg("rating")).first()
+    centred = F.expr(f"rating - {sql_double(mean)}")
     scores = sql_array(
         f"""struct({sql_literal(">".join(term.name for term in order))} AS effect_order, {len(order)} AS n_terms,
-                   sqrt(avg(pow({_residual(order, stems)}, 2))) AS rmse)"""
+                   sqrt(avg(pow({_residual(order, orders)}, 2))) AS rmse)"""
         for order in orders
     )
-    predicted = attach(test.withColumn("centred", centred), *tables)
-    return predicted.selectExpr(f"{scores} AS scores").select(F.inline("scores"))
+    with releasing_shuffles(train.sparkSession):
+        layout = arranged(model_columns(train, terms), last_fine_term(terms).key, n_ratings)
+        tables: list[Lookup] = []
+        for depth in range(max(map(len, orders))):
+            with joined_by_model_keys(layout, tables, catalogue, keys) as known:
+                tables = tables + _effects_at(depth, layout, known.withColumn("centred", centred), orders, penalties)
+        with joined_by_model_keys(layout.beside(model_columns(test, terms)), tables, catalogue, keys) as predicted:
+            scored = predicted.withColumn("centred", centred).selectExpr(f"{scores} AS scores")
+            return materialize(scored.select(F.inline("scores")))
 
 
-def _open_to(term: Term, stems: Sequence[Order]) -> list[Order]:
-    return [stem for stem in stems if term not in stem]
+def _stems_before(term: Term, depth: int, orders: Sequence[Order]) -> list[Order]:
+    return list(dict.fromkeys(order[:depth] for order in orders if order[depth : depth + 1] == (term,)))
 
 
-def _residual(order: Order, stems: Sequence[Order]) -> str:
-    slots = {term: _open_to(term, stems).index(order[:depth]) for depth, term in enumerate(order)}
-    return " - ".join(["centred", *(f"coalesce({term.name}_effects[{slot}], 0D)" for term, slot in slots.items())])
+def _effects(term: Term, depth: int) -> str:
+    return f"{term.name}_effects_{depth}"
 
 
-def _effects_after(rows: DataFrame, stems: Sequence[Order], penalties: Mapping[Term, float]) -> list[Lookup]:
-    """One table per term, with an array of its effects after each of the stems that don't contain it."""
-    keys = [term.key for term in penalties]
-    residuals = rows.selectExpr(*keys, *(f"{_residual(stem, stems)} AS r{index}" for index, stem in enumerate(stems)))
-    once_per_key = residuals.withColumn("side", F.explode(F.sequence(F.lit(0), F.lit(len(keys) - 1))))
+def _residual(stem: Order, orders: Sequence[Order]) -> str:
+    effects = (
+        f"coalesce({_effects(term, depth)}[{_stems_before(term, depth, orders).index(stem[:depth])}], 0D)"
+        for depth, term in enumerate(stem)
+    )
+    return " - ".join(["centred", *effects])
+
+
+def _effects_at(
+    depth: int, layout: Layout, rows: DataFrame, orders: Sequence[Order], penalties: Mapping[Term, float]
+) -> list[Lookup]:
+    """One table per term, with an array of its effects after each of the stems of this length that it follows."""
+    tables, elsewhere = [], {}
+    for term, penalty in penalties.items():
+        residuals = [_residual(stem, orders) for stem in _stems_before(term, depth, orders)]
+        if residuals and term.key == layout.key:
+            tables.append(_effects_in_place(layout, rows, residuals, penalty, _effects(term, depth)))
+        elif residuals:
+            elsewhere[term] = residuals
+    shuffled = _effects_by_each(rows, elsewhere, penalties) if elsewhere else []
+    return tables + [table.renamed(effects=_effects(term, depth)) for term, table in zip(elsewhere, shuffled)]
+
+
+def _effects_in_place(layout: Layout, rows: DataFrame, residuals: Sequence[str], penalty: float, name: str) -> Lookup:
+    effects = F.expr(sql_array(f"sum({residual}) / (count(*) + {sql_double(penalty)})" for residual in residuals))
+    key_bytes = BYTES_PER_TOTAL + 9 * len(residuals)
+    return layout.resident(rows, lambda own, by: own.groupBy(*by).agg(effects.alias(name)), key_bytes, store=True)
+
+
+def _effects_by_each(
+    rows: DataFrame, residuals: Mapping[Term, Sequence[str]], penalties: Mapping[Term, float]
+) -> list[Lookup]:
+    """Each term's table of the ``effects`` that its ``residuals`` give, all from one shuffle."""
+    keys = [term.key for term in residuals]
+    distinct = list(dict.fromkeys(residual for own in residuals.values() for residual in own))
+    computed = rows.selectExpr(*keys, *(f"{residual} AS r{index}" for index, residual in enumerate(distinct)))
+    once_per_key = computed.withColumn("side", F.explode(F.sequence(F.lit(0), F.lit(len(keys) - 1))))
     own_key = (F.expr(f"IF(side = {side}, {key}, NULL) AS {key}") for side, key in enumerate(keys))
 
-    divisor = f"(count(*) + {sql_array(map(sql_double, penalties.values()))}[side])"
-    columns = [[f"r{stems.index(stem)}" for stem in _open_to(term, stems)] for term in penalties]
+    divisor = f"(count(*) + {sql_array(sql_double(penalties[term]) for term in residuals)}[side])"
+    columns = [[f"r{distinct.index(residual)}" for residual in own] for own in residuals.values()]
     effects = sql_array(
         f"sum(CASE side {' '.join(f'WHEN {side} THEN {column}' for side, column in enumerate(slot))} END) / {divisor}"
         for slot in zip_longest(*columns, fillvalue="0D")
     )
     groups = once_per_key.groupBy("side", *own_key).agg(F.expr(f"{effects} AS effects"))
-    tables = lookups_by_each(groups.withColumn("grouped_by", F.get(F.lit(keys), "side")).drop("side"), keys)
-    return [table.renamed(effects=f"{term.name}_effects") for term, table in zip(penalties, tables)]
+    return lookups_by_each(groups.withColumn("grouped_by", F.get(F.lit(keys), "side")).drop("side"), keys)

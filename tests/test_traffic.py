@@ -163,3 +163,11 @@ def test_residuals_for_neighbours_are_made_where_the_ratings_lie(times_shuffled,
 
 def test_a_large_catalogue_comes_to_the_ratings(times_shuffled):
     assert times_shuffled(lambda ratings, catalogue: fit_effects(ratings, catalogue=catalogue).to_frame()) == 1
+
+
+def test_all_orders_share_one_shuffle_of_the_ratings(times_shuffled):
+    def errors(ratings, catalogue):
+        orders = [(MOVIE, USER, GENRES), (USER, GENRES, MOVIE), (GENRES, USER)]
+        return compare_orders(ratings, ratings.where("ts < 1270000000"), orders, catalogue=catalogue)
+
+    assert times_shuffled(errors) == 1
