@@ -13,7 +13,7 @@ from halfstar.models.point_in_time import with_prior_effects
 from halfstar.operators.buckets import BucketedRows
 from halfstar.operators.features import catalogue_of, with_model_keys
 from halfstar.operators.splits import rows_of
-from halfstar.plans.common import read_catalogue, split_history, standard_model
+from halfstar.plans.common import read_catalogue, read_history, split_history, standard_model
 from halfstar.runtime import materialize_columnar, store_and_release
 from halfstar.schemas import RATING_COLUMNS
 from halfstar.sources.inputs import read_input, read_valid
@@ -89,7 +89,7 @@ def regularized_effects(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def effect_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the four effects are independent, as the model assumes, and how much of the variance each carries."""
-    fitter = EffectsFitter(read_valid(spark, data_dir), catalogue=read_catalogue(spark, data_dir))
+    fitter = read_history(spark, data_dir, read_catalogue(spark, data_dir))
     return diagnostics.term_covariances(fitter, fitter.fit_one(STANDARD_PENALTIES))
 
 

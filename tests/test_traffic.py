@@ -171,3 +171,11 @@ def test_all_orders_share_one_shuffle_of_the_ratings(times_shuffled):
         return compare_orders(ratings, ratings.where("ts < 1270000000"), orders, catalogue=catalogue)
 
     assert times_shuffled(errors) == 1
+
+
+def test_covariances_need_no_further_shuffle_of_the_ratings(times_shuffled):
+    def covariances(ratings, catalogue):
+        history = fitter_of(ratings, catalogue=catalogue)
+        return diagnostics.term_covariances(history, fit_effects(history))
+
+    assert times_shuffled(covariances) == 1
