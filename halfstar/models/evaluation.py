@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import calendar
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +16,7 @@ from halfstar.models.effects import (
     TERMS,
     Term,
     fallback_prediction,
+    model_columns,
     n_unseen,
     prediction,
 )
@@ -157,20 +157,17 @@ def backtest_by_year(
     if not years:
         columns = "test_year INT, n_train BIGINT, n_test BIGINT, n_unseen BIGINT, baseline_rmse DOUBLE, rmse DOUBLE"
         return small_frame(ratings.sparkSession, [], columns)
-    starts = [calendar.timegm((year, 1, 1, 0, 0, 0)) for year in years]
-    models = EffectsFitter(ratings.where(F.col("ts") < starts[-1]), terms, catalogue).fit(
-        Variant(tuple(penalties.values()), f"ts < {start}") for start in starts
-    )
+    fitter = EffectsFitter(model_columns(dated, terms, "test_year"), terms, catalogue)
+    models = fitter.fit(Variant(tuple(penalties.values()), f"test_year < {year}") for year in years)
     own_model = (F.array_position(F.lit(years), F.col("test_year")) - 1).cast("int")
     n_train = F.lit([training.n_ratings for training in models.training_sets]).cast("array<bigint>")
-    return (
-        models.with_effects(dated.where(F.col("ts") >= starts[0]), catalogue, variants=F.array(own_model))
-        .groupBy("test_year")
-        .agg(
-            F.get(n_train, F.max("variant")).alias("n_train"),
-            F.count("*").alias("n_test"),
-            F.count_if(n_unseen(terms) > 0).alias("n_unseen"),
-            rmse(F.col("global_mean")).alias("baseline_rmse"),
-            rmse(fallback_prediction(terms)).alias("rmse"),
+    with fitter.with_effects(models, f"test_year >= {years[0]}", variants=F.array(own_model)) as predicted:
+        return materialize(
+            predicted.groupBy("test_year").agg(
+                F.get(n_train, F.max("variant")).alias("n_train"),
+                F.count("*").alias("n_test"),
+                F.count_if(n_unseen(terms) > 0).alias("n_unseen"),
+                rmse(F.col("global_mean")).alias("baseline_rmse"),
+                rmse(fallback_prediction(terms)).alias("rmse"),
+            )
         )
-    )

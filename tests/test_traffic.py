@@ -179,3 +179,7 @@ def test_covariances_need_no_further_shuffle_of_the_ratings(times_shuffled):
         return diagnostics.term_covariances(history, fit_effects(history))
 
     assert times_shuffled(covariances) == 1
+
+
+def test_a_backtest_scores_the_ratings_where_they_lie(times_shuffled):
+    assert times_shuffled(evaluation.backtest_by_year) == 1
