@@ -183,3 +183,16 @@ def test_covariances_need_no_further_shuffle_of_the_ratings(times_shuffled):
 
 def test_a_backtest_scores_the_ratings_where_they_lie(times_shuffled):
     assert times_shuffled(evaluation.backtest_by_year) == 1
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "error_by_support",
+    ],
+)
+def test_a_job_puts_narrow_ratings_straight_into_buckets(spark, no_broadcast, odd_dir, job):
+    with patch.object(BucketedRows, "of", side_effect=InterruptedError) as store, pytest.raises(InterruptedError):
+        all_jobs()[job](spark, odd_dir)
+    rows = store.call_args.args[0]
+    assert rows.columns == ["user_id", "movie_id", "rating", "rating_year"] and "Exchange" not in physical_plan(rows)
