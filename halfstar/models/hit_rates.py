@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from halfstar.models.effects import MOVIE, USER, EffectsModel
 from halfstar.operators.grouping import stack_frames
-from halfstar.operators.joins import Lookup, anti_join, attach
+from halfstar.operators.joins import Lookup, anti_join, attach, matching_rows
 from halfstar.runtime import materialize, small_frame
 
 LIKED_FROM = 4.0
@@ -34,7 +34,7 @@ def hit_rates(lists: Mapping[str, DataFrame], liked: DataFrame, n: int) -> DataF
     users = Lookup.of(pairs.rows.groupBy("user_id").agg(F.count("*").alias("n_liked")), "user_id")
     from_here_on = F.explode(F.sequence("position", F.lit(n)))
 
-    hits = attach(attach(shown, pairs, how="left_semi"), users).withColumn("k", from_here_on)
+    hits = attach(materialize(matching_rows(shown, pairs)), users).withColumn("k", from_here_on)
     per_user = hits.groupBy("method", "k", "user_id", "n_liked").agg(F.count("*").alias("n_hits"))
     movies = shown.groupBy("method", "movie_id").agg(F.min("position").alias("position")).withColumn("k", from_here_on)
     every_row = small_frame(spark, [(method, k + 1) for method in lists for k in range(n)], "method STRING, k INT")

@@ -200,3 +200,12 @@ def test_a_job_puts_narrow_ratings_straight_into_buckets(spark, no_broadcast, od
         all_jobs()[job](spark, odd_dir)
     rows = store.call_args.args[0]
     assert rows.columns == ["user_id", "movie_id", "rating", "rating_year"] and "Exchange" not in physical_plan(rows)
+
+
+def test_only_possible_hits_are_shuffled(times_shuffled):
+    def rates(ratings, _):
+        columns = "id DIV 10 AS user_id", "int(id % 10 + 1) AS position", "id % 150 AS movie_id"
+        lists = ratings.sparkSession.range(N_RATINGS).selectExpr(*columns)
+        return hit_rates({"any": lists}, lists.where("user_id % 20 = 0 AND position = 3").drop("position"), 10)
+
+    assert times_shuffled(rates) == 0
