@@ -194,6 +194,7 @@ def test_a_backtest_scores_the_ratings_where_they_lie(times_shuffled):
         "prediction_calibration",
         "score_probe_ratings",
         "plain_effects",
+        "user_ranking_quality",
     ],
 )
 def test_a_job_puts_narrow_ratings_straight_into_buckets(spark, no_broadcast, odd_dir, job):
