@@ -198,6 +198,7 @@ def test_a_backtest_scores_the_ratings_where_they_lie(times_shuffled):
         "regularized_effects",
         "predict_requests",
         "stream_error_monitor",
+        "stream_score_requests",
     ],
 )
 def test_a_job_puts_narrow_ratings_straight_into_buckets(spark, no_broadcast, odd_dir, job):
