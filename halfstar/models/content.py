@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -87,12 +88,17 @@ def fit_tag_model(ratings: DataFrame, catalogue: Lookup, penalty: float = STANDA
     )
 
 
-def user_tag_effects(predicted: DataFrame, penalty: float = STANDARD_PENALTIES[USER]) -> DataFrame:
-    """Each user's liking for each tag beyond what the additive model predicts: the shrunk mean residual."""
-    residuals = predicted.selectExpr("user_id", "genres", "rating - fallback_prediction AS residual")
+def user_tag_effects(
+    predicted: DataFrame, penalty: float = STANDARD_PENALTIES[USER], by: Sequence[str] = (USER.key,)
+) -> DataFrame:
+    """Each user's liking for each tag beyond what the additive model predicts: the shrunk mean residual.
+
+    If ``by`` also names the bucket that a user's rows lie in, nothing is shuffled.
+    """
+    residuals = predicted.selectExpr(*by, "genres", "rating - fallback_prediction AS residual")
     return (
         residuals.withColumn("tag", F.explode(distinct_tags(F.col("genres"))))
-        .groupBy("user_id", "tag")
+        .groupBy(*by, "tag")
         .agg(F.count("*").alias("n_ratings"), shrunk_effect(F.sum("residual"), F.count("*"), penalty).alias("effect"))
     )
 

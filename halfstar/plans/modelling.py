@@ -140,8 +140,10 @@ def tag_linear_model(spark: SparkSession, data_dir: str, output_dir: str | None
 def user_tag_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What independent effects miss: each user's remaining liking for each single genre."""
     catalogue = read_catalogue(spark, data_dir)
-    ratings = read_valid(spark, data_dir, all_cores=True)
-    return content.user_tag_effects(standard_model(spark, data_dir, catalogue).predict(ratings, catalogue))
+    history = read_history(spark, data_dir, catalogue)
+    with history.predicted(standard_model(spark, data_dir, catalogue, history)) as predicted:
+        likings = history.totals(predicted, USER.key, lambda rows, by: content.user_tag_effects(rows, by=by))
+        return materialize_columnar(likings)
 
 
 def cold_start_movie_means(spark: SparkSession, data_dir: str) -> DataFrame:

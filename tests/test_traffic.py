@@ -215,3 +215,14 @@ def test_only_possible_hits_are_shuffled(times_shuffled):
         return hit_rates({"any": lists}, lists.where("user_id % 20 = 0 AND position = 3").drop("position"), 10)
 
     assert times_shuffled(rates) == 0
+
+
+def test_likings_for_tags_are_summed_where_the_ratings_lie(times_shuffled, shuffles):
+    def likings(ratings, catalogue):
+        history = fitter_of(ratings, catalogue=catalogue)
+        with history.predicted(fit_effects(history)) as predicted:
+            found = history.totals(predicted, USER.key, lambda rows, by: content.user_tag_effects(rows, by=by))
+            return found.checkpoint()
+
+    assert times_shuffled(likings) == 1
+    assert max(n_rows for columns, n_rows in shuffles if "tag" in columns) <= 3 * 4
