@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.scoring import shrunk_effect
 from halfstar.models.effects import MOVIE, STANDARD_PENALTIES, USER, Term
+from halfstar.operators.buckets import BYTES_PER_TOTAL, Aggregation, arranged
 from halfstar.operators.grouping import stack_frames
-from halfstar.operators.joins import Lookup, RepeatedJoin
-from halfstar.operators.summaries import add_up, rating_totals
-from halfstar.runtime import Successive, materialize, materialize_and_measure
+from halfstar.operators.joins import Lookup
+from halfstar.operators.summaries import rating_totals
+from halfstar.runtime import Successive, materialize, materialize_and_measure, releasing_shuffles
 
 
 class NotConvergedError(RuntimeError):
@@ -82,33 +83,39 @@ def fit_joint_effects(
     ratings. Returns ``(term, level_id, n_ratings, global_mean, effect)``.
     """
     n, value = F.col("n_ratings"), F.col("value")
-    with RepeatedJoin(rating_totals(ratings, "user_id", "movie_id")) as cells:
-        movies, overall = materialize_and_measure(
-            add_up(cells.facts, "movie_id"), mean=F.try_divide(F.sum("rating_sum"), F.sum(n))
-        )
-        mean = F.lit(overall["mean"]).cast("double")
-        centred = F.col("rating_sum") - n * mean
-
-        def user_effects(rows: DataFrame, residual_sum: Column) -> DataFrame:
-            effect = shrunk_effect(F.sum(residual_sum), F.sum(n), user_penalty)
-            return rows.groupBy("user_id").agg(F.sum(n).alias("n_ratings"), effect.alias("value"))
-
-        def absorbed_by_users(rows: DataFrame, residual_sum: Column) -> DataFrame:
-            """What each cell's residual loses once the users have taken their best effects from ``residual_sum``."""
-            users = Lookup.of(user_effects(rows, residual_sum).drop("n_ratings"), "user_id")
-            return cells.matching(users).select("movie_id", (-n * value).alias("value"))
-
-        def coupling(movie_effects: Lookup) -> DataFrame:
-            return absorbed_by_users(cells.matching(movie_effects), n * value)
-
-        own_part = movies.select("movie_id", centred.alias("value"), (n + movie_penalty).alias("diagonal"))
+    movies, overall = materialize_and_measure(
+        rating_totals(ratings, "movie_id"), mean=F.try_divide(F.sum("rating_sum"), F.sum(n)), n_ratings=F.sum(n)
+    )
+    mean = F.lit(overall["mean"]).cast("double")
+    centred = F.col("rating") - mean
+
+    def user_effects(residual: Column) -> Aggregation:
+        effect = shrunk_effect(F.sum(residual), F.count("*"), user_penalty)
+        return lambda rows, by: rows.groupBy(*by).agg(F.count("*").alias("n_ratings"), effect.alias("value"))
+
+    def absorbed_by_users(rows: DataFrame, residual: Column) -> DataFrame:
+        """What each rating's residual loses once the users have taken their best effects from ``residual``."""
+        users = by_user.resident(rows, user_effects(residual), BYTES_PER_TOTAL, store=False)
+        with by_user.labelled(users, once=True) as absorbed:
+            return absorbed.select("movie_id", (-value).alias("value"))
+
+    def coupling(movie_effects: Lookup) -> DataFrame:
+        with by_user.labelled(movie_effects, once=True) as rows:
+            return absorbed_by_users(rows, value)
+
+    by_user = arranged(ratings.select("user_id", "movie_id", "rating"), "user_id", overall["n_ratings"] or 0)
+    # The solver's actions run within this block, so that none of them shuffles the ratings.
+    with releasing_shuffles(ratings.sparkSession), by_user.labelled() as all_rows:
+        own_sum = F.col("rating_sum") - n * mean
+        own_part = movies.select("movie_id", own_sum.alias("value"), (n + movie_penalty).alias("diagonal"))
         equations = (
-            stack_frames(own_part, absorbed_by_users(cells.facts, centred))
+            stack_frames(own_part, absorbed_by_users(all_rows, centred))
             .groupBy("movie_id")
             .agg(F.sum("diagonal").alias("diagonal"), F.sum(value).alias("target"))
         )
         solution = conjugate_gradients(equations, "movie_id", coupling, tolerance, max_steps)
-        of_users = materialize(user_effects(cells.matching(solution), centred - n * value))
+        with by_user.labelled(solution, once=True) as solved:
+            of_users = materialize(by_user.totals(solved, user_effects(centred - value)))
 
     def labelled(term: Term, effects: DataFrame) -> DataFrame:
         columns = F.lit(term.name), term.key, n, mean, value

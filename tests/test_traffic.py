@@ -226,3 +226,7 @@ def test_likings_for_tags_are_summed_where_the_ratings_lie(times_shuffled, shuff
 
     assert times_shuffled(likings) == 1
     assert max(n_rows for columns, n_rows in shuffles if "tag" in columns) <= 3 * 4
+
+
+def test_all_steps_of_a_joint_fit_share_one_shuffle_of_the_ratings(times_shuffled):
+    assert times_shuffled(lambda ratings, _: fit_joint_effects(ratings)) == 1
