@@ -230,3 +230,14 @@ def test_likings_for_tags_are_summed_where_the_ratings_lie(times_shuffled, shuff
 
 def test_all_steps_of_a_joint_fit_share_one_shuffle_of_the_ratings(times_shuffled):
     assert times_shuffled(lambda ratings, _: fit_joint_effects(ratings)) == 1
+
+
+def test_a_search_for_penalties_never_shuffles_the_totals_of_users(times_shuffled, shuffles):
+    def path(ratings, _):
+        # User 8 is hot among the test rows alone.
+        test = ratings.where("ts < 1270000000").replace(7, 8, "user_id").union(ratings.where("ts < 1263090000"))
+        fitter = EffectsFitter(ratings.where("ts >= 1270000000"), [MOVIE, USER])
+        return tuning.search_penalties(fitter, test, grid=tuning.PENALTY_GRID[::5])
+
+    assert times_shuffled(path) == 1
+    assert not [columns for columns, _ in shuffles if "user_sums" in columns]
