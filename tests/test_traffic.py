@@ -199,6 +199,7 @@ def test_a_backtest_scores_the_ratings_where_they_lie(times_shuffled):
         "predict_requests",
         "stream_error_monitor",
         "stream_score_requests",
+        "recommend_unrated_movies",
     ],
 )
 def test_a_job_puts_narrow_ratings_straight_into_buckets(spark, no_broadcast, odd_dir, job):
