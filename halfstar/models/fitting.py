@@ -203,6 +203,12 @@ class EffectsFitter:
         training_sets = tuple(self._training_set(variant.trains_on) for variant in variants)
         return ModelGrid(self._rows.sparkSession, self.terms, variants, training_sets, tuple(fitted))
 
+    def subset(self, condition: str, catalogue: Lookup | None) -> EffectsFitter:
+        """A fitter of the rows that meet a SQL condition, with its own catalogue. It uses any buckets made so far."""
+        fitter = EffectsFitter(self._rows.where(condition), self.terms, catalogue, self._max_partial_bytes)
+        fitter._layout = self._layout.subset(condition, self._rows.columns)
+        return fitter
+
     @contextmanager
     def predicted(self, model: EffectsModel) -> Iterator[DataFrame]:
         """The training rows with the model's predictions. Actions within the block use any buckets of the rows."""

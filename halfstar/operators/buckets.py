@@ -92,6 +92,9 @@ class LooseRows:
     def beside(self, rows: DataFrame) -> LooseRows:
         return LooseRows(rows, self.key)
 
+    def subset(self, condition: str, columns: Sequence[str]) -> LooseRows:
+        return LooseRows(self.rows.where(condition).select(*columns), self.key)
+
     @contextmanager
     def labelled(self, *lookups: Lookup, once: bool = False) -> Iterator[DataFrame]:
         yield attach(self.rows, *lookups)
@@ -179,6 +182,13 @@ class BucketedRows:
         others._residents = self._residents
         return others
 
+    def subset(self, condition: str, columns: Sequence[str]) -> BucketedRows:
+        """Some of the rows and columns, where they lie. The routes found so far lead to these rows too."""
+        tables = [table.where(condition).select(*columns, _LABEL) for table in self._tables]
+        some = BucketedRows(tables, self.key, self.n_buckets)
+        some._routes = dict(self._routes)
+        return some
+
     @property
     def rows(self) -> DataFrame:
         return reduce(DataFrame.union, (table.drop(_LABEL) for table in self._tables))

@@ -2,21 +2,20 @@
 
 Every table notes which rows it was made from. So a rerun on the same input writes nothing, a stopped run is taken up
 where it was, and a run on new input makes anew just the tables that depend on it: a longer feed doesn't refit the
-deployed model. The current model is written last, and in one step.
+deployed model. Both fits share one shuffle of the ratings. The current model is written last, and in one step.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.scoring import ERROR_DECIMALS, scored_rmse
 from halfstar.functions.validity import is_valid_rating
-from halfstar.models.effects import STANDARD_PENALTIES, EffectsModel
-from halfstar.models.fitting import fit_effects
+from halfstar.models.effects import STANDARD_PENALTIES, TERMS, EffectsModel, model_columns
+from halfstar.models.fitting import EffectsFitter, fit_effects
 from halfstar.operators.features import model_catalogue
 from halfstar.operators.joins import Lookup
 from halfstar.runtime import materialize_and_measure, small_frame
@@ -29,6 +28,7 @@ DEPLOYED, RETRAINED = "deployed", "retrained"
 COMPARISON = "model_comparison"
 CURRENT_MODEL = "current_model"
 
+_IN_HISTORY = "in_history"
 _COMPARISON_SCHEMA = (
     "model STRING, n_fit BIGINT, fit_mean DOUBLE, n_check BIGINT, n_unseen BIGINT, rmse DOUBLE, is_current BOOLEAN"
 )
@@ -51,19 +51,23 @@ def retrain_and_promote(
     digest = digest_of(of_history, of_movies, *of_changes)
     made_from = {DEPLOYED: digest_of(of_history, of_movies), RETRAINED: digest}
 
-    def saved(name: str, rows: DataFrame, catalogue: Callable[[], Lookup]) -> EffectsModel:
+    def saved(name: str, fitter: Callable[[], EffectsFitter]) -> EffectsModel:
         table = output.table(f"models/{name}")
         if not table.holds(made_from[name]):
-            fit_effects(rows, STANDARD_PENALTIES, catalogue()).save(table, made_from[name])
+            fit_effects(fitter(), STANDARD_PENALTIES).save(table, made_from[name])
         return EffectsModel.load(table)
 
     def compare() -> DataFrame:
         if history.isEmpty():
             raise NoRatingsError("The history has no valid rating, so there is no deployed model to compare with")
         earlier, latest = _split_off_latest_month(feed)
-        corrected = cache(lambda: model_catalogue(updated_movies(movies, updates)))
-        deployed = _score(saved(DEPLOYED, history, lambda: model_catalogue(movies)), latest, corrected())
-        retrained = _score(saved(RETRAINED, history.union(earlier), corrected), latest, corrected())
+        corrected = model_catalogue(updated_movies(movies, updates))
+        known = history.withColumn(_IN_HISTORY, F.lit(True)).union(earlier.withColumn(_IN_HISTORY, F.lit(False)))
+        fitter = EffectsFitter(model_columns(known, TERMS, _IN_HISTORY), TERMS, corrected)
+        # The fit of all rows comes first, so that the other finds the history in its buckets.
+        new_model = saved(RETRAINED, lambda: fitter)
+        old_model = saved(DEPLOYED, lambda: fitter.subset(_IN_HISTORY, model_catalogue(movies)))
+        deployed, retrained = (_score(model, latest, corrected) for model in (old_model, new_model))
         wins = deployed[-1] is not None and round(retrained[-1], ERROR_DECIMALS) < round(deployed[-1], ERROR_DECIMALS)
         rows = [(DEPLOYED, *deployed, not wins), (RETRAINED, *retrained, wins)]
         return small_frame(output.spark, rows, _COMPARISON_SCHEMA).coalesce(1)

@@ -22,6 +22,8 @@ from halfstar.operators.features import model_catalogue
 from halfstar.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, attach
 from halfstar.operators.similarity import nearest_movies
 from halfstar.plans.registry import all_jobs
+from halfstar.sources.outputs import OutputFolder
+from halfstar.workflows.promotion import retrain_and_promote
 from tests.compare import assert_same_rows, physical_plan, shuffles_of
 from tests.conftest import NO_BROADCAST
 from tests.test_graph import PAIRS, SMALL_TASKS, all_pairs_neighbours, skewed_ratings
@@ -242,3 +244,19 @@ def test_a_search_for_penalties_never_shuffles_the_totals_of_users(times_shuffle
 
     assert times_shuffled(path) == 1
     assert not [columns for columns, _ in shuffles if "user_sums" in columns]
+
+
+@pytest.mark.parametrize("n_genres", [3, 140], ids=["few_genres", "genres_beyond_a_broadcast"])
+def test_the_deployed_and_the_retrained_model_share_one_shuffle_of_the_history(times_shuffled, n_genres):
+    def comparison(ratings, _):
+        session = ratings.sparkSession
+        columns = "id AS movie_id", "'Film (2001)' AS title", f"string(id % {n_genres}) AS genres"
+        changes = "'Film (1990)' AS title", "'New' AS genres", "id < 5 AS withdrawn", "timestamp(id) AS updated_at"
+        updates = session.range(40).selectExpr("id AS update_id", "id AS movie_id", *changes)
+        # Some of the feed's users and movies are new.
+        events = "user_id + 500 AS user_id", "movie_id + 20 AS movie_id", "rating", "ts", "timestamp(ts) AS received_at"
+        feed = ratings.where("ts < 1269000000").selectExpr("ts AS event_id", *events)
+        movies = session.range(140).selectExpr(*columns)
+        return retrain_and_promote(ratings, movies, feed, updates, OutputFolder(session))
+
+    assert times_shuffled(comparison) == 1
