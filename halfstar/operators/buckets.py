@@ -301,6 +301,9 @@ class BucketedRows:
             placed = materialize_columnar(placed)
             if measured.get["size"]["n_bytes"] <= limit:
                 common = placed.where(F.isnull(_LABELS)).drop(_LABELS)
+        # Equal texts that travel side by side compress to almost nothing, however many copies there are.
+        if texts := [name for name, kind in placed.dtypes if kind == "string"]:
+            placed = placed.sortWithinPartitions(*texts)
         copies = placed.withColumn(_LABEL, F.explode(_LABELS)).drop(_LABELS)
         bucket_bytes = width * sum(length * n for length, n in n_keys.items() if length <= reach) / self.n_buckets
         local = copies.repartition(self.n_buckets, _LABEL) if once else self._stored(copies)

@@ -260,3 +260,18 @@ def test_the_deployed_and_the_retrained_model_share_one_shuffle_of_the_history(t
         return retrain_and_promote(ratings, movies, feed, updates, OutputFolder(session))
 
     assert times_shuffled(comparison) == 1
+
+
+def test_repeated_texts_add_little_to_the_copies_of_a_lookup(large, shuffle_bytes_left):
+    rows = large.range(90_000).selectExpr("id AS user_id", "id % 30000 AS movie_id")
+    buckets, sizes = BucketedRows.of(rows, "user_id"), []
+    for text in ("''", "''", "sha2(string(pmod(hash(id), 500)), 512)"):
+        movies = large.range(30_000).selectExpr("id AS movie_id", f"{text} AS genres").sortWithinPartitions("genres")
+        lookup = Lookup.of(movies, "movie_id")
+        shuffle_bytes_left()
+        with buckets.joined(lookup) as joined:
+            sizes.append(shuffle_bytes_left())
+            assert joined.withColumnRenamed("movie_id", "id").where(f"genres = {text}").count() == 90_000
+    # The first join also finds the routes.
+    _, without_texts, with_texts = sizes
+    assert with_texts < 2.5 * without_texts
