@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from halfstar.operators.buckets import Layout
 from halfstar.operators.features import with_age, with_rating_year
 from halfstar.operators.grouping import stack_frames
-from halfstar.operators.joins import Lookup, attach, size_measures
+from halfstar.operators.joins import Lookup, attach, cut_down_for, size_measures
 from halfstar.runtime import small_frame
 from halfstar.sources.outputs import Table
 
@@ -69,7 +69,7 @@ def attach_by_model_keys(rows: DataFrame, tables: Sequence[Lookup], catalogue: L
         return attach(rows, *tables)
     direct = [table for table in tables if set(table.keys) <= set(rows.columns)]
     derived = [table for table in tables if not set(table.keys) <= set(rows.columns)]
-    return attach(with_age(attach(rows, catalogue, *direct)), *derived)
+    return attach(with_age(attach(rows, *cut_down_for(rows, catalogue, *direct))), *derived)
 
 
 @contextmanager

@@ -33,6 +33,7 @@ _ROW_OVERHEAD_BYTES = 24
 _SKEW_SAMPLE = 0.01
 _MIN_HOT_SAMPLE_ROWS = 10
 _SLICES_PER_PARTITION = 4
+_WEIGHT_WORTH_A_FILTER = 2
 _SALT = "_salt"
 
 
@@ -135,6 +136,23 @@ def matching_rows(rows: DataFrame, sought: Lookup) -> DataFrame:
     return attach(rows if sought.fits_broadcast else screened(rows, sought), sought.select(), how="left_semi")
 
 
+def cut_down_for(facts: DataFrame, *lookups: Lookup) -> list[Lookup]:
+    """The lookups, the large ones cut down to about the keys of ``facts`` where they far outweigh those keys.
+
+    What a join of them shuffles then grows with the facts, such as one batch of a stream, and not with the lookups.
+    """
+    parts = list(lookups)
+    for keys in _keys_of_large(lookups):
+        large = {place: part for place, part in enumerate(parts) if part.keys == keys and not part.fits_broadcast}
+        key_bytes = _Salting.plan(facts, keys).estimated_facts * (_ROW_OVERHEAD_BYTES + 8 * len(keys))
+        if sum(lookup.n_bytes for lookup in large.values()) > _WEIGHT_WORTH_A_FILTER * key_bytes:
+            wanted = Lookup.of(facts.select(*keys).distinct(), *keys)
+            thinned = matching_rows if wanted.fits_broadcast else screened
+            for place, lookup in large.items():
+                parts[place] = Lookup.of(thinned(lookup.rows, wanted), *keys)
+    return parts
+
+
 def anti_join(rows: DataFrame, other: DataFrame, time: str | None = None) -> DataFrame:
     """Keep the rows, with their copies, that equal no row of ``other`` in all the columns the two share.
 

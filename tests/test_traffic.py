@@ -275,3 +275,19 @@ def test_repeated_texts_add_little_to_the_copies_of_a_lookup(large, shuffle_byte
     # The first join also finds the routes.
     _, without_texts, with_texts = sizes
     assert with_texts < 2.5 * without_texts
+
+
+def test_a_batch_shuffles_no_more_of_a_model_than_it_needs(spark, large, shuffles):
+    def predicted(session):
+        ratings, catalogue = ratings_in(session), catalogue_in(session)
+        history = ratings.selectExpr("nullif(ts DIV 3000 % 10000, 0) AS user_id", "movie_id", "rating", "ts")
+        model = fit_effects(history, catalogue=catalogue)
+        # Too many users for a broadcast, with null and some unknown ones among them.
+        columns = "nullif(40 * id, 0) AS user_id", "id % 160 AS movie_id", "1300000000L AS ts"
+        shuffles.clear()
+        rows = model.predict(session.range(300).selectExpr(*columns), catalogue)
+        return rows.select(*sorted(rows.columns))
+
+    expected, found = predicted(spark), predicted(large)
+    assert max(n_rows for _, n_rows in [*shuffles, *shuffles_of(found)]) <= 300
+    assert_same_rows(found.toArrow(), expected.toArrow())
